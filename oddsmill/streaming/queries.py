@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill import tables
 from oddsmill.ingest import market_merge
+from oddsmill.ingest.failures import NOT_RETURNED
 from oddsmill.operators.rows import union_all
 from oddsmill.sources.folders import Reader, landed_responses, open_warehouse, reader
 from oddsmill.sources.scratch import new_folder
@@ -65,9 +66,13 @@ def stream_first_seen_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record failed requests as they arrive, and missing events when the input ends."""
+    """Record failed requests as they arrive, and missing events when the input ends.
+
+    `root_cause` is the first failed request's error, and null for an event that was only missing.
+    """
     letters = _after_responses(spark, data_dir, bronze.record_failures)(tables.FETCH_ERRORS)
-    return letters.select(*tables.FETCH_ERRORS.key, "error_type", "retry_count", "root_cause")
+    root_cause = f"nullif(root_cause, '{NOT_RETURNED}') AS root_cause"
+    return letters.selectExpr(*tables.FETCH_ERRORS.key, "error_type", "retry_count", root_cause)
 
 
 def stream_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
