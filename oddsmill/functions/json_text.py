@@ -21,6 +21,9 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
 _STABLE = r"(?:-?(?!0\.000)\d{1,7}+\.\d{1,8}+(?<!0)|(?!-0)-?\d{1,18}+)(?![\d.eE])"
 _ANY_UNSTABLE = rf"[:,\[]\s*+(?=[\d-])(?!{_STABLE}){_NUMBER}"
 _NEXT_UNSTABLE = rf'\G((?:{_STRING}|(?>[^"\d-]+)|{_STABLE})*+)({_NUMBER})'
+# An array of ASCII strings without escapes. Most are, and they need no parser.
+_PLAIN_STRING = r'"[ !#-\[\]-~]*"'
+_PLAIN_STRINGS = rf"^\[{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+\]\z"
 
 # Leads a quoted number inside a variant, so that the quotes can be taken off again.
 _ESCAPED_MARK = r"\\u0000number:"
@@ -80,7 +83,9 @@ def object_fields(
 
 def array_texts(json: Column) -> Column:
     """The text of each element of a JSON array, or null for any other text."""
-    return _from_whole_json(_quote_numbers(json), "array<string>")
+    return F.when(
+        json.rlike(_PLAIN_STRINGS), F.regexp_extract_all(json, F.lit('"([^"]*)"'))
+    ).otherwise(_from_whole_json(_quote_numbers(json), "array<string>"))
 
 
 def parse(json: Column, sql_type: str, keep_digits: bool = True) -> Column:

@@ -39,7 +39,9 @@ def is_current(version: Version, mart: tables.Table) -> bool:
     return version.properties.get(_built_from(mart)) == _silver_stamp(version)
 
 
-def merge_event_changes(warehouse: Warehouse, before: Version, runs: list[str]) -> DataFrame:
+def merge_event_changes(
+    warehouse: Warehouse, before: Version, runs: list[str], gated: bool = True
+) -> DataFrame:
     """Publish only the `event_summary` rows that changed, and return them with their `change`.
 
     `runs` are the bronze runs that were applied to silver since the version `before`. Only events
@@ -47,7 +49,8 @@ def merge_event_changes(warehouse: Warehouse, before: Version, runs: list[str])
     """
     mart = tables.EVENT_SUMMARY
     with warehouse.transaction() as draft, Scratch(warehouse.spark) as scratch:
-        gate.enforce(draft.read)
+        if gated:
+            gate.enforce(draft.read)
         read = draft.read
         if is_current(before, mart):
             read = partial(_read_events, draft, scratch.stage(_touched_events(before, draft, runs)))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions import json_text
 from oddsmill.ingest import documents
+from oddsmill.ingest.id_list import REQUEST_SIZE
 from oddsmill.ingest.responses import EVENTS_ENDPOINT, MARKETS_ENDPOINT
+from oddsmill.operators.ranking import cut_into_batches
 from oddsmill.silver import payloads
 from oddsmill.tables import FETCH_PLACE
 
@@ -65,6 +67,16 @@ def _sighting_columns() -> tuple[Column, Column, Column]:
     )
 
 
+def quote_requests(market_sightings: DataFrame, size: int = REQUEST_SIZE) -> DataFrame:
+    """The second pass to make: each chunk's listed markets, once each and in the order seen."""
+    listed = market_sightings.where(F.col("listing").isNotNull())
+    first = listed.groupBy(*CHUNK_KEY).agg(F.min("listing.fetch_place").alias("seen"))
+    chunk = ("run_id", "chunk_no")
+    return cut_into_batches(first, "market_id", ["seen"], size, chunk).selectExpr(
+        *chunk, "batch_no", "members AS market_ids", "size(members) AS request_limit"
+    )
+
+
 def pair(market_sightings: DataFrame) -> DataFrame:
     """The last listing and the last quote per run, chunk and market. Pairs can be paired again."""
     return market_sightings.groupBy(*CHUNK_KEY).agg(

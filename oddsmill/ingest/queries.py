@@ -15,6 +15,10 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.decode(landed_responses(spark, data_dir))
 
 
+def _first_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _decoded(spark, data_dir).where(F.col("endpoint") == responses.EVENTS_ENDPOINT)
+
+
 def event_id_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted event ids by line, without headers, byte order marks, quotes and padding."""
     return id_list.ids_from_lines(reader(spark, data_dir)(ID_LIST_LINES))
@@ -46,7 +50,7 @@ def event_documents_scan(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """An outline of each first-pass event. Answers that are no JSON array go to `stray_bodies`."""
-    decoded = _decoded(spark, data_dir).where(F.col("endpoint") == responses.EVENTS_ENDPOINT)
+    decoded = _first_pass(spark, data_dir)
     with open_warehouse(spark, warehouse_dir).transaction() as draft:
         draft.patch(STRAY_BODIES, responses.stray_bodies(decoded))
 
@@ -73,6 +77,11 @@ def event_documents_scan(
     return outlines.distinct()
 
 
+def quote_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second-pass requests that the landed events call for, 50 markets each, by chunk."""
+    return market_merge.quote_requests(market_merge.sightings(_first_pass(spark, data_dir)))
+
+
 def market_quotes_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each second-pass quote with typed figures, null where it gives no readable one."""
     names = ("volume24hr", "volume_num", "liquidity_num")

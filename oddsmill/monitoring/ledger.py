@@ -54,6 +54,12 @@ def open_or_resume(warehouse: Warehouse, now: datetime | None = None) -> Start:
     return start
 
 
+def not_yet_completed(ledger: DataFrame, responses: DataFrame) -> DataFrame:
+    """The responses of runs that still have to be loaded. The filter reaches the file scan."""
+    completed = ledger.where(F.col("status") == COMPLETED).agg(F.collect_list("run_id")).first()[0]
+    return responses.where(~F.col("run_id").isin(completed))
+
+
 def mark_running(warehouse: Warehouse, responses: DataFrame, now: datetime) -> None:
     """Record the runs of these responses as `running`, in their own rows if they have any."""
     _record_running(warehouse, _with_start(responses.select("run_id").distinct(), now))

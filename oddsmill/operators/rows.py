@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Below this many stored bytes per core, a scan may have too few row groups to keep all cores busy.
 SPREAD_BYTES_PER_CORE = 32 << 20
+# Compressed JSON of this size takes about as long to parse as a task takes to start.
+MIN_BYTES_PER_TASK = 256 << 10
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -22,10 +24,12 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
 
     Pass the `key` that a later step groups by, and that step needs no shuffle of its own.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or estimated_bytes(frame) >= cores * SPREAD_BYTES_PER_CORE:
+    if frame.isStreaming:
         return frame
-    return frame.repartition(cores, *key)
+    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    is_worthwhile = tasks > 1 and size < cores * SPREAD_BYTES_PER_CORE
+    return frame.repartition(tasks, *key) if is_worthwhile else frame
 
 
 def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -25,7 +25,7 @@ STORED_TABLES = (tables.ETL_RUNS, *tables.BRONZE_TABLES, *tables.SILVER_TABLES)
 def create_tables(warehouse: Warehouse) -> None:
     """Create the tables that are missing, empty. Existing ones are left alone."""
     with warehouse.transaction() as draft:
-        for table in (*STORED_TABLES, *tables.MARTS):
+        for table in tables.WAREHOUSE_TABLES:
             draft.create(table)
 
 
@@ -65,7 +65,7 @@ def catch_up(warehouse: Warehouse, strict: bool = False, from_scratch: bool = Fa
     publish.refresh(warehouse)
 
 
-def catch_up_event_mart(warehouse: Warehouse) -> DataFrame:
+def catch_up_event_mart(warehouse: Warehouse, gated: bool = True) -> DataFrame:
     """Apply new bronze runs, then publish and return only the event mart rows that they change."""
     before = warehouse.current()
-    return publish.merge_event_changes(warehouse, before, build(warehouse))
+    return publish.merge_event_changes(warehouse, before, build(warehouse), gated)

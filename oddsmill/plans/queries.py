@@ -99,4 +99,4 @@ def gold_incremental_refresh(
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, _HISTORY_AND_SILVER)
     if not warehouse.current().last_writes([tables.EVENT_SUMMARY]):
         publish.refresh(warehouse, [tables.EVENT_SUMMARY], gated=False)
-    return jobs.catch_up_event_mart(warehouse)
+    return jobs.catch_up_event_mart(warehouse, gated=False)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmill import tables
 from oddsmill.ingest.id_list import ids_from_lines
 from oddsmill.operators.rows import union_all
-from oddsmill.quality import audits, gate, run_checks
+from oddsmill.quality import audits, constraints, gate, run_checks
 from oddsmill.session import together
 from oddsmill.silver import build
 from oddsmill.silver.payloads import EVENTS, MARKETS, SERIES, all_typed
@@ -22,6 +22,11 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.report(reader(spark, data_dir))
 
 
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored table, the rows that break its unique key or leave a required column null."""
+    return constraints.violations(reader(spark, data_dir))
+
+
 def quality_gate_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The not-empty checks on each run's own rows, which checking whole tables would miss."""
     read = reader(spark, data_dir)

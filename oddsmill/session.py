@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Bodies and payloads reach hundreds of KB, too much for the default 4096 rows per batch.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # One warehouse batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -38,7 +42,7 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
     The tail of one write then overlaps with the others instead of leaving executors idle. All
     actions end before the first failure is raised.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        # Each wrapper takes its own copy of the job properties; threads must not share one.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

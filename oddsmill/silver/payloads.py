@@ -7,6 +7,7 @@ fault, so that one bad document does not stop a run.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cache, reduce
@@ -19,10 +20,10 @@ from oddsmill import tables
 from oddsmill.functions import casts, json_text
 from oddsmill.operators.rows import spread, with_computed
 
-# Texts after which a number in the payload may have been respelled in a way that matters: any
-# fraction where the spelling itself is kept, and only huge or nearly halfway values in an amount.
-_ANY_FRACTION = r"^(?:-?\d+\.\d|(?s:[\[{].*?\.\d++[E,\]}]))"
-_DELICATE_AMOUNT = r"^-?\d++\.(?:\d++E|\d{6}(?:5|49))"
+# Signs in a text that parsing may have respelled a number in a way that matters: any bare fraction
+# where the spelling itself is kept, and only a huge or nearly halfway value in an amount.
+_ANY_FRACTION = r"\.\d++[E,\]}]"
+_DELICATE_AMOUNT = r"\.(?:\d++E|\d{6}(?:5|49))"
 
 
 @dataclass(frozen=True)
@@ -161,9 +162,13 @@ def _parsed(fields: Mapping[str, Field], arrays: tuple[str, ...] = ()) -> Column
     }
 
     def respelled(payload: Column) -> Column:
-        doubts = (payload[n].rlike(kind.respelled) for n, kind in kinds.items() if kind.respelled)
-        ids = (F.array_join(json_text.element_ids(payload[name]), " ") for name in arrays)
-        return reduce(or_, [*doubts, *(text.contains(".") for text in ids)], F.lit(False))
+        texts = defaultdict(list)
+        for name, kind in kinds.items():
+            texts[kind.respelled].append(F.when(payload[name].contains("."), payload[name]))
+        for name in arrays:
+            texts[_ANY_FRACTION].append(json_text.element_ids(payload[name]))
+        doubts = (F.concat_ws(",", *texts[sign], F.lit("")).rlike(sign) for sign in texts if sign)
+        return reduce(or_, doubts, F.lit(False))
 
     types = dict.fromkeys(kinds, "string") | dict.fromkeys(arrays, "variant")
     return json_text.object_fields(F.col("raw_payload"), types, respelled)

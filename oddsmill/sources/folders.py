@@ -13,26 +13,30 @@ from oddsmill.tables import API_RESPONSES, Table
 
 Reader = Callable[[Table], DataFrame]
 
+# A broken body is the source's fault and is expected; a broken envelope is the fetcher's.
+LANDING_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+
 
 def table_path(data_dir: str, table: Table) -> str:
     """Where a data folder keeps a table: in the file or folder `<name>.parquet`."""
     return f"{data_dir}/{table.name}.parquet"
 
 
-def read_landing(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """All Parquet files at or below a location, under the table's declared schema."""
-    return spark.read.schema(table.schema).parquet(location, recursiveFileLookup=True)
+def read_landing(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
+    """The HTTP attempts in all Parquet or JSON Lines files at or below a location."""
+    landing = spark.read.schema(API_RESPONSES.schema).options(**LANDING_OPTIONS)
+    return landing.load(location, file_format)
 
 
 def landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HTTP attempts in a data folder's landing area."""
-    return read_landing(spark, table_path(data_dir, API_RESPONSES), API_RESPONSES)
+    return read_landing(spark, table_path(data_dir, API_RESPONSES))
 
 
 def reader(spark: SparkSession, data_dir: str) -> Reader:
     """Read tables from a data folder, or from the newest version of a warehouse."""
-    if Files(spark, f"{data_dir}").exists(f"{data_dir}/_versions"):
-        return Warehouse(spark, f"{data_dir}").current().read
+    if Files(spark, data_dir).exists(f"{data_dir}/_versions"):
+        return Warehouse(spark, data_dir).current().read
     return lambda table: spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 

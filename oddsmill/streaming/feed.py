@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from oddsmill.operators.rows import estimated_bytes
 from oddsmill.sources.files import Files
+from oddsmill.sources.folders import LANDING_OPTIONS
 from oddsmill.sources.scratch import new_folder
 from oddsmill.tables import Table
 
@@ -36,7 +37,7 @@ REPLAY_WAVES = ((0, 1), (2,))
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which Parquet files land, and the folder in which a job saves its progress.
+    """A folder in which files land, and the folder in which a job saves its progress.
 
     `state_partitions` is fixed when the job first starts; by default it is the session's number
     of shuffle partitions.
@@ -47,16 +48,13 @@ class Feed:
     checkpoint: str
     files_per_batch: int = 10_000
     state_partitions: int | None = None
+    file_format: str = "parquet"
 
     def read(self, table: Table) -> DataFrame:
         """The landed rows as a stream. No file is too old to be picked up."""
-        return self.spark.readStream.schema(table.schema).load(
-            self.landing,
-            "parquet",
-            maxFilesPerTrigger=self.files_per_batch,
-            maxFileAge="36500d",
-            recursiveFileLookup=True,
-        )
+        limits = dict(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        landing = self.spark.readStream.schema(table.schema).options(**LANDING_OPTIONS, **limits)
+        return landing.load(self.landing, self.file_format)
 
     def drain(self, writer: DataStreamWriter) -> None:
         """Run a stream from its saved progress until it has consumed all that has landed."""

@@ -374,3 +374,5 @@ RAW_TABLES = tuple(RAW_BY_ENTITY_TYPE.values())
 BRONZE_TABLES = (*RAW_TABLES, FETCH_ERRORS)
 SILVER_TABLES = (SILVER_SERIES, SILVER_EVENTS, SILVER_EVENT_SERIES, SILVER_MARKETS)
 MARTS = (MARKET_ENRICHED, EVENT_SUMMARY)
+FINDINGS = (LOAD_REPORT, STRAY_BODIES, BUILD_REPORT, QUARANTINE, KEY_CONFLICTS, ORPHANS, ALERTS)
+WAREHOUSE_TABLES = (ETL_RUNS, *BRONZE_TABLES, *SILVER_TABLES, *MARTS, *FINDINGS)

@@ -108,7 +108,7 @@ def generate(seed: int) -> Data:
     """All input tables. The landed runs are a second try of bronze's last run, and two new ones."""
     make = _Maker(seed)
     starts = [utc(2026, 3, day, 6) for day in (1, 2, 3, 4, 5, 11, 12, 13, 14)]
-    lines = [*EVENT_IDS, '" 7 ",x', '"a""b","c,d"', "﻿event_id,title", "", None, " ,x", "99\t"]
+    lines = [*EVENT_IDS, '" 7 ",x', '"a""b","c,d"', "\ufeffevent_id,title", "", None, " ,x", "99\t"]
     return {
         tables.ID_LIST_LINES: [
             dict(line_no=line_no, line_text=make.choice(lines))
