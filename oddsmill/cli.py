@@ -57,7 +57,8 @@ def resume(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Stream the files that landed since the last call through to the marts."""
-    feed = Feed(spark, args.landing, f"{args.warehouse}/_progress", file_format=args.format)
+    progress = f"{args.warehouse}/_progress"
+    feed = Feed(spark, args.landing, progress, file_format=args.format, more_to_come=args.ongoing)
     end_to_end.run(Warehouse(spark, args.warehouse), feed)
 
 
@@ -71,6 +72,12 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     publish.refresh(Warehouse(spark, args.warehouse))
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that only older versions of the warehouse need."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer the four business questions from the published marts."""
     return questions.report(*map(Warehouse(spark, args.warehouse).current().read, tables.MARTS))
@@ -96,6 +103,7 @@ _ARGUMENTS = {
     "--data": dict(required=True, help="a folder of <table>.parquet files or folders"),
     "--ids": dict(required=True, help="a CSV file, or a folder of them"),
     "--strict": dict(action="store_true", help="refuse runs with bad values or repeated keys"),
+    "--ongoing": dict(action="store_true", help="the fetch goes on; leave its runs open"),
     "--reload": dict(action="store_true", help="load completed runs again as well"),
     "--out": dict(help=f"write Parquet to this new folder instead of showing {SHOWN_ROWS} rows"),
 }
@@ -106,9 +114,10 @@ _COMMANDS = {
     adopt: "--warehouse --data",
     run: "--warehouse --landing --format --strict --reload --out",
     resume: "--warehouse --landing --format --strict",
-    stream: "--warehouse --landing --format",
+    stream: "--warehouse --landing --format --ongoing",
     rebuild: "--warehouse --strict",
     refresh: "--warehouse",
+    unused: "--warehouse",
     report: "--warehouse --out",
     sql: "statement --warehouse --out",
     query: "name --data --out",

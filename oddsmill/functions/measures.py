@@ -40,6 +40,12 @@ def leader(name: str, value: str) -> Column:
     return F.min(F.when(F.col(value).isNotNull(), candidate))[name]
 
 
+def log_odds(chance: Column) -> Column:
+    """ln(p / (1 - p)), with p kept at least the smallest price step away from 0 and 1."""
+    bounded = F.least(F.greatest(chance, F.lit(1e-6)), F.lit(1 - 1e-6))
+    return F.log(bounded / (1 - bounded))
+
+
 def log_size(value: Column) -> Column:
     """ln(1 + value), with negative and null values taken as 0."""
     return F.log1p(F.greatest(value.cast("double"), F.lit(0.0)))

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill import tables
 from oddsmill.gold import marts
+from oddsmill.operators.joins import lookup
 from oddsmill.operators.rows import union_all
 from oddsmill.quality import gate
 from oddsmill.session import together
+from oddsmill.sources.folders import Reader
 from oddsmill.sources.scratch import Scratch, stage
 from oddsmill.sources.warehouse import Transaction, Version, Warehouse
 
@@ -28,9 +30,10 @@ def refresh(
     A failed quality gate, if `gated`, or a repeated key in a mart raises `QualityError`.
     """
     with warehouse.transaction() as draft:
+        silver = cache(draft.read)
         if gated:
-            gate.enforce(draft.read)
-        together(warehouse.spark, *(partial(_rebuild, draft, mart) for mart in which))
+            gate.enforce(silver)
+        together(warehouse.spark, *(partial(_rebuild, draft, mart, silver) for mart in which))
     log.info("gold: published %s", ", ".join(mart.name for mart in which))
 
 
@@ -55,7 +58,7 @@ def merge_event_changes(
         if is_current(before, mart):
             read = partial(_read_events, draft, scratch.stage(_touched_events(before, draft, runs)))
 
-        published = read(mart).select("event_id", F.struct("*").alias("old"))
+        published = read(mart).select("event_id", F.struct(*mart.columns).alias("old"))
         changes = stage(
             marts.event_summary(read)
             .join(published, "event_id", "left")
@@ -67,8 +70,8 @@ def merge_event_changes(
     return changes
 
 
-def _rebuild(draft: Transaction, mart: tables.Table) -> None:
-    gate.require_unique(mart, draft.replace(mart, marts.DEFINITIONS[mart](draft.read)))
+def _rebuild(draft: Transaction, mart: tables.Table, silver: Reader) -> None:
+    gate.require_unique(mart, draft.replace(mart, marts.DEFINITIONS[mart](silver)))
     draft.properties[_built_from(mart)] = _silver_stamp(draft)
 
 
@@ -91,10 +94,13 @@ def _touched_events(before: Version, after: Version, runs: list[str]) -> DataFra
     former_parents = before.read(markets).join(renewed, "condition_id", "left_semi")
 
     old, new = (v.read(tables.SILVER_SERIES).select("series_id", "title") for v in (before, after))
-    renamed = after.read(links).where("is_primary").join(new.subtract(old), "series_id", "left_semi")
+    primaries = after.read(links).where("is_primary")
+    renamed = primaries.join(new.subtract(old), "series_id", "left_semi")
     return union_all(r.select("event_id") for r in (*written, former_parents, renamed)).distinct()
 
 
 def _read_events(version: Version, event_ids: DataFrame, table: tables.Table) -> DataFrame:
-    rows = version.read(table)
-    return rows.join(event_ids, "event_id", "left_semi") if "event_id" in table.columns else rows
+    """A table's rows of some events; all of its rows if it has no event."""
+    if "event_id" not in table.columns:
+        return version.read(table)
+    return lookup(version.read(table), event_ids, ["event_id"], table.key[-1], how="inner")

@@ -6,5 +6,6 @@ SELECT 'market_enriched' AS mart, count(*) AS row_count, count(DISTINCT event_id
 FROM market_enriched
 UNION ALL
 SELECT 'event_summary', count(*), count(DISTINCT event_id),
-    coalesce(sum(total_volume24hr), 0)::DECIMAL(30, 6), coalesce(sum(total_volume), 0)::DECIMAL(30, 6)
+    coalesce(sum(total_volume24hr), 0)::DECIMAL(30, 6),
+    coalesce(sum(total_volume), 0)::DECIMAL(30, 6)
 FROM event_summary

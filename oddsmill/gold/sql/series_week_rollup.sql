@@ -2,7 +2,8 @@
 -- uses: primary_links
 WITH placed AS (
     SELECT event_id, series_id,
-        date_trunc('week', make_timestamp(epoch_us(coalesce(game_start_time, end_date))))::DATE AS week
+        date_trunc('week', make_timestamp(epoch_us(coalesce(game_start_time, end_date))))::DATE
+            AS week
     FROM silver_events LEFT JOIN primary_links USING (event_id)
 )
 SELECT CASE grouping(series_id, week) WHEN 0 THEN 'series_week' WHEN 1 THEN 'series' ELSE 'total'

@@ -25,8 +25,7 @@ def changed_since_last_run(raw_events: DataFrame, ledger: DataFrame) -> DataFram
         .when(updated > mark, "changed")
     )
     return (
-        snapshots(EVENTS, raw_events)
-        .join(marks, "run_id")
+        lookup(snapshots(EVENTS, raw_events), marks, ["run_id"], spread_by="event_id")
         .select("run_id", "event_id", updated, mark, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )

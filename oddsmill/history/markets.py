@@ -143,7 +143,8 @@ def price_movers(snapshots: DataFrame, k: int = TOP_MOVERS) -> DataFrame:
 def at_kickoff(snapshots: DataFrame, event_snapshots: DataFrame) -> DataFrame:
     """Each market's last figures before its latest known kickoff: an as-of join on ingestion."""
     figures = ("run_id", "ingested_at", *_PRICES, "volume")
-    history = stage(snapshots.select("market_id", "row_id", "event_id", "game_start_time", *figures))
+    keys = ("market_id", "row_id", "event_id")
+    history = stage(snapshots.select(*keys, "game_start_time", *figures))
     events = _latest(event_snapshots.withColumn("fixture", event_time()), "event_id", "fixture")
     kickoffs = lookup(
         _latest(history, "market_id", "event_id", "game_start_time"),

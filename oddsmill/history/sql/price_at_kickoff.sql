@@ -1,7 +1,8 @@
 -- Each market's last snapshot that was ingested by its kickoff.
 -- uses: latest_market_snapshots, event_snapshots
 WITH kickoffs AS (
-    SELECT m.market_id, event_id, coalesce(m.game_start_time, e.game_start_time, e.end_date) AS kickoff
+    SELECT m.market_id, event_id,
+        coalesce(m.game_start_time, e.game_start_time, e.end_date) AS kickoff
     FROM latest_market_snapshots AS m LEFT JOIN event_snapshots AS e USING (event_id)
     QUALIFY row_number() OVER (PARTITION BY m.market_id ORDER BY e.run_id DESC) = 1
 )

@@ -3,7 +3,8 @@
 WITH trading AS (SELECT * FROM market_snapshots WHERE NOT closed AND last_trade_price > 0)
 SELECT s.run_id,
     (row_number() OVER (
-        PARTITION BY s.run_id ORDER BY abs(s.last_trade_price - p.last_trade_price) DESC, s.market_id
+        PARTITION BY s.run_id
+        ORDER BY abs(s.last_trade_price - p.last_trade_price) DESC, s.market_id
     ))::INT AS rank,
     s.market_id, s.event_id, p.run_id AS previous_run, p.last_trade_price AS previous_price,
     s.last_trade_price AS price,

@@ -36,12 +36,14 @@ def was_requested() -> Column:
 
 def fetch_place() -> Column:
     """A document's place in fetch order, and the event that it is or sits in."""
-    return F.expr("struct(chunk_no, response_id, position, child_position, document_id AS event_id)")
+    event_id = F.col("document_id").alias("event_id")
+    return F.struct("chunk_no", "response_id", "position", "child_position", event_id)
 
 
 def request_params(document: Column) -> Column:
     """`{"id": ...}` with the id as it was sent, be it a number or a string."""
-    return F.concat(F.lit('{"id": '), json_text.render(json_text.member(document, "id")), F.lit("}"))
+    as_sent = json_text.render(json_text.member(document, "id"))
+    return F.concat(F.lit('{"id": '), as_sent, F.lit("}"))
 
 
 def event_sightings(decoded: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions import json_text
 from oddsmill.operators.rows import spread, with_computed
+from oddsmill.tables import STRAY_BODIES
 
 EVENTS_ENDPOINT = "/events"
 MARKETS_ENDPOINT = "/markets"
@@ -85,5 +86,5 @@ def _nested_ids(elements: Column, field: str) -> Column:
 def stray_bodies(decoded: DataFrame) -> DataFrame:
     """Answers whose body is no JSON array, once each, to be set aside for inspection."""
     strays = decoded.where(F.col("stray_body").isNotNull())
-    kept = strays.selectExpr("response_id", "run_id", "endpoint", "fetched_at", "stray_body AS body")
+    kept = strays.withColumnRenamed("stray_body", "body").selectExpr(*STRAY_BODIES.columns)
     return kept.distinct()

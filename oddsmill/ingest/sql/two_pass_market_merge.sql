@@ -2,7 +2,9 @@
 -- uses: delivered_documents, delivered_children
 WITH listed AS (
     SELECT * FROM delivered_children WHERE kind = 'market'
-    QUALIFY row_number() OVER (PARTITION BY run_id, chunk_no, child_id ORDER BY fetch_order DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, chunk_no, child_id ORDER BY fetch_order DESC
+    ) = 1
 ), quotes AS (
     SELECT run_id, chunk_no, id AS child_id,
         list_transform(

@@ -29,7 +29,8 @@ def _grouped(members: DataFrame, labels: DataFrame, size: str) -> DataFrame:
     groups = placed.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias(size), *sums
     )
-    return lookup(placed.select("node", "component"), groups, ["component"], "node").drop("component")
+    nodes = placed.select("node", "component")
+    return lookup(nodes, groups, ["component"], spread_by="node").drop("component")
 
 
 def series_groups(series: DataFrame, links: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions import casts
+from oddsmill.functions.measures import log_odds
 from oddsmill.operators import laplacian
 from oddsmill.sources.scratch import stage
 
@@ -80,9 +81,7 @@ def calibrated(markets: DataFrame, train_before: datetime = TRAIN_BEFORE) -> Dat
         "condition_id", "opening_price", label.alias("label"), is_train.alias("is_train")
     )
     price = F.col("opening_price")
-    log_odds = F.log(price) - F.log1p(-price)
-
-    training = stage(rows.where("is_train").select("label", log_odds.alias("log_odds")))
+    training = stage(rows.where("is_train").select("label", log_odds(price).alias("log_odds")))
     size, wins = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if wins in (0, size):
         return rows.withColumn("probability", price)
@@ -90,5 +89,5 @@ def calibrated(markets: DataFrame, train_before: datetime = TRAIN_BEFORE) -> Dat
     model = GeneralizedLinearRegression(
         family="binomial", offsetCol="log_odds", regParam=PRIOR_MARKETS / size, tol=1e-4
     ).fit(VectorAssembler(inputCols=["log_odds"], outputCol="features").transform(training))
-    corrected = log_odds * (1 + float(model.coefficients[0])) + model.intercept
+    corrected = log_odds(price) * (1 + float(model.coefficients[0])) + model.intercept
     return rows.withColumn("probability", 1 / (1 + F.exp(-corrected)))

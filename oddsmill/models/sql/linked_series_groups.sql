@@ -10,7 +10,8 @@ WITH RECURSIVE ties AS (
 ), members AS (
     SELECT series_id, min(reached) AS group_id FROM reach GROUP BY 1
 ), sizes AS (
-    SELECT group_id, count(DISTINCT series_id) AS group_size, count(DISTINCT event_id) AS group_events
+    SELECT group_id, count(DISTINCT series_id) AS group_size,
+        count(DISTINCT event_id) AS group_events
     FROM members LEFT JOIN silver_event_series USING (series_id) GROUP BY 1
 )
 SELECT series_id, group_id, group_size, group_events FROM members JOIN sizes USING (group_id)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import SECONDS_PER_DAY
-from oddsmill.functions.measures import log_size
+from oddsmill.functions.measures import log_odds, log_size
 from oddsmill.gold.marts import event_time
 from oddsmill.history.markets import timeline
 from oddsmill.sources.scratch import stage
@@ -105,12 +105,12 @@ def anomaly_scores(snapshots: DataFrame, threshold: float = ANOMALY_SCORE) -> Da
     it stands for a missing quote or an emptied book, and the jump of a price at settlement is no
     surprise either. What is usual is learned per phase of the match, as the median and spread of
     all changes. A signal's score is its distance from that median in spreads, and the greatest
-    one, the snapshot's `score`, names the `signal`. A snapshot with no change to judge scores 0.
+    one, the snapshot's `score`, names the `signal`. A snapshot with nothing to compare scores 0.
     """
     price = F.col("last_trade_price").cast("double")
     levels = dict(
         volume=F.when(F.col("volume24hr") > 0, log_size(F.col("volume24hr"))),
-        price=F.when(~F.col("closed") & (price > 0) & (price < 1), F.log(price) - F.log1p(-price)),
+        price=F.when(~F.col("closed") & (price > 0) & (price < 1), log_odds(price)),
         liquidity=F.when(F.col("liquidity") > 0, log_size(F.col("liquidity"))),
     )
     earlier = timeline().rowsBetween(Window.unboundedPreceding, -1)
@@ -132,7 +132,7 @@ def anomaly_scores(snapshots: DataFrame, threshold: float = ANOMALY_SCORE) -> Da
     scores = {name: F.coalesce(deviation(name), F.lit(0.0)) for name in levels}
     score = F.greatest(*map(F.abs, scores.values()))
     signal = F.coalesce(*(F.when(F.abs(own) == score, name) for name, own in scores.items()))
-    return changes.join(norms, "phase").select(
+    return lookup(changes, norms, ["phase"], spread_by="market_id").select(
         *ids,
         "phase",
         *(own.alias(f"{name}_score") for name, own in scores.items()),

@@ -13,6 +13,7 @@ from oddsmill.functions.measures import ratio
 from oddsmill.ingest.id_list import REQUEST_SIZE
 from oddsmill.ingest.responses import EVENTS_ENDPOINT, MARKETS_ENDPOINT
 from oddsmill.operators.grouping import keep_last, tally
+from oddsmill.operators.joins import lookup
 from oddsmill.operators.ranking import cut_into_batches
 from oddsmill.sources.scratch import stage
 
@@ -122,7 +123,7 @@ def retry_plan(errors: DataFrame, loaded: DataFrame, size: int = REQUEST_SIZE) -
 
 
 def streaks(errors: DataFrame, min_runs: int = 2) -> DataFrame:
-    """Stretches of consecutive runs, among those with any dead letter, in which an entity failed."""
+    """Stretches of consecutive runs, of those with any dead letter, in which an entity failed."""
     in_order = Window.orderBy("run_id")
     sequence = stage(
         errors.select("run_id")
@@ -132,7 +133,7 @@ def streaks(errors: DataFrame, min_runs: int = 2) -> DataFrame:
     )
     own_no = F.dense_rank().over(Window.partitionBy(*_ENTITY).orderBy("run_id"))
     return (
-        errors.join(sequence, "run_id")
+        lookup(errors, sequence, ["run_id"], spread_by="entity_id")
         .withColumn("runs_spared", F.col("run_no") - own_no)
         .groupBy(*_ENTITY, "runs_spared")
         .agg(

@@ -9,6 +9,7 @@ from oddsmill import tables
 from oddsmill.functions.dates import utc_date
 from oddsmill.functions.measures import total
 from oddsmill.operators.grouping import tally
+from oddsmill.operators.joins import lookup
 from oddsmill.operators.rows import union_all
 from oddsmill.sources.folders import Reader
 from oddsmill.sources.scratch import stage
@@ -41,8 +42,8 @@ def layer_counts(read: Reader) -> DataFrame:
         "gold.market_enriched": total(F.col("events") * F.col("markets")),
         "gold.event_summary": total("events"),
     }
-    labelled = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
-    upper = per_event.agg(labelled.alias("counts")).selectExpr("explode(counts) AS (tbl, row_count)")
+    labelled = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values())).alias("counts")
+    upper = per_event.agg(labelled).selectExpr("explode(counts) AS (tbl, row_count)")
     return union_all([*bronze, upper])
 
 
@@ -59,11 +60,12 @@ def distinct_by_day(raw_markets: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), *sketches
     )
     so_far = Window.orderBy("ingest_date")
+    to_date = {f"{name}_to_date": F.hll_union_agg(name).over(so_far) for name in ids}
     return days.select(
         "ingest_date",
         "row_count",
         *(F.hll_sketch_estimate(name).alias(name) for name in ids),
-        *(F.hll_sketch_estimate(F.hll_union_agg(n).over(so_far)).alias(f"{n}_to_date") for n in ids),
+        *(F.hll_sketch_estimate(sketch).alias(name) for name, sketch in to_date.items()),
     )
 
 
@@ -74,8 +76,8 @@ def quantiles_by_run(snapshots: DataFrame) -> DataFrame:
     amounts therefore finds, for each estimate, an amount that it stands for.
     """
     key = ["run_id", "measure"]
-    amounts = stage(snapshots.select("run_id", *MEASURES))
-    values = amounts.unpivot("run_id", list(MEASURES), "measure", "value")
+    amounts = stage(snapshots.select("row_id", "run_id", *MEASURES))
+    values = amounts.unpivot(["row_id", "run_id"], list(MEASURES), "measure", "value")
     value, rough = F.col("value"), F.col("value").cast("double")
     estimates = F.percentile_approx(rough, list(QUANTILES.values()), QUANTILE_ACCURACY)
     sketched = stage(values.groupBy(key).agg(estimates.alias("estimates")))
@@ -84,7 +86,7 @@ def quantiles_by_run(snapshots: DataFrame) -> DataFrame:
         for place, name in enumerate(QUANTILES)
     ]
     return (
-        values.join(sketched, key)
+        lookup(values, sketched, key, spread_by="row_id")
         .groupBy(key)
         .agg(
             F.count("*").alias("value_count"),

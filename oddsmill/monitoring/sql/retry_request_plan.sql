@@ -4,7 +4,8 @@ WITH latest AS (
     SELECT * FROM fetch_errors WHERE entity_type IN ('event', 'market')
     QUALIFY row_number() OVER (PARTITION BY entity_type, entity_id ORDER BY run_id DESC) = 1
 ), due AS (
-    SELECT *, (row_number() OVER (PARTITION BY entity_type ORDER BY entity_id) - 1) // 50 AS batch_no
+    SELECT *,
+        (row_number() OVER (PARTITION BY entity_type ORDER BY entity_id) - 1) // 50 AS batch_no
     FROM latest AS f
     WHERE error_type <> '404' AND NOT EXISTS (
         SELECT 1 FROM loaded_entities

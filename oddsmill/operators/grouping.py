@@ -11,7 +11,6 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions.measures import total
 from oddsmill.operators.rows import union_all
 
 
@@ -49,5 +48,5 @@ def tally(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
     One shuffle does the work of a chain of full outer joins between aggregates.
     """
     rows = union_all(frames)
-    sums = [total(name).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*sums)
+    measures = (name for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*(F.expr(f"coalesce(sum({m}), 0) AS {m}") for m in measures))

@@ -15,6 +15,8 @@ MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
 # An input this small is quick work for a single task, so its keys are not even counted.
 SALT_FROM_BYTES = 4 << 20
+# Sizes are those of compressed files, so this leaves room for a hundredfold expansion.
+BROADCAST_BYTES = 1 << 20
 
 
 def lookup(
@@ -22,12 +24,15 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to a `table` with at most one row per key; `how` is "left" or "inner".
 
-    The rows of each hot key are dealt out by their `spread_by` value, and only that key's table
-    row is copied to meet them. Adaptive execution cannot be left to do this: it splits a skewed
-    join only if both sides come straight from a shuffle, and `table` is usually an aggregate.
-    The keys of `facts` are read an extra time, so stage facts that are expensive to compute.
+    A table that proves small is broadcast. Otherwise the rows of each hot key are dealt out by
+    their `spread_by` value, and only that key's table row is copied to meet them. Adaptive
+    execution cannot be left to do this: it splits a skewed join only if both sides come straight
+    from a shuffle, and `table` is usually an aggregate. Finding the hot keys reads the keys of
+    `facts` an extra time, so stage facts that are expensive to compute.
     """
     key = list(key)
+    if estimated_bytes(table) < BROADCAST_BYTES:
+        return facts.join(F.broadcast(table), key, how)
     if estimated_bytes(facts) < SALT_FROM_BYTES:
         return facts.join(table, key, how)
 

@@ -33,7 +33,11 @@ def solve(
     """
     with Scratch(edges.sparkSession) as scratch:
         arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "double(weight) AS weight")
-        blocks = scratch.stage(_blocks(edges, loads, block_nodes))
+        blocks, seen = scratch.stage_measured(
+            _blocks(edges, loads, block_nodes), any_cut=F.bool_or(F.col("block.share") > 0)
+        )
+        if not seen["any_cut"]:
+            return stage(_solve_blocks(arcs, blocks))
         guess = scratch.stage(_solve_blocks(arcs, blocks))
         return stage(_refine(scratch, arcs, guess, loads, tolerance).select("node", "x"))
 
@@ -43,7 +47,8 @@ def _blocks(edges: DataFrame, loads: DataFrame, block_nodes: int) -> DataFrame:
     labels = connected_components(edges)
     sized = lookup(labels, labels.groupBy("component").count(), ["component"], spread_by="node")
     share = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / block_nodes)).alias("share")
-    return sized.join(loads, "node").select("node", "load", F.struct("component", share).alias("block"))
+    block = F.struct("component", share).alias("block")
+    return sized.join(loads, "node").select("node", "load", block)
 
 
 def _solve_blocks(arcs: DataFrame, blocks: DataFrame) -> DataFrame:

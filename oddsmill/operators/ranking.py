@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsmill.operators.joins import lookup
 from oddsmill.sources.scratch import stage
 
 Order = Sequence[Column | str]
@@ -44,7 +45,7 @@ def number_rows(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> Dat
     )
     before = F.sum("size").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("size")
     shifts = slices.select(*group, "_slice", (before - F.col("start")).alias("_shift"))
-    return sliced.join(shifts, [*group, "_slice"]).select(
+    return lookup(sliced, shifts, [*group, "_slice"], spread_by="_serial").select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias("row_no")
     )
 

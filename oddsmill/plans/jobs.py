@@ -1,7 +1,8 @@
 """Ledger, bronze, silver, quality gate, gold, ledger.
 
 Each phase publishes all of its tables or none and may be repeated, so the cure for any failure is
-to start the job again. Until a job has ended, its runs stay `running` and readers see the old marts.
+to start the job again. Its runs stay `running` until it has ended, and readers see the old marts
+until the new ones have passed their checks.
 """
 
 from __future__ import annotations

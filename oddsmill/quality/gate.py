@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions.measures import total
 from oddsmill.operators.grouping import tally
 from oddsmill.sources.folders import Reader
 from oddsmill.tables import (
@@ -67,17 +66,16 @@ def report(read: Reader) -> DataFrame:
         ],
         ["id"],
     )
-    counts = per_id.agg(*(total(F.expr(c.observed)).alias(name) for name, c in CHECKS.items()))
-    verdicts = (
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.lit(check.blocking).alias("blocking"),
-            F.col(name).alias("observed"),
-            ((F.col(name) > 0) == check.wants_rows).alias("passed"),
-        )
+    counts = per_id.selectExpr(
+        *(f"coalesce(sum({check.observed}), 0) AS {name}" for name, check in CHECKS.items())
+    )
+    verdicts = ", ".join(
+        f"'{name}', {check.blocking}, {name}, {name} {'>' if check.wants_rows else '='} 0"
         for name, check in CHECKS.items()
     )
-    return counts.select(F.inline(F.array(*verdicts)))
+    return counts.selectExpr(
+        f"stack({len(CHECKS)}, {verdicts}) AS (check_name, blocking, observed, passed)"
+    )
 
 
 def enforce(read: Reader) -> None:

@@ -1,7 +1,8 @@
 -- Where each wanted event turns up.
 -- uses: event_id_list_scan
 WITH wanted AS (
-    SELECT event_id, count(*) AS times_listed FROM event_id_list_scan WHERE event_id <> '' GROUP BY 1
+    SELECT event_id, count(*) AS times_listed
+    FROM event_id_list_scan WHERE event_id <> '' GROUP BY 1
 ), traced AS (
     SELECT *,
         (SELECT count(*) FROM raw_events WHERE event_id = w.event_id) AS bronze_runs,

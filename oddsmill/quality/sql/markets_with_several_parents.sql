@@ -1,6 +1,7 @@
 -- Markets whose rows name more than one event.
 WITH named AS (
-    SELECT *, coalesce(nullif(TRY_CAST(raw_payload AS JSON) ->> '$._event_id', ''), event_id) AS last
+    SELECT *,
+        coalesce(nullif(TRY_CAST(raw_payload AS JSON) ->> '$._event_id', ''), event_id) AS last
     FROM raw_markets
 )
 SELECT market_id, list_sort(list_distinct(list(event_id) || list(last))) AS event_ids,

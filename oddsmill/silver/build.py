@@ -24,9 +24,8 @@ from oddsmill.quality import run_checks
 from oddsmill.session import together
 from oddsmill.silver import payloads
 from oddsmill.silver.payloads import ENTITIES, Entity
-from oddsmill.sources.folders import Reader
 from oddsmill.sources.scratch import Scratch
-from oddsmill.sources.warehouse import Version, Warehouse
+from oddsmill.sources.warehouse import Transaction, Version, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -113,8 +112,7 @@ def build(
         if strict:
             run_checks.refuse_bad_runs(typed)
 
-        outputs = _outputs(draft.read, typed, now)
-        together(spark, *(partial(draft.replace, *output, applied) for output in outputs.items()))
+        _write_all(draft, typed, applied, now)
         writes = draft.last_writes(tables.RAW_TABLES)
         draft.properties.setdefault(APPLIED_RUNS, {}).update({r: writes.get(r) for r in applied})
     log.info("silver: applied %d runs, the last being %s", len(applied), applied[-1])
@@ -149,17 +147,24 @@ def _pending(version: Version) -> Column:
     return ~F.col("run_id").isin([run for run, seen in applied.items() if seen == writes.get(run)])
 
 
-def _outputs(
-    read: Reader, typed: Mapping[Entity, DataFrame], now: datetime
-) -> dict[tables.Table, DataFrame]:
-    stored = {target: read(target.table) for target in TARGETS}
+def _write_all(
+    draft: Transaction, typed: Mapping[Entity, DataFrame], runs: list[str], now: datetime
+) -> None:
+    stored = {target: draft.read(target.table) for target in TARGETS}
     history = {target: target.history(typed[target.entity]) for target in TARGETS}
-    return {target.table: target.apply(stored[target], history[target], now) for target in TARGETS} | {
-        tables.QUARANTINE: quarantined(typed),
-        tables.KEY_CONFLICTS: run_checks.key_conflicts(typed),
-        tables.ORPHANS: run_checks.orphans(typed, stored[EVENTS], stored[SERIES]),
-        tables.BUILD_REPORT: _report(typed, stored, history),
-    }
+    parents = stored[EVENTS], stored[SERIES]
+
+    def upsert(target: Target) -> None:
+        draft.replace(target.table, target.apply(stored[target], history[target], now))
+
+    together(
+        draft.spark,
+        *(partial(upsert, target) for target in TARGETS),
+        lambda: draft.replace(tables.QUARANTINE, quarantined(typed), runs),
+        lambda: draft.replace(tables.KEY_CONFLICTS, run_checks.key_conflicts(typed), runs),
+        lambda: draft.replace(tables.ORPHANS, run_checks.orphans(typed, *parents), runs),
+        lambda: draft.patch(tables.BUILD_REPORT, _report(typed, stored, history)),
+    )
 
 
 def _report(

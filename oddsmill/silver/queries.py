@@ -38,7 +38,8 @@ def silver_rejects(
 ) -> DataFrame:
     """Quarantine the bronze rows that cannot be typed, and name the columns at fault."""
     with open_warehouse(spark, warehouse_dir, data_dir, tables.RAW_TABLES).transaction() as draft:
-        rejects = draft.replace(tables.QUARANTINE, build.quarantined(payloads.all_typed(draft.read)))
+        typed = payloads.all_typed(draft.read)
+        rejects = draft.replace(tables.QUARANTINE, build.quarantined(typed))
     return rejects.drop("raw_payload")
 
 

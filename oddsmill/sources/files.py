@@ -29,6 +29,10 @@ class Files:
         """The sorted names of the files and folders that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def locations(self, pattern: str) -> list[str]:
+        """The sorted full locations of the files and folders that match a glob pattern."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, without fetching the others."""
         matches = self._matches(pattern)

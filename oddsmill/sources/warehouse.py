@@ -213,8 +213,8 @@ class Warehouse:
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written in the `with` block at once, or nothing if the block fails."""
         base = self.current()
-        layouts, properties = deepcopy((base.layouts, base.properties))
-        draft = Transaction(self.spark, self.root, base.number + 1, layouts, properties, self._files)
+        contents = deepcopy((base.layouts, base.properties))
+        draft = Transaction(self.spark, self.root, base.number + 1, *contents, self._files)
         yield draft
         if (draft.layouts, draft.properties) != (base.layouts, base.properties):
             self._publish(base, draft)
@@ -229,6 +229,16 @@ class Warehouse:
                 self._files.system.delete(self._files.path(f"{self.root}/{part.folder}"), True)
                 del self._retired_at[part]
 
+    def unused_folders(self) -> list[str]:
+        """The write folders that the newest version has no use for; this deletes nothing.
+
+        An operator may remove them once no job is writing and no reader is on an older version.
+        """
+        layouts = self.current().layouts.values()
+        used = {part.write for layout in layouts for part in layout.parts}
+        written = self._files.locations(f"{self.root}/*/*/write=*")
+        return [folder for folder in written if folder.rpartition("=")[2] not in used]
+
     def _publish(self, base: Version, draft: Transaction) -> None:
         latest = self.current()
         layouts = _merged(base.layouts, draft.layouts, latest.layouts)

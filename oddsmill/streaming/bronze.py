@@ -30,7 +30,7 @@ from oddsmill.tables import API_RESPONSES, FETCH_ERRORS, LIST, RAW_MARKETS, Tabl
 # Warehouse property: the runs that got responses since the input last came to an end.
 OPEN_RUNS = "open_runs"
 
-# Every listing and quote so far, since a late one can change a merged market.
+# Each batch's last listings and quotes, since a late one can change a merged market.
 MARKET_LOG = Table(
     "streaming",
     "market_log",
@@ -78,7 +78,8 @@ class Batch:
         return self.draft.patch(table, new.join(old, is_beaten, "left_anti"))
 
     def _remerged_markets(self) -> DataFrame:
-        arrived = self.draft.append(MARKET_LOG, market_merge.sightings(self.decoded))
+        pairs = market_merge.pair(market_merge.sightings(self.decoded))
+        arrived = self.draft.append(MARKET_LOG, pairs)
         known = load.read_runs(self.draft, MARKET_LOG, self.runs)
         return load.market_rows(known.join(arrived, list(RAW_MARKETS.key), "left_semi"), self.now)
 
@@ -92,25 +93,26 @@ def open_batch(warehouse: Warehouse, responses: DataFrame) -> Iterator[Batch]:
 
 def ingest(warehouse: Warehouse, feed: Feed) -> None:
     """Write events, series and merged markets to bronze as their responses arrive."""
+    feed.drain_into(warehouse, feed.read(API_RESPONSES), _publish_documents)
 
-    def write(responses: DataFrame) -> None:
-        with open_batch(warehouse, responses) as batch:
-            together(feed.spark, *(partial(batch.write_documents, t) for t in tables.RAW_TABLES))
 
-    feed.drain_into(feed.read(API_RESPONSES), write)
+def _publish_documents(warehouse: Warehouse, responses: DataFrame) -> None:
+    with open_batch(warehouse, responses) as batch:
+        together(warehouse.spark, *(partial(batch.write_documents, t) for t in tables.RAW_TABLES))
 
 
 def record_failures(warehouse: Warehouse, feed: Feed) -> None:
     """Dead-letter failed requests with each batch, and missing events once the input ends."""
-
-    def write(responses: DataFrame) -> None:
+    feed.drain_into(warehouse, feed.read(API_RESPONSES), _publish_failures)
+    if not feed.more_to_come:
         with warehouse.transaction() as draft:
-            write_failures(draft, decode(responses))
+            check_coverage(draft)
+            draft.properties[OPEN_RUNS] = []
+
 
-    feed.drain_into(feed.read(API_RESPONSES), write)
+def _publish_failures(warehouse: Warehouse, responses: DataFrame) -> None:
     with warehouse.transaction() as draft:
-        check_coverage(draft)
-        draft.properties[OPEN_RUNS] = []
+        write_failures(draft, decode(responses))
 
 
 def write_failures(draft: Transaction, decoded: DataFrame) -> None:

@@ -19,6 +19,7 @@ from oddsmill.gold import publish
 from oddsmill.ingest.failures import run_counters
 from oddsmill.ingest.responses import stray_bodies
 from oddsmill.monitoring import ledger
+from oddsmill.operators.joins import lookup
 from oddsmill.operators.upsert import retract
 from oddsmill.quality.gate import QualityError
 from oddsmill.session import together
@@ -58,13 +59,17 @@ def run(warehouse: Warehouse, feed: Feed) -> None:
     While the input lasts, a failed quality gate only holds gold back. At the end it raises
     `QualityError`, and the runs stay `running`.
     """
-    feed.drain_into(feed.read(tables.API_RESPONSES), partial(write_batch, warehouse))
-
+    feed.drain_into(warehouse, feed.read(tables.API_RESPONSES), write_batch)
+    if feed.more_to_come:
+        return
+    counters = _sum_up_open_runs(warehouse)
     published = warehouse.current()
     if not all(publish.is_current(published, mart) for mart in tables.MARTS):
         publish.refresh(warehouse)
-    if published.properties.get(bronze.OPEN_RUNS):
-        _complete_open_runs(warehouse)
+    if counters is not None:
+        ledger.complete(warehouse, counters)
+        with warehouse.transaction() as draft:
+            draft.properties[bronze.OPEN_RUNS] = []
 
 
 def write_batch(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -100,7 +105,8 @@ def _write_typed(batch: bronze.Batch, entity: Entity) -> Change:
 def _write_silver(batch: bronze.Batch, target: build.Target, change: Change) -> None:
     draft, key = batch.draft, list(target.table.key)
     withdrawn, arrived = map(target.history, change)
-    remaining = target.history(draft.read(TYPED[target.entity])).join(withdrawn, key, "left_semi")
+    whole_history = target.history(draft.read(TYPED[target.entity]))
+    remaining = lookup(whole_history, withdrawn.select(key).distinct(), key, "source", how="inner")
     stored = retract(draft.read(target.table), withdrawn, key)
     draft.replace(target.table, target.apply(stored, arrived.unionByName(remaining), batch.now))
 
@@ -110,13 +116,14 @@ def _write_quarantine(batch: bronze.Batch) -> None:
     batch.draft.replace(tables.QUARANTINE, build.quarantined(typed), batch.runs)
 
 
-def _complete_open_runs(warehouse: Warehouse) -> None:
+def _sum_up_open_runs(warehouse: Warehouse) -> DataFrame | None:
+    """Dead-letter the open runs' missing events and return their counters, if any run is open."""
     with warehouse.transaction() as draft:
+        if not draft.properties.get(bronze.OPEN_RUNS):
+            return None
         counters, _ = together(
             warehouse.spark,
             partial(draft.patch, tables.LOAD_REPORT, run_counters(bronze.open_requests(draft))),
             partial(bronze.check_coverage, draft),
         )
-    ledger.complete(warehouse, counters)
-    with warehouse.transaction() as draft:
-        draft.properties[bronze.OPEN_RUNS] = []
+    return counters

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from oddsmill.operators.rows import estimated_bytes
 from oddsmill.sources.files import Files
 from oddsmill.sources.folders import LANDING_OPTIONS
 from oddsmill.sources.scratch import new_folder
+from oddsmill.sources.warehouse import Warehouse
 from oddsmill.tables import Table
 
 Result = TypeVar("Result")
@@ -29,6 +30,8 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How long readers have to finish with a table version that a later batch has superseded.
+READER_GRACE_SECONDS = 6 * 3600
 DEDUPLICATION_LANES = 16
 BYTES_PER_STATE_PARTITION = 8 << 20
 # The waves that a replay lands before and after it stops the job.
@@ -40,7 +43,8 @@ class Feed:
     """A folder in which files land, and the folder in which a job saves its progress.
 
     `state_partitions` is fixed when the job first starts; by default it is the session's number
-    of shuffle partitions.
+    of shuffle partitions. `more_to_come` says that the fetch is still going on, so a job leaves
+    out what it does when the input ends, such as calling events missing.
     """
 
     spark: SparkSession
@@ -49,6 +53,7 @@ class Feed:
     files_per_batch: int = 10_000
     state_partitions: int | None = None
     file_format: str = "parquet"
+    more_to_come: bool = False
 
     def read(self, table: Table) -> DataFrame:
         """The landed rows as a stream. No file is too old to be picked up."""
@@ -68,9 +73,16 @@ class Feed:
         finally:
             query.stop()
 
-    def drain_into(self, rows: DataFrame, write: Callable[[DataFrame], object]) -> None:
-        """Drain a stream into `write`, which gets each batch's new or updated rows."""
-        self.drain(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch)))
+    def drain_into(
+        self, warehouse: Warehouse, rows: DataFrame, write: Callable[[Warehouse, DataFrame], None]
+    ) -> None:
+        """Drain a stream into a warehouse; `write` gets each batch's new or updated rows."""
+
+        def handle(batch: DataFrame, _: int) -> None:
+            write(warehouse, batch)
+            warehouse.sweep(READER_GRACE_SECONDS)
+
+        self.drain(rows.writeStream.outputMode("update").foreachBatch(handle))
 
 
 @contextmanager
@@ -110,13 +122,14 @@ def replay(rows: DataFrame, row_key: str, job: Callable[[Feed], Result]) -> Resu
     wave = F.pmod(F.xxhash64(row_key), sum(map(len, REPLAY_WAVES)))
     wanted = max(2, math.ceil(estimated_bytes(rows) / BYTES_PER_STATE_PARTITION))
     partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    feed = Feed(spark, f"{folder}/landing", f"{folder}/progress", state_partitions=partitions)
 
-    for start, waves in enumerate(REPLAY_WAVES):
-        delivery = f"{folder}/landing/{start}"
-        rows.withColumn("wave", wave).where(wave.isin(*waves)).write.parquet(
-            delivery, partitionBy="wave"
-        )
+    for start, waves in enumerate(REPLAY_WAVES, 1):
+        delivery = f"{feed.landing}/{start}"
+        landing = rows.withColumn("wave", wave).where(wave.isin(*waves))
+        landing.write.parquet(delivery, partitionBy="wave")
         files = len(Files(spark, delivery).names(f"{delivery}/*/*.parquet"))
         per_batch = max(1, math.ceil(files / len(waves)))
-        result = job(Feed(spark, f"{folder}/landing", f"{folder}/progress", per_batch, partitions))
+        more_to_come = start < len(REPLAY_WAVES)
+        result = job(replace(feed, files_per_batch=per_batch, more_to_come=more_to_come))
     return result

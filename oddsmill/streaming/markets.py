@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.dates import utc_now
 from oddsmill.gold.marts import market_totals
 from oddsmill.operators.grouping import keep_last
+from oddsmill.operators.joins import lookup
 from oddsmill.session import together
 from oddsmill.silver import build, payloads
 from oddsmill.sources.scratch import Scratch
@@ -53,7 +54,7 @@ EVENT_TOTALS = Table(
 
 def keep_silver_current(warehouse: Warehouse, feed: Feed) -> None:
     """Upsert streamed bronze markets into `silver_markets`, batch by batch."""
-    feed.drain_into(feed.read(RAW_MARKETS), partial(upsert_batch, warehouse))
+    feed.drain_into(warehouse, feed.read(RAW_MARKETS), upsert_batch)
 
 
 def upsert_batch(warehouse: Warehouse, raw_markets: DataFrame) -> None:
@@ -62,7 +63,8 @@ def upsert_batch(warehouse: Warehouse, raw_markets: DataFrame) -> None:
     with warehouse.transaction() as draft, Scratch(spark) as scratch:
         typed = scratch.stage(payloads.typed(payloads.MARKETS, raw_markets))
         history = build.MARKETS.history(typed)
-        stored = draft.read(SILVER_MARKETS).join(history, "condition_id", "left_semi")
+        keys = history.select("condition_id").distinct()
+        stored = draft.read(SILVER_MARKETS).join(keys, "condition_id", "left_semi")
         written = build.MARKETS.apply(stored, history, now).where(F.col("ingested_at") == now)
         together(
             spark,
@@ -80,7 +82,7 @@ def keep_totals_current(warehouse: Warehouse, feed: Feed) -> None:
     snapshots = payloads.snapshots(payloads.MARKETS, feed.read(RAW_MARKETS))
     states = snapshots.selectExpr(*LATEST_MARKETS.columns)
     latest = keep_last(states, LATEST_MARKETS.key, ["run_id", "row_id"])
-    feed.drain_into(latest, partial(_publish_totals, warehouse))
+    feed.drain_into(warehouse, latest, _publish_totals)
 
 
 def _publish_totals(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -92,6 +94,6 @@ def _publish_totals(warehouse: Warehouse, updates: DataFrame) -> None:
         replaced = before.join(updated, "market_id", "left_semi")
         touched = scratch.stage(updated.unionByName(replaced).select("event_id").distinct())
 
-        members = draft.read(LATEST_MARKETS).join(touched, "event_id", "left_semi")
+        members = lookup(draft.read(LATEST_MARKETS), touched, ["event_id"], "market_id", "inner")
         others = draft.read(EVENT_TOTALS).join(touched, "event_id", "left_anti")
         draft.replace(EVENT_TOTALS, others.unionByName(members.groupBy("event_id").agg(*measures)))

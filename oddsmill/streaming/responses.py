@@ -53,7 +53,7 @@ def merge_passes(warehouse: Warehouse, feed: Feed) -> None:
     early waits in the state for its market.
     """
     pairs = market_merge.pair(market_merge.sightings(decode(feed.read(API_RESPONSES))))
-    feed.drain_into(market_merge.merge(pairs), partial(_publish, warehouse, MERGED_MARKETS))
+    feed.drain_into(warehouse, market_merge.merge(pairs), partial(_publish, MERGED_MARKETS))
 
 
 def watch_failures(warehouse: Warehouse, feed: Feed) -> None:
@@ -72,7 +72,7 @@ def watch_failures(warehouse: Warehouse, feed: Feed) -> None:
         .withColumn("window_start", F.col("window.start"))
         .withColumn("alert", F.col("failures") / F.col("attempts") > ALERT_SHARE)
     )
-    feed.drain_into(windows, partial(_publish, warehouse, FAILURE_WINDOWS))
+    feed.drain_into(warehouse, windows, partial(_publish, FAILURE_WINDOWS))
 
 
 def first_seen_series(output: str, feed: Feed) -> DataFrame:
@@ -85,6 +85,6 @@ def first_seen_series(output: str, feed: Feed) -> DataFrame:
     return feed.spark.read.schema(sightings.schema).parquet(output)
 
 
-def _publish(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+def _publish(table: Table, warehouse: Warehouse, rows: DataFrame) -> None:
     with warehouse.transaction() as draft:
         draft.patch(table, rows)

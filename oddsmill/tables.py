@@ -303,7 +303,6 @@ BUILD_REPORT = Table(
     dict(
         run_id="string", table_name="string", inserted="bigint", updated="bigint", rejected="bigint"
     ),
-    partition="run_id",
 )
 
 # Gold

@@ -97,7 +97,8 @@ def warehouse_rebuild_from_bronze(data: Data) -> Rows:
 
 
 def warehouse_resume_run(data: Data) -> Rows:
-    running = [(r["started_at"], r["run_id"]) for r in data[tables.ETL_RUNS] if r["status"] == "running"]
+    ledger = data[tables.ETL_RUNS]
+    running = [(run["started_at"], run["run_id"]) for run in ledger if run["status"] == "running"]
     if not running:
         return []
     run_id = max(running)[1]

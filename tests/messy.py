@@ -42,7 +42,8 @@ class _Maker(random.Random):
         return self.choices(values, k=self.randint(0, most))
 
     def document(self, entity_id: str, **fields: object) -> dict:
-        as_sent = int(entity_id) if entity_id[0] in "123456789" and self.random() < 0.5 else entity_id
+        is_number = entity_id[0] in "123456789" and self.random() < 0.5
+        as_sent = int(entity_id) if is_number else entity_id
         common = dict(
             id=self.spoiled([as_sent], None, MISSING),
             slug=self.choice(["a", "b", None]),
@@ -179,7 +180,8 @@ def _bronze(make: _Maker, starts: list[datetime]) -> Data:
         for key in make.sample(SERIES_IDS[:-1], 3):
             store(tables.RAW_SERIES, start, make.series(key), series_id=key)
         for key in make.sample(EVENT_IDS[1:], 6):
-            store(tables.RAW_EVENTS, start, make.event(make.choice([key] * 9 + ["9"])), event_id=key)
+            event = make.event(make.choice([key] * 9 + ["9"]))
+            store(tables.RAW_EVENTS, start, event, event_id=key)
         for key in make.sample(MARKET_IDS, 0 if place == 2 else 22):
             parent = make.choice([EVENT_IDS[int(key) % 8]] * 12 + ["7"])
             named = make.choice([parent] * 24 + ["9", "", None])

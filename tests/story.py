@@ -50,15 +50,13 @@ _QUOTES = [
     dict(id=2, volume24hr=None, volumeNum=0),
     dict(id=99, volume24hr=1000),
 ]
+_GIVEN_UP = dict(attempt=3, http_status=503)
 
 # Event 102 is bare, market 3 gets no quote, and the request for events 103 and 104 fails for good.
 FIRST_RUN = [
     response(1, FIRST, "/events", [_MATCH, dict(id="102", title=None)]),
     response(2, FIRST, "/markets", _QUOTES, requested_ids=["1", "2", "3"]),
-    response(
-        3, FIRST, "/events", None, chunk_no=1, requested_ids=["103", "104"], attempt=3
-    )
-    | dict(http_status=503),
+    response(3, FIRST, "/events", None, chunk_no=1, requested_ids=["103", "104"], **_GIVEN_UP),
 ]
 
 # The match is postponed and moves to the cup; one market trades on and one becomes unreadable.

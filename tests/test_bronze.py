@@ -29,11 +29,16 @@ def data_files(warehouse):
 
 def test_payloads_keep_every_field_and_digit(spark, warehouse):
     numbers = f'[1.50, -0, 1E+2, 0.00001, 0.1234567890123456789012, {"9" * 60}, 12345678.5, 1e400]'
-    extra = f'"numbers": {numbers}, "text": "a: 1.50, \\"b\\" \\\\ é😀", "none": null, "": {{"k": []}}'
+    others = '"text": "a: 1.50, \\"b\\" \\\\ é😀", "none": null, "": {"k": []}'
+    bulk = json.dumps({"long": 'x"' * 200_000, "many": [0.5, "a"] * 50_000})
+    extra = f'"bulk": {bulk}, "numbers": {numbers}, {others}'
     market, series = f'{{"id": {"7" * 45}, {extra}}}', f'{{"id": "s", {extra}}}'
     event = f'{{"id": 1, "markets": [{market}], "series": [{series}], {extra}}}'
     quote = f'{{"id": "{"7" * 45}", "volume24hr": 2.500, "volumeNum": 0.0, "liquidityNum": "0"}}'
-    rows = [response(1, FIRST, "/events", f"[{event}]"), response(2, FIRST, "/markets", f"[{quote}]")]
+    rows = [
+        response(1, FIRST, "/events", f"[{event}]"),
+        response(2, FIRST, "/markets", f"[{quote}]"),
+    ]
     load(warehouse, frame(spark, tables.API_RESPONSES, rows), NOW)
 
     added = '"volume24hr": 2.500, "volumeNum": 0, "liquidityNum": "0", "_event_id": "1"'

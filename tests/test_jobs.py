@@ -68,7 +68,8 @@ def test_second_run_changes_only_what_may_change(loaded):
     assert (markets["0xa"]["volume24hr"], markets["0xa"]["outcome_prices"]) == (60, ["0.5", "0.5"])
     assert (markets["0xc"]["volume"], markets["0xc"]["ingested_at"]) == (3, MONDAY)
 
-    assert [link["is_primary"] for link in rows_of(loaded.read(tables.SILVER_EVENT_SERIES))] == [1, 1]
+    links = rows_of(loaded.read(tables.SILVER_EVENT_SERIES))
+    assert [link["is_primary"] for link in links] == [True, True]
     assert by_key(loaded.read(tables.EVENT_SUMMARY), "event_id")["101"]["market_count"] == 3
 
     (reject,) = rows_of(loaded.read(tables.QUARANTINE))
@@ -108,7 +109,7 @@ def test_strict_mode_refuses_a_run_before_silver(loaded):
 
 def test_failed_gate_publishes_no_mart_and_leaves_the_run_open(warehouse):
     without_series = [response(1, FIRST, "/events", [dict(id=1, markets=[dict(id=1)])])]
-    with pytest.raises(QualityError, match="silver_series fails series_not_empty with a count of 0"):
+    with pytest.raises(QualityError, match="silver_series fails series_not_empty .* count of 0"):
         jobs.run(warehouse, landed(warehouse, without_series))
     assert statuses(warehouse) == {FIRST: "running"}
     assert not rows_of(warehouse.read(tables.EVENT_SUMMARY))

@@ -103,7 +103,7 @@ def test_prices_stand_without_both_labels_and_odd_prices_are_left_out(spark):
     prices = [["0.25"], [" 5e-1 "], ["1"], ["0"], ["NaN"], [None, "0.5"], [], None]
     settled = dict(closed=True, created_at=utc(2026, 1, 1))
     markets = [
-        dict(settled, condition_id=str(n), outcome_prices=price, last_trade_price=Decimal(1 - n % 2))
+        dict(settled, condition_id=str(n), outcome_prices=price, last_trade_price=Decimal(n == 0))
         for n, price in enumerate(prices)
     ]
     found = opening_prices.calibrated(frame(spark, tables.SILVER_MARKETS, markets))
@@ -179,7 +179,8 @@ def test_planted_bursts_get_the_top_anomaly_scores(spark):
 
 def test_segments_are_tight_and_stable(spark, sample_dir):
     got = by_key(QUERIES["event_trading_segments"](spark, sample_dir), "event_id")
-    traded = [row for row in run_sql("event_summary", read_folder(sample_dir)) if row["market_count"]]
+    summary = run_sql("event_summary", read_folder(sample_dir))
+    traded = [row for row in summary if row["market_count"]]
     totals = ("market_count", "total_volume", "total_volume24hr", "avg_liquidity")
     points = np.log1p([[max(float(row[name]), 0) for name in totals] for row in traded])
     returned = np.array([list(got[row["event_id"]].values())[1:] for row in traded])
@@ -190,7 +191,7 @@ def test_segments_are_tight_and_stable(spark, sample_dir):
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == segment) >= 0.95
-    assert ((points - means[segment]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segment]) ** 2).sum() <= 0.6 * len(points) * points.var(axis=0).sum()
 
 
 @pytest.mark.parametrize("volumes", [[None, -1, 0], [0, 0, 9]])
@@ -251,6 +252,7 @@ def test_distinct_counts_are_close_per_day_and_to_date(spark):
 
 def test_quantiles_are_occurring_amounts_at_nearly_the_right_rank(spark):
     amounts = spark.range(40_000).selectExpr(
+        "id AS row_id",
         "if(id = 0, 'single', 'many') AS run_id",
         f"CAST(if(id % 3 = 0, 0, id - 500) AS {tables.MONEY}) AS volume24hr",
         f"CAST(99999999999999.999999 - id * 1000.000001 AS {tables.MONEY}) AS volume",
@@ -261,7 +263,8 @@ def test_quantiles_are_occurring_amounts_at_nearly_the_right_rank(spark):
     for (run_id, measure), row in got.items():
         values = sorted(r[measure] for r in rows if r["run_id"] == run_id)
         size = len(values)
-        assert (row["value_count"], row["min_value"], row["max_value"]) == (size, values[0], values[-1])
+        assert row["value_count"] == size
+        assert (row["min_value"], row["max_value"]) == (values[0], values[-1])
         for name, share in sizes.QUANTILES.items():
             near = values[max(int((share - 0.005) * size), 0) : int((share + 0.005) * size) + 1]
             assert row[name] in near

@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pytest
 
-from oddsmill import tables
 from oddsmill.silver import payloads
 from tests.support import by_key, frame, utc
 
@@ -117,7 +116,7 @@ def market(members):
 @pytest.mark.parametrize(
     "field, column, cases",
     [
-        ("volume24hr", "volume24hr", {k: v if v is BAD else Decimal(v) for k, v in AMOUNTS.items()}),
+        ("volume", "volume", {k: v if v is BAD else Decimal(v) for k, v in AMOUNTS.items()}),
         ("bestBid", "best_bid", {"9999.9999994": Decimal("9999.999999"), "9999.9999995": BAD}),
         ("closed", "closed", FLAGS),
         ("endDate", "end_date", INSTANTS),
@@ -137,7 +136,8 @@ def test_spellings(spark, ansi, field, column, cases):
 def test_only_whole_json_objects_are_payloads(spark):
     good = market('"slug": "a"')
     texts = ["", " ", "null", "7", f"[{good}]", json.dumps(good), good[:-1], good + "x"]
-    texts += [good + good, f"{good},{good}", good + "]}", good.replace('"', "'"), market('"x": NaN')]
+    texts += [good + good, f"{good},{good}", good + "]}"]
+    texts += [good.replace('"', "'"), market('"x": NaN')]
     for text, row in zip(texts, read(spark, payloads.MARKETS, texts)):
         assert (row["bad_columns"], row["raw_payload"]) == (["raw_payload"], text)
 

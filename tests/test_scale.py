@@ -20,6 +20,7 @@ def large(spark, monkeypatch):
     """A session that treats every input as large."""
     monkeypatch.setattr(rows, "SPREAD_BYTES_PER_CORE", 0)
     monkeypatch.setattr(joins, "SALT_FROM_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -82,7 +82,8 @@ def test_each_series_is_emitted_once_with_a_real_sighting(landing, messy_data, t
     assert final.keys() == sightings.keys()
     assert 0 < len(early) < len(final) and all(final[key] == row for key, row in early.items())
     for key, row in final.items():
-        assert (row["response_id"], row["event_id"], json.loads(row["raw_payload"])) in sightings[key]
+        document = json.loads(row["raw_payload"])
+        assert (row["response_id"], row["event_id"], document) in sightings[key]
 
 
 def test_copies_in_later_batches_count_once_in_their_window(warehouse, landing, messy_data):
@@ -169,8 +170,10 @@ def test_the_stream_ends_like_the_batch_job(warehouse, landing, messy_data):
     landing.deliver(job, random.Random(4).sample(rows, len(rows)))
     landing.replay_last_batch(job)
     landed = {tables.API_RESPONSES: rows}
-    assert_same_rows(warehouse.read(tables.MARKET_ENRICHED), brute_force.warehouse_first_load(landed))
-    for table, name in [(tables.FETCH_ERRORS, "dead_letters_load"), (tables.LOAD_REPORT, "bronze_load")]:
+    in_batch = brute_force.warehouse_first_load(landed)
+    assert_same_rows(warehouse.read(tables.MARKET_ENRICHED), in_batch)
+    reports = {tables.FETCH_ERRORS: "dead_letters_load", tables.LOAD_REPORT: "bronze_load"}
+    for table, name in reports.items():
         expected = run_sql(name, landed)
         assert_same_rows(warehouse.read(table).select(*expected[0]), expected)
     ledger = rows_of(warehouse.read(tables.ETL_RUNS))

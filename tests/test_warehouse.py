@@ -102,6 +102,7 @@ def test_sweeping_spares_recent_folders_and_those_of_other_jobs(spark, warehouse
     assert superseded.exists()
     warehouse.sweep(grace_seconds=0)
     assert sorted(table_folder.iterdir()) == [foreign, current]
+    assert warehouse.unused_folders() == [f"file:{foreign}"]
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_until_the_block_ends(spark):
