@@ -20,7 +20,7 @@ from oddsmill.operators.grouping import collapse, keep_first
 from oddsmill.operators.upsert import upsert
 from oddsmill.session import together
 from oddsmill.sources.scratch import Scratch
-from oddsmill.sources.warehouse import Transaction, Version, Warehouse
+from oddsmill.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -63,11 +63,6 @@ def stage_decoded(scratch: Scratch, responses: DataFrame) -> tuple[DataFrame, li
     return decoded, sorted(seen["runs"])
 
 
-def read_runs(version: Version, table: tables.Table, runs: list[str]) -> DataFrame:
-    """The rows of some runs. Other runs' folders are not opened."""
-    return version.read(table).where(F.col("run_id").isin(runs))
-
-
 def event_rows(decoded: DataFrame, now: datetime) -> DataFrame:
     """Rows for `raw_events`: the first document per run and event, in fetch order."""
     first = keep_first(documents.event_sightings(decoded), tables.RAW_EVENTS.key, ["fetch_place"])
@@ -104,7 +99,7 @@ def _enveloped(rows: DataFrame, table: tables.Table, endpoint: str, now: datetim
 
 
 def _add_unseen(draft: Transaction, table: tables.Table, rows: DataFrame, runs: list[str]) -> None:
-    draft.append(table, rows.join(read_runs(draft, table, runs), list(table.key), "left_anti"))
+    draft.append(table, rows.join(draft.read(table, runs), list(table.key), "left_anti"))
 
 
 def _write_events(draft: Transaction, decoded: DataFrame, runs: list[str], now: datetime) -> None:
@@ -118,7 +113,7 @@ def _write_series(draft: Transaction, decoded: DataFrame, runs: list[str], now:
 def _write_markets(draft: Transaction, decoded: DataFrame, runs: list[str], now: datetime) -> None:
     table, refreshed = tables.RAW_MARKETS, (*_MARKET_CONTENT, "ingested_at")
     rows = market_rows(market_merge.sightings(decoded), now)
-    draft.replace(table, upsert(read_runs(draft, table, runs), rows, table.key, refreshed))
+    draft.replace(table, upsert(draft.read(table, runs), rows, table.key, refreshed))
 
 
 def _write_dead_letters(draft: Transaction, decoded: DataFrame, *_: object) -> None:
@@ -128,7 +123,7 @@ def _write_dead_letters(draft: Transaction, decoded: DataFrame, *_: object) -> N
         letters = dead_letter_rows(decoded)
         letters, seen = scratch.stage_measured(letters, runs=F.collect_set("run_id"))
         if seen["runs"]:
-            stored = read_runs(draft, table, seen["runs"])
+            stored = draft.read(table, seen["runs"])
             draft.replace(table, upsert(stored, letters, table.key, refreshed))
 
 

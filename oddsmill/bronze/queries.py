@@ -35,7 +35,7 @@ def _loaded(
     is_written = F.col("fetch_place").isNotNull() & (F.col("ingested_at") == F.lit(now))
     origin = F.when(~is_written, "stored")
     if table is tables.RAW_MARKETS:
-        earlier = load.read_runs(before, table, runs).selectExpr(*table.key, "true AS existed")
+        earlier = before.read(table, runs).selectExpr(*table.key, "true AS existed")
         after = after.join(earlier, list(table.key), "left")
         origin = origin.when(F.col("existed"), "replaced")
     response_id = F.when(is_written, F.col("fetch_place.response_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import utc_week
 from oddsmill.functions.measures import or_zero, ratio, total
-from oddsmill.gold.marts import event_time, primary_series, with_market_totals
+from oddsmill.gold.marts import event_time, primary_series, primary_series_id, with_market_totals
 from oddsmill.gold.questions import TOP_MARKETS
 from oddsmill.operators.grouping import tally
 from oddsmill.operators.joins import lookup
@@ -17,8 +17,8 @@ from oddsmill.tables import PRICE, TOTAL
 
 def series_summary(series: DataFrame, links: DataFrame, markets: DataFrame) -> DataFrame:
     """Per series, the volume of all linked events and, counted only once, of its own events."""
-    primary = primary_series(links).withColumnRenamed("series_id", "primary_id")
-    linked = with_market_totals(links, markets).join(primary, "event_id", "left")
+    events = links.groupBy("event_id").agg(primary_series_id().alias("primary_id"))
+    linked = lookup(links, with_market_totals(events, markets), ["event_id"], spread_by="series_id")
     is_own = F.col("series_id") == F.col("primary_id")
     measures = dict(
         linked_events=F.count("*"),

@@ -11,13 +11,18 @@ from oddsmill.operators.joins import lookup
 from oddsmill.sources.folders import Reader
 
 
-def primary_series(links: DataFrame) -> DataFrame:
-    """Each event's one primary `series_id`.
+def primary_series_id() -> Column:
+    """The one primary series among an event's links.
 
     Links outlive the source's list, so an event can have several primary ones. The smallest id
     counts; joining them all would repeat the event's markets.
     """
-    return links.where("is_primary").groupBy("event_id").agg(F.min("series_id").alias("series_id"))
+    return F.min(F.when(F.col("is_primary"), F.col("series_id")))
+
+
+def primary_series(links: DataFrame) -> DataFrame:
+    """The primary `series_id` of each event that has one."""
+    return links.where("is_primary").groupBy("event_id").agg(primary_series_id().alias("series_id"))
 
 
 def event_time() -> Column:

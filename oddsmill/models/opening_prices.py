@@ -59,10 +59,10 @@ def team_strengths(events: DataFrame, markets: DataFrame) -> DataFrame:
     teams = (
         pairs.selectExpr("stack(2, a, edge, b, -edge) AS (node, lead)", "weight")
         .groupBy("node")
-        .agg(F.sum("lead").alias("load"), F.sum("weight").alias("matches"))
+        .agg(F.sum("lead").alias("load"), F.sum("weight").alias("degree"))
     )
-    ratings = laplacian.solve(pairs, teams.select("node", "load"))
-    return teams.join(ratings, "node").selectExpr("node AS team", "matches", "exp(x) AS strength")
+    rated = teams.join(laplacian.solve(pairs, teams), "node")
+    return rated.selectExpr("node AS team", "degree AS matches", "exp(x) AS strength")
 
 
 def calibrated(markets: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:

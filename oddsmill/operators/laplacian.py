@@ -1,8 +1,8 @@
 """Solving (I + L) x = b, where L is the Laplacian of a weighted graph.
 
-The system falls apart by connected component. Each component that is small enough is solved
-exactly inside a task. A larger one is cut into blocks that give a first guess, and conjugate
-gradients, with one join and one aggregation per step, take that guess to the solution.
+The system falls apart by connected component. Each small component is solved directly inside a
+task. Larger ones are solved together by conjugate gradients, with one join and one aggregation
+per step, so that no task ever holds one of them.
 """
 
 from __future__ import annotations
@@ -17,101 +17,75 @@ from oddsmill.operators.grouping import tally
 from oddsmill.operators.joins import lookup
 from oddsmill.sources.scratch import Scratch, stage
 
-# A block's dense matrix takes 2 MB and a few milliseconds to solve.
-BLOCK_NODES = 500
+# The dense matrix of such a component takes 32 MB and well under a second to solve.
+DIRECT_NODES = 2_000
 # The inverse of I + L has no row sum above 1, so no x is further off than the greatest residual.
 TOLERANCE = 1e-9
 MAX_STEPS = 2_000
 
 
-def solve(
-    edges: DataFrame, loads: DataFrame, block_nodes: int = BLOCK_NODES, tolerance: float = TOLERANCE
-) -> DataFrame:
-    """The `x` of each `node`, given `edges` (`a`, `b`, `weight`) and `loads` (`node`, `load`).
+def solve(edges: DataFrame, nodes: DataFrame, direct_nodes: int = DIRECT_NODES) -> DataFrame:
+    """The `x` of each `node`.
 
-    Each pair of different nodes has one edge at most, and each node has an edge and a load.
+    `edges` (`a`, `b`, `weight`) has each pair of different nodes at most once. `nodes` (`node`,
+    `degree`, `load`) has each node that occurs there, with the sum of its weights and its b.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "double(weight) AS weight")
-        blocks, seen = scratch.stage_measured(
-            _blocks(edges, loads, block_nodes), any_cut=F.bool_or(F.col("block.share") > 0)
-        )
-        if not seen["any_cut"]:
-            return stage(_solve_blocks(arcs, blocks))
-        guess = scratch.stage(_solve_blocks(arcs, blocks))
-        return stage(_refine(scratch, arcs, guess, loads, tolerance).select("node", "x"))
-
-
-def _blocks(edges: DataFrame, loads: DataFrame, block_nodes: int) -> DataFrame:
-    """Each node with its load and `block`: its component, or a random share of a large one."""
     labels = connected_components(edges)
     sized = lookup(labels, labels.groupBy("component").count(), ["component"], spread_by="node")
-    share = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / block_nodes)).alias("share")
-    block = F.struct("component", share).alias("block")
-    return sized.join(loads, "node").select("node", "load", block)
-
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
+    with Scratch(edges.sparkSession) as scratch:
+        placed, seen = scratch.stage_measured(
+            sized.join(nodes, "node").withColumn("is_large", F.col("count") > direct_nodes),
+            any_large=F.bool_or("is_large"),
+        )
+        solution = _solve_directly(arcs, placed.where("NOT is_large"))
+        if seen["any_large"]:
+            solution = solution.union(_conjugate_gradients(scratch, arcs, placed.where("is_large")))
+        return stage(solution)
 
-def _solve_blocks(arcs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Solve each block as if the edges that leave it did not exist."""
-    others = blocks.selectExpr("node AS other", "block AS other_block")
-    inner = arcs.join(blocks, "node").join(others, "other").where("block = other_block")
-    own = blocks.selectExpr("block", "node", "node AS other", "0D AS weight", "load")
 
-    def solve_block(rows: pa.Table) -> pa.Table:
-        names = pa.concat_arrays([rows[end].combine_chunks() for end in ("node", "other")])
-        coded = names.dictionary_encode()
+def _solve_directly(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    def solve_component(rows: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays([rows[end].combine_chunks() for end in ("node", "other")])
+        coded = ends.dictionary_encode()
         node, other = np.split(coded.indices.to_numpy(), 2)
         matrix, load = np.eye(len(coded.dictionary)), np.zeros(len(coded.dictionary))
-        np.add.at(matrix, (node, node), rows["weight"].to_numpy())
-        np.subtract.at(matrix, (node, other), rows["weight"].to_numpy())
+        matrix[node, node] = 1 + rows["degree"].to_numpy()
+        matrix[node, other] = -rows["weight"].to_numpy()
         load[node] = rows["load"].to_numpy()
         return pa.table({"node": coded.dictionary, "x": np.linalg.solve(matrix, load)})
 
-    entries = own.unionByName(inner.select(own.columns))
-    return entries.groupBy("block").applyInArrow(solve_block, "node string, x double")
-
-
-def _with_neighbour_sum(nodes: DataFrame, arcs: DataFrame, value: str) -> DataFrame:
-    """Add each node's `degree` and, as `pull`, the weighted sum of its neighbours' `value`."""
-    pulls = arcs.join(nodes.selectExpr("node AS other", value), "other").selectExpr(
-        "node", "weight AS degree", f"weight * {value} AS pull"
-    )
-    return tally([nodes, pulls], ["node"])
+    entries = lookup(arcs, nodes, ["node"], spread_by="other", how="inner")
+    return entries.groupBy("component").applyInArrow(solve_component, "node string, x double")
 
 
-def _refine(
-    scratch: Scratch, arcs: DataFrame, guess: DataFrame, loads: DataFrame, tolerance: float
-) -> DataFrame:
-    """Diagonally preconditioned conjugate gradients, in the form of Chronopoulos and Gear (1989).
+def _conjugate_gradients(scratch: Scratch, arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Diagonally preconditioned, in the form of Chronopoulos and Gear (1989).
 
     That form needs both inner products at the same point, so they are measured while the step's
     table is written. `r` is the residual, `u` its preconditioned form, `p` the search direction,
     and `w` and `s` are the matrix times `u` and `p`.
     """
-    start = _with_neighbour_sum(guess.join(loads, "node"), arcs, "x").selectExpr(
-        "node", "degree", "x", "load - (1 + degree) * x + pull AS r", "0D AS p", "0D AS s"
-    )
-    # A node with many edges sums many terms, and floating point limits its residual accordingly.
-    worst = F.max(F.abs("r") - F.col("degree") * 1e-14)
-    state, measured = scratch.stage_measured(start, worst=worst)
-    alpha = gamma = None
+    state = nodes.selectExpr("node", "degree", "0D AS x", "load AS r", "0D AS p", "0D AS s")
+    alpha, gamma = 1.0, None
     for _ in range(MAX_STEPS):
-        if measured["worst"] is None or measured["worst"] <= tolerance:
-            return state
-        if "gamma" in measured:
-            beta = measured["gamma"] / gamma if gamma else 0.0
-            gamma = measured["gamma"]
-            alpha = gamma / (measured["delta"] - (beta * gamma / alpha if alpha else 0.0))
-            state = state.withColumns(
-                {"p": F.col("u") + beta * F.col("p"), "s": F.col("w") + beta * F.col("s")}
-            ).withColumns(
-                {"x": F.col("x") + alpha * F.col("p"), "r": F.col("r") - alpha * F.col("s")}
-            )
-        scaled = state.selectExpr("node", "x", "r", "p", "s", "r / (1 + degree) AS u")
+        state = state.selectExpr("*", "r / (1 + degree) AS u")
+        neighbours = state.selectExpr("node AS other", "u")
+        pulls = lookup(arcs, neighbours, ["other"], spread_by="node", how="inner")
+        terms = [state.selectExpr("*", "r AS w"), pulls.selectExpr("node", "-weight * u AS w")]
         state, measured = scratch.stage_measured(
-            _with_neighbour_sum(scaled, arcs, "u").selectExpr("*", "(1 + degree) * u - pull AS w"),
-            worst=worst,
+            tally(terms, ["node"]),
+            worst=F.expr("max(abs(r))"),
             gamma=F.expr("sum(r * u)"),
             delta=F.expr("sum(w * u)"),
         )
+        if measured["worst"] <= TOLERANCE:
+            return state.select("node", "x")
+
+        beta = measured["gamma"] / gamma if gamma else 0.0
+        gamma = measured["gamma"]
+        alpha = gamma / (measured["delta"] - beta * gamma / alpha)
+        p, s = f"(u + {beta!r}D * p)", f"(w + {beta!r}D * s)"
+        moved = (f"x + {alpha!r}D * {p} AS x", f"r - {alpha!r}D * {s} AS r")
+        state = state.selectExpr("node", "degree", *moved, f"{p} AS p", f"{s} AS s")
     raise ArithmeticError(f"a residual of {measured['worst']} is left after {MAX_STEPS} steps")

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # One warehouse batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Each start of a stream has its own session, which would otherwise compile them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

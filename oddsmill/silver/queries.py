@@ -79,9 +79,14 @@ def upsert_markets(
     return _upserted(spark, data_dir, warehouse_dir, build.MARKETS)
 
 
-def silver_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Apply bronze to all four silver tables; per run and table, what was written or rejected."""
+def silver_build(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    runs: list[str] | None = None,
+) -> DataFrame:
+    """Apply bronze runs to all four silver tables, and count what each wrote or rejected."""
     stored = (*tables.RAW_TABLES, *tables.SILVER_TABLES)
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, stored)
-    build.build(warehouse)
+    build.build(warehouse, runs)
     return warehouse.read(tables.BUILD_REPORT)

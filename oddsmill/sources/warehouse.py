@@ -63,24 +63,36 @@ class Version:
     layouts: dict[str, Layout]
     properties: dict[str, Any]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; a table that was never written is empty."""
+    def read(
+        self,
+        table: Table,
+        partitions: Collection[str] | None = None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """The table's rows; a table that was never written is empty.
+
+        With `partitions`, the folders of all others are not even listed. With `keys`, rows with
+        other keys are dropped at the scan, before any work goes into applying patches.
+        """
         layout = self.layouts.get(table.name, Layout())
-        settled = [part for part in layout.parts if not part.is_patch]
-        patches = [part for part in layout.parts if part.is_patch]
+        parts = [p for p in layout.parts if partitions is None or p.partition in partitions]
+        patches = [part for part in parts if part.is_patch]
+        patched = {part.partition for part in patches}
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, list(table.key), "left_semi")
 
-        frames = [self._scan(table, settled).drop("write")] if settled else []
+        def scans(chosen: list[Part]) -> list[DataFrame]:
+            return [wanted(self._scan(table, chosen))] if chosen else []
+
+        frames = scans([p for p in parts if p.partition in patched and not p.is_patch])
         if layout.adopted:
-            adopted = self.spark.read.schema(table.schema).parquet(layout.adopted)
-            if layout.replaced_partitions:
-                adopted = adopted.where(~F.col(table.partition).isin(layout.replaced_partitions))
-            frames.append(adopted)
-        if patches:
-            patched = self._scan(table, patches)
-            frames = [rows.join(patched, list(table.key), "left_anti") for rows in frames]
-            if len({part.write for part in patches}) > 1:
-                patched = keep_last(patched, table.key, ["write"])
-            frames.append(patched.drop("write"))
+            frames.append(wanted(self._adopted(table, layout, partitions)))
+        for newer in scans(patches):
+            frames = [rows.join(newer, list(table.key), "left_anti") for rows in frames]
+            is_layered = len({part.write for part in patches}) > 1
+            frames.append(keep_last(newer, table.key, ["write"]) if is_layered else newer)
+        frames += scans([part for part in parts if part.partition not in patched])
         return union_all(frames).selectExpr(*table.types) if frames else self._empty(table)
 
     def last_writes(self, tables: Iterable[Table]) -> dict[str | None, str]:
@@ -96,6 +108,12 @@ class Version:
             .parquet(*(f"{self.root}/{part.folder}" for part in parts))
         )
 
+    def _adopted(self, table: Table, layout: Layout, only: Collection[str] | None) -> DataFrame:
+        rows = self.spark.read.schema(table.schema).parquet(layout.adopted)
+        if layout.replaced_partitions:
+            rows = rows.where(~F.col(table.partition).isin(layout.replaced_partitions))
+        return rows if only is None else rows.where(F.col(table.partition).isin(list(only)))
+
     def _empty(self, table: Table) -> DataFrame:
         nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.types.items())
         return self.spark.range(1).selectExpr(*nulls).limit(0)

@@ -72,7 +72,7 @@ class Batch:
             return self.draft.patch(table, self._remerged_markets())
         rows = load.event_rows if table is tables.RAW_EVENTS else load.series_rows
         new = rows(self.decoded, self.now).alias("new")
-        old = load.read_runs(self.draft, table, self.runs).alias("old")
+        old = self.draft.read(table, self.runs).alias("old")
         same_key = " AND ".join(f"old.{name} = new.{name}" for name in table.key)
         is_beaten = F.expr(f"{same_key} AND (old.fetch_place >= new.fetch_place) IS NOT TRUE")
         return self.draft.patch(table, new.join(old, is_beaten, "left_anti"))
@@ -80,7 +80,7 @@ class Batch:
     def _remerged_markets(self) -> DataFrame:
         pairs = market_merge.pair(market_merge.sightings(self.decoded))
         arrived = self.draft.append(MARKET_LOG, pairs)
-        known = load.read_runs(self.draft, MARKET_LOG, self.runs)
+        known = self.draft.read(MARKET_LOG, self.runs)
         return load.market_rows(known.join(arrived, list(RAW_MARKETS.key), "left_semi"), self.now)
 
 
@@ -121,13 +121,13 @@ def write_failures(draft: Transaction, decoded: DataFrame) -> None:
     draft.append(REQUEST_LOG, decoded)
     runs = [run for run, _ in draft.last_writes([REQUEST_LOG]).items() - before.items()]
     draft.properties[OPEN_RUNS] = sorted({*draft.properties.get(OPEN_RUNS, ()), *runs})
-    requests = load.read_runs(draft, REQUEST_LOG, runs)
+    requests = draft.read(REQUEST_LOG, runs)
     draft.replace(FETCH_ERRORS, load.dead_letter_rows(requests, check_coverage=False), runs)
 
 
 def open_requests(version: Version) -> DataFrame:
     """The logged requests of the open runs."""
-    return load.read_runs(version, REQUEST_LOG, version.properties.get(OPEN_RUNS, []))
+    return version.read(REQUEST_LOG, version.properties.get(OPEN_RUNS, []))
 
 
 def check_coverage(draft: Transaction) -> None:

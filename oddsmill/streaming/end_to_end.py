@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from oddsmill import tables
-from oddsmill.bronze.load import read_runs
 from oddsmill.gold import publish
 from oddsmill.ingest.failures import run_counters
 from oddsmill.ingest.responses import stray_bodies
@@ -76,12 +75,13 @@ def write_batch(warehouse: Warehouse, responses: DataFrame) -> None:
     """Publish one batch to bronze and silver at once, and then to gold if the gate allows it."""
     spark = warehouse.spark
     with bronze.open_batch(warehouse, responses) as batch:
+        if not set(batch.runs) <= set(batch.draft.properties.get(bronze.OPEN_RUNS, ())):
+            ledger.mark_running(warehouse, batch.decoded, batch.now)
         results = together(
             spark,
             *(partial(_write_typed, batch, entity) for entity in ENTITIES),
             partial(bronze.write_failures, batch.draft, batch.decoded),
             partial(batch.draft.patch, tables.STRAY_BODIES, stray_bodies(batch.decoded)),
-            partial(ledger.mark_running, warehouse, batch.decoded, batch.now),
         )
         changes = dict(zip(ENTITIES, results))
         together(
@@ -96,10 +96,10 @@ def write_batch(warehouse: Warehouse, responses: DataFrame) -> None:
 
 
 def _write_typed(batch: bronze.Batch, entity: Entity) -> Change:
-    table = TYPED[entity]
-    before = read_runs(batch.draft, table, batch.runs)
-    arrived = batch.draft.patch(table, payloads.typed(entity, batch.write_documents(entity.raw)))
-    return Change(before.join(arrived, list(table.key), "left_semi"), arrived)
+    changed = batch.write_documents(entity.raw)
+    keys = changed.selectExpr("run_id", f"{entity.id_column} AS entity_id")
+    withdrawn = batch.draft.read(TYPED[entity], batch.runs, keys)
+    return Change(withdrawn, batch.draft.patch(TYPED[entity], payloads.typed(entity, changed)))
 
 
 def _write_silver(batch: bronze.Batch, target: build.Target, change: Change) -> None:
@@ -112,7 +112,7 @@ def _write_silver(batch: bronze.Batch, target: build.Target, change: Change) ->
 
 
 def _write_quarantine(batch: bronze.Batch) -> None:
-    typed = {entity: read_runs(batch.draft, TYPED[entity], batch.runs) for entity in ENTITIES}
+    typed = {entity: batch.draft.read(TYPED[entity], batch.runs) for entity in ENTITIES}
     batch.draft.replace(tables.QUARANTINE, build.quarantined(typed), batch.runs)
 
 

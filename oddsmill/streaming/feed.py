@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from oddsmill.operators.rows import estimated_bytes
+from oddsmill.operators.rows import estimated_bytes, spread
 from oddsmill.sources.files import Files
 from oddsmill.sources.folders import LANDING_OPTIONS
 from oddsmill.sources.scratch import new_folder
@@ -33,7 +33,7 @@ _STATE_ON_DISK = {
 # How long readers have to finish with a table version that a later batch has superseded.
 READER_GRACE_SECONDS = 6 * 3600
 DEDUPLICATION_LANES = 16
-BYTES_PER_STATE_PARTITION = 8 << 20
+BYTES_PER_STATE_PARTITION = 1 << 20
 # The waves that a replay lands before and after it stops the job.
 REPLAY_WAVES = ((0, 1), (2,))
 
@@ -126,7 +126,7 @@ def replay(rows: DataFrame, row_key: str, job: Callable[[Feed], Result]) -> Resu
 
     for start, waves in enumerate(REPLAY_WAVES, 1):
         delivery = f"{feed.landing}/{start}"
-        landing = rows.withColumn("wave", wave).where(wave.isin(*waves))
+        landing = spread(rows.withColumn("wave", wave).where(wave.isin(*waves)))
         landing.write.parquet(delivery, partitionBy="wave")
         files = len(Files(spark, delivery).names(f"{delivery}/*/*.parquet"))
         per_batch = max(1, math.ceil(files / len(waves)))

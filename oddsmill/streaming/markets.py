@@ -63,8 +63,7 @@ def upsert_batch(warehouse: Warehouse, raw_markets: DataFrame) -> None:
     with warehouse.transaction() as draft, Scratch(spark) as scratch:
         typed = scratch.stage(payloads.typed(payloads.MARKETS, raw_markets))
         history = build.MARKETS.history(typed)
-        keys = history.select("condition_id").distinct()
-        stored = draft.read(SILVER_MARKETS).join(keys, "condition_id", "left_semi")
+        stored = draft.read(SILVER_MARKETS, keys=history.select("condition_id").distinct())
         written = build.MARKETS.apply(stored, history, now).where(F.col("ingested_at") == now)
         together(
             spark,
@@ -89,9 +88,8 @@ def _publish_totals(warehouse: Warehouse, updates: DataFrame) -> None:
     totals = market_totals() | dict(last_run=F.max("run_id"))
     measures = [totals[name].alias(name) for name in EVENT_TOTALS.columns if name in totals]
     with warehouse.transaction() as draft, Scratch(warehouse.spark) as scratch:
-        before = draft.read(LATEST_MARKETS)
         updated = draft.patch(LATEST_MARKETS, updates)
-        replaced = before.join(updated, "market_id", "left_semi")
+        replaced = warehouse.current().read(LATEST_MARKETS, keys=updated)
         touched = scratch.stage(updated.unionByName(replaced).select("event_id").distinct())
 
         members = lookup(draft.read(LATEST_MARKETS), touched, ["event_id"], "market_id", "inner")

@@ -15,7 +15,7 @@ from tests.support import Data, write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
-from oddsmill import tables
+from oddsmill import Warehouse, tables
 from oddsmill.bronze.load import load
 from oddsmill.gold import marts, publish
 from oddsmill.monitoring import ledger
@@ -26,10 +28,17 @@ def statuses(warehouse):
     return {row["run_id"]: row["status"] for row in rows_of(warehouse.read(tables.ETL_RUNS))}
 
 
-@pytest.fixture
-def loaded(warehouse):
+@pytest.fixture(scope="module")
+def after_first_run(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("first_run")
+    warehouse = Warehouse(spark, str(root))
     jobs.run(warehouse, landed(warehouse, FIRST_RUN), strict=True, now=MONDAY)
-    return warehouse
+    return root
+
+
+@pytest.fixture
+def loaded(spark, after_first_run, tmp_path):
+    return Warehouse(spark, str(shutil.copytree(after_first_run, tmp_path / "copy")))
 
 
 def test_first_run_fills_every_layer(loaded):

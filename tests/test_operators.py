@@ -70,8 +70,8 @@ def test_components_of_a_long_chain_a_hub_and_random_clusters(spark):
     assert all(label in members for label, members in found.items())
 
 
-@pytest.mark.parametrize("block_nodes", [500, 3], ids=["whole components", "cut components"])
-def test_laplacian_solution_is_that_of_the_dense_system(spark, block_nodes):
+@pytest.mark.parametrize("direct_nodes", [500, 3], ids=["all direct", "one iterative"])
+def test_laplacian_solution_is_that_of_the_dense_system(spark, direct_nodes):
     make = random.Random(3)
     pairs = [(0, n) for n in range(1, 8)] + [(1, 2), (2, 3), (7, 8), (9, 10)]
     weights = [make.choice([1, 1, 2, 400]) for _ in pairs]
@@ -81,10 +81,11 @@ def test_laplacian_solution_is_that_of_the_dense_system(spark, block_nodes):
         matrix[[a, b, a, b], [a, b, b, a]] += [weight, weight, -weight, -weight]
 
     a, b = ([str(node) for node in ends] for ends in zip(*pairs))
+    degrees = [int(entry) - 1 for entry in matrix.diagonal()]
     solved = laplacian.solve(
         small_frame(spark, a=a, b=b, weight=weights),
-        small_frame(spark, node=[str(node) for node in range(11)], load=loads),
-        block_nodes,
+        small_frame(spark, node=list(map(str, range(11))), degree=degrees, load=loads),
+        direct_nodes,
     )
     got = by_key(solved, "node")
     wanted = np.linalg.solve(matrix, loads)

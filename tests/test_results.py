@@ -25,10 +25,11 @@ def run_side_by_side(spark, folder, names):
     """The jobs are tiny and mostly wait for each other, so several run at a time."""
 
     def run(name):
-        return rows_of(QUERIES[name](spark, folder))
+        return rows_of(QUERIES[name](spark.newSession(), folder))
 
-    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
-        return {n: (streams if n.startswith("stream") else batches).submit(run, n) for n in names}
+    slowest_first = sorted(names, key=lambda name: not name.startswith(("stream_w", "warehouse")))
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in slowest_first}
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "messy_dir"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsmill import catalog, open_warehouse, tables
-from oddsmill.bronze.load import load_table, read_runs
+from oddsmill.bronze.load import load_table
 from oddsmill.operators import joins, rows
 from oddsmill.sources.folders import landed_responses
 
@@ -86,5 +86,7 @@ def test_counting_across_tables_needs_no_join_and_no_payload(large, messy_dir, n
 def test_one_run_is_read_alone(large, messy_dir):
     warehouse = open_warehouse(large)
     runs = load_table(warehouse, tables.RAW_SERIES, landed_responses(large, messy_dir))
-    plan = plan_of(read_runs(warehouse.current(), tables.RAW_SERIES, runs[:1]))
+    one_run = warehouse.current().read(tables.RAW_SERIES, runs[:1])
+    assert len({file.rpartition("/")[0] for file in one_run.inputFiles()}) == 1
+    plan = plan_of(warehouse.read(tables.RAW_SERIES).where(F.col("run_id") == runs[0]))
     assert re.search(rf"PartitionFilters: \[[^\]]*{runs[0]}", plan)
