@@ -91,7 +91,8 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query; `list` names them."""
-    return catalog.queries()[args.name](spark, args.data)
+    destination = dict(warehouse_dir=args.into) if args.into else {}
+    return catalog.queries()[args.name](spark, args.data, **destination)
 
 
 _ARGUMENTS = {
@@ -101,6 +102,7 @@ _ARGUMENTS = {
     "--landing": dict(required=True, help="the folder in which responses land"),
     "--format": dict(default="parquet", choices=("parquet", "json"), help="of the landed files"),
     "--data": dict(required=True, help="a folder of <table>.parquet files or folders"),
+    "--into": dict(help="the warehouse to publish in, for a batch query that writes tables"),
     "--ids": dict(required=True, help="a CSV file, or a folder of them"),
     "--strict": dict(action="store_true", help="refuse runs with bad values or repeated keys"),
     "--ongoing": dict(action="store_true", help="the fetch goes on; leave its runs open"),
@@ -120,7 +122,7 @@ _COMMANDS = {
     unused: "--warehouse",
     report: "--warehouse --out",
     sql: "statement --warehouse --out",
-    query: "name --data --out",
+    query: "name --data --into --out",
 }
 
 

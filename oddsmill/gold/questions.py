@@ -11,6 +11,7 @@ from oddsmill.operators.ranking import top
 from oddsmill.operators.rows import union_all
 from oddsmill.tables import TOTAL
 
+# The lengths of the published lists.
 TOP_MARKETS = 25
 TOP_EVENTS = 20
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oddsmill.operators.ranking import cut_into_batches, number_rows
 from oddsmill.operators.rows import with_computed
 
+# The most ids that one API request asks for.
 REQUEST_SIZE = 50
 
 _SCHEMA = "event_id string, title string"

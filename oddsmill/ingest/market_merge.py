@@ -77,9 +77,9 @@ def quote_requests(market_sightings: DataFrame, size: int = REQUEST_SIZE) -> Dat
     )
 
 
-def pair(market_sightings: DataFrame) -> DataFrame:
+def pair(market_sightings: DataFrame, *also_by: str) -> DataFrame:
     """The last listing and the last quote per run, chunk and market. Pairs can be paired again."""
-    return market_sightings.groupBy(*CHUNK_KEY).agg(
+    return market_sightings.groupBy(*CHUNK_KEY, *also_by).agg(
         F.max("listing").alias("listing"), F.max("quote").alias("quote")
     )
 

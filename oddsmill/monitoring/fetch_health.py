@@ -17,6 +17,7 @@ from oddsmill.operators.joins import lookup
 from oddsmill.operators.ranking import cut_into_batches
 from oddsmill.sources.scratch import stage
 
+# A greater share of failures raises an alert.
 ALERT_SHARE = 0.10
 
 _ENTITY = ["entity_type", "entity_id"]

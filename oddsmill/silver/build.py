@@ -58,6 +58,7 @@ class Target:
         return upsert_in_order(stored, history, self.table.key, self.refreshed, now)
 
 
+# The columns that follow the source from run to run. All others keep their first value.
 _STATUS = ("active", "closed", "updated_at")
 _TRADING = ("volume", "volume24hr", "liquidity")
 _PRICES = ("last_trade_price", "best_bid", "best_ask")

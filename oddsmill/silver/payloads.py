@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -28,21 +28,28 @@ _DELICATE_AMOUNT = r"\.(?:\d++E|\d{6}(?:5|49))"
 
 @dataclass(frozen=True)
 class Kind:
-    """How a field's text becomes a value, and when a null value means that it is unreadable."""
+    """How a field's text becomes a value.
+
+    A null value is unreadable if the kind is `required`, or if there was any text to read.
+    """
 
     read: Callable[[Column], Column]
-    required: bool
+    required: bool = False
     respelled: str | None = None
 
 
-TEXT = Kind(lambda text: text, False, _ANY_FRACTION)
-ID = Kind(lambda text: text, True, _ANY_FRACTION)
-TITLE = Kind(lambda text: F.trim(F.coalesce(text, F.lit(""))), True, _ANY_FRACTION)
-MONEY = Kind(lambda text: casts.amount(text, tables.MONEY), True, _DELICATE_AMOUNT)
-PRICE = Kind(lambda text: casts.amount(text, tables.PRICE), True, _DELICATE_AMOUNT)
-FLAG = Kind(casts.flag, True)
-INSTANT = Kind(casts.instant, False)
-LIST = Kind(json_text.array_texts, False, _ANY_FRACTION)
+def _title(text: Column) -> Column:
+    return F.trim(F.coalesce(text, F.lit("")))
+
+
+TEXT = Kind(lambda text: text, respelled=_ANY_FRACTION)
+ID = Kind(lambda text: text, required=True, respelled=_ANY_FRACTION)
+TITLE = Kind(_title, respelled=_ANY_FRACTION)
+MONEY = Kind(partial(casts.amount, sql_type=tables.MONEY), respelled=_DELICATE_AMOUNT)
+PRICE = Kind(partial(casts.amount, sql_type=tables.PRICE), respelled=_DELICATE_AMOUNT)
+FLAG = Kind(casts.flag, required=True)
+INSTANT = Kind(casts.instant)
+LIST = Kind(json_text.array_texts, respelled=_ANY_FRACTION)
 
 
 @dataclass(frozen=True)
@@ -82,6 +89,7 @@ class Entity:
         return {column: self.fields[column] for column in columns}
 
 
+# The source's field names, by the silver column that each one feeds.
 _COMMON = dict(
     slug=Field(TEXT, "slug"),
     active=Field(FLAG, "active"),
@@ -156,22 +164,28 @@ ENTITIES = (SERIES, EVENTS, MARKETS)
 
 
 def _parsed(fields: Mapping[str, Field], arrays: tuple[str, ...] = ()) -> Column:
-    """The needed field texts of `raw_payload`; null unless it is a JSON object."""
+    """The fields of `raw_payload` as texts and its `arrays` as variants; null for a non-object."""
     kinds = {
         name: spec.kind for spec in fields.values() for name in (spec.name, spec.fallback) if name
     }
+    types = dict.fromkeys(kinds, "string") | dict.fromkeys(arrays, "variant")
+    return json_text.object_fields(F.col("raw_payload"), types, partial(_in_doubt, kinds, arrays))
 
-    def respelled(payload: Column) -> Column:
-        texts = defaultdict(list)
-        for name, kind in kinds.items():
-            texts[kind.respelled].append(F.when(payload[name].contains("."), payload[name]))
-        for name in arrays:
-            texts[_ANY_FRACTION].append(json_text.element_ids(payload[name]))
-        doubts = (F.concat_ws(",", *texts[sign], F.lit("")).rlike(sign) for sign in texts if sign)
-        return reduce(or_, doubts, F.lit(False))
 
-    types = dict.fromkeys(kinds, "string") | dict.fromkeys(arrays, "variant")
-    return json_text.object_fields(F.col("raw_payload"), types, respelled)
+def _in_doubt(kinds: Mapping[str, Kind], arrays: tuple[str, ...], payload: Column) -> Column:
+    """Whether any text shows its kind's sign of a respelled number.
+
+    Only texts with a point can. They are joined, each followed by a comma, so that one search per
+    sign covers them all.
+    """
+    suspects = defaultdict(list)
+    for name, kind in kinds.items():
+        if kind.respelled:
+            suspects[kind.respelled].append(F.when(payload[name].contains("."), payload[name]))
+    for name in arrays:
+        suspects[ID.respelled].append(json_text.element_ids(payload[name]))
+    searches = (F.concat_ws(",", *texts, F.lit("")).rlike(sign) for sign, texts in suspects.items())
+    return reduce(or_, searches, F.lit(False))
 
 
 @cache

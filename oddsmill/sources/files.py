@@ -12,10 +12,12 @@ class Files:
     """The Hadoop file system behind one location."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self.system: JavaObject = self.path(location).getFileSystem(
-            spark._jsc.hadoopConfiguration()
-        )
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.system = self.path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, location: str) -> JavaObject:
+        """The location as a Hadoop path."""
+        return self._path_class(str(location))
 
     def absolute(self, location: str) -> str:
         """The location with its scheme and full path."""

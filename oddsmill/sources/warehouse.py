@@ -78,21 +78,21 @@ class Version:
         parts = [p for p in layout.parts if partitions is None or p.partition in partitions]
         patches = [part for part in parts if part.is_patch]
         patched = {part.partition for part in patches}
+        beneath = [part for part in parts if part.partition in patched and not part.is_patch]
+        elsewhere = [part for part in parts if part.partition not in patched]
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys, list(table.key), "left_semi")
 
-        def scans(chosen: list[Part]) -> list[DataFrame]:
-            return [wanted(self._scan(table, chosen))] if chosen else []
-
-        frames = scans([p for p in parts if p.partition in patched and not p.is_patch])
+        frames = [wanted(self._scan(table, beneath))] if beneath else []
         if layout.adopted:
             frames.append(wanted(self._adopted(table, layout, partitions)))
-        for newer in scans(patches):
+        if patches:
+            newer = wanted(self._scan(table, patches))
             frames = [rows.join(newer, list(table.key), "left_anti") for rows in frames]
-            is_layered = len({part.write for part in patches}) > 1
-            frames.append(keep_last(newer, table.key, ["write"]) if is_layered else newer)
-        frames += scans([part for part in parts if part.partition not in patched])
+            frames.append(keep_last(newer, table.key, ["write"]) if _writes(patches) > 1 else newer)
+        if elsewhere:
+            frames.append(wanted(self._scan(table, elsewhere)))
         return union_all(frames).selectExpr(*table.types) if frames else self._empty(table)
 
     def last_writes(self, tables: Iterable[Table]) -> dict[str | None, str]:
@@ -151,12 +151,9 @@ class Transaction(Version):
     def patch(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or replace rows by key, at a cost that follows `rows` and not the table."""
         patches = [part for part in self._layout(table).parts if part.is_patch]
-        if len({part.write for part in patches}) >= MAX_PATCHES:
-            merged = self.read(table)
-            if table.partition:
-                touched = sorted({part.partition for part in patches})
-                merged = merged.where(F.col(table.partition).isin(touched))
-            self.replace(table, merged)
+        if _writes(patches) >= MAX_PATCHES:
+            patched = {part.partition for part in patches} if table.partition else None
+            self.replace(table, self.read(table, patched))
         return self._add(table, self._write(table, rows, is_patch=True))
 
     def clear(self, table: Table) -> None:
@@ -274,6 +271,10 @@ class Warehouse:
         self._retired_at |= dict.fromkeys(retired, time.monotonic())
 
 
+def _writes(parts: Iterable[Part]) -> int:
+    return len({part.write for part in parts})
+
+
 def _merged(base: dict, ours: dict, theirs: dict) -> dict:
     """`theirs` with the entries that we changed since `base`, unless they changed them too."""
     changed = {name: value for name, value in ours.items() if value != base.get(name)}

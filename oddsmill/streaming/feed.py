@@ -44,7 +44,8 @@ class Feed:
 
     `state_partitions` is fixed when the job first starts; by default it is the session's number
     of shuffle partitions. `more_to_come` says that the fetch is still going on, so a job leaves
-    out what it does when the input ends, such as calling events missing.
+    out what it does when the input ends, such as calling events missing. `max_lateness`, such as
+    "7 days", lets stateful jobs forget what is older and ignore what comes later still.
     """
 
     spark: SparkSession
@@ -54,6 +55,7 @@ class Feed:
     state_partitions: int | None = None
     file_format: str = "parquet"
     more_to_come: bool = False
+    max_lateness: str | None = None
 
     def read(self, table: Table) -> DataFrame:
         """The landed rows as a stream. No file is too old to be picked up."""
@@ -61,6 +63,10 @@ class Feed:
         landing = self.spark.readStream.schema(table.schema).options(**LANDING_OPTIONS, **limits)
         return landing.load(self.landing, self.file_format)
 
+    def expiring(self, rows: DataFrame, event_time: str) -> DataFrame:
+        """The stream with a watermark on a column, if the feed has a limit to lateness."""
+        return rows.withWatermark(event_time, self.max_lateness) if self.max_lateness else rows
+
     def drain(self, writer: DataStreamWriter) -> None:
         """Run a stream from its saved progress until it has consumed all that has landed."""
         settings = {n: self.spark.conf.get(n, None) or v for n, v in _STATE_ON_DISK.items()}

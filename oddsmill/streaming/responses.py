@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.functions import casts
 from oddsmill.ingest import documents, market_merge
 from oddsmill.ingest.responses import decode, is_answered
 from oddsmill.monitoring.fetch_health import ALERT_SHARE
@@ -52,7 +53,8 @@ def merge_passes(warehouse: Warehouse, feed: Feed) -> None:
     A market is published as soon as it is listed and again when its quote comes. A quote that is
     early waits in the state for its market.
     """
-    pairs = market_merge.pair(market_merge.sightings(decode(feed.read(API_RESPONSES))))
+    sightings = market_merge.sightings(decode(feed.read(API_RESPONSES)))
+    pairs = market_merge.pair(_aging_with_run(feed, sightings), "run_start")
     feed.drain_into(warehouse, market_merge.merge(pairs), partial(_publish, MERGED_MARKETS))
 
 
@@ -62,7 +64,7 @@ def watch_failures(warehouse: Warehouse, feed: Feed) -> None:
         "response_id", "endpoint", "fetched_at", "http_status", "transport_error"
     )
     windows = (
-        first_arrivals(attempts, ["response_id"])
+        first_arrivals(feed.expiring(attempts, "fetched_at"), ["response_id", "fetched_at"])
         .groupBy(F.window("fetched_at", FAILURE_WINDOW), "endpoint")
         .agg(
             F.count("*").alias("attempts"),
@@ -80,11 +82,16 @@ def first_seen_series(output: str, feed: Feed) -> DataFrame:
     sightings = documents.series_sightings(decode(feed.read(API_RESPONSES))).select(
         "run_id", "series_id", "fetch_place.response_id", "fetch_place.event_id", "raw_payload"
     )
-    first = first_arrivals(sightings, ["run_id", "series_id"])
-    feed.drain(first.writeStream.format("parquet").option("path", output))
+    first = first_arrivals(_aging_with_run(feed, sightings), ["run_id", "run_start", "series_id"])
+    feed.drain(first.drop("run_start").writeStream.format("parquet").option("path", output))
     return feed.spark.read.schema(sightings.schema).parquet(output)
 
 
+def _aging_with_run(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Date rows by their `run_start`, so that all the state of a run can expire together."""
+    return feed.expiring(rows.withColumn("run_start", casts.instant(F.col("run_id"))), "run_start")
+
+
 def _publish(table: Table, warehouse: Warehouse, rows: DataFrame) -> None:
     with warehouse.transaction() as draft:
         draft.patch(table, rows)

@@ -99,6 +99,22 @@ def test_probabilities_beat_biased_prices_and_ignore_later_labels(spark):
     assert [r["probability"] for r in unsettled] == pytest.approx([r["probability"] for r in rows])
 
 
+@pytest.mark.parametrize("prices", [("0.5", "0.5"), ("1e-300", "0.99999999999")])
+def test_equal_or_extreme_prices_still_give_chances(spark, prices):
+    markets = [
+        dict(
+            condition_id=str(number),
+            outcome_prices=[prices[number % 2]],
+            closed=True,
+            last_trade_price=Decimal("0.999" if number % 2 else "0.001"),
+            created_at=utc(2026, 1, 1),
+        )
+        for number in range(10)
+    ]
+    for row in rows_of(opening_prices.calibrated(frame(spark, tables.SILVER_MARKETS, markets))):
+        assert row["probability"] == pytest.approx(row["opening_price"], abs=0.01)
+
+
 def test_prices_stand_without_both_labels_and_odd_prices_are_left_out(spark):
     prices = [["0.25"], [" 5e-1 "], ["1"], ["0"], ["NaN"], [None, "0.5"], [], None]
     settled = dict(closed=True, created_at=utc(2026, 1, 1))

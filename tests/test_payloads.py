@@ -171,8 +171,8 @@ def test_titles_lose_spaces_only_and_children_never_reject(spark):
         payloads.EVENTS,
         [
             '{"id": 1, "title": "  \\tA v B\\u00a0 ", "markets": [{"volume": "NaN"}], "series": 5}',
-            '{"id": 1, "series": [null, "{\\"id\\": 9}", {"id": 8}]}',
+            '{"id": 1, "series": [null, "{\\"id\\": 9}", {"id": 8}, {"ID": 7}]}',
         ],
     )
     assert (padded["readable"], padded["title"], padded["series_ids"]) == (True, "\tA v B\xa0", [])
-    assert (untitled["title"], untitled["series_ids"]) == ("", [None, None, "8"])
+    assert (untitled["title"], untitled["series_ids"]) == ("", [None, None, "8", None])

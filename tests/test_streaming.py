@@ -23,10 +23,10 @@ from tests.support import arrow, assert_same_rows, by_key, rows_of, run_sql, utc
 class Landing:
     """Lands one file at a time and starts the job afresh for each, so every step is a restart."""
 
-    def __init__(self, spark, folder):
+    def __init__(self, spark, folder, **options):
         self.files, self.progress = folder / "landing", folder / "progress"
-        self.files.mkdir()
-        self.feed = Feed(spark, str(self.files), str(self.progress), state_partitions=2)
+        self.files.mkdir(parents=True)
+        self.feed = Feed(spark, str(self.files), str(self.progress), state_partitions=2, **options)
         self.numbers = count()
 
     def deliver(self, job, rows, table=tables.API_RESPONSES):
@@ -96,6 +96,35 @@ def test_copies_in_later_batches_count_once_in_their_window(warehouse, landing,
     assert_same_rows(warehouse.read(responses.FAILURE_WINDOWS), expected)
 
 
+def test_a_limit_to_lateness_closes_old_runs_and_windows(spark, warehouse, tmp_path):
+    def event(number, day):
+        body = [dict(id=number, markets=[dict(id=number)], series=[dict(id=number)])]
+        run_id = f"2026-04-{day:02}T06:00:00Z"
+        return response(number, run_id, "/events", body, fetched_at=utc(2026, 4, day, 6))
+
+    jobs = {
+        "merge": partial(responses.merge_passes, warehouse),
+        "windows": partial(responses.watch_failures, warehouse),
+        "series": partial(responses.first_seen_series, str(tmp_path / "output")),
+    }
+    for name, job in jobs.items():
+        landing = Landing(spark, tmp_path / name, max_lateness="7 days")
+        landing.deliver(job, [event(1, day=1), event(2, day=20)])
+        series = landing.deliver(job, [event(3, day=1), event(4, day=19)])
+
+    merged = by_key(warehouse.read(responses.MERGED_MARKETS), "market_id")
+    assert merged.keys() == by_key(series, "series_id").keys() == {"1", "2", "4"}
+    windows = rows_of(warehouse.read(responses.FAILURE_WINDOWS))
+    assert [window["attempts"] for window in windows] == [1, 1, 1]
+
+
+def test_nothing_is_called_missing_while_more_is_to_come(spark, warehouse, tmp_path):
+    landing = Landing(spark, tmp_path, more_to_come=True)
+    landing.deliver(partial(end_to_end.run, warehouse), FIRST_RUN[2:])
+    assert {row["error_type"] for row in rows_of(warehouse.read(tables.FETCH_ERRORS))} == {"5xx"}
+    assert [run["status"] for run in rows_of(warehouse.read(tables.ETL_RUNS))] == ["running"]
+
+
 def test_a_late_delivery_takes_back_not_returned(warehouse, landing):
     def step(rows):
         landing.deliver(partial(bronze.record_failures, warehouse), rows)
