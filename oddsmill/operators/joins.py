@@ -15,8 +15,8 @@ MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
 # An input this small is quick work for a single task, so its keys are not even counted.
 SALT_FROM_BYTES = 4 << 20
-# Sizes are those of compressed files, so this leaves room for a hundredfold expansion.
-BROADCAST_BYTES = 1 << 20
+# Sizes are those of compressed files, so this leaves room for a fiftyfold expansion.
+BROADCAST_BYTES = 4 << 20
 
 
 def lookup(

@@ -62,6 +62,7 @@ class Batch:
     """One batch of decoded responses, and the transaction that all its writes go into."""
 
     draft: Transaction
+    scratch: Scratch
     decoded: DataFrame
     runs: list[str]
     now: datetime
@@ -88,7 +89,7 @@ class Batch:
 def open_batch(warehouse: Warehouse, responses: DataFrame) -> Iterator[Batch]:
     """Decode a batch once, and publish what the `with` block writes from it all together."""
     with warehouse.transaction() as draft, Scratch(warehouse.spark) as scratch:
-        yield Batch(draft, *load.stage_decoded(scratch, responses), utc_now())
+        yield Batch(draft, scratch, *load.stage_decoded(scratch, responses), utc_now())
 
 
 def ingest(warehouse: Warehouse, feed: Feed) -> None:

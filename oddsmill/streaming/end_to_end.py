@@ -19,6 +19,7 @@ from oddsmill.ingest.failures import run_counters
 from oddsmill.ingest.responses import stray_bodies
 from oddsmill.monitoring import ledger
 from oddsmill.operators.joins import lookup
+from oddsmill.operators.rows import union_all
 from oddsmill.operators.upsert import retract
 from oddsmill.quality.gate import QualityError
 from oddsmill.session import together
@@ -46,10 +47,10 @@ TYPED = {
 
 
 class Change(NamedTuple):
-    """The typed rows that a batch took away and those that it brought."""
+    """The typed rows that a batch brought, and those that they replace, if any."""
 
-    withdrawn: DataFrame
     arrived: DataFrame
+    withdrawn: DataFrame | None
 
 
 def run(warehouse: Warehouse, feed: Feed) -> None:
@@ -87,7 +88,7 @@ def write_batch(warehouse: Warehouse, responses: DataFrame) -> None:
         together(
             spark,
             *(partial(_write_silver, batch, t, changes[t.entity]) for t in build.TARGETS),
-            partial(_write_quarantine, batch),
+            partial(_write_quarantine, batch, changes),
         )
     try:
         publish.refresh(warehouse)
@@ -98,22 +99,36 @@ def write_batch(warehouse: Warehouse, responses: DataFrame) -> None:
 def _write_typed(batch: bronze.Batch, entity: Entity) -> Change:
     changed = batch.write_documents(entity.raw)
     keys = changed.selectExpr("run_id", f"{entity.id_column} AS entity_id")
-    withdrawn = batch.draft.read(TYPED[entity], batch.runs, keys)
-    return Change(withdrawn, batch.draft.patch(TYPED[entity], payloads.typed(entity, changed)))
+    replaced = batch.draft.read(TYPED[entity], batch.runs, keys)
+    arrived, (withdrawn, size) = together(
+        batch.draft.spark,
+        partial(batch.draft.patch, TYPED[entity], payloads.typed(entity, changed)),
+        partial(batch.scratch.stage_counted, replaced),
+    )
+    return Change(arrived, withdrawn if size else None)
 
 
 def _write_silver(batch: bronze.Batch, target: build.Target, change: Change) -> None:
     draft, key = batch.draft, list(target.table.key)
-    withdrawn, arrived = map(target.history, change)
-    whole_history = target.history(draft.read(TYPED[target.entity]))
-    remaining = lookup(whole_history, withdrawn.select(key).distinct(), key, "source", how="inner")
-    stored = retract(draft.read(target.table), withdrawn, key)
-    draft.replace(target.table, target.apply(stored, arrived.unionByName(remaining), batch.now))
-
-
-def _write_quarantine(batch: bronze.Batch) -> None:
-    typed = {entity: batch.draft.read(TYPED[entity], batch.runs) for entity in ENTITIES}
-    batch.draft.replace(tables.QUARANTINE, build.quarantined(typed), batch.runs)
+    stored, history = draft.read(target.table), target.history(change.arrived)
+    if change.withdrawn is not None:
+        withdrawn = target.history(change.withdrawn)
+        everything = target.history(draft.read(TYPED[target.entity]))
+        remaining = lookup(everything, withdrawn.select(key).distinct(), key, "source", "inner")
+        stored, history = retract(stored, withdrawn, key), history.unionByName(remaining)
+    draft.replace(target.table, target.apply(stored, history, batch.now))
+
+
+def _write_quarantine(batch: bronze.Batch, changes: dict[Entity, Change]) -> None:
+    """Quarantine the new rejects, and release those that a readable payload has replaced."""
+    held = batch.draft.read(tables.QUARANTINE, batch.runs)
+    arrived = {entity: change.arrived for entity, change in changes.items()}
+    settled = union_all(
+        rows.selectExpr(f"'{entity.raw.name}' AS table_name", "run_id", "entity_id")
+        for entity, rows in arrived.items()
+    )
+    rows = held.join(settled, settled.columns, "left_anti").unionByName(build.quarantined(arrived))
+    batch.draft.replace(tables.QUARANTINE, rows, batch.runs)
 
 
 def _sum_up_open_runs(warehouse: Warehouse) -> DataFrame | None:

@@ -177,17 +177,21 @@ def test_late_responses_retract_what_they_replace(warehouse, landing):
             response(7, SECOND, "/events", event(9), chunk_no=0),
             response(8, SECOND, "/events", event(9, conditionId="b", closed=""), chunk_no=2),
         ],
-        [response(9, FIRST, "/events", event(7, conditionId="c", volume=3), chunk_no=2)],
+        [
+            response(9, FIRST, "/events", event(7, conditionId="c", volume=3), chunk_no=2),
+            response(10, SECOND, "/events", event(9, conditionId="b", volume=4), chunk_no=3),
+        ],
     ]
     so_far = []
-    for rows, volumes in zip(deliveries, [{"a": 2}, {"a": 1}, {"c": 3}]):
+    outcomes = [({"a": 2}, []), ({"a": 1}, [SECOND]), ({"b": 4, "c": 3}, [])]
+    for rows, (volumes, quarantined) in zip(deliveries, outcomes):
         so_far += rows
         landing.deliver(partial(end_to_end.run, warehouse), rows)
         expected = brute_force.after_first_load(so_far)
         assert {m["condition_id"]: m["volume"] for m in expected[tables.SILVER_MARKETS]} == volumes
         for table in tables.SILVER_TABLES:
             assert_same_rows(warehouse.read(table).select(*table.columns), expected[table])
-    assert [row["run_id"] for row in rows_of(warehouse.read(tables.QUARANTINE))] == [SECOND]
+        assert [row["run_id"] for row in rows_of(warehouse.read(tables.QUARANTINE))] == quarantined
 
 
 def test_the_stream_ends_like_the_batch_job(warehouse, landing, messy_data):
