@@ -204,15 +204,15 @@ def _typing(entity: Entity) -> tuple[Column, dict[str, Column], Column]:
     return _parsed(entity.fields, tuple(entity.id_lists.values())), values, bad_columns
 
 
-def typed(entity: Entity, raw: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+def typed(entity: Entity, raw: DataFrame) -> DataFrame:
     """Every bronze row with the silver columns read from its payload.
 
     The row's own id becomes `entity_id`. Rows that are not `readable` keep their `raw_payload`
-    and list their `bad_columns`. `cluster_by` names bronze columns that the caller will group by.
+    and list their `bad_columns`.
     """
     json_text.allow_repeated_fields(raw.sparkSession)
     parsed, values, bad_columns = _typing(entity)
-    rows = spread(raw, *cluster_by).selectExpr(
+    rows = spread(raw, entity.id_column).selectExpr(
         "row_id",
         "run_id",
         f"{entity.id_column} AS entity_id",
@@ -244,7 +244,7 @@ def all_typed(
 
 def snapshots(entity: Entity, raw: DataFrame) -> DataFrame:
     """An entity's states over time: readable rows, with the ids that bronze filed them under."""
-    rows = typed(entity, raw, cluster_by=(entity.id_column,)).where("readable")
+    rows = typed(entity, raw).where("readable")
     own_ids = {entity.id_column: "entity_id"} | {c: alias for alias, c in entity.carried.items()}
     return rows.selectExpr(
         "row_id",
