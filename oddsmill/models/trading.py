@@ -22,7 +22,9 @@ RIDGE = 1e-3
 MAX_LOG_VOLUME = 32.3
 
 # A change of this many robust standard deviations is an anomaly.
-ANOMALY_SCORE = 6.0
+ANOMALY_SCORE = 4.0
+# How many snapshots back a market's usual volume and liquidity are taken from.
+RECENT_SNAPSHOTS = 5
 # The least spread of a change in log units, for phases in which most markets do not move at all.
 MIN_SPREAD = 0.25
 # The 10th and 90th percentile of a normal distribution are this many standard deviations apart.
@@ -99,38 +101,46 @@ def volume_forecast(snapshots: DataFrame, test_runs: int = TEST_RUNS) -> DataFra
     )
 
 
-def anomaly_scores(snapshots: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
-    """How unusual each snapshot's change in volume, price and liquidity is.
+def _changes() -> dict[str, Column]:
+    """Each signal's change on a log scale; null where there is nothing to compare.
 
-    Each signal is compared, on a log scale, with the market's last real value. A zero is no value:
-    it stands for a missing quote or an emptied book, and the jump of a price at settlement is no
-    surprise either. What is usual is learned per phase of the match, as the median and spread of
-    all changes. A signal's score is its distance from that median in spreads, and the greatest
-    one, the snapshot's `score`, names the `signal`. A snapshot with nothing to compare scores 0.
+    Volume and liquidity are compared with their recent median, so that the return to normal after
+    a burst is no second anomaly. A price has no normal, and is compared with the last one. Zeros
+    stand for a missing quote or an emptied book, and like the jump at settlement are no surprise.
     """
+    recent = timeline().rowsBetween(-RECENT_SNAPSHOTS, -1)
+
+    def above_usual(amount: Column) -> Column:
+        level = F.when(amount > 0, log_size(amount))
+        return level - F.percentile(level, 0.5).over(recent)
+
     price = F.col("last_trade_price").cast("double")
-    levels = dict(
-        volume=F.when(F.col("volume24hr") > 0, log_size(F.col("volume24hr"))),
-        price=F.when(~F.col("closed") & (price > 0) & (price < 1), log_odds(price)),
-        liquidity=F.when(F.col("liquidity") > 0, log_size(F.col("liquidity"))),
-    )
-    earlier = timeline().rowsBetween(Window.unboundedPreceding, -1)
-    ids = ("run_id", "market_id", "event_id")
-    changes = stage(
-        snapshots.select(
-            *ids,
-            phase(event_time()).alias("phase"),
-            *((x - F.last(x, True).over(earlier)).alias(name) for name, x in levels.items()),
-        )
+    odds = F.when(~F.col("closed") & (price > 0) & (price < 1), log_odds(price))
+    return dict(
+        volume=above_usual(F.col("volume24hr")),
+        price=odds - F.last(odds, ignorenulls=True).over(recent),
+        liquidity=above_usual(F.col("liquidity")),
     )
-    deciles = (F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(f"usual_{name}") for name in levels)
+
+
+def anomaly_scores(snapshots: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
+    """How unusual each snapshot's change in volume, price and liquidity is.
+
+    What is usual is learned per phase of the match, as the median and spread of all changes. A
+    signal's score is its distance from that median in spreads, and the greatest one, the
+    snapshot's `score`, names the `signal`. A snapshot with nothing to compare scores 0.
+    """
+    signals, ids = _changes(), ("run_id", "market_id", "event_id")
+    columns = (change.alias(name) for name, change in signals.items())
+    changes = stage(snapshots.select(*ids, phase(event_time()).alias("phase"), *columns))
+    deciles = (F.percentile_approx(n, [0.1, 0.5, 0.9]).alias(f"usual_{n}") for n in signals)
     norms = stage(changes.groupBy("phase").agg(*deciles))
 
     def deviation(name: str) -> Column:
         low, median, high = (F.col(f"usual_{name}")[place] for place in range(3))
         return (F.col(name) - median) / F.greatest((high - low) / DECILE_RANGE, F.lit(MIN_SPREAD))
 
-    scores = {name: F.coalesce(deviation(name), F.lit(0.0)) for name in levels}
+    scores = {name: F.coalesce(deviation(name), F.lit(0.0)) for name in signals}
     score = F.greatest(*map(F.abs, scores.values()))
     signal = F.coalesce(*(F.when(F.abs(own) == score, name) for name, own in scores.items()))
     return lookup(changes, norms, ["phase"], spread_by="market_id").select(

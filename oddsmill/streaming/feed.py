@@ -21,7 +21,7 @@ from oddsmill.tables import Table
 
 Result = TypeVar("Result")
 
-# State has no watermark to expire it, so it is kept on disk unless the session says otherwise.
+# State may never expire, so it is kept on disk unless the session says otherwise.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -32,7 +32,7 @@ _STATE_ON_DISK = {
 
 # How long readers have to finish with a table version that a later batch has superseded.
 READER_GRACE_SECONDS = 6 * 3600
-DEDUPLICATION_LANES = 16
+DEDUPLICATION_LANES = 256
 BYTES_PER_STATE_PARTITION = 1 << 20
 # The waves that a replay lands before and after it stops the job.
 REPLAY_WAVES = ((0, 1), (2,))
@@ -110,7 +110,7 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row that a stream sees of each key, remembered across restarts.
 
-    Streaming deduplication shuffles every row to its key's task. A first pass over a few lanes
+    Streaming deduplication shuffles every row to its key's task. A first pass over many lanes
     per key shares out a hot key's rows, so that one row per lane is left for that task.
     """
     laned = rows.withColumn("_lane", F.spark_partition_id() % DEDUPLICATION_LANES)

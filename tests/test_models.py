@@ -180,7 +180,7 @@ def test_planted_bursts_get_the_top_anomaly_scores(spark):
         for day in range(1, 9)
         for market in range(40)
     }
-    states[8, "1"]["volume24hr"] *= 200
+    states[5, "1"]["volume24hr"] *= 200
     states[8, "2"]["lastTradePrice"] = 0.97
     states[8, "3"]["liquidity"] /= 100
     states[8, "4"] |= dict(closed=True, lastTradePrice=0.999, liquidity=0)
@@ -188,8 +188,8 @@ def test_planted_bursts_get_the_top_anomaly_scores(spark):
     states[5, "6"]["volume24hr"] = "not a number"
 
     rows = rows_of(trading.anomaly_scores(history(spark, states)))
-    flagged = {row["market_id"]: row["signal"] for row in rows if row["is_anomaly"]}
-    assert flagged == {"1": "volume", "2": "price", "3": "liquidity"}
+    flagged = sorted((row["market_id"], row["signal"]) for row in rows if row["is_anomaly"])
+    assert flagged == [("1", "volume"), ("2", "price"), ("3", "liquidity")]
     assert len(rows) == len(states) - 1 and all(0 <= row["score"] < math.inf for row in rows)
 
 
