@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from oddsmill import tables
 from oddsmill.functions.dates import utc_now
 from oddsmill.ingest import documents, failures, market_merge
-from oddsmill.ingest.responses import EVENTS_ENDPOINT, MARKETS_ENDPOINT, decode, stray_bodies
+from oddsmill.ingest.responses import (
+    EVENTS_ENDPOINT,
+    MARKETS_ENDPOINT,
+    decode,
+    stray_bodies,
+    without_bodies,
+)
 from oddsmill.operators.grouping import collapse, keep_first
 from oddsmill.operators.upsert import upsert
 from oddsmill.session import together
@@ -52,8 +58,11 @@ def load_table(
 ) -> list[str]:
     """Load a single bronze table in the same way, and return the ids of the runs loaded."""
     runs = sorted(responses.agg(F.collect_set("run_id")).first()[0])
-    with warehouse.transaction() as draft:
-        _WRITERS[table](draft, decode(responses), runs, now or utc_now())
+    with warehouse.transaction() as draft, Scratch(warehouse.spark) as scratch:
+        decoded = decode(responses)
+        if table is tables.FETCH_ERRORS:
+            decoded = scratch.stage(without_bodies(decoded))
+        _WRITERS[table](draft, decoded, runs, now or utc_now())
     return runs
 
 

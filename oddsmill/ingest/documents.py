@@ -29,9 +29,31 @@ def delivered(decoded: DataFrame, *endpoints: str) -> DataFrame:
     return rows.drop("elements")
 
 
-def was_requested() -> Column:
+def was_requested(document_id: Column) -> Column:
     """Whether the request that a delivered document answers had asked for it."""
-    return F.array_contains("requested_ids", F.col("document_id")).eqNullSafe(True)
+    return F.array_contains("requested_ids", document_id).eqNullSafe(True)
+
+
+def event_outline(event: Column, index: Column) -> Column:
+    """A few facts about the element at `index` of a first-pass body; null if it is no document."""
+    event_id = json_text.text(event, "id")
+
+    def children(field: str) -> Column:
+        return F.size(F.array_compact(json_text.element_ids(event, f"$.{field}")))
+
+    def is_null(field: str) -> Column:
+        return F.is_variant_null(json_text.member(event, field))
+
+    outline = F.struct(
+        (index + 1).alias("position"),
+        event_id.alias("event_id"),
+        json_text.text(event, "title").alias("title"),
+        was_requested(event_id).alias("was_requested"),
+        children("markets").alias("market_count"),
+        children("series").alias("series_count"),
+        (is_null("markets") | is_null("series")).alias("has_null_array"),
+    )
+    return F.when(event_id.isNotNull(), outline)
 
 
 def fetch_place() -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions import casts, json_text
 from oddsmill.ingest import documents, failures, id_list, market_merge, responses
 from oddsmill.sources.folders import landed_responses, open_warehouse, reader
+from oddsmill.sources.scratch import stage
 from oddsmill.tables import ID_LIST_LINES, MONEY, STRAY_BODIES
 
 
@@ -50,31 +51,15 @@ def event_documents_scan(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """An outline of each first-pass event. Answers that are no JSON array go to `stray_bodies`."""
-    decoded = _first_pass(spark, data_dir)
+    outlines = F.array_compact(F.transform("elements", documents.event_outline))
+    decoded = _first_pass(spark, data_dir).withColumn("outlines", outlines)
+    scanned = stage(decoded.drop("elements", "document_ids", "market_ids", "series_ids"))
     with open_warehouse(spark, warehouse_dir).transaction() as draft:
-        draft.patch(STRAY_BODIES, responses.stray_bodies(decoded))
+        draft.patch(STRAY_BODIES, responses.stray_bodies(scanned))
 
-    event = F.col("document")
-
-    def children(field: str) -> Column:
-        return F.size(F.array_compact(json_text.element_ids(event, f"$.{field}")))
-
-    def is_null(field: str) -> Column:
-        return F.is_variant_null(json_text.member(event, field))
-
-    outlines = documents.delivered(decoded, responses.EVENTS_ENDPOINT).select(
-        "response_id",
-        "position",
-        "run_id",
-        "chunk_no",
-        F.col("document_id").alias("event_id"),
-        json_text.text(event, "title").alias("title"),
-        documents.was_requested().alias("was_requested"),
-        children("markets").alias("market_count"),
-        children("series").alias("series_count"),
-        (is_null("markets") | is_null("series")).alias("has_null_array"),
-    )
-    return outlines.distinct()
+    events = scanned.selectExpr("response_id", "run_id", "chunk_no", "inline(outlines)")
+    place = ("response_id", "position", "run_id", "chunk_no")
+    return events.select(*place, *events.drop(*place).columns).distinct()
 
 
 def quote_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +80,7 @@ def market_quotes_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_id",
         "chunk_no",
         F.col("document_id").alias("market_id"),
-        documents.was_requested().alias("was_requested"),
+        documents.was_requested(F.col("document_id")).alias("was_requested"),
         *figures,
     )
     return quotes.distinct()

@@ -83,6 +83,11 @@ def _nested_ids(elements: Column, field: str) -> Column:
     return F.when(F.col("endpoint") == EVENTS_ENDPOINT, F.array_compact(F.flatten(per_event)))
 
 
+def without_bodies(decoded: DataFrame) -> DataFrame:
+    """Outcomes and ids only: all that failures and counters need, and cheap to stage."""
+    return decoded.drop("elements", "stray_body")
+
+
 def stray_bodies(decoded: DataFrame) -> DataFrame:
     """Answers whose body is no JSON array, once each, to be set aside for inspection."""
     strays = decoded.where(F.col("stray_body").isNotNull())

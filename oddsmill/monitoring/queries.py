@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oddsmill import tables
 from oddsmill.ingest.failures import run_counters
-from oddsmill.ingest.responses import decode
+from oddsmill.ingest.responses import decode, without_bodies
 from oddsmill.monitoring import fetch_health, ledger, sizes
 from oddsmill.silver.payloads import MARKETS, snapshots
 from oddsmill.sources.folders import landed_responses, open_warehouse, reader
@@ -48,7 +48,7 @@ def run_ledger_complete(
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, [ETL_RUNS])
     known = warehouse.read(ETL_RUNS).selectExpr("run_id", "true AS was_known")
     with Scratch(spark) as scratch:
-        decoded = decode(landed_responses(spark, data_dir)).drop("elements", "stray_body")
+        decoded = without_bodies(decode(landed_responses(spark, data_dir)))
         counters = stage(run_counters(scratch.stage(decoded)))
     ledger.complete(warehouse, counters)
 

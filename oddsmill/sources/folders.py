@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmill.sources.files import Files
 from oddsmill.sources.scratch import new_folder
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.tables import API_RESPONSES, Table
@@ -34,10 +33,18 @@ def landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reader(spark: SparkSession, data_dir: str) -> Reader:
-    """Read tables from a data folder, or from the newest version of a warehouse."""
-    if Files(spark, data_dir).exists(f"{data_dir}/_versions"):
-        return Warehouse(spark, data_dir).current().read
-    return lambda table: spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    """Read tables from a data folder, or from the newest version of a warehouse.
+
+    Landed inputs belong to no version. They are always files in the folder.
+    """
+    version = Warehouse(spark, data_dir).current()
+
+    def read(table: Table) -> DataFrame:
+        if version.number and table.layer != "landing":
+            return version.read(table)
+        return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+
+    return read
 
 
 def open_warehouse(

@@ -28,6 +28,8 @@ from oddsmill.tables import Table
 
 # Patches cost readers a shuffle, so they are folded into the table once there are this many.
 MAX_PATCHES = 16
+# Spark's folder name for both a null and an empty partition value, which it reads back as null.
+_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class WriteConflict(RuntimeError):
@@ -186,9 +188,12 @@ class Transaction(Version):
         rows.selectExpr(*typed).write.parquet(f"{self.root}/{folder}", partitionBy=table.partition)
         if not table.partition:
             return [Part(folder, write, None, is_patch)]
+        names = self.files.names(f"{self.root}/{folder}/{table.partition}=*")
+        if f"{table.partition}={_BLANK_PARTITION}" in names:
+            raise ValueError(f"{table.name} cannot hold rows without a {table.partition}")
         return [
             Part(f"{folder}/{name}", write, unquote(name.partition("=")[2]), is_patch)
-            for name in self.files.names(f"{self.root}/{folder}/{table.partition}=*")
+            for name in names
         ]
 
 

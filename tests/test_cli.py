@@ -7,8 +7,11 @@ import json
 from oddsmill import Warehouse, catalog, tables
 from oddsmill.cli import main
 from oddsmill.monitoring.queries import failure_rate_alerts
+from tests import brute_force
 from tests.story import FIRST, FIRST_RUN
-from tests.support import by_key, rows_of
+from tests.support import assert_same_rows, by_key, rows_of
+
+UNFINISHED = "2026-03-12T06:00:00Z"
 
 
 def test_from_json_lines_to_answers(spark, tmp_path, capsys):
@@ -33,6 +36,22 @@ def test_from_json_lines_to_answers(spark, tmp_path, capsys):
     assert counts["gold.market_enriched"]["row_count"] == 3
 
 
+def test_adopted_tables_are_resumed_and_rebuilt(spark, messy_dir, messy_data, tmp_path, capsys):
+    where = ("--warehouse", str(tmp_path))
+    assert main(["adopt", *where, "--data", messy_dir]) == main(["start", *where]) == 0
+    assert main(["resume", *where, "--landing", f"{messy_dir}/api_responses.parquet"]) == 0
+    assert capsys.readouterr().out.split() == [UNFINISHED] * 2
+
+    assert main(["rebuild", *where]) == 0
+    mart = Warehouse(spark, str(tmp_path)).read(tables.EVENT_SUMMARY)
+    assert_same_rows(mart, brute_force.warehouse_rebuild_from_bronze(after_resume(messy_data)))
+
+
+def after_resume(data):
+    own = [row for row in data[tables.API_RESPONSES] if row["run_id"] == UNFINISHED]
+    return brute_force.after_bronze_load(data | {tables.API_RESPONSES: own})
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]

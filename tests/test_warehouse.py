@@ -66,6 +66,12 @@ def test_replacing_a_partition_leaves_the_rest_of_an_adopted_table(spark, wareho
     assert spark.read.parquet(source).where("value = 'old'").count() == 5
 
 
+def test_an_empty_partition_value_is_refused_rather_than_turned_into_null(warehouse):
+    with pytest.raises(ValueError, match="without a run"):
+        write(warehouse, "append", BY_RUN, ("a", 1, "fine"), ("", 2, "nameless"))
+    assert content(warehouse, BY_RUN) == []
+
+
 @pytest.mark.parametrize("table", [PLAIN, BY_RUN], ids=lambda table: table.name)
 def test_the_newest_patch_wins_and_patches_are_folded_in(warehouse, monkeypatch, table):
     monkeypatch.setattr(storage, "MAX_PATCHES", 3)
