@@ -131,8 +131,7 @@ def update_table(warehouse: Warehouse, target: Target, now: datetime | None = No
             partial(draft.patch, tables.QUARANTINE, quarantined({entity: rows})),
         ]
         if target in (LINKS, MARKETS):
-            conflicts = run_checks.key_conflicts({entity: rows})
-            writes.append(partial(draft.patch, tables.KEY_CONFLICTS, conflicts))
+            writes.append(partial(draft.patch, tables.KEY_CONFLICTS, _conflicts({entity: rows})))
         together(spark, *writes)
 
 
@@ -142,6 +141,10 @@ def quarantined(typed: Mapping[Entity, DataFrame]) -> DataFrame:
     return rejects.hint("rebalance", "run_id")
 
 
+def _conflicts(typed: Mapping[Entity, DataFrame]) -> DataFrame:
+    return run_checks.key_conflicts(typed).hint("rebalance", "run_id")
+
+
 def _pending(version: Version) -> Column:
     writes = version.last_writes(tables.RAW_TABLES)
     applied = version.properties.get(APPLIED_RUNS, {})
@@ -162,7 +165,7 @@ def _write_all(
         draft.spark,
         *(partial(upsert, target) for target in TARGETS),
         lambda: draft.replace(tables.QUARANTINE, quarantined(typed), runs),
-        lambda: draft.replace(tables.KEY_CONFLICTS, run_checks.key_conflicts(typed), runs),
+        lambda: draft.replace(tables.KEY_CONFLICTS, _conflicts(typed), runs),
         lambda: draft.replace(tables.ORPHANS, run_checks.orphans(typed, *parents), runs),
         lambda: draft.patch(tables.BUILD_REPORT, _report(typed, stored, history)),
     )

@@ -211,7 +211,7 @@ def _silver(make: _Maker, written: datetime) -> Data:
         times = [None, None, utc(2026, 2, 1), utc(2026, 3, 1, 23, 30), utc(2026, 3, 2)]
         return dict(
             {name: make.choice(amounts) for name in ("volume", "volume24hr", "liquidity")}
-            | {name: make.choice([None, Decimal(0), Decimal("0.4")]) for name in ("best_bid",)}
+            | dict(best_bid=make.choice([None, Decimal(0), Decimal("0.4")]))
             | {name: make.choice([name != "closed"] * 4 + [True, False, None]) for name in flags}
             | {name: make.choice(times) for name in ("game_start_time", "end_date", "created_at")},
             title=make.choice([None, "", "Cup", "Cup", "Alpha v Beta"]),

@@ -8,6 +8,7 @@ from oddsmill import tables
 from oddsmill.ingest import id_list
 from tests.support import frame, rows_of
 
+# Made up for the tests, flaws included.
 LINES = [
     "007,plain",
     '" 8 ","Alpha, Beta"',
