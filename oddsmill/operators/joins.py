@@ -1,18 +1,19 @@
-"""A many-to-one join that splits hot keys."""
+"""Many-to-one joins that split hot keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from oddsmill.operators.rows import estimated_bytes
+from oddsmill.session import shuffle_partitions
+from oddsmill.sources.scratch import stage
 
-ROWS_PER_SALT = 20_000
-MAX_SALTS = 4_096
-# Bounds the broadcast. Any further key holds under 0.01% of the rows and is joined unsalted.
-MAX_HOT_KEYS = 10_000
+# A key is hot when it holds more than a lane's share of the rows.
+LANES_PER_PARTITION = 2
+MIN_ROWS_PER_LANE = 100
 # An input this small is quick work for a single task, so its keys are not even counted.
 SALT_FROM_BYTES = 4 << 20
 # Sizes are those of compressed files, so this leaves room for a fiftyfold expansion.
@@ -24,32 +25,55 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to a `table` with at most one row per key; `how` is "left" or "inner".
 
-    A table that proves small is broadcast. Otherwise the rows of each hot key are dealt out by
-    their `spread_by` value, and only that key's table row is copied to meet them. Adaptive
-    execution cannot be left to do this: it splits a skewed join only if both sides come straight
-    from a shuffle, and `table` is usually an aggregate. Finding the hot keys reads the keys of
-    `facts` an extra time, so stage facts that are expensive to compute.
+    A table that proves small is broadcast. Otherwise this is a `salted_join`.
     """
-    key = list(key)
     if estimated_bytes(table) < BROADCAST_BYTES:
-        return facts.join(F.broadcast(table), key, how)
+        return facts.join(F.broadcast(table), list(key), how)
     if estimated_bytes(facts) < SALT_FROM_BYTES:
+        return facts.join(table, list(key), how)
+    return salted_join(facts, table, key, spread_by, how)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join `facts` to a `table` with at most one row per key, without overloading any task.
+
+    The rows of each hot key, null included, are dealt out by their `spread_by` value, and only
+    that key's table row is copied to meet them. Adaptive execution cannot be left to do this: it
+    splits a skewed join only if both sides come straight from a shuffle, and `table` is usually
+    an aggregate. There cannot be more hot keys than lanes, which bounds their broadcast.
+
+    The hot keys are found at once, by reading the keys of `facts` an extra time. A caller that
+    already has the `count` of facts per key passes it as `sizes`.
+    """
+    key = list(key)
+    lanes = LANES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    sizes = facts.groupBy(*key).count() if sizes is None else sizes
+    seen = Observation()
+    largest = stage(
+        sizes.select(F.struct(*key).alias("_hot"), "count")
+        .observe(seen, F.sum("count").alias("rows"), F.max("count").alias("most"))
+        .orderBy(F.desc("count"))
+        .limit(lanes)
+    )
+    share = max((seen.get["rows"] or 0) / lanes, MIN_ROWS_PER_LANE)
+    if (seen.get["most"] or 0) <= share:
         return facts.join(table, key, how)
 
-    needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot_keys = F.broadcast(
-        facts.groupBy(*key)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *key)
-        .limit(MAX_HOT_KEYS)
-        .select(*key, needed.alias("_salts"))
+    hot_keys = largest.where(F.col("count") > share).select(
+        "_hot", F.ceil(F.col("count") / share).alias("_salts")
     )
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(hot_keys), F.struct(*key) == F.col("_hot"), "left")
+
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = facts.join(hot_keys, key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(spread_by), salts)
-    )
-    copied = table.join(hot_keys, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+    dealt = with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_hot", "_salts", "_salt")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import lookup
+from oddsmill.session import shuffle_partitions
 from oddsmill.sources.scratch import stage
 
 Order = Sequence[Column | str]
@@ -50,6 +51,40 @@ def number_rows(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> Dat
     )
 
 
+def totals_before(
+    rows: DataFrame,
+    amounts: Mapping[str, Column | str],
+    band: Column,
+    order: Order,
+    group: Sequence[str] = (),
+) -> DataFrame:
+    """Add, under each name in `amounts`, that amount's sum over the group's earlier rows.
+
+    Rows are ordered by `band` and then by `order`. Each band is summed by one task, and only one
+    row per band meets in a window, so choose a band that cuts even the largest group small.
+    `rows` is read twice. Null is a group like any other.
+    """
+    banded = rows.withColumn("_band", F.struct(*group, band.alias("_place")))
+    bands = banded.groupBy("_band").agg(*(F.sum(v).alias(name) for name, v in amounts.items()))
+    across = Window.partitionBy(*(f"_band.{name}" for name in group)).orderBy("_band._place")
+    within = Window.partitionBy("_band").orderBy(*order)
+
+    def before(amount: Column | str, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+    offsets = F.struct(*(before(name, across).alias(name) for name in amounts))
+    totals = {name: F.col("_offsets")[name] + before(v, within) for name, v in amounts.items()}
+    joined = banded.join(bands.select("_band", offsets.alias("_offsets")), "_band")
+    return joined.withColumns(totals).drop("_band", "_offsets")
+
+
+def hash_band(rows: DataFrame, draw: Column) -> Column:
+    """Even bands of a 64-bit hash for `totals_before`; a greater hash never has a lesser band."""
+    bits = shuffle_partitions(rows.sparkSession).bit_length() + 1
+    return F.shiftright(draw, 64 - bits)
+
+
 def cut_into_batches(
     rows: DataFrame, value: str, order: Order, size: int, group: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,18 +35,17 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_hot_key_is_shared_out_and_joined_exactly(large, monkeypatch, how):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
-    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 100 = 1 THEN 1 ELSE id % 5000 END AS key"
+@pytest.mark.parametrize("how, hot", [("left", "0"), ("inner", "0"), ("left", "NULL")])
+def test_a_hot_key_is_shared_out_and_joined_exactly(large, how, hot):
+    large.conf.set("spark.sql.shuffle.partitions", "32")
+    key = f"CASE WHEN id % 3 = 0 THEN {hot} WHEN id % 100 = 1 THEN 1 ELSE id % 5000 END AS key"
     facts = large.range(30_000).selectExpr("id", key)
     table = large.range(4_000).selectExpr("id AS key", "id * 2 AS value")
 
     joined, plain = joins.lookup(facts, table, ["key"], "id", how), facts.join(table, "key", how)
-    assert sorted(joined.collect()) == sorted(plain.collect())
+    assert Counter(joined.collect()) == Counter(plain.collect())
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(per_task) < 0.12 * sum(per_task)
+    assert max(per_task) < 0.08 * sum(per_task)
 
 
 @pytest.mark.parametrize(
