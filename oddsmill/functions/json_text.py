@@ -11,6 +11,7 @@ The *text* of a value is a string's content or any other value's JSON, and null
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +26,23 @@ _NEXT_UNSTABLE = rf'\G((?:{_STRING}|(?>[^"\d-]+)|{_STABLE})*+)({_NUMBER})'
 _PLAIN_STRING = r'"[ !#-\[\]-~]*"'
 _PLAIN_STRINGS = rf"^\[{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+\]\z"
 
-# Leads a quoted number inside a variant, so that the quotes can be taken off again.
+# Leads a quoted number, so that the quotes can be taken off again.
 _ESCAPED_MARK = r"\\u0000number:"
 _MARKED_IN_JSON = rf'"{_ESCAPED_MARK}([-+.\deE]+)"'
 _MARKED_IN_TEXT = rf"^\x00number:|{_MARKED_IN_JSON}"
 
-_END = "end of the wrapped text"
+# No text can know this word, so none can close the wrapper itself and forge its end.
+_END = f"end_{uuid4().hex}"
+_NO_LIMIT = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
 }
+# The least of the size limits that cannot be lifted for `try_parse_json`.
+_SHORTEST_LIMIT = 1_000
 
 
 def allow_repeated_fields(spark: SparkSession) -> None:
@@ -48,20 +55,21 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _quote_numbers(json: Column, mark: str = "") -> Column:
-    quoted = F.regexp_replace(json, _NEXT_UNSTABLE, f'$1"{mark}$2"')
+def _quote_numbers(json: Column) -> Column:
+    quoted = F.regexp_replace(json, _NEXT_UNSTABLE, f'$1"{_ESCAPED_MARK}$2"')
     return F.when(json.rlike(_ANY_UNSTABLE), quoted).otherwise(json)
 
 
-def _from_whole_json(json: Column, sql_type: str) -> Column:
-    wrapped = F.concat(F.lit('{"values":['), json, F.lit('],"whole":true}'))
-    schema = f"values array<{sql_type}>, whole boolean, corrupt string"
+def _from_whole_json(json: Column, sql_type: str, end: str = f'"{_END}"') -> Column:
+    """A struct with the text's `value`, or null. `end` is JSON of that type that holds `_END`."""
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), json, F.lit(f",{end}]}}"))
 
     def unwrap(parsed: Column) -> Column:
-        intact = parsed["whole"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(intact, parsed["values"][0])
+        values = parsed[_END]
+        intact = parsed["corrupt"].isNull() & F.get(values, 1).cast("string").contains(_END)
+        return F.when(intact, F.struct(F.get(values, 0).alias("value")))
 
-    return bind(F.from_json(wrapped, schema, _STRICT), unwrap)
+    return bind(F.from_json(wrapped, f"{_END} array<{sql_type}>, corrupt string", _STRICT), unwrap)
 
 
 def object_fields(
@@ -74,18 +82,26 @@ def object_fields(
     document is searched and parsed again only where `respelled` doubts the first result.
     """
     struct = "struct<" + ",".join(f"`{name}`:{kind}" for name, kind in types.items()) + ">"
-    exact = _from_whole_json(_quote_numbers(json), struct)
+    end = f'{{"{next(iter(types))}":"{_END}"}}'
+
+    def unquoted(fields: Column) -> Column:
+        texts = {name: _unmarked(fields[name]) for name, kind in types.items() if kind == "string"}
+        values = (texts.get(name, fields[name]).alias(name) for name in types)
+        return F.when(fields.isNotNull(), F.struct(*values))
+
+    exact = bind(_from_whole_json(_quote_numbers(json), struct, end)["value"], unquoted)
     return bind(
-        _from_whole_json(json, struct),
+        _from_whole_json(json, struct, end)["value"],
         lambda quick: F.when(respelled(quick), exact).otherwise(quick),
     )
 
 
 def array_texts(json: Column) -> Column:
     """The text of each element of a JSON array, or null for any other text."""
+    quoted = _from_whole_json(_quote_numbers(json), "array<string>", f'["{_END}"]')["value"]
     return F.when(
         json.rlike(_PLAIN_STRINGS), F.regexp_extract_all(json, F.lit('"([^"]*)"'))
-    ).otherwise(_from_whole_json(_quote_numbers(json), "array<string>"))
+    ).otherwise(F.transform(quoted, _unmarked))
 
 
 def parse(json: Column, sql_type: str, keep_digits: bool = True) -> Column:
@@ -93,16 +109,26 @@ def parse(json: Column, sql_type: str, keep_digits: bool = True) -> Column:
 
     `value` is null if the document has another shape. Variants in it must be read with `text`
     and `render`, which give numbers their original spelling back.
+
+    The quick parser also fails on very long strings and numbers, so long texts get a second try
+    without limits. Valid JSON that is too large even for a variant has a null `value`.
     """
-    source = _quote_numbers(json, _ESCAPED_MARK) if keep_digits else json
-    wrapped = F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',"{_END}"]')))
-    return bind(
-        wrapped,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END,
-            F.struct(F.try_variant_get(pair, "$[0]", sql_type).alias("value")),
-        ),
-    )
+    end = f'["{_END}"]' if sql_type.startswith("array") else f'{{"{_END}":0}}'
+
+    def parsed(source: Column) -> Column:
+        quick = bind(
+            F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',"{_END}"]'))),
+            lambda pair: F.when(
+                F.try_variant_get(pair, "$[1]", "string") == _END,
+                F.struct(F.try_variant_get(pair, "$[0]", sql_type).alias("value")),
+            ),
+        )
+        is_valid = _from_whole_json(source, "string").isNotNull()
+        no_value = F.when(is_valid, F.struct(F.lit(None).cast(sql_type).alias("value")))
+        unlimited = F.coalesce(_from_whole_json(source, sql_type, end), no_value)
+        return F.coalesce(quick, F.when(F.octet_length(source) > _SHORTEST_LIMIT, unlimited))
+
+    return bind(_quote_numbers(json) if keep_digits else json, parsed)
 
 
 def _unmarked(value: Column) -> Column:

@@ -20,10 +20,13 @@ from oddsmill import tables
 from oddsmill.functions import casts, json_text
 from oddsmill.operators.rows import spread, with_computed
 
-# Signs in a text that parsing may have respelled a number in a way that matters: any bare fraction
-# where the spelling itself is kept, and only a huge or nearly halfway value in an amount.
-_ANY_FRACTION = r"\.\d++[E,\]}]"
+# Signs in a text that parsing may have respelled a number in a way that matters: any bare fraction,
+# zero or overflow where the spelling itself is kept, and only a huge or nearly halfway amount.
+_ANY_RESPELLING = r"\.\d++[E,\]}]|[\[,:](?:0[,\]}]|\"?-?Infinity)"
 _DELICATE_AMOUNT = r"\.(?:\d++E|\d{6}(?:5|49))"
+# A variant leaves no such sign, so nested ids are judged in the raw text: a number that is not a
+# plain integer, under the name `id`, whose letters may be escaped.
+_DELICATE_ID = r'"(?:i|\\u0069)(?:d|\\u0064)"\s*+:\s*+(?:-0|-?\d++[.eE]|-?\d{19})'
 
 
 @dataclass(frozen=True)
@@ -42,14 +45,14 @@ def _title(text: Column) -> Column:
     return F.trim(F.coalesce(text, F.lit("")))
 
 
-TEXT = Kind(lambda text: text, respelled=_ANY_FRACTION)
-ID = Kind(lambda text: text, required=True, respelled=_ANY_FRACTION)
-TITLE = Kind(_title, respelled=_ANY_FRACTION)
+TEXT = Kind(lambda text: text, respelled=_ANY_RESPELLING)
+ID = Kind(lambda text: text, required=True, respelled=_ANY_RESPELLING)
+TITLE = Kind(_title, respelled=_ANY_RESPELLING)
 MONEY = Kind(partial(casts.amount, sql_type=tables.MONEY), respelled=_DELICATE_AMOUNT)
 PRICE = Kind(partial(casts.amount, sql_type=tables.PRICE), respelled=_DELICATE_AMOUNT)
 FLAG = Kind(casts.flag, required=True)
 INSTANT = Kind(casts.instant)
-LIST = Kind(json_text.array_texts, respelled=_ANY_FRACTION)
+LIST = Kind(json_text.array_texts, respelled=_ANY_RESPELLING)
 
 
 @dataclass(frozen=True)
@@ -162,6 +165,8 @@ MARKETS = Entity(
 
 ENTITIES = (SERIES, EVENTS, MARKETS)
 
+Typed = Mapping[Entity, DataFrame]
+
 
 def _parsed(fields: Mapping[str, Field], arrays: tuple[str, ...] = ()) -> Column:
     """The fields of `raw_payload` as texts and its `arrays` as variants; null for a non-object."""
@@ -175,16 +180,16 @@ def _parsed(fields: Mapping[str, Field], arrays: tuple[str, ...] = ()) -> Column
 def _in_doubt(kinds: Mapping[str, Kind], arrays: tuple[str, ...], payload: Column) -> Column:
     """Whether any text shows its kind's sign of a respelled number.
 
-    Only texts with a point can. They are joined, each followed by a comma, so that one search per
-    sign covers them all.
+    The texts are joined, each between commas, so that one search per sign covers them all.
     """
     suspects = defaultdict(list)
     for name, kind in kinds.items():
         if kind.respelled:
-            suspects[kind.respelled].append(F.when(payload[name].contains("."), payload[name]))
-    for name in arrays:
-        suspects[ID.respelled].append(json_text.element_ids(payload[name]))
-    searches = (F.concat_ws(",", *texts, F.lit("")).rlike(sign) for sign, texts in suspects.items())
+            suspects[kind.respelled].append(payload[name])
+    edge = F.lit("")
+    searches = [F.concat_ws(",", edge, *held, edge).rlike(sign) for sign, held in suspects.items()]
+    if arrays:
+        searches.append(F.col("raw_payload").rlike(_DELICATE_ID))
     return reduce(or_, searches, F.lit(False))
 
 

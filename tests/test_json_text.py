@@ -7,8 +7,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from oddsmill import tables
 from oddsmill.functions import json_text
-from tests.support import rows_of, small_frame
+from oddsmill.ingest.responses import decode
+from tests.story import FIRST, response
+from tests.support import frame, rows_of, small_frame
 
 # Made up for the test, as is the damage done to them.
 DOCUMENTS = [
@@ -48,3 +51,11 @@ def test_spark_accepts_and_keeps_exactly_what_python_does(spark):
         assert as_written(row["rendered"]) == expected, row
         assert (row["fields"] is not None) == isinstance(expected, dict), row
         assert (row["elements"] is not None) == isinstance(expected, list), row
+
+
+def test_a_body_beyond_the_quick_parsers_limits_is_delivered(spark):
+    body = json.dumps([dict(id=1, description="x" * 20_000_001), dict(id=2, extra=10**1_200)])
+    rows = [response(1, FIRST, "/events", body), response(2, FIRST, "/events", body[-2_000:])]
+    decoded = decode(frame(spark, tables.API_RESPONSES, rows)).orderBy("response_id")
+    outcomes = [tuple(row) for row in decoded.select("outcome", "document_ids").collect()]
+    assert outcomes == [("ok", ["1", "2"]), ("unknown", None)]

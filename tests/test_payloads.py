@@ -100,6 +100,7 @@ LISTS = {
     "5": BAD,
 }
 TEXTS = {"null": None, '""': "", '" 1.50, "': " 1.50, ", "1.50": "1.50", "false": "false"}
+TEXTS |= {number: number for number in ("-0", "0", "[-0]", "1e400")}
 
 
 def read(spark, entity, raw_payloads):
@@ -137,6 +138,7 @@ def test_only_whole_json_objects_are_payloads(spark):
     good = market('"slug": "a"')
     texts = ["", " ", "null", "7", f"[{good}]", json.dumps(good), good[:-1], good + "x"]
     texts += [good + good, f"{good},{good}", good + "]}"]
+    texts += [good + '],"x":[1', f'{good},{good}],"x":[1', f'{good}],"values":[{good}']
     texts += [good.replace('"', "'"), market('"x": NaN')]
     for text, row in zip(texts, read(spark, payloads.MARKETS, texts)):
         assert (row["bad_columns"], row["raw_payload"]) == (["raw_payload"], text)
@@ -176,3 +178,21 @@ def test_titles_lose_spaces_only_and_children_never_reject(spark):
     )
     assert (padded["readable"], padded["title"], padded["series_ids"]) == (True, "\tA v B\xa0", [])
     assert (untitled["title"], untitled["series_ids"]) == ("", [None, None, "8", None])
+
+
+def test_nested_ids_keep_their_spelling(spark):
+    spellings = ["7.0", "7", "8.50", "-0", "1e2", LONG_ID]
+    texts = [f'{{"id": -0, "series": [{{"id" : {number}}}]}}' for number in spellings]
+    events = read(spark, payloads.EVENTS, texts)
+    assert [(e["event_id"], e["series_ids"]) for e in events] == [("-0", [n]) for n in spellings]
+
+
+def test_size_makes_no_payload_unreadable(spark):
+    long = "x" * 20_000_001
+    described, numbered = read(
+        spark,
+        payloads.EVENTS,
+        [f'{{"id": 1, "description": "{long}"}}', f'{{"id": 2, "extra": {"9" * 1_200}}}'],
+    )
+    assert described["readable"] and len(described["description"]) == len(long)
+    assert numbered["readable"]
