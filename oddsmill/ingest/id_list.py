@@ -6,43 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.operators.ranking import cut_into_batches, number_rows
-from oddsmill.operators.rows import with_computed
 
 # The most ids that one API request asks for.
 REQUEST_SIZE = 50
 
-_SCHEMA = "event_id string, title string"
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 _BYTE_ORDER_MARK = r"^\ufeff"
 _SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"
+# A line's first CSV field: its quoted part, if it starts with one, and the rest up to a comma.
+_FIRST_FIELD = r'^(?:"((?:[^"]++|"")*+)"?)?([^,]*)'
 
 
 def ids_from_lines(lines: DataFrame) -> DataFrame:
-    """`line_no` and `event_id` of each CSV line that is neither empty nor a header."""
-    records = lines.withColumn("line_text", F.regexp_replace("line_text", _BYTE_ORDER_MARK, ""))
-    records = records.where(F.col("line_text") != "")
-    first_field = F.from_csv("line_text", _SCHEMA, _DIALECT)["event_id"]
-    return _cleaned(with_computed(records, "event_id", first_field))
+    """`line_no` and `event_id` of each CSV line that is neither empty nor a header.
+
+    Only the first field is read, so a line may have any number of others. Headers recur where
+    lists were concatenated.
+    """
+    line = F.regexp_replace("line_text", _BYTE_ORDER_MARK, "")
+    quoted, rest = (F.regexp_extract(line, _FIRST_FIELD, group) for group in (1, 2))
+    field = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+    event_id = F.regexp_replace(field, rf"^{_SPACE}+|{_SPACE}+\z", "").alias("event_id")
+    return lines.where(line != "").select("line_no", event_id).where("event_id != 'event_id'")
 
 
 def ids_from_files(spark: SparkSession, location: str) -> DataFrame:
     """The same from UTF-8 CSV files with a header. Lines count through the files in name order."""
-    records = spark.read.schema(_SCHEMA).options(header=True, **_DIALECT).csv(location)
-    placed = records.select(
-        "event_id",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("record"),
+    lines = spark.read.schema("line_text string").text(location)
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    numbered = number_rows(placed, ["file_path", "file_block_start", "record"])
-    return _cleaned(numbered.withColumn("line_no", F.col("row_no") + 1))
-
-
-def _cleaned(records: DataFrame) -> DataFrame:
-    """Strip the ids and drop headers, which recur where lists were concatenated."""
-    stripped = F.regexp_replace(F.coalesce("event_id", F.lit("")), rf"^{_SPACE}+|{_SPACE}+\z", "")
-    ids = records.select("line_no", stripped.alias("event_id"))
-    return ids.where(~F.col("event_id").isin("event_id", "\ufeffevent_id"))
+    ids = ids_from_lines(lines.select(place.alias("line_no"), "line_text"))
+    return number_rows(ids, ["line_no"]).selectExpr("row_no + 1 AS line_no", "event_id")
 
 
 def requests(ids: DataFrame, size: int = REQUEST_SIZE) -> DataFrame:

@@ -18,6 +18,7 @@ LINES = [
     'x"y,z',
     "\t10\u00a0\u2003,padded",
     "11,too,many,fields",
+    "15" + ",x" * 21_000,
     '12,"never closed',
     "a\\b,backslash",
     "#13,no comment",
