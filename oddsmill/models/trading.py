@@ -105,21 +105,32 @@ def _changes() -> dict[str, Column]:
     """Each signal's change on a log scale; null where there is nothing to compare.
 
     Volume and liquidity are compared with their recent median, so that the return to normal after
-    a burst is no second anomaly. A price has no normal, and is compared with the last one. Zeros
-    stand for a missing quote or an emptied book, and like the jump at settlement are no surprise.
+    a burst is no second anomaly. After a pause that is their last positive value, and 0 if they
+    never had one. A price has no normal, and is compared with the last one however old it is.
+
+    A volume of 0 stands for a missing quote, and like the jump at settlement is no surprise. A
+    book that empties is one, as long as the market is open.
     """
+    earlier = timeline().rowsBetween(Window.unboundedPreceding, -1)
     recent = timeline().rowsBetween(-RECENT_SNAPSHOTS, -1)
 
     def above_usual(amount: Column) -> Column:
         level = F.when(amount > 0, log_size(amount))
-        return level - F.percentile(level, 0.5).over(recent)
+        usual = F.coalesce(
+            F.percentile(level, 0.5).over(recent),
+            F.last(level, ignorenulls=True).over(earlier),
+            F.when(F.count("*").over(earlier) > 0, 0.0),
+        )
+        return log_size(amount) - usual
 
+    volume, liquidity, is_open = F.col("volume24hr"), F.col("liquidity"), ~F.col("closed")
+    had_book = is_open & (F.lag(liquidity).over(timeline()) > 0)
     price = F.col("last_trade_price").cast("double")
-    odds = F.when(~F.col("closed") & (price > 0) & (price < 1), log_odds(price))
+    odds = F.when(is_open & (price > 0) & (price < 1), log_odds(price))
     return dict(
-        volume=above_usual(F.col("volume24hr")),
-        price=odds - F.last(odds, ignorenulls=True).over(recent),
-        liquidity=above_usual(F.col("liquidity")),
+        volume=F.when(volume > 0, above_usual(volume)),
+        price=odds - F.last(odds, ignorenulls=True).over(earlier),
+        liquidity=F.when((liquidity > 0) | had_book, above_usual(liquidity)),
     )
 
 

@@ -186,10 +186,15 @@ def test_planted_bursts_get_the_top_anomaly_scores(spark):
     states[8, "4"] |= dict(closed=True, lastTradePrice=0.999, liquidity=0)
     states[5, "5"]["volume24hr"] = 0
     states[5, "6"]["volume24hr"] = "not a number"
+    for day in range(1, 9):
+        states[day, "7"]["volume24hr"] = 5_000_000 * (day == 8)
+        states[day, "8"]["liquidity"] *= day < 6
+        states[day, "9"]["lastTradePrice"] = {1: 0.5, 8: 0.97}.get(day, 0)
 
     rows = rows_of(trading.anomaly_scores(history(spark, states)))
     flagged = sorted((row["market_id"], row["signal"]) for row in rows if row["is_anomaly"])
-    assert flagged == [("1", "volume"), ("2", "price"), ("3", "liquidity")]
+    assert flagged[:3] == [("1", "volume"), ("2", "price"), ("3", "liquidity")]
+    assert flagged[3:] == [("7", "volume"), ("8", "liquidity"), ("9", "price")]
     assert len(rows) == len(states) - 1 and all(0 <= row["score"] < math.inf for row in rows)
 
 
