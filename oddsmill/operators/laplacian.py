@@ -1,62 +1,50 @@
-"""Solving (I + L) x = b, where L is the Laplacian of a weighted graph.
+"""Solving (I + L) x = b, where L is the Laplacian of a weighted graph, by conjugate gradients.
 
-The system falls apart by connected component. Each small component is solved directly inside a
-task. Larger ones are solved together by conjugate gradients, with one join and one aggregation
-per step, so that no task ever holds one of them.
+Each step is one join and one aggregation, so no task ever holds a connected group. The arcs are
+salted, partitioned and sorted once, and only the nodes' values move from step to step.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.operators.components import connected_components
 from oddsmill.operators.grouping import tally
-from oddsmill.operators.joins import lookup
+from oddsmill.session import shuffle_partitions
 from oddsmill.sources.scratch import Scratch, stage
 
-# The dense matrix of such a component takes 32 MB and well under a second to solve.
-DIRECT_NODES = 2_000
 # The inverse of I + L has no row sum above 1, so no x is further off than the greatest residual.
 TOLERANCE = 1e-9
 MAX_STEPS = 2_000
+ARCS_PER_LANE = 20_000
+LANES_PER_TASK = 5
 
 
-def solve(edges: DataFrame, nodes: DataFrame, direct_nodes: int = DIRECT_NODES) -> DataFrame:
+def solve(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The `x` of each `node`.
 
     `edges` (`a`, `b`, `weight`) has each pair of different nodes at most once. `nodes` (`node`,
     `degree`, `load`) has each node that occurs there, with the sum of its weights and its b.
     """
-    labels = connected_components(edges)
-    sized = lookup(labels, labels.groupBy("component").count(), ["component"], spread_by="node")
+    spark = edges.sparkSession
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
-    with Scratch(edges.sparkSession) as scratch:
-        placed, seen = scratch.stage_measured(
-            sized.join(nodes, "node").withColumn("is_large", F.col("count") > direct_nodes),
-            any_large=F.bool_or("is_large"),
-        )
-        solution = _solve_directly(arcs, placed.where("NOT is_large"))
-        if seen["any_large"]:
-            solution = solution.union(_conjugate_gradients(scratch, arcs, placed.where("is_large")))
-        return stage(solution)
-
-
-def _solve_directly(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
-    def solve_component(rows: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays([rows[end].combine_chunks() for end in ("node", "other")])
-        coded = ends.dictionary_encode()
-        node, other = np.split(coded.indices.to_numpy(), 2)
-        matrix, load = np.eye(len(coded.dictionary)), np.zeros(len(coded.dictionary))
-        matrix[node, node] = 1 + rows["degree"].to_numpy()
-        matrix[node, other] = -rows["weight"].to_numpy()
-        load[node] = rows["load"].to_numpy()
-        return pa.table({"node": coded.dictionary, "x": np.linalg.solve(matrix, load)})
+    with Scratch(spark) as scratch:
+        counted = [nodes.select("node", "degree", "load"), arcs.selectExpr("node", "1 AS arcs")]
+        nodes, seen = scratch.stage_measured(tally(counted, ["node"]), arcs=F.sum("arcs"))
+        size = seen["arcs"] or 0
+        tasks = min(size // (ARCS_PER_LANE * LANES_PER_TASK) + 1, shuffle_partitions(spark))
+        share = max(size / (tasks * LANES_PER_TASK), ARCS_PER_LANE)
+        nodes = nodes.withColumn("lanes", F.ceil(F.col("arcs") / share))
 
-    entries = lookup(arcs, nodes, ["node"], spread_by="other", how="inner")
-    return entries.groupBy("component").applyInArrow(solve_component, "node string, x double")
+        # A hub has more than a lane's share of the arcs, so there are only a few for each task.
+        hubs = F.broadcast(nodes.where("lanes > 1").selectExpr("node AS other", "lanes"))
+        lane = F.pmod(F.xxhash64("node"), F.coalesce("lanes", F.lit(1))).alias("lane")
+        laned = scratch.stage(arcs.join(hubs, "other", "left").select(*arcs.columns, lane))
+        placed = laned.repartition(tasks, "other", "lane").sortWithinPartitions("other", "lane")
+        try:
+            return stage(_conjugate_gradients(scratch, placed.persist(), nodes))
+        finally:
+            placed.unpersist()
 
 
 def _conjugate_gradients(scratch: Scratch, arcs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -66,16 +54,16 @@ def _conjugate_gradients(scratch: Scratch, arcs: DataFrame, nodes: DataFrame) ->
     table is written. `r` is the residual, `u` its preconditioned form, `p` the search direction,
     and `w` and `s` are the matrix times `u` and `p`.
     """
-    state = nodes.selectExpr("node", "degree", "0D AS x", "load AS r", "0D AS p", "0D AS s")
+    fixed = ("node", "degree", "lanes")
+    state = nodes.selectExpr(*fixed, "0D AS x", "load AS r", "0D AS p", "0D AS s")
     alpha, gamma = 1.0, None
     for _ in range(MAX_STEPS):
         state = state.selectExpr("*", "r / (1 + degree) AS u")
-        neighbours = state.selectExpr("node AS other", "u")
-        pulls = lookup(arcs, neighbours, ["other"], spread_by="node", how="inner")
-        terms = [state.selectExpr("*", "r AS w"), pulls.selectExpr("node", "-weight * u AS w")]
+        values = state.selectExpr("node AS other", "explode(sequence(0, lanes - 1)) AS lane", "u")
+        pulls = arcs.join(values, ["other", "lane"]).selectExpr("node", "-weight * u AS w")
         state, measured = scratch.stage_measured(
-            tally(terms, ["node"]),
-            worst=F.expr("max(abs(r))"),
+            tally([state.selectExpr("*", "r AS w"), pulls], ["node"]),
+            worst=F.expr("coalesce(max(abs(r)), 0)"),
             gamma=F.expr("sum(r * u)"),
             delta=F.expr("sum(w * u)"),
         )
@@ -87,5 +75,5 @@ def _conjugate_gradients(scratch: Scratch, arcs: DataFrame, nodes: DataFrame) ->
         alpha = gamma / (measured["delta"] - beta * gamma / alpha)
         p, s = f"(u + {beta!r}D * p)", f"(w + {beta!r}D * s)"
         moved = (f"x + {alpha!r}D * {p} AS x", f"r - {alpha!r}D * {s} AS r")
-        state = state.selectExpr("node", "degree", *moved, f"{p} AS p", f"{s} AS s")
+        state = state.selectExpr(*fixed, *moved, f"{p} AS p", f"{s} AS s")
     raise ArithmeticError(f"a residual of {measured['worst']} is left after {MAX_STEPS} steps")

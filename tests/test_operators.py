@@ -13,7 +13,7 @@ from oddsmill import open_warehouse, tables
 from oddsmill.functions.measures import percent
 from oddsmill.operators import laplacian
 from oddsmill.operators.components import connected_components
-from oddsmill.operators.ranking import number_rows
+from oddsmill.operators.ranking import hash_band, number_rows, totals_before
 from oddsmill.session import together
 from oddsmill.silver.build import build
 from tests import brute_force
@@ -51,6 +51,18 @@ def test_rows_are_numbered_across_many_slices(spark):
         assert [numbered[value]["row_no"] for value in members] == list(range(len(members)))
 
 
+def test_totals_run_across_bands_in_every_group_null_included(spark):
+    values = random.Random(1).sample(range(100_000), 500)
+    rows = small_frame(spark, group=[value % 3 or None for value in values], value=values)
+    rows = rows.withColumn("draw", F.xxhash64("value"))
+    band = hash_band(rows, F.col("draw"))
+    got = rows_of(totals_before(rows, {"ahead": "value"}, band, ["draw"], ["group"]))
+    assert len(got) == len(values)
+    for row in got:
+        ahead = (r["value"] for r in got if r["group"] == row["group"] and r["draw"] < row["draw"])
+        assert row["ahead"] == sum(ahead)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_clusters(spark):
     make = random.Random(2)
     edges = [(f"chain {n:03}", f"chain {n + 1:03}") for n in range(300)]
@@ -70,8 +82,9 @@ def test_components_of_a_long_chain_a_hub_and_random_clusters(spark):
     assert all(label in members for label, members in found.items())
 
 
-@pytest.mark.parametrize("direct_nodes", [500, 3], ids=["all direct", "one iterative"])
-def test_laplacian_solution_is_that_of_the_dense_system(spark, direct_nodes):
+@pytest.mark.parametrize("arcs_per_lane", [500, 2], ids=["whole hub", "split hub"])
+def test_laplacian_solution_is_that_of_the_dense_system(spark, monkeypatch, arcs_per_lane):
+    monkeypatch.setattr(laplacian, "ARCS_PER_LANE", arcs_per_lane)
     make = random.Random(3)
     pairs = [(0, n) for n in range(1, 8)] + [(1, 2), (2, 3), (7, 8), (9, 10)]
     weights = [make.choice([1, 1, 2, 400]) for _ in pairs]
@@ -85,7 +98,6 @@ def test_laplacian_solution_is_that_of_the_dense_system(spark, direct_nodes):
     solved = laplacian.solve(
         small_frame(spark, a=a, b=b, weight=weights),
         small_frame(spark, node=list(map(str, range(11))), degree=degrees, load=loads),
-        direct_nodes,
     )
     got = by_key(solved, "node")
     wanted = np.linalg.solve(matrix, loads)
