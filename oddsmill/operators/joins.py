@@ -1,4 +1,4 @@
-"""Many-to-one joins that split hot keys."""
+"""Joins that split hot keys, and that pick rows from a large table without shuffling it."""
 
 from __future__ import annotations
 
@@ -12,12 +12,16 @@ from oddsmill.session import shuffle_partitions
 from oddsmill.sources.scratch import stage
 
 # A key is hot when it holds more than a lane's share of the rows.
-LANES_PER_PARTITION = 2
+LANES_PER_PARTITION = 8
 MIN_ROWS_PER_LANE = 100
 # An input this small is quick work for a single task, so its keys are not even counted.
 SALT_FROM_BYTES = 4 << 20
 # Sizes are those of compressed files, so this leaves room for a fiftyfold expansion.
 BROADCAST_BYTES = 4 << 20
+# A filter of this many 64-bit words lets 1% of other rows pass when it holds ten million keys.
+FILTER_WORDS = 1 << 21
+# Smaller tables are read whole in less time than it takes to choose among their files.
+PRUNE_FROM_BYTES = 64 << 20
 
 
 def lookup(
@@ -77,3 +81,36 @@ def salted_join(
     dealt = with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_hot", "_salts", "_salt")
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of `keys` in all its columns. The others are not shuffled."""
+    candidates = probably_matching(rows, keys)
+    if estimated_bytes(keys) < BROADCAST_BYTES:
+        return candidates
+    return candidates.join(keys.distinct(), keys.columns, "left_semi")
+
+
+def probably_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of all `keys` and of a few other keys. No row is shuffled, so none can be hot.
+
+    Keys that prove few are broadcast. More are folded into a Bloom filter of bounded size, which
+    only grows less selective as they grow in number. `keys` has the column types of `rows`.
+    """
+    if estimated_bytes(keys) < BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {n}) & 63))" for n in (32, 40, 48)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_bits, "left_semi")
+
+
+def files_with(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    """Narrow a file scan to the files that may hold `keys`, found by reading those columns only."""
+    if estimated_bytes(scan) < PRUNE_FROM_BYTES:
+        return scan
+    file = F.col("_metadata.file_path")
+    holders = probably_matching(scan.select(*keys.columns, file), keys)
+    return scan.where(file.isin(holders.agg(F.collect_set("file_path")).first()[0]))

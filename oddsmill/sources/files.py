@@ -48,15 +48,20 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, location: str, content: str) -> None:
-        """Create a file that readers see whole or not at all; fail if it exists."""
-        draft = self.path(f"{location}.{uuid4().hex}.draft")
-        stream = self.system.create(draft, False)
+    def write_text(self, location: str, content: str) -> None:
+        """Write a small UTF-8 file."""
+        stream = self.system.create(self.path(location))
         try:
             stream.write(content.encode())
         finally:
             stream.close()
+
+    def publish_text(self, location: str, content: str) -> None:
+        """Create a file that readers see whole or not at all; fail if it exists."""
+        draft = self.path(f"{location}.{uuid4().hex}.draft")
+        self.write_text(draft.toString(), content)
         if self.exists(location) or not self.system.rename(draft, self.path(location)):
+            self.system.delete(draft, False)
             raise FileExistsError(location)
 
     def _matches(self, pattern: str) -> list[JavaObject]:

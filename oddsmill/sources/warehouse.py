@@ -1,7 +1,7 @@
 """Parquet tables that are published together and never changed in place.
 
-Every write goes to a new folder, `<layer>/<table>/write=<id>`. A small JSON file per version, in
-`_versions`, lists the folders that make up each table, and creating the next such file publishes
+Every write goes to a new folder, `parts/<layer>/<table>/write=<id>`. A small JSON file per version,
+in `_versions`, lists the folders that make up each table, and creating the next such file publishes
 a transaction. So readers keep the version that they started with, and a job that stops halfway
 leaves nothing visible behind.
 """
@@ -9,25 +9,31 @@ leaves nothing visible behind.
 from __future__ import annotations
 
 import json
+import re
 import time
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.operators.grouping import keep_last
+from oddsmill.operators.joins import files_with, matching, probably_matching
 from oddsmill.operators.rows import union_all
 from oddsmill.sources.files import Files
 from oddsmill.tables import Table
 
-# Patches cost readers a shuffle, so they are folded into the table once there are this many.
-MAX_PATCHES = 16
+# This many patches of one tier are merged into one of the next. So a row is rewritten only a few
+# times however long a stream runs, and the table beneath the patches not at all.
+PATCHES_PER_TIER = 8
+# The column that marks a patch's row as the removal of its key.
+REMOVED = "is_removed"
+_IS_LIVE = f"{REMOVED} IS NOT TRUE"
 # Spark's folder name for both a null and an empty partition value, which it reads back as null.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -38,12 +44,17 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. The rows of a patch replace older rows with the same key."""
+    """One folder of a table. Above tier 0 it is a patch, which replaces older rows by key."""
 
     folder: str
     write: str
     partition: str | None
-    is_patch: bool
+    tier: int
+
+    @property
+    def moment(self) -> str:
+        """When the part's newest rows were written, as text that sorts."""
+        return self.write.rpartition("-")[0]
 
 
 @dataclass
@@ -73,29 +84,48 @@ class Version:
     ) -> DataFrame:
         """The table's rows; a table that was never written is empty.
 
-        With `partitions`, the folders of all others are not even listed. With `keys`, rows with
-        other keys are dropped at the scan, before any work goes into applying patches.
+        With `partitions`, the folders of all others are not even listed. `keys` has some of the
+        key's columns: only files with such rows are read in full, and other rows are dropped at
+        the scan, before any work goes into applying patches.
         """
-        layout = self.layouts.get(table.name, Layout())
-        parts = [p for p in layout.parts if partitions is None or p.partition in partitions]
-        patches = [part for part in parts if part.is_patch]
+        parts = self._parts(table, partitions)
+        patches = [part for part in parts if part.tier]
         patched = {part.partition for part in patches}
-        beneath = [part for part in parts if part.partition in patched and not part.is_patch]
+        beneath = [part for part in parts if part.partition in patched and not part.tier]
         elsewhere = [part for part in parts if part.partition not in patched]
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, list(table.key), "left_semi")
+        def wanted(scans: list[DataFrame]) -> list[DataFrame]:
+            return [s if keys is None else matching(files_with(s, keys), keys) for s in scans]
 
-        frames = [wanted(self._scan(table, beneath))] if beneath else []
-        if layout.adopted:
-            frames.append(wanted(self._adopted(table, layout, partitions)))
-        if patches:
-            newer = wanted(self._scan(table, patches))
+        frames = wanted(self._scan(table, beneath) + self._adopted(table, partitions))
+        for newer in wanted(self._scan(table, patches)):
             frames = [rows.join(newer, list(table.key), "left_anti") for rows in frames]
-            frames.append(keep_last(newer, table.key, ["write"]) if _writes(patches) > 1 else newer)
-        if elsewhere:
-            frames.append(wanted(self._scan(table, elsewhere)))
-        return union_all(frames).selectExpr(*table.types) if frames else self._empty(table)
+            frames.append(_newest(table, newer, patches))
+        return self._stacked(table, frames + wanted(self._scan(table, elsewhere)), _IS_LIVE)
+
+    def candidates(
+        self,
+        table: Table,
+        values: DataFrame | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
+        """All rows in the table's files, replaced or not; or those with `values` and a few others.
+
+        Nothing is shuffled, so a value may be hot. Pass the keys to `read` for the present rows.
+        """
+        scans = self._scan(table, self._parts(table, partitions)) + self._adopted(table, partitions)
+        if values is not None:
+            scans = [probably_matching(files_with(scan, values), values) for scan in scans]
+        return self._stacked(table, scans)
+
+    def patched_since(self, table: Table, earlier: Version) -> DataFrame | None:
+        """The rows patched in or out after an earlier version; None if it changed otherwise."""
+        then, now = (v.layouts.get(table.name, Layout()) for v in (earlier, self))
+        bases = [replace(held, parts=[p for p in held.parts if not p.tier]) for held in (then, now)]
+        if bases[0] != bases[1]:
+            return None
+        seen = max((part.moment for part in then.parts), default="")
+        return self._stacked(table, self._scan(table, [p for p in now.parts if p.moment > seen]))
 
     def last_writes(self, tables: Iterable[Table]) -> dict[str | None, str]:
         """The newest write to the tables by partition; jobs compare these to see what changed."""
@@ -103,20 +133,29 @@ class Version:
         parts = sorted((p for layout in layouts for p in layout.parts), key=lambda p: p.write)
         return {part.partition: part.write for part in parts}
 
-    def _scan(self, table: Table, parts: Iterable[Part]) -> DataFrame:
-        return (
-            self.spark.read.schema(f"{table.schema}, write string")
-            .option("basePath", f"{self.root}/{table.layer}/{table.name}")
-            .parquet(*(f"{self.root}/{part.folder}" for part in parts))
-        )
+    def _parts(self, table: Table, only: Collection[str] | None = None) -> list[Part]:
+        parts = self.layouts.get(table.name, Layout()).parts
+        return [part for part in parts if only is None or part.partition in only]
 
-    def _adopted(self, table: Table, layout: Layout, only: Collection[str] | None) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(layout.adopted)
+    def _scan(self, table: Table, parts: Collection[Part]) -> list[DataFrame]:
+        if not parts:
+            return []
+        reader = self.spark.read.schema(f"{table.schema}, {REMOVED} boolean, write string")
+        reader = reader.option("basePath", f"{self.root}/{_table_folder(table)}")
+        return [reader.parquet(*(f"{self.root}/{part.folder}" for part in parts))]
+
+    def _adopted(self, table: Table, only: Collection[str] | None) -> list[DataFrame]:
+        layout = self.layouts.get(table.name, Layout())
+        if not layout.adopted:
+            return []
+        rows = self.spark.read.schema(f"{table.schema}, {REMOVED} boolean").parquet(layout.adopted)
         if layout.replaced_partitions:
             rows = rows.where(~F.col(table.partition).isin(layout.replaced_partitions))
-        return rows if only is None else rows.where(F.col(table.partition).isin(list(only)))
+        return [rows if only is None else rows.where(F.col(table.partition).isin(list(only)))]
 
-    def _empty(self, table: Table) -> DataFrame:
+    def _stacked(self, table: Table, frames: list[DataFrame], where: str = "true") -> DataFrame:
+        if frames:
+            return union_all(frames).where(where).selectExpr(*table.types)
         nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.types.items())
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
@@ -130,6 +169,7 @@ class Transaction(Version):
 
     files: Files
     written: list[Part] = field(default_factory=list)
+    serials: Iterator[int] = field(default_factory=count)
 
     def create(self, table: Table, adopt: str | None = None) -> None:
         """Create a missing table, empty or on top of Parquet data that is only ever read."""
@@ -151,12 +191,24 @@ class Transaction(Version):
         return self._add(table, parts)
 
     def patch(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows by key, at a cost that follows `rows` and not the table."""
-        patches = [part for part in self._layout(table).parts if part.is_patch]
-        if _writes(patches) >= MAX_PATCHES:
-            patched = {part.partition for part in patches} if table.partition else None
-            self.replace(table, self.read(table, patched))
-        return self._add(table, self._write(table, rows, is_patch=True))
+        """Insert or replace rows by key, at a cost that follows `rows` and not the table.
+
+        Rows that are true in a column `is_removed` take their key out instead.
+        """
+        self._merge_full_tiers(table)
+        layout = self._layout(table)
+        filled = {part.partition for part in layout.parts}
+        parts = [
+            replace(part, tier=int(part.partition in filled or bool(layout.adopted)))
+            for part in self._write(table, rows)
+        ]
+        return self._add(table, parts)
+
+    def compact(self, table: Table) -> None:
+        """Fold the patches into the partitions that they lie on, which spares readers a join."""
+        patched = {part.partition for part in self._parts(table) if part.tier}
+        if patched:
+            self.replace(table, self.read(table, patched if table.partition else None), patched)
 
     def clear(self, table: Table) -> None:
         """Empty the table, without touching any data file."""
@@ -179,45 +231,62 @@ class Transaction(Version):
     def _add(self, table: Table, parts: list[Part]) -> DataFrame:
         self._layout(table).parts.extend(parts)
         self.written.extend(parts)
-        return self._scan(table, parts).selectExpr(*table.types) if parts else self._empty(table)
+        return self._stacked(table, self._scan(table, parts), _IS_LIVE)
 
-    def _write(self, table: Table, rows: DataFrame, is_patch: bool = False) -> list[Part]:
-        write = f"{self.number:010d}-{len(self._layout(table).parts):06d}-{uuid4().hex[:12]}"
-        folder = f"{table.layer}/{table.name}/write={write}"
-        typed = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.types.items())
+    def _merge_full_tiers(self, table: Table) -> None:
+        layout = self._layout(table)
+        for tier in count(1):
+            full = [part for part in layout.parts if part.tier == tier]
+            if len({part.write for part in full}) < PATCHES_PER_TIER:
+                return
+            rows = _newest(table, *self._scan(table, full), full)
+            merged = self._write(table, rows, moment=max(part.moment for part in full))
+            layout.parts = [part for part in layout.parts if part.tier != tier]
+            self._add(table, [replace(part, tier=tier + 1) for part in merged])
+
+    def _write(self, table: Table, rows: DataFrame, moment: str | None = None) -> list[Part]:
+        moment = moment or f"{self.number:010d}-{next(self.serials):06d}"
+        write = f"{moment}-{uuid4().hex[:12]}"
+        folder = f"{_table_folder(table)}/write={write}"
+        typed = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.types.items()]
+        typed.append(f"{REMOVED if REMOVED in rows.columns else 'false'} IS TRUE AS {REMOVED}")
         rows.selectExpr(*typed).write.parquet(f"{self.root}/{folder}", partitionBy=table.partition)
         if not table.partition:
-            return [Part(folder, write, None, is_patch)]
+            return [Part(folder, write, None, 0)]
         names = self.files.names(f"{self.root}/{folder}/{table.partition}=*")
         if f"{table.partition}={_BLANK_PARTITION}" in names:
             raise ValueError(f"{table.name} cannot hold rows without a {table.partition}")
-        return [
-            Part(f"{folder}/{name}", write, unquote(name.partition("=")[2]), is_patch)
-            for name in names
-        ]
+        return [Part(f"{folder}/{n}", write, unquote(n.partition("=")[2]), 0) for n in names]
 
 
 class Warehouse:
-    """The tables under one root folder. Each table may have one writing job at a time."""
+    """The tables under one root folder. Each table may have one writing job at a time.
+
+    SQL readers find the marts in the catalog's `database`, by default named after the folder.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
+        self.database = database or re.sub(r"[^a-z0-9]", "_", self.root.rpartition("/")[2].lower())
         self._own_parts: set[Part] = set()
         self._retired_at: dict[Part, float] = {}
 
     def current(self) -> Version:
         """The newest published version; number 0 has no tables."""
         name = self._files.last_name(f"{self.root}/_versions/*.json")
-        if name is None:
-            return Version(self.spark, self.root, 0, {}, {})
-        saved = json.loads(self._files.read_text(f"{self.root}/_versions/{name}"))
-        layouts = {
-            table: Layout(**{**layout, "parts": [Part(**part) for part in layout["parts"]]})
-            for table, layout in saved["tables"].items()
-        }
-        return Version(self.spark, self.root, saved["number"], layouts, saved["properties"])
+        return self._load(name) if name else Version(self.spark, self.root, 0, {}, {})
+
+    def earlier(self, number: int, tables: Iterable[Table]) -> Version | None:
+        """A published version, or None if it or its folders of these tables have been deleted."""
+        name = f"{number:010d}.json"
+        if not self._files.exists(f"{self.root}/_versions/{name}"):
+            return None
+        version = self._load(name)
+        parts = (p for table in tables for p in version.layouts.get(table.name, Layout()).parts)
+        is_whole = all(self._files.exists(f"{self.root}/{part.folder}") for part in parts)
+        return version if is_whole else None
 
     def read(self, table: Table) -> DataFrame:
         """The table's newest published rows."""
@@ -256,9 +325,17 @@ class Warehouse:
         """
         layouts = self.current().layouts.values()
         used = {part.write for layout in layouts for part in layout.parts}
-        written = self._files.locations(f"{self.root}/*/*/write=*")
+        written = self._files.locations(f"{self.root}/parts/*/*/write=*")
         return [folder for folder in written if folder.rpartition("=")[2] not in used]
 
+    def _load(self, name: str) -> Version:
+        saved = json.loads(self._files.read_text(f"{self.root}/_versions/{name}"))
+        layouts = {
+            table: Layout(**{**layout, "parts": [Part(**part) for part in layout["parts"]]})
+            for table, layout in saved["tables"].items()
+        }
+        return Version(self.spark, self.root, saved["number"], layouts, saved["properties"])
+
     def _publish(self, base: Version, draft: Transaction) -> None:
         latest = self.current()
         layouts = _merged(base.layouts, draft.layouts, latest.layouts)
@@ -268,7 +345,12 @@ class Warehouse:
             "properties": _merged(base.properties, draft.properties, latest.properties),
         }
         location = f"{self.root}/_versions/{latest.number + 1:010d}.json"
-        self._files.publish_text(location, json.dumps(content, indent=1))
+        try:
+            self._files.publish_text(location, json.dumps(content, indent=1))
+        except FileExistsError:
+            if self.current().number == latest.number:
+                raise
+            return self._publish(base, draft)
 
         self._own_parts.update(draft.written)
         retired = self._own_parts - {part for layout in layouts.values() for part in layout.parts}
@@ -276,8 +358,16 @@ class Warehouse:
         self._retired_at |= dict.fromkeys(retired, time.monotonic())
 
 
-def _writes(parts: Iterable[Part]) -> int:
-    return len({part.write for part in parts})
+def _table_folder(table: Table) -> str:
+    return f"parts/{table.layer}/{table.name}"
+
+
+def _newest(table: Table, rows: DataFrame, patches: Iterable[Part]) -> DataFrame:
+    """Each key's row from the newest of the patches. A key has one row per patch at most."""
+    if len({part.write for part in patches}) == 1:
+        return rows
+    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("write")))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def _merged(base: dict, ours: dict, theirs: dict) -> dict:

@@ -19,6 +19,8 @@ FETCH_PLACE = (
 )
 # Which bronze row a silver value came from. The struct sorts in the order that payloads apply in.
 BRONZE_PLACE = "struct<run_id:string,entity_id:string,row_id:bigint>"
+# Where an error stood in its run. The coverage check comes after all requests.
+ERROR_PLACE = "struct<is_afterwards:boolean,chunk_no:bigint,response_id:bigint,position:int>"
 
 COUNTERS = (
     "events_fetched",
@@ -137,7 +139,7 @@ FETCH_ERRORS = Table(
         retry_count="int",
         attempted_at="timestamp",
     ),
-    dict(root_cause="string"),
+    dict(root_cause="string", first_place=ERROR_PLACE, last_place=ERROR_PLACE),
     partition="run_id",
 )
 
@@ -155,6 +157,26 @@ STRAY_BODIES = Table(
     partition="run_id",
 )
 
+LOADED_RESPONSES = Table(
+    "bronze",
+    "loaded_responses",
+    ("run_id", "response_id"),
+    dict(run_id="string", response_id="bigint"),
+    partition="run_id",
+)
+
+ADOPTION_REJECTS = Table(
+    "bronze", "adoption_rejects", (), dict(table_name="string", reason="string", row="string")
+)
+
+ADOPTION_REPORT = Table(
+    "bronze",
+    "adoption_report",
+    ("table_name",),
+    dict(table_name="string")
+    | dict.fromkeys("read_rows missing_value repeated_key orphaned adopted".split(), "bigint"),
+)
+
 LOAD_REPORT = Table(
     "bronze",
     "load_report",
@@ -368,10 +390,31 @@ ALERTS = Table(
     ),
 )
 
+REFRESH_LOG = Table(
+    "gold",
+    "refresh_log",
+    ("silver_version", "mart"),
+    dict(
+        silver_version="bigint",
+        mart="string",
+        refreshed_at="timestamp",
+        row_count="bigint",
+        rows_written="bigint",
+    ),
+)
+
+GROWTH_HISTORY = Table(
+    "gold",
+    "growth_history",
+    ("run_id", "tbl"),
+    dict(run_id="string", tbl="string", row_count="bigint", growth="bigint", volume24hr=TOTAL),
+)
+
 RAW_BY_ENTITY_TYPE = {"series": RAW_SERIES, "event": RAW_EVENTS, "market": RAW_MARKETS}
 RAW_TABLES = tuple(RAW_BY_ENTITY_TYPE.values())
 BRONZE_TABLES = (*RAW_TABLES, FETCH_ERRORS)
 SILVER_TABLES = (SILVER_SERIES, SILVER_EVENTS, SILVER_EVENT_SERIES, SILVER_MARKETS)
 MARTS = (MARKET_ENRICHED, EVENT_SUMMARY)
 FINDINGS = (LOAD_REPORT, STRAY_BODIES, BUILD_REPORT, QUARANTINE, KEY_CONFLICTS, ORPHANS, ALERTS)
-WAREHOUSE_TABLES = (ETL_RUNS, *BRONZE_TABLES, *SILVER_TABLES, *MARTS, *FINDINGS)
+RECORDS = (LOADED_RESPONSES, ADOPTION_REJECTS, ADOPTION_REPORT, REFRESH_LOG, GROWTH_HISTORY)
+WAREHOUSE_TABLES = (ETL_RUNS, *BRONZE_TABLES, *SILVER_TABLES, *MARTS, *FINDINGS, *RECORDS)

@@ -73,15 +73,39 @@ def test_an_empty_partition_value_is_refused_rather_than_turned_into_null(wareho
 
 
 @pytest.mark.parametrize("table", [PLAIN, BY_RUN], ids=lambda table: table.name)
-def test_the_newest_patch_wins_and_patches_are_folded_in(warehouse, monkeypatch, table):
-    monkeypatch.setattr(storage, "MAX_PATCHES", 3)
+def test_the_newest_patch_wins_and_patches_merge_above_the_table(warehouse, monkeypatch, table):
+    monkeypatch.setattr(storage, "PATCHES_PER_TIER", 2)
     write(warehouse, "replace", table, ("a", 0, "base"), ("a", 9, "base"), ("b", 0, "base"))
-    expected = {("a", 0): "base", ("a", 9): "base", ("b", 0): "base"}
+    base = warehouse.current().layouts[table.name].parts
+    with warehouse.transaction() as draft:
+        draft.patch(table, rows(draft.spark, ("a", 9, "")).withColumn("is_removed", F.lit(True)))
+    expected = {("a", 0): "base", ("b", 0): "base"}
     for step in range(1, 6):
+        before = warehouse.current()
         write(warehouse, "patch", table, ("a", 0, f"v{step}"), ("a", step, "added"))
         expected |= {("a", 0): f"v{step}", ("a", step): "added"}
         assert content(warehouse, table) == sorted((*k, value) for k, value in expected.items())
-    assert sum(part.is_patch for part in warehouse.current().layouts[table.name].parts) == 2
+        assert warehouse.current().patched_since(table, before).count() == 2
+    parts = warehouse.current().layouts[table.name].parts
+    assert parts[: len(base)] == base and [part.tier for part in parts[len(base) :]] == [3, 1, 1]
+
+    with warehouse.transaction() as draft:
+        draft.compact(table)
+    assert {part.tier for part in draft.layouts[table.name].parts} == {0}
+    assert content(warehouse, table) == sorted((*k, value) for k, value in expected.items())
+
+
+def test_a_job_that_loses_the_race_for_a_version_takes_the_next(spark, warehouse, monkeypatch):
+    publish_text, other = warehouse._files.publish_text, Warehouse(spark, warehouse.root)
+
+    def overtaken(location, text):
+        if not other.current().number:
+            write(other, "replace", BY_RUN, ("a", 1, "theirs"))
+        publish_text(location, text)
+
+    monkeypatch.setattr(warehouse._files, "publish_text", overtaken)
+    write(warehouse, "replace", PLAIN, ("a", 1, "ours"))
+    assert content(other, PLAIN) + content(other, BY_RUN) == [("a", 1, "ours"), ("a", 1, "theirs")]
 
 
 def test_two_jobs_may_write_different_tables_but_not_the_same(spark, warehouse):
@@ -101,7 +125,7 @@ def test_sweeping_spares_recent_folders_and_those_of_other_jobs(spark, warehouse
     write(Warehouse(spark, warehouse.root), "replace", PLAIN, ("a", 1, "of another job"))
     write(warehouse, "replace", PLAIN, ("a", 1, "superseded"))
     write(warehouse, "replace", PLAIN, ("a", 1, "current"))
-    table_folder = Path(warehouse.root.removeprefix("file:")) / "test" / "plain"
+    table_folder = Path(warehouse.root.removeprefix("file:")) / "parts" / "test" / "plain"
     foreign, superseded, current = sorted(table_folder.iterdir())
 
     warehouse.sweep(grace_seconds=3600)
