@@ -22,7 +22,7 @@ from oddsmill.ingest.responses import (
     stray_bodies,
     without_bodies,
 )
-from oddsmill.operators.grouping import collapse, keep_first
+from oddsmill.operators.grouping import keep_first
 from oddsmill.operators.upsert import upsert
 from oddsmill.session import together
 from oddsmill.sources.scratch import Scratch
@@ -86,14 +86,12 @@ def series_rows(decoded: DataFrame, now: datetime) -> DataFrame:
 
 def market_rows(sightings: DataFrame, now: datetime) -> DataFrame:
     """Rows for `raw_markets`: the last chunk's merged document under the first chunk's event."""
-    per_chunk = market_merge.merge(market_merge.pair(sightings))
-    per_run = collapse(per_chunk, tables.RAW_MARKETS.key, ["chunk_no"], _MARKET_CONTENT)
-    return _enveloped(per_run, tables.RAW_MARKETS, MARKETS_ENDPOINT, now)
+    merged = market_merge.merge_per_run(sightings)
+    return _enveloped(merged, tables.RAW_MARKETS, MARKETS_ENDPOINT, now)
 
 
-def dead_letter_rows(decoded: DataFrame, check_coverage: bool = True) -> DataFrame:
+def dead_letter_rows(letters: DataFrame) -> DataFrame:
     """Rows for `fetch_errors`."""
-    letters = failures.dead_letters(decoded, check_coverage)
     return letters.withColumn("row_id", _row_id(tables.FETCH_ERRORS))
 
 
@@ -129,7 +127,7 @@ def _write_dead_letters(draft: Transaction, decoded: DataFrame, *_: object) -> N
     """Rewrite only the runs that have a new error."""
     table, refreshed = tables.FETCH_ERRORS, (*failures.ERROR_DETAILS, "root_cause")
     with Scratch(draft.spark) as scratch:
-        letters = dead_letter_rows(decoded)
+        letters = dead_letter_rows(failures.dead_letters(decoded))
         letters, seen = scratch.stage_measured(letters, runs=F.collect_set("run_id"))
         if seen["runs"]:
             stored = draft.read(table, seen["runs"])

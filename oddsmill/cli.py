@@ -9,15 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill import catalog, tables
-from oddsmill.gold import publish, questions
+from oddsmill.gold import publish, questions, views
 from oddsmill.ingest import id_list
 from oddsmill.monitoring import ledger
-from oddsmill.plans import jobs
+from oddsmill.plans import adoption, jobs, retirement
 from oddsmill.quality.gate import QualityError
 from oddsmill.session import build_session
-from oddsmill.sources.folders import open_warehouse, read_landing
+from oddsmill.sources.folders import read_landing, table_path
 from oddsmill.sources.warehouse import Warehouse
-from oddsmill.streaming import end_to_end
+from oddsmill.streaming import end_to_end, gold
 from oddsmill.streaming.feed import Feed
 
 log = logging.getLogger(__name__)
@@ -32,60 +32,85 @@ def plan(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def start(spark: SparkSession, args: Namespace) -> None:
     """Print the run id to fetch under: that of the unfinished run, or a new one."""
-    print(ledger.open_or_resume(Warehouse(spark, args.warehouse)).run_id)
+    print(ledger.open_or_resume(_warehouse(spark, args)).run_id)
 
 
-def adopt(spark: SparkSession, args: Namespace) -> None:
-    """Start a warehouse from the ledger, bronze and silver tables of a data folder."""
-    open_warehouse(spark, args.warehouse, args.data, jobs.STORED_TABLES)
+def adopt(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the ledger, bronze and silver tables of a data folder in, checking their constraints."""
+    return adoption.adopt(_warehouse(spark, args), args.data)
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Take the landed runs that are not yet completed through to the marts."""
-    warehouse = Warehouse(spark, args.warehouse)
+    """Take the runs that have new responses through to the marts."""
     responses = read_landing(spark, args.landing, args.format)
-    if not args.reload:
-        responses = ledger.not_yet_completed(warehouse.read(tables.ETL_RUNS), responses)
-    return jobs.run(warehouse, responses, args.strict)
+    return jobs.run(_warehouse(spark, args), responses, args.strict, reload=args.reload)
 
 
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Finish only the newest unfinished run."""
     responses = read_landing(spark, args.landing, args.format)
-    print(jobs.resume(Warehouse(spark, args.warehouse), responses, args.strict) or "nothing to do")
+    print(jobs.resume(_warehouse(spark, args), responses, args.strict) or "nothing to do")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Stream the files that landed since the last call through to the marts."""
-    progress = f"{args.warehouse}/_progress"
-    feed = Feed(spark, args.landing, progress, file_format=args.format, more_to_come=args.ongoing)
-    end_to_end.run(Warehouse(spark, args.warehouse), feed)
+    pace = dict(interval=args.every, more_to_come=args.ongoing)
+    feed = Feed(spark, args.landing, f"{args.warehouse}/_progress", file_format=args.format, **pace)
+    end_to_end.run(_warehouse(spark, args), feed, args.strict)
+
+
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep silver and gold fresh from the files that land in a data folder's bronze tables."""
+    landing = {table: table_path(args.data, table) for table in tables.RAW_TABLES}
+    feed = Feed(spark, landing, f"{args.warehouse}/_bronze_progress", interval=args.every)
+    gold.keep_fresh(_warehouse(spark, args), feed)
+
+
+def retire(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove the events that the CSV lists no longer want from silver and gold."""
+    wanted = id_list.ids_from_files(spark, args.ids)
+    return retirement.retire_events(_warehouse(spark, args), wanted)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Derive silver and gold afresh from bronze."""
-    jobs.catch_up(Warehouse(spark, args.warehouse), args.strict, from_scratch=True)
+    jobs.catch_up(_warehouse(spark, args), args.strict, from_scratch=True)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Check silver and publish both marts, without ingesting anything."""
-    publish.refresh(Warehouse(spark, args.warehouse))
+    publish.refresh(_warehouse(spark, args))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold all patches into their tables, which makes whole tables quicker to read."""
+    warehouse = _warehouse(spark, args)
+    with warehouse.transaction() as draft:
+        for table in (*tables.SILVER_TABLES, *tables.MARTS):
+            draft.compact(table)
+    views.expose(warehouse)
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that only older versions of the warehouse need."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders():
+    for folder in _warehouse(spark, args).unused_folders():
         print(folder)
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer the four business questions from the published marts."""
-    return questions.report(*map(Warehouse(spark, args.warehouse).current().read, tables.MARTS))
+    return questions.report(*map(_warehouse(spark, args).current().read, tables.MARTS))
+
+
+def ask(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer one business question from the published marts, with all its columns."""
+    answer, mart = questions.QUESTIONS[args.question]
+    return answer(_warehouse(spark, args).read(mart))
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL statement over the warehouse's tables."""
-    Warehouse(spark, args.warehouse).register_views(tables.WAREHOUSE_TABLES)
+    _warehouse(spark, args).register_views(tables.WAREHOUSE_TABLES)
     return spark.sql(args.statement)
 
 
@@ -95,10 +120,17 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.queries()[args.name](spark, args.data, **destination)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.database)
+
+
 _ARGUMENTS = {
     "name": dict(choices=catalog.queries(), metavar="NAME", help="the query"),
+    "question": dict(choices=questions.QUESTIONS),
     "statement": dict(help="the SQL text"),
     "--warehouse": dict(required=True, help="the warehouse's root folder"),
+    "--database": dict(help="where SQL readers find the marts; by default the folder's name"),
+    "--every": dict(help="stay up and start a batch at this interval, such as '15 minutes'"),
     "--landing": dict(required=True, help="the folder in which responses land"),
     "--format": dict(default="parquet", choices=("parquet", "json"), help="of the landed files"),
     "--data": dict(required=True, help="a folder of <table>.parquet files or folders"),
@@ -106,21 +138,25 @@ _ARGUMENTS = {
     "--ids": dict(required=True, help="a CSV file, or a folder of them"),
     "--strict": dict(action="store_true", help="refuse runs with bad values or repeated keys"),
     "--ongoing": dict(action="store_true", help="the fetch goes on; leave its runs open"),
-    "--reload": dict(action="store_true", help="load completed runs again as well"),
+    "--reload": dict(action="store_true", help="load runs without new responses again too"),
     "--out": dict(help=f"write Parquet to this new folder instead of showing {SHOWN_ROWS} rows"),
 }
 
 _COMMANDS = {
     plan: "--ids --out",
     start: "--warehouse",
-    adopt: "--warehouse --data",
+    adopt: "--warehouse --data --out",
     run: "--warehouse --landing --format --strict --reload --out",
     resume: "--warehouse --landing --format --strict",
-    stream: "--warehouse --landing --format --ongoing",
+    stream: "--warehouse --landing --format --strict --ongoing --every",
+    follow: "--warehouse --data --every",
+    retire: "--warehouse --ids --out",
     rebuild: "--warehouse --strict",
     refresh: "--warehouse",
+    compact: "--warehouse",
     unused: "--warehouse",
     report: "--warehouse --out",
+    ask: "question --warehouse --out",
     sql: "statement --warehouse --out",
     query: "name --data --into --out",
 }
@@ -133,7 +169,7 @@ def _parser() -> ArgumentParser:
     for command, arguments in _COMMANDS.items():
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
-        for name in arguments.split():
+        for name in arguments.replace("--warehouse", "--warehouse --database").split():
             options.add_argument(name, **_ARGUMENTS[name])
     return parser
 

@@ -55,35 +55,48 @@ def with_market_totals(events: DataFrame, markets: DataFrame, **extra: Column) -
     return joined.withColumns({name: or_zero(name) for name in totals})
 
 
-def _described_events(read: Reader) -> DataFrame:
-    series = read(tables.SILVER_SERIES).selectExpr("series_id", "title AS series_title")
-    primary = primary_series(read(tables.SILVER_EVENT_SERIES))
-    titles = lookup(primary, series, ["series_id"], spread_by="event_id", how="inner")
-    events = read(tables.SILVER_EVENTS).select(
+def plain_events(read: Reader) -> DataFrame:
+    """What the marts show of each event, but for its series."""
+    return read(tables.SILVER_EVENTS).select(
         "event_id",
         F.col("title").alias("event_title"),
         event_time().alias("event_time"),
         "neg_risk",
         "series_slug",
     )
-    return events.join(titles.drop("series_id"), "event_id", "left")
 
 
-def market_enriched(read: Reader) -> DataFrame:
-    """Every market whose event is known, with that event and its primary series."""
-    markets = read(tables.SILVER_MARKETS).drop("neg_risk")
+def described_events(read: Reader) -> DataFrame:
+    """What the marts show of each event."""
+    series = read(tables.SILVER_SERIES).selectExpr("series_id", "title AS series_title")
+    primary = primary_series(read(tables.SILVER_EVENT_SERIES))
+    titles = lookup(primary, series, ["series_id"], spread_by="event_id", how="inner")
+    return plain_events(read).join(titles.drop("series_id"), "event_id", "left")
+
+
+def enrich(markets: DataFrame, events: DataFrame) -> DataFrame:
+    """The market mart's rows of those markets that belong to described events."""
     return (
-        lookup(markets, _described_events(read), ["event_id"], "condition_id", how="inner")
+        lookup(markets.drop("neg_risk"), events, ["event_id"], "condition_id", how="inner")
         .withColumn("event_time", F.coalesce("game_start_time", "event_time"))
         .withColumnsRenamed({"question": "market_question", "volume": "total_volume"})
         .selectExpr(*tables.MARKET_ENRICHED.columns)
     )
 
 
+def summarise(markets: DataFrame, events: DataFrame) -> DataFrame:
+    """The event mart's rows of described events, given at least all their markets."""
+    return with_market_totals(events, markets).selectExpr(*tables.EVENT_SUMMARY.columns)
+
+
+def market_enriched(read: Reader) -> DataFrame:
+    """Every market whose event is known, with that event and its primary series."""
+    return enrich(read(tables.SILVER_MARKETS), described_events(read))
+
+
 def event_summary(read: Reader) -> DataFrame:
     """Every event with counts, volumes and liquidity over its markets."""
-    summary = with_market_totals(_described_events(read), read(tables.SILVER_MARKETS))
-    return summary.selectExpr(*tables.EVENT_SUMMARY.columns)
+    return summarise(read(tables.SILVER_MARKETS), described_events(read))
 
 
 DEFINITIONS = {tables.MARKET_ENRICHED: market_enriched, tables.EVENT_SUMMARY: event_summary}

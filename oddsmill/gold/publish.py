@@ -3,104 +3,138 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill import tables
-from oddsmill.gold import marts
-from oddsmill.operators.joins import lookup
-from oddsmill.operators.rows import union_all
+from oddsmill.functions.dates import utc_now
+from oddsmill.gold import marts, views
+from oddsmill.gold.changes import Changes
+from oddsmill.operators.rows import estimated_bytes
+from oddsmill.operators.upsert import differences
 from oddsmill.quality import gate
 from oddsmill.session import together
 from oddsmill.sources.folders import Reader
 from oddsmill.sources.scratch import Scratch, stage
 from oddsmill.sources.warehouse import Transaction, Version, Warehouse
+from oddsmill.tables import EVENT_SUMMARY, MARTS, REFRESH_LOG, SILVER_TABLES, Table
 
 log = logging.getLogger(__name__)
 
+# Once this share of silver's bytes is new, rebuilding a mart costs less than patching it.
+REBUILD_SHARE = 0.2
 
-def refresh(
-    warehouse: Warehouse, which: Sequence[tables.Table] = tables.MARTS, gated: bool = True
-) -> None:
-    """Rebuild marts from one version of silver and publish them together.
-
-    A failed quality gate, if `gated`, or a repeated key in a mart raises `QualityError`.
-    """
-    with warehouse.transaction() as draft:
-        silver = cache(draft.read)
-        if gated:
-            gate.enforce(silver)
-        together(warehouse.spark, *(partial(_rebuild, draft, mart, silver) for mart in which))
-    log.info("gold: published %s", ", ".join(mart.name for mart in which))
 
+class Size(NamedTuple):
+    """A mart's rows after a refresh, and how many the refresh wrote."""
 
-def is_current(version: Version, mart: tables.Table) -> bool:
-    """Whether a mart was built from the silver tables of this version."""
-    return version.properties.get(_built_from(mart)) == _silver_stamp(version)
+    row_count: int
+    rows_written: int
 
 
-def merge_event_changes(
-    warehouse: Warehouse, before: Version, runs: list[str], gated: bool = True
-) -> DataFrame:
-    """Publish only the `event_summary` rows that changed, and return them with their `change`.
+def refresh(warehouse: Warehouse, which: Sequence[Table] = MARTS, gated: bool = True) -> None:
+    """Bring marts up to one version of silver, publish them together and record their sizes.
 
-    `runs` are the bronze runs that were applied to silver since the version `before`. Only events
-    that they can have touched are summed again, unless the mart already lagged behind then.
+    The cost follows what changed since the last refresh. A failed quality gate, if `gated`, or a
+    repeated key in a mart raises `QualityError`.
     """
-    mart = tables.EVENT_SUMMARY
     with warehouse.transaction() as draft, Scratch(warehouse.spark) as scratch:
+        stale = [mart for mart in which if not _is_current(draft, mart, gated)]
+        if stale:
+            silver = cache(draft.read)
+            changes = _changes(warehouse, draft, stale, gated, scratch)
+            if gated:
+                gate.enforce(silver, changes and changes.read)
+
+            def update(mart: Table) -> Size:
+                if changes:
+                    return _patch(draft, mart, scratch.stage(changes.of(mart)))
+                return _rebuild(draft, mart, silver)
+
+            sizes = together(warehouse.spark, *(partial(update, mart) for mart in stale))
+            _record(draft, dict(zip(stale, sizes)), gated)
+    views.expose(warehouse)
+
+
+def refresh_if_fit(warehouse: Warehouse) -> None:
+    """Refresh both marts, or leave them as they are, with a warning, if a check fails."""
+    try:
+        refresh(warehouse)
+    except gate.QualityError as failure:
+        log.warning("gold is held back: %s", failure)
+
+
+def merge_event_changes(warehouse: Warehouse, gated: bool = True) -> DataFrame:
+    """Publish only the `event_summary` rows that changed, and return them with their `change`."""
+    mart = EVENT_SUMMARY
+    with warehouse.transaction() as draft, Scratch(warehouse.spark) as scratch:
+        changes = _changes(warehouse, draft, [mart], gated, scratch)
         if gated:
-            gate.enforce(draft.read)
-        read = draft.read
-        if is_current(before, mart):
-            read = partial(_read_events, draft, scratch.stage(_touched_events(before, draft, runs)))
-
-        published = read(mart).select("event_id", F.struct(*mart.columns).alias("old"))
-        changes = stage(
-            marts.event_summary(read)
-            .join(published, "event_id", "left")
-            .where(~F.struct(*mart.columns).eqNullSafe(F.col("old")))
-            .selectExpr(*mart.columns, "if(old IS NULL, 'insert', 'update') AS change")
-        )
-        gate.require_unique(mart, draft.patch(mart, changes))
-        draft.properties[_built_from(mart)] = _silver_stamp(draft)
-    return changes
-
-
-def _rebuild(draft: Transaction, mart: tables.Table, silver: Reader) -> None:
-    gate.require_unique(mart, draft.replace(mart, marts.DEFINITIONS[mart](silver)))
-    draft.properties[_built_from(mart)] = _silver_stamp(draft)
-
-
-def _built_from(mart: tables.Table) -> str:
-    return f"{mart.name}_built_from"
-
-
-def _silver_stamp(version: Version) -> list[str]:
-    return list(version.last_writes(tables.SILVER_TABLES).values())
-
-
-def _touched_events(before: Version, after: Version, runs: list[str]) -> DataFrame:
-    """Events with a row written by the runs, with a market moved away, or in a renamed series."""
-    is_renewed = F.col("first_source.run_id").isin(runs)
-    is_written = is_renewed | F.col("last_source.run_id").isin(runs)
-    markets, links = tables.SILVER_MARKETS, tables.SILVER_EVENT_SERIES
-    written = [after.read(t).where(is_written) for t in (tables.SILVER_EVENTS, links, markets)]
-
-    renewed = after.read(markets).where(is_renewed)
-    former_parents = before.read(markets).join(renewed, "condition_id", "left_semi")
-
-    old, new = (v.read(tables.SILVER_SERIES).select("series_id", "title") for v in (before, after))
-    primaries = after.read(links).where("is_primary")
-    renamed = primaries.join(new.subtract(old), "series_id", "left_semi")
-    return union_all(r.select("event_id") for r in (*written, former_parents, renamed)).distinct()
-
-
-def _read_events(version: Version, event_ids: DataFrame, table: tables.Table) -> DataFrame:
-    """A table's rows of some events; all of its rows if it has no event."""
-    if "event_id" not in table.columns:
-        return version.read(table)
-    return lookup(version.read(table), event_ids, ["event_id"], table.key[-1], how="inner")
+            gate.enforce(draft.read, changes and changes.read)
+        if changes:
+            rows = stage(changes.of(mart))
+        else:
+            rows = stage(differences(draft.read(mart), marts.event_summary(draft.read), mart.key))
+        _record(draft, {mart: _patch(draft, mart, rows)}, gated)
+    views.expose(warehouse)
+    return rows.select(*mart.columns, "change")
+
+
+def _changes(
+    warehouse: Warehouse, draft: Transaction, which: Sequence[Table], gated: bool, scratch: Scratch
+) -> Changes | None:
+    """What changed since the marts were built, if that is known and a small part of silver."""
+    origins = [_origin(draft, mart, gated) for mart in which]
+    if not all(origins) or len({origin["version"] for origin in origins}) > 1:
+        return None
+    before = warehouse.earlier(origins[0]["version"], SILVER_TABLES)
+    patches = {table: before and draft.patched_since(table, before) for table in SILVER_TABLES}
+    if any(rows is None for rows in patches.values()):
+        return None
+    stored = sum(estimated_bytes(draft.candidates(table)) for table in SILVER_TABLES)
+    if sum(map(estimated_bytes, patches.values())) > REBUILD_SHARE * stored:
+        return None
+    return Changes(before, draft, patches, scratch)
+
+
+def _rebuild(draft: Transaction, mart: Table, silver: Reader) -> Size:
+    rows = gate.require_unique(mart, draft.replace(mart, marts.DEFINITIONS[mart](silver)))
+    return Size(rows, rows)
+
+
+def _patch(draft: Transaction, mart: Table, rows: DataFrame) -> Size:
+    counts = dict(rows.groupBy("change").count().collect())
+    if counts:
+        gate.require_unique(mart, draft.patch(mart, rows))
+    before = draft.properties.get(mart.name, {}).get("row_count", 0)
+    return Size(before + counts.get("insert", 0) - counts.get("delete", 0), sum(counts.values()))
+
+
+def _record(draft: Transaction, sizes: Mapping[Table, Size], gated: bool) -> None:
+    """Note each mart's origin in a property of its name, and its size in `refresh_log`."""
+    version = draft.number - 1
+    origin = dict(version=version, silver=_silver_stamp(draft), gated=gated)
+    for mart, size in sizes.items():
+        draft.properties[mart.name] = dict(origin, row_count=size.row_count)
+        log.info("gold: %s has %d rows, %d of them just written", mart.name, *size)
+    values = ", ".join(str((version, mart.name, *size)) for mart, size in sizes.items())
+    rows = draft.spark.sql(f"VALUES {values} AS t(silver_version, mart, {', '.join(Size._fields)})")
+    draft.patch(REFRESH_LOG, rows.withColumn("refreshed_at", F.lit(utc_now())).coalesce(1))
+
+
+def _origin(version: Version, mart: Table, gated: bool) -> dict | None:
+    """What a mart was built from, unless that has still to pass the gate."""
+    origin = version.properties.get(mart.name)
+    return origin if origin and (origin["gated"] or not gated) else None
+
+
+def _is_current(version: Version, mart: Table, gated: bool) -> bool:
+    origin = _origin(version, mart, gated)
+    return bool(origin) and origin["silver"] == _silver_stamp(version)
+
+
+def _silver_stamp(version: Version) -> list[list[str]]:
+    return [list(version.last_writes([table]).values()) for table in SILVER_TABLES]

@@ -1,6 +1,7 @@
 """Marts and business questions over the silver tables in a data folder.
 
 Those that publish do so in `warehouse_dir`, or in a new warehouse under the checkpoint folder.
+Given a warehouse, the four business questions are answered from its published marts.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oddsmill import tables
 from oddsmill.functions.measures import total
-from oddsmill.gold import leagues, marts, publish, questions
+from oddsmill.gold import leagues, publish, questions, shortlists
 from oddsmill.operators.rows import union_all
 from oddsmill.sources.folders import open_warehouse, reader
 from oddsmill.sources.warehouse import Warehouse
@@ -57,24 +58,32 @@ def gold_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     )
 
 
+def _answer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    ask, mart = questions.QUESTIONS[name]
+    version = Warehouse(spark, data_dir).current()
+    if version.number:
+        return ask(version.read(mart))
+    return ask(shortlists.contenders(name, reader(spark, data_dir)))
+
+
 def top_markets_by_volume24hr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 markets that traded most in the last 24 hours."""
-    return questions.top_markets(marts.market_enriched(reader(spark, data_dir)))
+    return _answer(spark, data_dir, "top_markets_by_volume24hr")
 
 
 def top_events_by_volume24hr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 events that drew the most trading in the last 24 hours."""
-    return questions.top_events_by_volume(marts.event_summary(reader(spark, data_dir)))
+    return _answer(spark, data_dir, "top_events_by_volume24hr")
 
 
 def top_events_by_market_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 events with the most markets."""
-    return questions.top_events_by_markets(marts.event_summary(reader(spark, data_dir)))
+    return _answer(spark, data_dir, "top_events_by_market_count")
 
 
 def most_concentrated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 events whose 24-hour trading is most dominated by one market."""
-    return questions.most_concentrated(marts.event_summary(reader(spark, data_dir)))
+    return _answer(spark, data_dir, "most_concentrated_events")
 
 
 def event_concentration_guarded(spark: SparkSession, data_dir: str) -> DataFrame:

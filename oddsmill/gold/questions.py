@@ -9,7 +9,7 @@ from oddsmill.functions.measures import leader, or_zero, percent
 from oddsmill.gold.marts import with_market_totals
 from oddsmill.operators.ranking import top
 from oddsmill.operators.rows import union_all
-from oddsmill.tables import TOTAL
+from oddsmill.tables import EVENT_SUMMARY, MARKET_ENRICHED, TOTAL
 
 # The lengths of the published lists.
 TOP_MARKETS = 25
@@ -59,6 +59,15 @@ def most_concentrated(event_summary: DataFrame, k: int = TOP_EVENTS) -> DataFram
     return top(events, [F.desc("concentration_pct"), "event_id"], k)
 
 
+# Each question by name, with the mart that answers it.
+QUESTIONS = {
+    "top_markets_by_volume24hr": (top_markets, MARKET_ENRICHED),
+    "top_events_by_volume24hr": (top_events_by_volume, EVENT_SUMMARY),
+    "top_events_by_market_count": (top_events_by_markets, EVENT_SUMMARY),
+    "most_concentrated_events": (most_concentrated, EVENT_SUMMARY),
+}
+
+
 def all_concentrations(events: DataFrame, markets: DataFrame) -> DataFrame:
     """Every event's concentration, 0 where nothing was traded, with the market that leads it."""
     leading = leader("condition_id", "volume24hr")

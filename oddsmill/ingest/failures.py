@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.ingest.responses import EVENTS_ENDPOINT, MARKETS_ENDPOINT
-from oddsmill.operators.grouping import collapse, tally
+from oddsmill.operators.grouping import tally
 
 NOT_RETURNED = "not_returned"
 DEAD_LETTER_KEY = ("run_id", "entity_type", "entity_id")
 # What a later error of the same entity overwrites.
-ERROR_DETAILS = ("error_type", "error_message", "retry_count", "attempted_at")
+ERROR_DETAILS = ("error_type", "error_message", "retry_count", "attempted_at", "last_place")
 
 
 def _is_first_pass() -> Column:
@@ -93,9 +93,17 @@ def dead_letters(decoded: DataFrame, check_coverage: bool = True) -> DataFrame:
             F.lit(True).alias("is_afterwards"),
         )
         errors = errors.unionByName(missing, allowMissingColumns=True)
-    order = ("is_afterwards", "chunk_no", "response_id", "position")
-    errors = errors.withColumn("root_cause", F.col("error_type"))
-    return collapse(errors, DEAD_LETTER_KEY, order, from_last=ERROR_DETAILS).drop(*order)
+    place = F.struct("is_afterwards", "chunk_no", "response_id", "position")
+    lone = dict(root_cause=F.col("error_type"), first_place=place, last_place=place)
+    return merge_letters(errors.withColumns(lone))
+
+
+def merge_letters(letters: DataFrame) -> DataFrame:
+    """One dead letter for each entity that has any. Merged letters can be merged again."""
+    first = F.min_by(F.struct("endpoint", "root_cause", "first_place"), "first_place")
+    last = F.max_by(F.struct(*ERROR_DETAILS), "last_place")
+    merged = letters.groupBy(*DEAD_LETTER_KEY).agg(first.alias("_first"), last.alias("_last"))
+    return merged.select(*DEAD_LETTER_KEY, "_first.*", "_last.*")
 
 
 def run_counters(decoded: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Merging the markets nested in events (listings) with their second-pass quotes.
 
 Both passes become rows of one frame and meet in one aggregation, rather than in a join of two
-deduplicated sides. The responses are scanned once, a quote is cut down to its three figures before
-the shuffle, and the same aggregation runs unchanged on a stream.
+deduplicated sides. Each body is parsed once, and a quote is cut down to its three figures before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def sightings(decoded: DataFrame) -> DataFrame:
     found = documents.delivered(decoded, EVENTS_ENDPOINT, MARKETS_ENDPOINT)
     candidates, listing, quote = _sighting_columns()
     markets = documents.unnest(found, candidates, "market", "child_position", "market_id")
-    return markets.select(*CHUNK_KEY, listing, quote)
+    return markets.select(*CHUNK_KEY, "endpoint", listing, quote)
 
 
 @cache
@@ -77,13 +77,43 @@ def quote_requests(market_sightings: DataFrame, size: int = REQUEST_SIZE) -> Dat
     )
 
 
-def pair(market_sightings: DataFrame, *also_by: str) -> DataFrame:
-    """The last listing and the last quote per run, chunk and market. Pairs can be paired again."""
-    return market_sightings.groupBy(*CHUNK_KEY, *also_by).agg(
+def pair(market_sightings: DataFrame) -> DataFrame:
+    """The last listing and the last quote per run, chunk and market."""
+    return market_sightings.groupBy(*CHUNK_KEY).agg(
         F.max("listing").alias("listing"), F.max("quote").alias("quote")
     )
 
 
+def merge_per_run(market_sightings: DataFrame) -> DataFrame:
+    """Per run and market, the last chunk's merged document under the first chunk's event.
+
+    The listings are shuffled once, by run and market, and the narrow quotes come to meet them.
+    """
+    is_listed = F.col("endpoint") == EVENTS_ENDPOINT
+    parent = F.struct(-F.col("chunk_no"), "listing.fetch_place", "listing.request_params")
+    listed = (
+        market_sightings.where(is_listed)
+        .groupBy("run_id", "market_id")
+        .agg(F.max("listing").alias("listing"), F.max(parent).alias("parent"))
+    )
+    quotes = market_sightings.where(~is_listed).groupBy(*CHUNK_KEY).agg(F.max("quote"))
+    # The chunk is compared by its bounds, so that it does not become a key of the shuffle.
+    same_chunk = F.expr(
+        "run_id = quote_run AND market_id = quote_market"
+        " AND quote_chunk BETWEEN listing.fetch_place.chunk_no AND listing.fetch_place.chunk_no"
+    )
+    quotes = quotes.toDF("quote_run", "quote_chunk", "quote_market", "quote")
+    return listed.join(quotes, same_chunk, "left").select(
+        "run_id",
+        "market_id",
+        "parent.fetch_place.event_id",
+        F.col("quote").isNotNull().alias("quoted"),
+        _merged_payload().alias("raw_payload"),
+        "parent.request_params",
+        "listing.fetch_place",
+    )
+
+
 def merge(pairs: DataFrame) -> DataFrame:
     """The merged document of each listed market as `raw_payload`. Lone quotes give no row.
 
@@ -95,8 +125,6 @@ def merge(pairs: DataFrame) -> DataFrame:
         "listing.fetch_place.event_id",
         F.col("quote").isNotNull().alias("quoted"),
         _merged_payload().alias("raw_payload"),
-        "listing.request_params",
-        "listing.fetch_place",
     )
 
 

@@ -19,7 +19,7 @@ from oddsmill.operators.grouping import tally
 from oddsmill.operators.upsert import upsert
 from oddsmill.sources.folders import Reader
 from oddsmill.sources.warehouse import Warehouse
-from oddsmill.tables import COUNTERS, ETL_RUNS
+from oddsmill.tables import COUNTERS, ETL_RUNS, LOADED_RESPONSES
 
 RUNNING = "running"
 COMPLETED = "completed"
@@ -54,10 +54,19 @@ def open_or_resume(warehouse: Warehouse, now: datetime | None = None) -> Start:
     return start
 
 
-def not_yet_completed(ledger: DataFrame, responses: DataFrame) -> DataFrame:
-    """The responses of runs that still have to be loaded. The filter reaches the file scan."""
-    completed = ledger.where(F.col("status") == COMPLETED).agg(F.collect_list("run_id")).first()[0]
-    return responses.where(~F.col("run_id").isin(completed))
+def runs_with_news(warehouse: Warehouse, responses: DataFrame) -> list[str]:
+    """The landed runs that are not completed, or have a response that is not noted as loaded."""
+    read, key = warehouse.current().read, list(LOADED_RESPONSES.key)
+    completed = F.broadcast(read(ETL_RUNS).where(F.col("status") == COMPLETED))
+    loaded = read(LOADED_RESPONSES).join(completed, "run_id", "left_semi")
+    unseen = responses.select(key).distinct().join(loaded, key, "left_anti")
+    return sorted(unseen.agg(F.collect_set("run_id")).first()[0])
+
+
+def note_loaded(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Remember that these responses, all that their runs have, have reached the marts."""
+    with warehouse.transaction() as draft:
+        draft.replace(LOADED_RESPONSES, responses.select(*LOADED_RESPONSES.key).distinct())
 
 
 def mark_running(warehouse: Warehouse, responses: DataFrame, now: datetime) -> None:

@@ -35,49 +35,78 @@ def upsert(
     )
 
 
+def differences(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The patch that turns `stored` into `fresh`, each row with its `change` and `is_removed`.
+
+    `change` is "insert", "update" or "delete". Equal rows are left out; two nulls are equal.
+    """
+    fresh = fresh.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in stored.dtypes))
+    return (
+        _paired(stored, fresh, key)
+        .where("NOT (old <=> new)")
+        .selectExpr(
+            *(name if name in key else f"new.{name}" for name in stored.columns),
+            "if(old IS NULL, 'insert', if(new IS NULL, 'delete', 'update')) AS change",
+            "new IS NULL AS is_removed",
+        )
+    )
+
+
 def upsert_in_order(
     stored: DataFrame,
     history: DataFrame,
     key: Sequence[str],
     refreshed: Collection[str],
     now: datetime,
+    renew: bool = True,
+    lost: DataFrame | None = None,
 ) -> DataFrame:
     """Apply any number of versions per key, as if one by one in the order of their `source`.
 
     The `refreshed` columns end as in the last version and the others as in the first. Each row
     remembers both in `first_source` and `last_source`, so the history may be applied in pieces, in
     any order and repeatedly, with the same result. A stored row without sources is older than any
-    version. `ingested_at` becomes `now` on the rows that are written and stays on all others.
+    version. Without `renew`, every stored row keeps its other columns whatever comes.
+
+    `lost` has the key and `source` of versions that were applied and no longer exist. For those
+    keys `history` has all that is left, and with `renew` a row that is left without any goes.
+
+    Every key of either side comes back. `is_written` marks the rows that changed, whose
+    `ingested_at` becomes `now`, and `is_removed` those that go. `stored_from` is the run that a
+    stored row began with: empty if it is older than all, and null for a new row.
     """
     latest = [*refreshed, "last_source"]
     frozen = [name for name in stored.columns if name not in (*key, *latest, "ingested_at")]
     versions = history.withColumnRenamed("source", "first_source")
     versions = versions.selectExpr(*key, *frozen, *refreshed, "first_source AS last_source")
-    incoming = collapse(versions, key, ["first_source"], from_last=latest)
+    paired = _paired(stored, collapse(versions, key, ["first_source"], from_last=latest), key)
 
-    unchanged = " AND ".join(f"new.{name} <=> old.{name}" for name in latest)
-    decided = _paired(stored, incoming, key).selectExpr(
+    lost_first = lost_last = "false"
+    if lost is not None:
+        span = lost.groupBy(*key).agg(F.min("source").alias("_min"), F.max("source").alias("_max"))
+        paired = paired.join(span, list(key), "left")
+        lost_first, lost_last = "old.first_source = _min", "old.last_source = _max"
+
+    def differ(names: Sequence[str]) -> str:
+        return "NOT (" + " AND ".join(f"new.{name} <=> old.{name}" for name in names) + ")"
+
+    leads = f"old IS NULL OR {renew} AND ({lost_first} OR new.first_source <= old.first_source)"
+    ends = f"old.last_source IS NULL OR {lost_last} OR new.last_source >= old.last_source"
+    decided = paired.selectExpr(
         "*",
-        "old IS NULL OR new.first_source < old.first_source AS is_first",
-        "new IS NOT NULL AND coalesce(new.last_source >= old.last_source, true)"
-        f" AND NOT ({unchanged}) AS is_last",
+        f"(new IS NOT NULL AND ({leads}) AND {differ(frozen)}) IS TRUE AS is_first",
+        f"(new IS NOT NULL AND ({ends}) AND {differ(latest)}) IS TRUE AS is_last",
+        f"(new IS NULL AND {lost_last}) IS TRUE AS is_unsourced",
+        f"(new IS NULL AND {renew} AND {lost_first}) IS TRUE AS is_removed",
     )
     written_at = F.when(F.col("is_first") | F.col("is_last"), F.lit(now))
     return decided.withColumn("ingested_at", F.coalesce(written_at, "old.ingested_at")).selectExpr(
-        *key, *_choose(frozen, "is_first"), *_choose(latest, "is_last"), "ingested_at"
-    )
-
-
-def retract(stored: DataFrame, withdrawn: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Take back versions that `upsert_in_order` applied; then apply their keys' history again.
-
-    A row that began with a withdrawn version goes, to be inserted anew from what is left. A row
-    that ended with one forgets its `last_source`, so that an older version can refresh it.
-    """
-    ends = withdrawn.groupBy(*key).agg(F.min("source").alias("_min"), F.max("source").alias("_max"))
-    return (
-        stored.join(ends, list(key), "left")
-        .where("(first_source = _min) IS NOT TRUE")
-        .withColumn("last_source", F.expr("if(last_source = _max, NULL, last_source)"))
-        .drop("_min", "_max")
+        *key,
+        *_choose(frozen, "is_first"),
+        *_choose(list(refreshed), "is_last"),
+        *_choose(["last_source"], "is_last OR is_unsourced"),
+        "ingested_at",
+        "is_first OR is_last OR is_unsourced OR is_removed AS is_written",
+        "is_removed",
+        "if(old IS NULL, NULL, coalesce(old.first_source.run_id, '')) AS stored_from",
     )

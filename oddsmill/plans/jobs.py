@@ -16,7 +16,7 @@ from oddsmill import tables
 from oddsmill.bronze.load import load
 from oddsmill.functions.dates import utc_now
 from oddsmill.gold import publish
-from oddsmill.monitoring import ledger
+from oddsmill.monitoring import growth, ledger
 from oddsmill.silver.build import build
 from oddsmill.sources.warehouse import Warehouse
 
@@ -31,16 +31,32 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def run(
-    warehouse: Warehouse, responses: DataFrame, strict: bool = False, now: datetime | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    strict: bool = False,
+    now: datetime | None = None,
+    reload: bool = False,
 ) -> DataFrame:
-    """Take landed responses all the way to the marts, and return their runs' counters."""
+    """Take new responses all the way to the marts, and return their runs' counters.
+
+    A run with a new response is loaded with all of its `responses`, even if it was completed, so
+    that a late quote finds its market. Other runs' bodies are not read, unless you ask to `reload`.
+    """
     started = now or utc_now()
     create_tables(warehouse)
+    runs = None if reload else ledger.runs_with_news(warehouse, responses)
+    if runs == []:
+        build(warehouse, strict=strict, renew=False, now=started)
+        publish.refresh(warehouse)
+        return warehouse.read(tables.LOAD_REPORT).limit(0)
+
+    responses = responses if reload else responses.where(F.col("run_id").isin(runs))
     ledger.mark_running(warehouse, responses, started)
     counters = load(warehouse, responses, started)
-    build(warehouse, strict=strict, now=started)
+    build(warehouse, strict=strict, renew=False, now=started)
     publish.refresh(warehouse)
     ledger.complete(warehouse, counters, now)
+    ledger.note_loaded(warehouse, responses)
     return counters
 
 
@@ -52,11 +68,13 @@ def resume(
     if start is None:
         return None
 
-    counters = load(warehouse, responses.where(F.col("run_id") == start.run_id), now)
-    build(warehouse, until=start.run_id, strict=strict, now=now)
+    responses = responses.where(F.col("run_id") == start.run_id)
+    counters = load(warehouse, responses, now)
+    build(warehouse, until=start.run_id, strict=strict, renew=False, now=now)
     publish.refresh(warehouse)
     resumed = warehouse.spark.range(1).select(F.lit(start.run_id).alias("run_id"))
     ledger.complete(warehouse, resumed.join(counters, "run_id", "left").fillna(0), now)
+    ledger.note_loaded(warehouse, responses)
     return start.run_id
 
 
@@ -66,7 +84,17 @@ def catch_up(warehouse: Warehouse, strict: bool = False, from_scratch: bool = Fa
     publish.refresh(warehouse)
 
 
+def catch_up_with_history(warehouse: Warehouse) -> DataFrame:
+    """Catch up, and record the size of silver and gold after each run in `growth_history`.
+
+    A failed quality gate only holds the marts back. Returns the whole history.
+    """
+    build(warehouse, also=growth.record)
+    publish.refresh_if_fit(warehouse)
+    return warehouse.read(tables.GROWTH_HISTORY)
+
+
 def catch_up_event_mart(warehouse: Warehouse, gated: bool = True) -> DataFrame:
     """Apply new bronze runs, then publish and return only the event mart rows that they change."""
-    before = warehouse.current()
-    return publish.merge_event_changes(warehouse, before, build(warehouse), gated)
+    build(warehouse)
+    return publish.merge_event_changes(warehouse, gated)

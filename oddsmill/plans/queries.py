@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill import tables
-from oddsmill.gold import publish, questions
+from oddsmill.gold import publish, questions, views
+from oddsmill.ingest.id_list import ids_from_lines
 from oddsmill.ingest.responses import EVENTS_ENDPOINT, decode
 from oddsmill.operators.grouping import tally
-from oddsmill.plans import jobs
-from oddsmill.sources.folders import Reader, landed_responses, open_warehouse
+from oddsmill.operators.rows import union_all
+from oddsmill.plans import adoption, jobs, retirement
+from oddsmill.silver.build import build
+from oddsmill.sources.folders import Reader, landed_responses, open_warehouse, reader
 
 _HISTORY_AND_SILVER = (*tables.RAW_TABLES, *tables.SILVER_TABLES)
 
@@ -37,6 +40,49 @@ def warehouse_first_load(
     return warehouse.read(tables.MARKET_ENRICHED)
 
 
+def warehouse_late_catch_up(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Complete the runs from their first attempts, then catch up with the retries that follow.
+
+    Returns the market mart, each row with the `change` that the late responses made to it.
+    """
+    warehouse, responses = open_warehouse(spark, warehouse_dir), landed_responses(spark, data_dir)
+    mart = tables.MARKET_ENRICHED
+    jobs.run(warehouse, responses.where("attempt = 0"))
+    early = warehouse.read(mart).select("condition_id", F.struct("*").alias("early"))
+    jobs.run(warehouse, responses)
+
+    is_same = F.col("early") == F.struct(*mart.columns)
+    change = F.when(F.isnull("early"), "insert").when(is_same, "none").otherwise("update")
+    compared = warehouse.read(mart).join(early, "condition_id", "left")
+    return compared.select(*mart.columns, change.alias("change"))
+
+
+def warehouse_adopt(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Copy the stored tables under their constraints, publish gold and count what was refused."""
+    return adoption.adopt(open_warehouse(spark, warehouse_dir), data_dir)
+
+
+def warehouse_retire_events(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Remove the events that left the id list from silver and gold, and list the removed rows."""
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, tables.SILVER_TABLES)
+    wanted = ids_from_lines(reader(spark, data_dir)(tables.ID_LIST_LINES))
+    return retirement.retire_events(warehouse, wanted)
+
+
+def warehouse_growth_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Catch silver and gold up with bronze, and record their sizes after every run."""
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, _HISTORY_AND_SILVER)
+    return jobs.catch_up_with_history(warehouse)
+
+
 def warehouse_resume_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -92,6 +138,24 @@ def business_report(
     return questions.report(*map(warehouse.current().read, tables.MARTS))
 
 
+def gold_serving(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The four full answers that SQL readers get by name, just before and after a refresh."""
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, _HISTORY_AND_SILVER)
+
+    def answers(stage: str) -> list[DataFrame]:
+        named = {mart: spark.table(views.view_name(warehouse, mart)) for mart in tables.MARTS}
+        return [
+            ask(named[mart]).selectExpr(f"'{stage}' AS stage", f"'{question}' AS question", "*")
+            for question, (ask, mart) in questions.QUESTIONS.items()
+        ]
+
+    publish.refresh(warehouse)
+    build(warehouse)
+    before = answers("before")
+    publish.refresh(warehouse)
+    return union_all([*before, *answers("after")])
+
+
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

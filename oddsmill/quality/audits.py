@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions import casts
 from oddsmill.functions.measures import or_zero, ratio
 from oddsmill.operators.grouping import keep_last
+from oddsmill.operators.joins import lookup
 from oddsmill.operators.rows import spread, union_all
 from oddsmill.silver import payloads
 from oddsmill.silver.build import Target
@@ -16,11 +17,13 @@ from oddsmill.tables import TOTAL
 
 def several_primaries(links: DataFrame, markets: DataFrame) -> DataFrame:
     """Events with several primary series, and what a plain join to them would count again."""
-    primaries = links.where("is_primary").groupBy("event_id")
-    doubled = primaries.agg(
+    primaries = links.where("is_primary")
+    several = primaries.groupBy("event_id").count().where("count > 1")
+    offenders = lookup(primaries, several, ["event_id"], spread_by="series_id", how="inner")
+    doubled = offenders.groupBy("event_id").agg(
         F.sort_array(F.collect_list("series_id")).alias("series_ids"),
         F.count("*").alias("primary_count"),
-    ).where("primary_count > 1")
+    )
     per_event = markets.groupBy("event_id").agg(
         F.count("*").alias("markets"), F.sum("volume24hr").alias("volume")
     )

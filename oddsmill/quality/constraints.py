@@ -1,33 +1,44 @@
-"""Unique keys and required columns.
+"""Unique keys, required columns and references.
 
-The jobs keep both by construction, but Parquet enforces neither, so tables that were written
-elsewhere should be checked before a warehouse adopts them.
+The jobs keep them by construction, but Parquet enforces none, so tables that were written
+elsewhere are checked when a warehouse adopts them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill import tables
 from oddsmill.operators.rows import union_all
 from oddsmill.sources.folders import Reader
 
-_ENVELOPE = ("source_endpoint", "ingested_at", "raw_payload")
+_ENVELOPE = ("row_id", "source_endpoint", "ingested_at", "raw_payload")
 
 # The columns that may not be null, besides those of the key.
 REQUIRED = {
-    tables.ETL_RUNS: ("started_at", "status"),
+    tables.ETL_RUNS: ("started_at", "status", *tables.COUNTERS),
     tables.RAW_SERIES: _ENVELOPE,
     tables.RAW_EVENTS: _ENVELOPE,
     tables.RAW_MARKETS: ("event_id", *_ENVELOPE),
-    tables.FETCH_ERRORS: ("endpoint", "error_type", "retry_count", "attempted_at"),
-    tables.SILVER_SERIES: (),
-    tables.SILVER_EVENTS: (),
+    tables.FETCH_ERRORS: ("row_id", "endpoint", "error_type", "retry_count", "attempted_at"),
+    tables.SILVER_SERIES: ("ingested_at",),
+    tables.SILVER_EVENTS: ("ingested_at",),
     tables.SILVER_EVENT_SERIES: ("is_primary",),
-    tables.SILVER_MARKETS: ("market_id", "event_id"),
+    tables.SILVER_MARKETS: ("market_id", "event_id", "ingested_at"),
 }
 
+# The tables whose keys a table's rows refer to.
+PARENTS = {
+    tables.SILVER_EVENT_SERIES: (tables.SILVER_EVENTS, tables.SILVER_SERIES),
+    tables.SILVER_MARKETS: (tables.SILVER_EVENTS,),
+}
+
+
+def has_gap(table: tables.Table) -> Column:
+    """Whether a row is null in its key or another required column."""
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in (*table.key, *REQUIRED[table])))
+
 
 def violations(read: Reader) -> DataFrame:
     """Per table: its rows, its repeated keys, their surplus rows, and the rows with a gap."""
@@ -35,9 +46,8 @@ def violations(read: Reader) -> DataFrame:
 
 
 def _violations(table: tables.Table, rows: DataFrame) -> DataFrame:
-    has_gap = " OR ".join(f"{name} IS NULL" for name in (*table.key, *REQUIRED[table]))
     per_key = rows.groupBy(*table.key).agg(
-        F.expr("count(*) AS copies"), F.expr(f"count_if({has_gap}) AS gaps")
+        F.count("*").alias("copies"), F.count_if(has_gap(table)).alias("gaps")
     )
     return per_key.selectExpr(
         f"'{table.name}' AS table_name",

@@ -78,10 +78,15 @@ def report(read: Reader) -> DataFrame:
     )
 
 
-def enforce(read: Reader) -> None:
-    """Raise `QualityError` if a blocking check fails; other failures are logged as warnings."""
+def enforce(read: Reader, changed: Reader | None = None) -> None:
+    """Raise `QualityError` if a blocking check fails; other failures are logged as warnings.
+
+    If the tables have passed before, it is enough to check the part that has `changed` since.
+    """
     blockers = []
-    for name, blocking, observed, _ in report(read).where("NOT passed").collect():
+    for name, blocking, observed, _ in report(changed or read).where("NOT passed").collect():
+        if changed and CHECKS[name].wants_rows and not read(CHECKS[name].table).isEmpty():
+            continue
         finding = f"{CHECKS[name].table.name} fails {name} with a count of {observed}"
         if blocking:
             blockers.append(finding)
@@ -91,8 +96,11 @@ def enforce(read: Reader) -> None:
         raise QualityError("; ".join(blockers))
 
 
-def require_unique(table: Table, rows: DataFrame) -> None:
-    """Raise `QualityError` if the rows hold one of the table's keys more than once."""
-    repeated = rows.groupBy(*table.key).count().where(F.col("count") > 1).first()
+def require_unique(table: Table, rows: DataFrame) -> int:
+    """Count the rows; raise `QualityError` if they hold one of the table's keys more than once."""
+    per_key = rows.groupBy(*table.key).count()
+    example = F.min(F.when(F.col("count") > 1, F.struct(*per_key.columns)))
+    size, repeated = per_key.agg(F.count("*"), example).first()
     if repeated:
         raise QualityError(f"{table.name} must have one row per key, but has {repeated.asDict()}")
+    return size

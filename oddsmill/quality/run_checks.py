@@ -1,12 +1,10 @@
 """Checks of each bronze run on its own, before it reaches silver.
 
-All take the typed rows by entity, as `payloads.all_typed` gives them.
+Most take the typed rows by entity, as `payloads.all_typed` gives them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,9 @@ from oddsmill.operators.grouping import tally
 from oddsmill.operators.joins import lookup
 from oddsmill.operators.rows import union_all
 from oddsmill.quality.gate import QualityError
-from oddsmill.silver.payloads import EVENTS, MARKETS, SERIES, Entity, links
-
-Typed = Mapping[Entity, DataFrame]
+from oddsmill.silver.payloads import EVENTS, MARKETS, SERIES, Typed, links
+from oddsmill.sources.scratch import stage
+from oddsmill.tables import ORPHANS
 
 # In the order in which a run writes the silver tables.
 STRICT_CHECKS = (
@@ -66,6 +64,28 @@ def strict_verdicts(typed: Typed) -> DataFrame:
             "int(key IS NOT NULL AND count > 1) AS markets_repeated",
         ),
     ]
+    return _verdicts(offences)
+
+
+def recorded_verdicts(build_report: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """The same verdicts from the `build_report` and `key_conflicts` that a job has written."""
+    unreadable = (
+        f"if(table_name = '{name}', rejected, 0) AS {name}_unreadable"
+        for name in ("series", "events", "markets")
+    )
+    repeated = (
+        conflicts.select("run_id", "table_name", "key_1")
+        .distinct()
+        .selectExpr(
+            "run_id",
+            "int(table_name = 'event_series') AS links_repeated",
+            "int(table_name = 'markets') AS markets_repeated",
+        )
+    )
+    return _verdicts([build_report.selectExpr("run_id", *unreadable), repeated])
+
+
+def _verdicts(offences: list[DataFrame]) -> DataFrame:
     failed_check = F.coalesce(*(F.when(F.col(name) > 0, name) for name in STRICT_CHECKS))
     offenders = F.coalesce(*(F.nullifzero(name) for name in STRICT_CHECKS), F.lit(0))
     return tally(offences, ["run_id"]).select(
@@ -77,9 +97,9 @@ def strict_verdicts(typed: Typed) -> DataFrame:
     )
 
 
-def refuse_bad_runs(typed: Typed) -> None:
+def refuse_bad_runs(verdicts: DataFrame) -> None:
     """Raise `RunRefused` for the oldest run that strict mode does not accept."""
-    refused = strict_verdicts(typed).where("NOT accepted").orderBy("run_id").first()
+    refused = verdicts.where("NOT accepted").orderBy("run_id").first()
     if refused:
         raise RunRefused(
             f"run {refused.run_id} stops at {refused.failed_check} "
@@ -102,34 +122,48 @@ def key_conflicts(typed: Typed, list_sources: bool = False) -> DataFrame:
         writes.append(links(typed[EVENTS]).selectExpr(*pairs))
 
     key = ("run_id", "table_name", "key_1", "key_2")
-    measures = [F.count("*").alias("occurrences")]
-    if list_sources:
-        measures.append(F.sort_array(F.collect_set("entity_id")).alias("source_ids"))
     written = union_all(rows.toDF(*key, "entity_id") for rows in writes)
-    return written.groupBy(*key).agg(*measures).where(F.col("occurrences") > 1)
+    written = stage(written) if list_sources else written
+    repeated = written.groupBy(*key).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+    if not list_sources:
+        return repeated
+    offenders = lookup(written, repeated, key, spread_by="entity_id", how="inner")
+    source_ids = F.sort_array(F.collect_set("entity_id")).alias("source_ids")
+    return offenders.groupBy(*repeated.columns).agg(source_ids)
 
 
 def orphans(typed: Typed, stored_events: DataFrame, stored_series: DataFrame) -> DataFrame:
     """Markets and links whose parent is neither stored nor read by their run or an earlier one."""
-    key = ("relation", "parent_id")
-    relations = {"market_event": (EVENTS, stored_events), "link_series": (SERIES, stored_series)}
-    sightings = []
-    for relation, (entity, stored) in relations.items():
-        parent = (f"'{relation}' AS relation", f"{entity.id_column} AS parent_id")
-        # The empty text sorts before every run id.
-        sightings.append(stored.selectExpr(*parent, "'' AS run_id"))
-        sightings.append(typed[entity].where("readable").selectExpr(*parent, "run_id"))
-    parents = union_all(sightings).groupBy(*key).agg(F.min("run_id").alias("known_from"))
-
-    markets = typed[MARKETS].where("readable")
+    events, series, markets = (typed[e].where("readable") for e in (EVENTS, SERIES, MARKETS))
     children = (
         markets.selectExpr("run_id", "'market_event'", "condition_id", "event_id")
-        .union(links(typed[EVENTS]).selectExpr("run_id", "'link_series'", "event_id", "series_id"))
-        .toDF("run_id", "relation", "child_id", "parent_id")
+        .union(links(events).selectExpr("run_id", "'link_series'", "event_id", "series_id"))
+        .toDF(*ORPHANS.key)
+    )
+    read = as_parents(events, series, "run_id AS known_from")
+    return without_parent(children, stored_parents(stored_events, stored_series).union(read))
+
+
+def as_parents(events: DataFrame, series: DataFrame, *columns: str) -> DataFrame:
+    """Events and series as the `parent_id` of their `relation`, with further SQL expressions."""
+    return events.selectExpr("'market_event' AS relation", "event_id AS parent_id", *columns).union(
+        series.selectExpr("'link_series'", "series_id", *columns)
     )
+
+
+def stored_parents(events: DataFrame, series: DataFrame) -> DataFrame:
+    """Silver rows as parents, `known_from` the run that they began with."""
+    # The empty text sorts before every run id.
+    return as_parents(events, series, "coalesce(first_source.run_id, '') AS known_from")
+
+
+def without_parent(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """The children whose parent is known only from a later run, or not at all."""
+    key = ("relation", "parent_id")
+    known = parents.groupBy(*key).agg(F.min("known_from").alias("known_from"))
     return (
-        lookup(children, parents, key, spread_by="child_id")
+        lookup(children, known, key, spread_by="child_id")
         .where("known_from IS NULL OR known_from > run_id")
-        .selectExpr(*children.columns, "known_from IS NOT NULL AS resolved_later")
+        .selectExpr(*ORPHANS.key, "known_from IS NOT NULL AS resolved_later")
         .distinct()
     )

@@ -1,16 +1,18 @@
 """The transform phase: type bronze runs and upsert them into the silver tables.
 
 Any number of runs is applied in one pass, with one shuffle of the typed rows, and gives the same
-tables as applying them one after another.
+tables as applying them one after another. Of the stored rows, only those with the runs' keys are
+shuffled, and only those that change are written.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +20,13 @@ from pyspark.sql import functions as F
 from oddsmill import tables
 from oddsmill.functions.dates import utc_now
 from oddsmill.operators.grouping import tally
+from oddsmill.operators.joins import matching
 from oddsmill.operators.rows import union_all
 from oddsmill.operators.upsert import upsert_in_order
 from oddsmill.quality import run_checks
 from oddsmill.session import together
 from oddsmill.silver import payloads
-from oddsmill.silver.payloads import ENTITIES, Entity
+from oddsmill.silver.payloads import ENTITIES, Entity, Typed
 from oddsmill.sources.scratch import Scratch
 from oddsmill.sources.warehouse import Transaction, Version, Warehouse
 
@@ -53,10 +56,6 @@ class Target:
         rows = payloads.links(typed_rows) if is_links else typed_rows.where("readable")
         return rows.selectExpr(*self.table.columns, "struct(run_id, entity_id, row_id) AS source")
 
-    def apply(self, stored: DataFrame, history: DataFrame, now: datetime) -> DataFrame:
-        """The stored rows after upserting a history."""
-        return upsert_in_order(stored, history, self.table.key, self.refreshed, now)
-
 
 # The columns that follow the source from run to run. All others keep their first value.
 _STATUS = ("active", "closed", "updated_at")
@@ -75,6 +74,16 @@ MARKETS = Target(
 TARGETS = (SERIES, EVENTS, LINKS, MARKETS)
 
 
+class Retraction(NamedTuple):
+    """The key and `source` of applied versions that were replaced, and a way to their past.
+
+    `history_of` takes keys and gives at least all versions that those keys still have.
+    """
+
+    replaced: DataFrame
+    history_of: Callable[[DataFrame], DataFrame]
+
+
 def build(
     warehouse: Warehouse,
     runs: Collection[str] | None = None,
@@ -82,14 +91,17 @@ def build(
     until: str | None = None,
     strict: bool = False,
     from_scratch: bool = False,
+    renew: bool = True,
     now: datetime | None = None,
+    also: Callable[[Transaction, Typed], object] | None = None,
 ) -> list[str]:
     """Apply bronze runs to silver and return their ids.
 
     By default these are the runs, up to `until`, that changed since they were last applied. The
     four tables are published together with the runs' rows in `quarantine`, `key_conflicts`,
-    `orphans` and `build_report`. With `strict`, a run with an unreadable payload or a repeated
-    key raises `RunRefused` before anything is written.
+    `orphans` and `build_report`, and with what `also` writes just before the upserts. With
+    `strict`, a run with an unreadable payload or a repeated key raises `RunRefused` before anything
+    is written. With `renew`, a run that is older than a row sets that row's frozen columns.
     """
     spark, now = warehouse.spark, now or utc_now()
     with warehouse.transaction() as draft, Scratch(spark) as scratch:
@@ -111,9 +123,11 @@ def build(
         if not applied:
             return []
         if strict:
-            run_checks.refuse_bad_runs(typed)
+            run_checks.refuse_bad_runs(run_checks.strict_verdicts(typed))
+        if also:
+            also(draft, typed)
 
-        _write_all(draft, typed, applied, now)
+        _write_all(draft, scratch, typed, applied, now, renew)
         writes = draft.last_writes(tables.RAW_TABLES)
         draft.properties.setdefault(APPLIED_RUNS, {}).update({r: writes.get(r) for r in applied})
     log.info("silver: applied %d runs, the last being %s", len(applied), applied[-1])
@@ -125,9 +139,8 @@ def update_table(warehouse: Warehouse, target: Target, now: datetime | None = No
     spark, entity = warehouse.spark, target.entity
     with warehouse.transaction() as draft, Scratch(spark) as scratch:
         rows = scratch.stage(payloads.typed(entity, draft.read(entity.raw)))
-        merged = target.apply(draft.read(target.table), target.history(rows), now or utc_now())
         writes = [
-            partial(draft.replace, target.table, merged),
+            partial(upsert, draft, scratch, target, target.history(rows), now or utc_now()),
             partial(draft.patch, tables.QUARANTINE, quarantined({entity: rows})),
         ]
         if target in (LINKS, MARKETS):
@@ -135,13 +148,61 @@ def update_table(warehouse: Warehouse, target: Target, now: datetime | None = No
         together(spark, *writes)
 
 
-def quarantined(typed: Mapping[Entity, DataFrame]) -> DataFrame:
+def upsert(
+    draft: Transaction,
+    scratch: Scratch,
+    target: Target,
+    history: DataFrame,
+    now: datetime,
+    renew: bool = True,
+    retraction: Retraction | None = None,
+) -> DataFrame:
+    """Patch the rows that a history changes, and return `upsert_in_order`'s row for all its keys.
+
+    Older versions are looked up only if a replacement has another key or is unreadable.
+    """
+    key, lost = list(target.table.key), None
+    keys = history.select(key)
+    if retraction:
+        gone = retraction.replaced.join(history, [*key, "source"], "left_anti")
+        gone, count = scratch.stage_counted(gone.select(*key, "source"))
+        if count:
+            lost, lost_keys = gone, gone.select(key).distinct()
+            left = matching(retraction.history_of(lost_keys), lost_keys)
+            history, keys = history.unionByName(left), keys.union(lost_keys)
+
+    stored = draft.read(target.table, keys=keys)
+    outcome, seen = scratch.stage_measured(
+        upsert_in_order(stored, history, key, target.refreshed, now, renew, lost),
+        written=F.count_if("is_written"),
+    )
+    if seen["written"]:
+        draft.patch(target.table, outcome.where("is_written"))
+    return outcome
+
+
+def quarantined(typed: Typed) -> DataFrame:
     """The unreadable rows of several entities, gathered into files of a reasonable size."""
     rejects = union_all(payloads.rejects(entity, rows) for entity, rows in typed.items())
     return rejects.hint("rebalance", "run_id")
 
 
-def _conflicts(typed: Mapping[Entity, DataFrame]) -> DataFrame:
+def rejected_counts(typed: Typed) -> DataFrame:
+    """The payloads `rejected` per run and table, in rows to be summed that name every table."""
+    labels = F.array(*(F.lit(target.label) for target in TARGETS))
+    return (
+        union_all(
+            typed[target.entity].selectExpr("run_id", f"'{target.label}' AS origin", "readable")
+            for target in (SERIES, EVENTS, MARKETS)
+        )
+        .groupBy("run_id", "origin")
+        .agg(F.count_if(~F.col("readable")).alias("unreadable"))
+        .withColumn("table_name", F.explode(labels))
+        .selectExpr("run_id", "table_name", "if(origin = table_name, unreadable, 0) AS rejected")
+    )
+
+
+def _conflicts(typed: Typed) -> DataFrame:
     return run_checks.key_conflicts(typed).hint("rebalance", "run_id")
 
 
@@ -152,63 +213,69 @@ def _pending(version: Version) -> Column:
 
 
 def _write_all(
-    draft: Transaction, typed: Mapping[Entity, DataFrame], runs: list[str], now: datetime
+    draft: Transaction, scratch: Scratch, typed: Typed, runs: list[str], now: datetime, renew: bool
 ) -> None:
-    stored = {target: draft.read(target.table) for target in TARGETS}
     history = {target: target.history(typed[target.entity]) for target in TARGETS}
-    parents = stored[EVENTS], stored[SERIES]
+    retractions = {MARKETS: _reloaded_markets(draft, scratch, typed, runs)}
+    parents = (
+        draft.read(EVENTS.table, keys=history[MARKETS].select("event_id")),
+        draft.read(SERIES.table, keys=history[LINKS].select("series_id")),
+    )
 
-    def upsert(target: Target) -> None:
-        draft.replace(target.table, target.apply(stored[target], history[target], now))
+    def write(target: Target) -> DataFrame:
+        return upsert(draft, scratch, target, history[target], now, renew, retractions.get(target))
 
-    together(
+    outcomes = together(
         draft.spark,
-        *(partial(upsert, target) for target in TARGETS),
+        *(partial(write, target) for target in TARGETS),
         lambda: draft.replace(tables.QUARANTINE, quarantined(typed), runs),
         lambda: draft.replace(tables.KEY_CONFLICTS, _conflicts(typed), runs),
         lambda: draft.replace(tables.ORPHANS, run_checks.orphans(typed, *parents), runs),
-        lambda: draft.patch(tables.BUILD_REPORT, _report(typed, stored, history)),
     )
+    draft.patch(tables.BUILD_REPORT, _report(typed, history, dict(zip(TARGETS, outcomes))))
+
+
+def _reloaded_markets(
+    draft: Transaction, scratch: Scratch, typed: Typed, runs: list[str]
+) -> Retraction | None:
+    """What silver last took from runs that it applied before. A reload replaces their markets."""
+    again = [run for run in runs if run in draft.properties.get(APPLIED_RUNS, {})]
+    if not again:
+        return None
+    reloaded = typed[MARKETS.entity].where(F.col("run_id").isin(again))
+    sources = reloaded.selectExpr("struct(run_id, entity_id, row_id) AS last_source")
+    keys = scratch.stage(draft.candidates(MARKETS.table, sources).select("condition_id"))
+    rows = draft.read(MARKETS.table, keys=keys).where(F.col("last_source.run_id").isin(again))
+    known = [*draft.properties[APPLIED_RUNS], *runs]
+
+    def whole_history(_: DataFrame) -> DataFrame:
+        bronze = draft.read(tables.RAW_MARKETS, known)
+        return MARKETS.history(payloads.typed(MARKETS.entity, bronze))
+
+    return Retraction(rows.withColumnRenamed("last_source", "source"), whole_history)
 
 
 def _report(
-    typed: Mapping[Entity, DataFrame],
-    stored: Mapping[Target, DataFrame],
-    history: Mapping[Target, DataFrame],
+    typed: Typed, history: Mapping[Target, DataFrame], outcomes: Mapping[Target, DataFrame]
 ) -> DataFrame:
     """Per run and table: keys inserted, keys updated and payloads rejected."""
 
-    def keys(target: Target, rows: DataFrame, run_id: str) -> DataFrame:
+    def keys(target: Target, rows: DataFrame, run: str) -> DataFrame:
         key = f"array({', '.join(target.table.key)}) AS key"
-        return rows.selectExpr(f"'{target.label}' AS table_name", key, f"{run_id} AS run_id")
+        return rows.selectExpr(f"'{target.label}' AS table_name", key, run)
 
+    began = "coalesce(stored_from, first_source.run_id) AS began"
     written = [keys(target, history[target], "source.run_id") for target in TARGETS]
-    existing = [keys(target, stored[target], "string(NULL)") for target in TARGETS]
-    per_key = (
-        union_all([*written, *existing])
+    upserted = (
+        union_all([*written, *(keys(target, outcomes[target], began) for target in TARGETS)])
         .groupBy("table_name", "key")
-        .agg(
-            F.sort_array(F.collect_set("run_id")).alias("runs"),
-            F.bool_or(F.col("run_id").isNull()).alias("was_stored"),
-        )
-        .selectExpr("table_name", "was_stored", "posexplode(runs) AS (earlier_runs, run_id)")
-    )
-    upserted = per_key.selectExpr(
-        "run_id",
-        "table_name",
-        "int(NOT was_stored AND earlier_runs = 0) AS inserted",
-        "int(was_stored OR earlier_runs > 0) AS updated",
-    )
-
-    labels = F.array(*(F.lit(target.label) for target in TARGETS))
-    rejected = (
-        union_all(
-            typed[target.entity].selectExpr("run_id", f"'{target.label}' AS origin", "readable")
-            for target in (SERIES, EVENTS, MARKETS)
+        .agg(F.collect_set("run_id").alias("runs"), F.min("began").alias("began"))
+        .selectExpr("table_name", "began", "explode(runs) AS run_id")
+        .selectExpr(
+            "run_id",
+            "table_name",
+            "int(run_id = began) AS inserted",
+            "int(run_id != began) AS updated",
         )
-        .groupBy("run_id", "origin")
-        .agg(F.count_if(~F.col("readable")).alias("unreadable"))
-        .withColumn("table_name", F.explode(labels))
-        .selectExpr("run_id", "table_name", "if(origin = table_name, unreadable, 0) AS rejected")
     )
-    return tally([upserted, rejected], ["run_id", "table_name"])
+    return tally([upserted, rejected_counts(typed)], ["run_id", "table_name"])

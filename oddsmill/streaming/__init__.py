@@ -1,7 +1,7 @@
 """The warehouse as Structured Streaming jobs.
 
-Each job consumes what has landed since it last ran and then returns. First and last are decided by
-run and fetch order, never by arrival, so the results do not depend on how the input was cut into
-batches, and a batch that is replayed after a crash changes nothing. Responses come many hours
-late, so no job has a watermark unless its feed sets `max_lateness`.
+Each job consumes what has landed since it last ran, and then returns or, if its feed has an
+interval, waits for more. First and last are decided by run and fetch order, never by arrival, so
+the results do not depend on how the input was cut into batches, and a batch that is replayed after
+a crash changes nothing. Responses come many hours late, so no job has a watermark.
 """

@@ -1,13 +1,13 @@
 """Streaming responses into bronze and the dead letters.
 
-Here the tables are the state. A batch is weighed against the earlier batches of its own runs only,
-so finished runs cost nothing, and no payload is held in a state store for ever. A run should be
-loaded either by a stream or by the batch job, not by both.
+Here the tables are the state. A batch is weighed only against the earlier rows of its own runs and
+keys, so finished runs cost nothing, and no payload is held in a state store. A run should be loaded
+either by a stream or by the batch job, not by both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from oddsmill import tables
 from oddsmill.bronze import load
 from oddsmill.functions.dates import utc_now
-from oddsmill.ingest import market_merge
-from oddsmill.ingest.responses import decode
+from oddsmill.ingest import failures, market_merge
+from oddsmill.ingest.responses import EVENTS_ENDPOINT, decode
+from oddsmill.operators.rows import union_all
 from oddsmill.session import together
 from oddsmill.sources.scratch import Scratch
 from oddsmill.sources.warehouse import Transaction, Version, Warehouse
@@ -30,7 +31,8 @@ from oddsmill.tables import API_RESPONSES, FETCH_ERRORS, LIST, RAW_MARKETS, Tabl
 # Warehouse property: the runs that got responses since the input last came to an end.
 OPEN_RUNS = "open_runs"
 
-# Each batch's last listings and quotes, since a late one can change a merged market.
+# Every listing and quote, since a late one can change a merged market. Its files follow the
+# responses, so the rows of one market lie in few of them.
 MARKET_LOG = Table(
     "streaming",
     "market_log",
@@ -39,6 +41,7 @@ MARKET_LOG = Table(
         run_id="string",
         chunk_no="bigint",
         market_id="string",
+        endpoint="string",
         listing=market_merge.LISTING,
         quote=market_merge.QUOTE,
     ),
@@ -61,6 +64,7 @@ REQUEST_LOG = Table(
 class Batch:
     """One batch of decoded responses, and the transaction that all its writes go into."""
 
+    before: Version
     draft: Transaction
     scratch: Scratch
     decoded: DataFrame
@@ -70,26 +74,31 @@ class Batch:
     def write_documents(self, table: Table) -> DataFrame:
         """Bring a raw table up to date, and return the rows that were added or replaced."""
         if table is RAW_MARKETS:
-            return self.draft.patch(table, self._remerged_markets())
-        rows = load.event_rows if table is tables.RAW_EVENTS else load.series_rows
-        new = rows(self.decoded, self.now).alias("new")
-        old = self.draft.read(table, self.runs).alias("old")
+            sightings = self.market_sightings(table.key)
+            return self.draft.patch(table, load.market_rows(sightings, self.now))
+        rows, ids = load.event_rows, "document_ids"
+        if table is tables.RAW_SERIES:
+            rows, ids = load.series_rows, "series_ids"
+        first_pass = self.decoded.where(F.col("endpoint") == EVENTS_ENDPOINT)
+        keys = first_pass.select("run_id", F.explode(ids)).toDF(*table.key)
+        old = self.draft.read(table, self.runs, keys).alias("old")
         same_key = " AND ".join(f"old.{name} = new.{name}" for name in table.key)
         is_beaten = F.expr(f"{same_key} AND (old.fetch_place >= new.fetch_place) IS NOT TRUE")
+        new = rows(self.decoded, self.now).alias("new")
         return self.draft.patch(table, new.join(old, is_beaten, "left_anti"))
 
-    def _remerged_markets(self) -> DataFrame:
-        pairs = market_merge.pair(market_merge.sightings(self.decoded))
-        arrived = self.draft.append(MARKET_LOG, pairs)
-        known = self.draft.read(MARKET_LOG, self.runs)
-        return load.market_rows(known.join(arrived, list(RAW_MARKETS.key), "left_semi"), self.now)
+    def market_sightings(self, key: Sequence[str]) -> DataFrame:
+        """Log the batch's listings and quotes, and return all so far that share a key with them."""
+        arrived = self.draft.append(MARKET_LOG, market_merge.sightings(self.decoded))
+        return arrived.union(self.before.candidates(MARKET_LOG, arrived.select(*key), self.runs))
 
 
 @contextmanager
 def open_batch(warehouse: Warehouse, responses: DataFrame) -> Iterator[Batch]:
     """Decode a batch once, and publish what the `with` block writes from it all together."""
     with warehouse.transaction() as draft, Scratch(warehouse.spark) as scratch:
-        yield Batch(draft, scratch, *load.stage_decoded(scratch, responses), utc_now())
+        decoded, runs = load.stage_decoded(scratch, responses)
+        yield Batch(warehouse.current(), draft, scratch, decoded, runs, utc_now())
 
 
 def ingest(warehouse: Warehouse, feed: Feed) -> None:
@@ -117,13 +126,15 @@ def _publish_failures(warehouse: Warehouse, responses: DataFrame) -> None:
 
 
 def write_failures(draft: Transaction, decoded: DataFrame) -> None:
-    """Log a batch's requests and bring the dead letters of its runs up to date."""
+    """Log a batch's requests, and merge its failures into the dead letters of their entities."""
     before = draft.last_writes([REQUEST_LOG])
-    draft.append(REQUEST_LOG, decoded)
+    requests = draft.append(REQUEST_LOG, decoded)
     runs = [run for run, _ in draft.last_writes([REQUEST_LOG]).items() - before.items()]
     draft.properties[OPEN_RUNS] = sorted({*draft.properties.get(OPEN_RUNS, ()), *runs})
-    requests = draft.read(REQUEST_LOG, runs)
-    draft.replace(FETCH_ERRORS, load.dead_letter_rows(requests, check_coverage=False), runs)
+
+    new = failures.dead_letters(requests, check_coverage=False)
+    old = draft.read(FETCH_ERRORS, runs, new.select(*FETCH_ERRORS.key))
+    draft.patch(FETCH_ERRORS, load.dead_letter_rows(failures.merge_letters(union_all([old, new]))))
 
 
 def open_requests(version: Version) -> DataFrame:
@@ -134,4 +145,5 @@ def open_requests(version: Version) -> DataFrame:
 def check_coverage(draft: Transaction) -> None:
     """Add the open runs' missing events. A response that comes later still takes them back."""
     if draft.properties.get(OPEN_RUNS):
-        draft.replace(FETCH_ERRORS, load.dead_letter_rows(open_requests(draft)))
+        letters = load.dead_letter_rows(failures.dead_letters(open_requests(draft)))
+        draft.replace(FETCH_ERRORS, letters, draft.properties[OPEN_RUNS])

@@ -1,13 +1,13 @@
 """The whole warehouse as one stream: responses to bronze, silver and gold, batch by batch.
 
 A late response can replace a bronze row that silver has already used, perhaps by one with another
-condition id or one that is unreadable. So the typed form of every bronze row is kept, and what a
-replaced row contributed is retracted and made good from the rest of its key's history.
+condition id or one that is unreadable. So the typed form of every bronze row is kept, and what
+such a row contributed is retracted and made good from the rest of its key's history. All tables are
+patched by key, so a batch shuffles and writes what it touches and not what came before it.
 """
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 from typing import NamedTuple
 
@@ -18,18 +18,14 @@ from oddsmill.gold import publish
 from oddsmill.ingest.failures import run_counters
 from oddsmill.ingest.responses import stray_bodies
 from oddsmill.monitoring import ledger
-from oddsmill.operators.joins import lookup
-from oddsmill.operators.rows import union_all
-from oddsmill.operators.upsert import retract
-from oddsmill.quality.gate import QualityError
+from oddsmill.operators.upsert import differences
 from oddsmill.session import together
 from oddsmill.silver import build, payloads
 from oddsmill.silver.payloads import ENTITIES, Entity
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming import bronze
 from oddsmill.streaming.feed import Feed
-
-log = logging.getLogger(__name__)
+from oddsmill.streaming.findings import Findings
 
 TYPED = {
     entity: tables.Table(
@@ -47,33 +43,46 @@ TYPED = {
 
 
 class Change(NamedTuple):
-    """The typed rows that a batch brought, and those that they replace, if any."""
+    """The typed rows that a batch brought, and those that they replace."""
 
     arrived: DataFrame
-    withdrawn: DataFrame | None
+    withdrawn: DataFrame
+    any_withdrawn: bool
 
 
-def run(warehouse: Warehouse, feed: Feed) -> None:
+def run(warehouse: Warehouse, feed: Feed, strict: bool = False) -> None:
     """Consume the landed responses, refreshing gold after each batch, then complete their runs.
 
     While the input lasts, a failed quality gate only holds gold back. At the end it raises
-    `QualityError`, and the runs stay `running`.
+    `QualityError`, and the runs stay `running`. For `strict`, see `write_batch`.
     """
-    feed.drain_into(warehouse, feed.read(tables.API_RESPONSES), write_batch)
+
+    def write_and_refresh(warehouse: Warehouse, responses: DataFrame) -> None:
+        write_batch(warehouse, responses, strict)
+        publish.refresh_if_fit(warehouse)
+
+    feed.drain_into(warehouse, feed.read(tables.API_RESPONSES), write_and_refresh)
     if feed.more_to_come:
         return
     counters = _sum_up_open_runs(warehouse)
-    published = warehouse.current()
-    if not all(publish.is_current(published, mart) for mart in tables.MARTS):
-        publish.refresh(warehouse)
+    publish.refresh(warehouse)
     if counters is not None:
         ledger.complete(warehouse, counters)
         with warehouse.transaction() as draft:
             draft.properties[bronze.OPEN_RUNS] = []
 
 
-def write_batch(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Publish one batch to bronze and silver at once, and then to gold if the gate allows it."""
+def run_to_silver(warehouse: Warehouse, feed: Feed, strict: bool = False) -> None:
+    """Consume the landed responses into bronze, silver and the findings, leaving gold alone."""
+    feed.drain_into(warehouse, feed.read(tables.API_RESPONSES), partial(write_batch, strict=strict))
+
+
+def write_batch(warehouse: Warehouse, responses: DataFrame, strict: bool = False) -> None:
+    """Publish one batch to bronze, silver and the tables of findings, all at once.
+
+    With `strict`, a batch that brings an unreadable payload or repeats a key within a run raises
+    `RunRefused` before silver is written, and nothing of it is published.
+    """
     spark = warehouse.spark
     with bronze.open_batch(warehouse, responses) as batch:
         if not set(batch.runs) <= set(batch.draft.properties.get(bronze.OPEN_RUNS, ())):
@@ -85,15 +94,19 @@ def write_batch(warehouse: Warehouse, responses: DataFrame) -> None:
             partial(batch.draft.patch, tables.STRAY_BODIES, stray_bodies(batch.decoded)),
         )
         changes = dict(zip(ENTITIES, results))
-        together(
+        arrived = {entity: change.arrived for entity, change in changes.items()}
+        withdrawn = {entity: change.withdrawn for entity, change in changes.items()}
+        findings = Findings(batch, arrived, withdrawn)
+        if strict:
+            findings.refuse_bad_runs()
+
+        rejects = differences(*map(build.quarantined, (withdrawn, arrived)), tables.QUARANTINE.key)
+        outcomes = together(
             spark,
             *(partial(_write_silver, batch, t, changes[t.entity]) for t in build.TARGETS),
-            partial(_write_quarantine, batch, changes),
+            partial(batch.draft.patch, tables.QUARANTINE, rejects),
         )
-    try:
-        publish.refresh(warehouse)
-    except QualityError as failure:
-        log.warning("gold waits for the next batch: %s", failure)
+        findings.write(dict(zip(build.TARGETS, outcomes)))
 
 
 def _write_typed(batch: bronze.Batch, entity: Entity) -> Change:
@@ -105,30 +118,22 @@ def _write_typed(batch: bronze.Batch, entity: Entity) -> Change:
         partial(batch.draft.patch, TYPED[entity], payloads.typed(entity, changed)),
         partial(batch.scratch.stage_counted, replaced),
     )
-    return Change(arrived, withdrawn if size else None)
-
-
-def _write_silver(batch: bronze.Batch, target: build.Target, change: Change) -> None:
-    draft, key = batch.draft, list(target.table.key)
-    stored, history = draft.read(target.table), target.history(change.arrived)
-    if change.withdrawn is not None:
-        withdrawn = target.history(change.withdrawn)
-        everything = target.history(draft.read(TYPED[target.entity]))
-        remaining = lookup(everything, withdrawn.select(key).distinct(), key, "source", "inner")
-        stored, history = retract(stored, withdrawn, key), history.unionByName(remaining)
-    draft.replace(target.table, target.apply(stored, history, batch.now))
-
-
-def _write_quarantine(batch: bronze.Batch, changes: dict[Entity, Change]) -> None:
-    """Quarantine the new rejects, and release those that a readable payload has replaced."""
-    held = batch.draft.read(tables.QUARANTINE, batch.runs)
-    arrived = {entity: change.arrived for entity, change in changes.items()}
-    settled = union_all(
-        rows.selectExpr(f"'{entity.raw.name}' AS table_name", "run_id", "entity_id")
-        for entity, rows in arrived.items()
-    )
-    rows = held.join(settled, settled.columns, "left_anti").unionByName(build.quarantined(arrived))
-    batch.draft.replace(tables.QUARANTINE, rows, batch.runs)
+    return Change(arrived, withdrawn, size > 0)
+
+
+def _write_silver(batch: bronze.Batch, target: build.Target, change: Change) -> DataFrame:
+    draft, scratch, typed = batch.draft, batch.scratch, TYPED[target.entity]
+
+    def history_of(keys: DataFrame) -> DataFrame:
+        own_ids = keys.select(*target.entity.silver.key)
+        sources = scratch.stage(draft.candidates(typed, own_ids).select(*typed.key))
+        return target.history(draft.read(typed, keys=sources))
+
+    retraction = None
+    if change.any_withdrawn:
+        retraction = build.Retraction(target.history(change.withdrawn), history_of)
+    history = target.history(change.arrived)
+    return build.upsert(draft, scratch, target, history, batch.now, retraction=retraction)
 
 
 def _sum_up_open_runs(warehouse: Warehouse) -> DataFrame | None:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import TypeVar
+from urllib.parse import unquote
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from oddsmill.operators.rows import estimated_bytes, spread
-from oddsmill.sources.files import Files
-from oddsmill.sources.folders import LANDING_OPTIONS
+from oddsmill.operators.rows import estimated_bytes
+from oddsmill.quality.gate import QualityError
+from oddsmill.session import shuffle_partitions
+from oddsmill.sources.folders import LANDING_OPTIONS, table_path
 from oddsmill.sources.scratch import new_folder
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.tables import Table
@@ -34,46 +36,52 @@ _STATE_ON_DISK = {
 READER_GRACE_SECONDS = 6 * 3600
 DEDUPLICATION_LANES = 256
 BYTES_PER_STATE_PARTITION = 1 << 20
-# The waves that a replay lands before and after it stops the job.
-REPLAY_WAVES = ((0, 1), (2,))
+BYTES_PER_BATCH = 256 << 30
+BYTES_PER_FILE = 128 << 20
+LEAST_REPLAY_BATCHES = 3
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which files land, and the folder in which a job saves its progress.
+    """A folder in which files land, or one per table, and the folder for a job's progress.
 
-    `state_partitions` is fixed when the job first starts; by default it is the session's number
-    of shuffle partitions. `more_to_come` says that the fetch is still going on, so a job leaves
-    out what it does when the input ends, such as calling events missing. `max_lateness`, such as
-    "7 days", lets stateful jobs forget what is older and ignore what comes later still.
+    A batch takes up to `bytes_per_batch` from each folder, or `files_per_batch` if that is set.
+    With an `interval`, such as "15 minutes", a job stays up and starts a batch that often until
+    its query is stopped. `more_to_come` says that the fetch is still going on, so a job leaves out
+    what it does when the input ends, such as calling events missing. `state_partitions` is fixed
+    when the job first starts; by default it is the session's number of shuffle partitions.
     """
 
     spark: SparkSession
-    landing: str
+    landing: str | Mapping[Table, str]
     checkpoint: str
-    files_per_batch: int = 10_000
+    bytes_per_batch: int = BYTES_PER_BATCH
+    files_per_batch: int | None = None
     state_partitions: int | None = None
     file_format: str = "parquet"
+    file_names: str = "*"
     more_to_come: bool = False
-    max_lateness: str | None = None
+    interval: str | None = None
 
     def read(self, table: Table) -> DataFrame:
         """The landed rows as a stream. No file is too old to be picked up."""
-        limits = dict(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        landing = self.spark.readStream.schema(table.schema).options(**LANDING_OPTIONS, **limits)
-        return landing.load(self.landing, self.file_format)
-
-    def expiring(self, rows: DataFrame, event_time: str) -> DataFrame:
-        """The stream with a watermark on a column, if the feed has a limit to lateness."""
-        return rows.withWatermark(event_time, self.max_lateness) if self.max_lateness else rows
+        limit = dict(maxBytesPerTrigger=self.bytes_per_batch)
+        if self.files_per_batch:
+            limit = dict(maxFilesPerTrigger=self.files_per_batch)
+        landing = self.spark.readStream.schema(table.schema).options(
+            **LANDING_OPTIONS, **limit, maxFileAge="36500d", pathGlobFilter=self.file_names
+        )
+        folder = self.landing if isinstance(self.landing, str) else self.landing[table]
+        return landing.load(folder, self.file_format)
 
     def drain(self, writer: DataStreamWriter) -> None:
-        """Run a stream from its saved progress until it has consumed all that has landed."""
+        """Run a stream from its saved progress until it has consumed all, or is stopped."""
         settings = {n: self.spark.conf.get(n, None) or v for n, v in _STATE_ON_DISK.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        pace = dict(processingTime=self.interval) if self.interval else dict(availableNow=True)
         with _settings(self.spark, settings):
-            query = writer.trigger(availableNow=True).start(checkpointLocation=self.checkpoint)
+            query = writer.trigger(**pace).start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
         finally:
@@ -82,13 +90,23 @@ class Feed:
     def drain_into(
         self, warehouse: Warehouse, rows: DataFrame, write: Callable[[Warehouse, DataFrame], None]
     ) -> None:
-        """Drain a stream into a warehouse; `write` gets each batch's new or updated rows."""
+        """Drain a stream into a warehouse. A `QualityError` of `write` is raised as it is."""
+        failures: list[QualityError] = []
 
         def handle(batch: DataFrame, _: int) -> None:
-            write(warehouse, batch)
+            try:
+                write(warehouse, batch)
+            except QualityError as failure:
+                failures.append(failure)
+                raise
             warehouse.sweep(READER_GRACE_SECONDS)
 
-        self.drain(rows.writeStream.outputMode("update").foreachBatch(handle))
+        try:
+            self.drain(rows.writeStream.foreachBatch(handle))
+        except StreamingQueryException:
+            if failures:
+                raise failures[0] from None
+            raise
 
 
 @contextmanager
@@ -117,25 +135,35 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return laned.dropDuplicates([*key, "_lane"]).drop("_lane").dropDuplicates(list(key))
 
 
-def replay(rows: DataFrame, row_key: str, job: Callable[[Feed], Result]) -> Result:
-    """Put stored rows through a streaming job, out of order and with a restart midway.
+def replay(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table], job: Callable[[Feed], Result]
+) -> Result:
+    """Put a data folder's tables through a streaming job, in several batches and with a restart.
 
-    The rows land unchanged, in waves chosen by a hash of `row_key`, and each wave makes about one
-    batch. This is how a stream is backfilled, or checked against its batch counterpart.
+    This is how a stream is backfilled, or checked against its batch counterpart. The job first
+    gets one file of each table and then, started anew, the rest. Tables are streamed where they
+    lie, unless they have too few files; those are first split up by a hash of their first column.
     """
-    spark = rows.sparkSession
     folder = new_folder(spark, "replay")
-    wave = F.pmod(F.xxhash64(row_key), sum(map(len, REPLAY_WAVES)))
-    wanted = max(2, math.ceil(estimated_bytes(rows) / BYTES_PER_STATE_PARTITION))
-    partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    feed = Feed(spark, f"{folder}/landing", f"{folder}/progress", state_partitions=partitions)
-
-    for start, waves in enumerate(REPLAY_WAVES, 1):
-        delivery = f"{feed.landing}/{start}"
-        landing = spread(rows.withColumn("wave", wave).where(wave.isin(*waves)))
-        landing.write.parquet(delivery, partitionBy="wave")
-        files = len(Files(spark, delivery).names(f"{delivery}/*/*.parquet"))
-        per_batch = max(1, math.ceil(files / len(waves)))
-        more_to_come = start < len(REPLAY_WAVES)
-        result = job(replace(feed, files_per_batch=per_batch, more_to_come=more_to_come))
-    return result
+    landing, first_files, largest = {}, [], 1
+    for table in tables:
+        read = spark.read.schema(table.schema).options(**LANDING_OPTIONS).parquet
+        landing[table] = table_path(data_dir, table)
+        rows = read(landing[table])
+        if len(rows._jdf.inputFiles()) < LEAST_REPLAY_BATCHES:
+            landing[table] = table_path(folder, table)
+            files = max(LEAST_REPLAY_BATCHES, estimated_bytes(rows) // BYTES_PER_FILE)
+            rows.repartition(files, rows.columns[0]).write.parquet(landing[table])
+            rows = read(landing[table])
+        first_files.append(unquote(rows._jdf.inputFiles()[0].rpartition("/")[2]))
+        largest = max(largest, estimated_bytes(rows))
+
+    feed = Feed(
+        spark,
+        landing,
+        f"{folder}/progress",
+        bytes_per_batch=min(BYTES_PER_BATCH, largest // LEAST_REPLAY_BATCHES + 1),
+        state_partitions=min(largest // BYTES_PER_STATE_PARTITION + 2, shuffle_partitions(spark)),
+    )
+    job(replace(feed, file_names=f"{{{','.join(first_files)}}}", more_to_come=True))
+    return job(feed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.dates import utc_now
 from oddsmill.gold.marts import market_totals
 from oddsmill.operators.grouping import keep_last
-from oddsmill.operators.joins import lookup
+from oddsmill.operators.upsert import differences
 from oddsmill.session import together
 from oddsmill.silver import build, payloads
 from oddsmill.sources.scratch import Scratch
@@ -62,12 +62,9 @@ def upsert_batch(warehouse: Warehouse, raw_markets: DataFrame) -> None:
     spark, now = warehouse.spark, utc_now()
     with warehouse.transaction() as draft, Scratch(spark) as scratch:
         typed = scratch.stage(payloads.typed(payloads.MARKETS, raw_markets))
-        history = build.MARKETS.history(typed)
-        stored = draft.read(SILVER_MARKETS, keys=history.select("condition_id").distinct())
-        written = build.MARKETS.apply(stored, history, now).where(F.col("ingested_at") == now)
         together(
             spark,
-            partial(draft.patch, SILVER_MARKETS, written),
+            partial(build.upsert, draft, scratch, build.MARKETS, build.MARKETS.history(typed), now),
             partial(draft.patch, QUARANTINE, build.quarantined({payloads.MARKETS: typed})),
         )
 
@@ -75,23 +72,27 @@ def upsert_batch(warehouse: Warehouse, raw_markets: DataFrame) -> None:
 def keep_totals_current(warehouse: Warehouse, feed: Feed) -> None:
     """Keep `event_totals` current from each market's latest snapshot.
 
-    The state store holds that snapshot per market. A maximum cannot be taken back when a market
-    falls or moves, so the events that a batch touches are summed again from `latest_markets`.
+    A maximum cannot be taken back when a market falls or moves, so the events that a batch touches
+    are summed again from their rows in `latest_markets`. Other events are left alone.
     """
-    snapshots = payloads.snapshots(payloads.MARKETS, feed.read(RAW_MARKETS))
-    states = snapshots.selectExpr(*LATEST_MARKETS.columns)
-    latest = keep_last(states, LATEST_MARKETS.key, ["run_id", "row_id"])
-    feed.drain_into(warehouse, latest, _publish_totals)
+    feed.drain_into(warehouse, feed.read(RAW_MARKETS), _publish_totals)
 
 
-def _publish_totals(warehouse: Warehouse, updates: DataFrame) -> None:
+def _publish_totals(warehouse: Warehouse, raw_markets: DataFrame) -> None:
     totals = market_totals() | dict(last_run=F.max("run_id"))
     measures = [totals[name].alias(name) for name in EVENT_TOTALS.columns if name in totals]
+    snapshots = payloads.snapshots(payloads.MARKETS, raw_markets)
     with warehouse.transaction() as draft, Scratch(warehouse.spark) as scratch:
-        updated = draft.patch(LATEST_MARKETS, updates)
-        replaced = warehouse.current().read(LATEST_MARKETS, keys=updated)
-        touched = scratch.stage(updated.unionByName(replaced).select("event_id").distinct())
+        arrived = scratch.stage(snapshots.selectExpr(*LATEST_MARKETS.columns))
+        known = scratch.stage(draft.read(LATEST_MARKETS, keys=arrived.select("market_id")))
+        latest = keep_last(arrived.union(known), LATEST_MARKETS.key, ["run_id", "row_id"])
+        touched, _ = together(
+            warehouse.spark,
+            partial(scratch.stage, arrived.union(known).select("event_id").distinct()),
+            partial(draft.patch, LATEST_MARKETS, differences(known, latest, LATEST_MARKETS.key)),
+        )
 
-        members = lookup(draft.read(LATEST_MARKETS), touched, ["event_id"], "market_id", "inner")
-        others = draft.read(EVENT_TOTALS).join(touched, "event_id", "left_anti")
-        draft.replace(EVENT_TOTALS, others.unionByName(members.groupBy("event_id").agg(*measures)))
+        ids = scratch.stage(draft.candidates(LATEST_MARKETS, touched).select("market_id"))
+        fresh = draft.read(LATEST_MARKETS, keys=ids).groupBy("event_id").agg(*measures)
+        stale = draft.read(EVENT_TOTALS, keys=touched)
+        draft.patch(EVENT_TOTALS, differences(stale, fresh.join(touched, "event_id"), ["event_id"]))

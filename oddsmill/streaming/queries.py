@@ -11,10 +11,10 @@ from oddsmill import tables
 from oddsmill.ingest import market_merge
 from oddsmill.ingest.failures import NOT_RETURNED
 from oddsmill.operators.rows import union_all
-from oddsmill.sources.folders import Reader, landed_responses, open_warehouse, reader
+from oddsmill.sources.folders import Reader, open_warehouse
 from oddsmill.sources.scratch import new_folder
 from oddsmill.sources.warehouse import Warehouse
-from oddsmill.streaming import bronze, end_to_end, markets, responses
+from oddsmill.streaming import bronze, end_to_end, findings, gold, markets, responses
 from oddsmill.streaming.feed import Feed, replay
 
 Job = Callable[[Warehouse, Feed], None]
@@ -22,13 +22,13 @@ Job = Callable[[Warehouse, Feed], None]
 
 def _after_responses(spark: SparkSession, data_dir: str, job: Job) -> Reader:
     warehouse = open_warehouse(spark)
-    replay(landed_responses(spark, data_dir), "response_id", partial(job, warehouse))
+    replay(spark, data_dir, [tables.API_RESPONSES], partial(job, warehouse))
     return warehouse.current().read
 
 
 def _after_markets(spark: SparkSession, data_dir: str, job: Job, *stored: tables.Table) -> Reader:
     warehouse = open_warehouse(spark, data_dir=data_dir, adopt=stored)
-    replay(reader(spark, data_dir)(tables.RAW_MARKETS), "row_id", partial(job, warehouse))
+    replay(spark, data_dir, [tables.RAW_MARKETS], partial(job, warehouse))
     return warehouse.current().read
 
 
@@ -37,6 +37,18 @@ def stream_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_responses(spark, data_dir, end_to_end.run)(tables.EVENT_SUMMARY)
 
 
+def stream_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the responses into silver, and give each run's counts, findings and strict verdict."""
+    return findings.audit(_after_responses(spark, data_dir, end_to_end.run_to_silver))
+
+
+def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep both marts fresh while bronze rows stream in, and return the final market mart."""
+    warehouse = open_warehouse(spark, data_dir=data_dir, adopt=tables.SILVER_TABLES)
+    replay(spark, data_dir, tables.RAW_TABLES, partial(gold.keep_fresh, warehouse))
+    return warehouse.read(tables.MARKET_ENRICHED)
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses into bronze, and say where each kept document came from."""
     read = _after_responses(spark, data_dir, bronze.ingest)
@@ -62,7 +74,7 @@ def stream_two_pass_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_seen_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each series once per run, with the response and event in which it was first seen."""
     job = partial(responses.first_seen_series, new_folder(spark, "series"))
-    return replay(landed_responses(spark, data_dir), "response_id", job).drop("raw_payload")
+    return replay(spark, data_dir, [tables.API_RESPONSES], job).drop("raw_payload")
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

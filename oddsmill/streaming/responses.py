@@ -1,17 +1,18 @@
-"""Stateful streams over the landed responses. Their state lives in Spark's state store."""
+"""Streams that watch the landed responses without loading the warehouse."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions import casts
+from oddsmill.functions.dates import utc_date
 from oddsmill.ingest import documents, market_merge
 from oddsmill.ingest.responses import decode, is_answered
 from oddsmill.monitoring.fetch_health import ALERT_SHARE
+from oddsmill.operators.grouping import tally
+from oddsmill.sources.scratch import Scratch
 from oddsmill.sources.warehouse import Warehouse
+from oddsmill.streaming.bronze import open_batch
 from oddsmill.streaming.feed import Feed, first_arrivals
 from oddsmill.tables import API_RESPONSES, Table
 
@@ -46,35 +47,63 @@ FAILURE_WINDOWS = Table(
     ),
 )
 
+# The attempts that have been counted. Copies share their day, so a batch looks into its own only.
+COUNTED_ATTEMPTS = Table(
+    "streaming",
+    "counted_attempts",
+    ("response_id",),
+    dict(
+        response_id="bigint",
+        day="string",
+        window_start="timestamp",
+        endpoint="string",
+        failures="int",
+        rate_limited="int",
+    ),
+    partition="day",
+)
+
 
 def merge_passes(warehouse: Warehouse, feed: Feed) -> None:
     """Keep `merged_markets` current while listings and quotes arrive in any order.
 
     A market is published as soon as it is listed and again when its quote comes. A quote that is
-    early waits in the state for its market.
+    early waits in the market log for its market.
     """
-    sightings = market_merge.sightings(decode(feed.read(API_RESPONSES)))
-    pairs = market_merge.pair(_aging_with_run(feed, sightings), "run_start")
-    feed.drain_into(warehouse, market_merge.merge(pairs), partial(_publish, MERGED_MARKETS))
+    feed.drain_into(warehouse, feed.read(API_RESPONSES), _publish_merged)
+
+
+def _publish_merged(warehouse: Warehouse, responses: DataFrame) -> None:
+    with open_batch(warehouse, responses) as batch:
+        pairs = market_merge.pair(batch.market_sightings(market_merge.CHUNK_KEY))
+        batch.draft.patch(MERGED_MARKETS, market_merge.merge(pairs))
 
 
 def watch_failures(warehouse: Warehouse, feed: Feed) -> None:
     """Keep `failure_windows` current: attempts and failures per endpoint and quarter hour."""
     attempts = feed.read(API_RESPONSES).select(
-        "response_id", "endpoint", "fetched_at", "http_status", "transport_error"
-    )
-    windows = (
-        first_arrivals(feed.expiring(attempts, "fetched_at"), ["response_id", "fetched_at"])
-        .groupBy(F.window("fetched_at", FAILURE_WINDOW), "endpoint")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(~is_answered()).alias("failures"),
-            F.count_if(F.col("http_status") == 429).alias("rate_limited"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("alert", F.col("failures") / F.col("attempts") > ALERT_SHARE)
+        "response_id",
+        utc_date("fetched_at").cast("string").alias("day"),
+        F.window("fetched_at", FAILURE_WINDOW)["start"].alias("window_start"),
+        "endpoint",
+        (~is_answered()).cast("int").alias("failures"),
+        (F.col("http_status") == 429).cast("int").alias("rate_limited"),
     )
-    feed.drain_into(warehouse, windows, partial(_publish, FAILURE_WINDOWS))
+    feed.drain_into(warehouse, attempts, _publish_windows)
+
+
+def _publish_windows(warehouse: Warehouse, attempts: DataFrame) -> None:
+    """Add the attempts that are no copies of counted ones to their windows."""
+    key = FAILURE_WINDOWS.key
+    with warehouse.transaction() as draft, Scratch(warehouse.spark) as scratch:
+        attempts, seen = scratch.stage_measured(attempts.distinct(), days=F.collect_set("day"))
+        counted = draft.read(COUNTED_ATTEMPTS, seen["days"], attempts.select("response_id"))
+        new = draft.append(COUNTED_ATTEMPTS, attempts.join(counted, "response_id", "left_anti"))
+
+        steps = new.selectExpr(*key, "1 AS attempts", "failures", "rate_limited")
+        so_far = draft.read(FAILURE_WINDOWS, keys=new.select(*key)).drop("alert")
+        alert = F.col("failures") / F.col("attempts") > ALERT_SHARE
+        draft.patch(FAILURE_WINDOWS, tally([so_far, steps], key).withColumn("alert", alert))
 
 
 def first_seen_series(output: str, feed: Feed) -> DataFrame:
@@ -82,16 +111,6 @@ def first_seen_series(output: str, feed: Feed) -> DataFrame:
     sightings = documents.series_sightings(decode(feed.read(API_RESPONSES))).select(
         "run_id", "series_id", "fetch_place.response_id", "fetch_place.event_id", "raw_payload"
     )
-    first = first_arrivals(_aging_with_run(feed, sightings), ["run_id", "run_start", "series_id"])
-    feed.drain(first.drop("run_start").writeStream.format("parquet").option("path", output))
+    first = first_arrivals(sightings, ["run_id", "series_id"])
+    feed.drain(first.writeStream.format("parquet").option("path", output))
     return feed.spark.read.schema(sightings.schema).parquet(output)
-
-
-def _aging_with_run(feed: Feed, rows: DataFrame) -> DataFrame:
-    """Date rows by their `run_start`, so that all the state of a run can expire together."""
-    return feed.expiring(rows.withColumn("run_start", casts.instant(F.col("run_id"))), "run_start")
-
-
-def _publish(table: Table, warehouse: Warehouse, rows: DataFrame) -> None:
-    with warehouse.transaction() as draft:
-        draft.patch(table, rows)

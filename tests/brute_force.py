@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 
 from oddsmill import tables
+from oddsmill.gold.questions import QUESTIONS
+from oddsmill.quality.constraints import PARENTS, REQUIRED
 from tests.support import Data, Rows, run_sql
 
 
@@ -151,6 +154,107 @@ def business_report(data: Data) -> Rows:
     ]
 
 
+def warehouse_late_catch_up(data: Data) -> Rows:
+    responses = data[tables.API_RESPONSES]
+    first = after_first_load([row for row in responses if row["attempt"] == 0])
+    second = after_silver_build(after_bronze_load(first | {tables.API_RESPONSES: responses}))
+    old = {row["condition_id"]: row for row in run_sql("market_enriched", first)}
+
+    def change(row: dict) -> str:
+        was = old.get(row["condition_id"])
+        return "insert" if was is None else "none" if was == row else "update"
+
+    return [dict(row, change=change(row)) for row in run_sql("market_enriched", second)]
+
+
+def warehouse_adopt(data: Data) -> Rows:
+    report, adopted = [], {}
+    for table, required in REQUIRED.items():
+        complete = [r for r in data[table] if None not in map(r.get, (*table.key, *required))]
+        distinct = {tuple(map(row.get, table.key)): row for row in complete}
+        adopted[table] = {
+            key
+            for key, row in distinct.items()
+            if all((row[parent.key[0]],) in adopted[parent] for parent in PARENTS.get(table, ()))
+        }
+        sizes = [len(rows) for rows in (data[table], complete, distinct, adopted[table], [])]
+        counts = [table.name, sizes[0], *(a - b for a, b in zip(sizes, sizes[1:]))]
+        report.append(dict(zip(tables.ADOPTION_REPORT.columns, counts)))
+    return report
+
+
+def warehouse_retire_events(data: Data) -> Rows:
+    wanted = {row["event_id"] for row in run_sql("event_id_list_scan", data)} - {""}
+    retired = {row["event_id"] for row in data[tables.SILVER_EVENTS]} - wanted
+    return [
+        dict(
+            table_name=table.name.removeprefix("silver_"),
+            event_id=row["event_id"],
+            entity_id=row[table.key[-1]],
+            volume24hr=row.get("volume24hr"),
+        )
+        for table in (tables.SILVER_EVENTS, tables.SILVER_MARKETS, tables.SILVER_EVENT_SERIES)
+        for row in data[table]
+        if row["event_id"] in retired
+    ]
+
+
+def warehouse_growth_history(data: Data) -> Rows:
+    def sizes(state: Data) -> dict[str, tuple]:
+        silver = {t.name.replace("_", ".", 1): (len(state[t]), None) for t in tables.SILVER_TABLES}
+        marts = run_sql("gold_refresh", state)
+        return silver | {f"gold.{m['mart']}": (m["row_count"], m["volume24hr"]) for m in marts}
+
+    history, state = [], {table: data[table] for table in tables.SILVER_TABLES}
+    before = sizes(state)
+    for run_id in sorted({row["run_id"] for table in tables.RAW_TABLES for row in data[table]}):
+        run = {t: [row for row in data[t] if row["run_id"] == run_id] for t in tables.RAW_TABLES}
+        state = after_silver_build(state | run)
+        after = sizes(state)
+        for name, (count, volume) in after.items():
+            values = (run_id, name, count, count - before[name][0], volume)
+            history.append(dict(zip(tables.GROWTH_HISTORY.columns, values)))
+        before = after
+    return history
+
+
+def gold_serving(data: Data) -> Rows:
+    rows = [
+        dict(stage=stage, question=question, **row)
+        for stage, state in dict(before=data, after=after_silver_build(data)).items()
+        for question in QUESTIONS
+        for row in run_sql(question, state)
+    ]
+    blank = dict.fromkeys(name for row in rows for name in row)
+    return [blank | row for row in rows]
+
+
+def stream_gold_refresh(data: Data) -> Rows:
+    return run_sql("market_enriched", after_silver_build(data))
+
+
+def stream_constraint_audit(data: Data) -> Rows:
+    bronze = after_bronze_load({tables.API_RESPONSES: data[tables.API_RESPONSES]})
+    child_table = dict(market_event="markets", link_series="event_series")
+    conflicts, orphans, verdicts = (
+        run_sql(f"silver_{name}", bronze)
+        for name in ("key_conflicts", "orphans", "strict_validation")
+    )
+    conflicts = Counter((row["run_id"], row["table_name"]) for row in conflicts)
+    orphans = Counter((row["run_id"], child_table[row["relation"]]) for row in orphans)
+    verdicts = {row["run_id"]: row for row in verdicts}
+    return [
+        dict(
+            row,
+            conflicts=conflicts[row["run_id"], row["table_name"]],
+            orphans=orphans[row["run_id"], row["table_name"]],
+            accepted=verdicts[row["run_id"]]["accepted"],
+            failed_check=verdicts[row["run_id"]]["failed_check"],
+        )
+        for row in run_sql("silver_build", bronze)
+    ]
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -160,6 +264,13 @@ JOBS = {
         warehouse_rebuild_from_bronze,
         gold_incremental_refresh,
         business_report,
+        warehouse_late_catch_up,
+        warehouse_adopt,
+        warehouse_retire_events,
+        warehouse_growth_history,
+        gold_serving,
         stream_warehouse_run,
+        stream_gold_refresh,
+        stream_constraint_audit,
     )
 }

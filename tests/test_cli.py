@@ -29,6 +29,7 @@ def test_from_json_lines_to_answers(spark, tmp_path, capsys):
     assert FIRST in output(*run)
     assert FIRST not in output(*run)
     assert "Alpha v Beta" in output("report", "--warehouse", root)
+    assert "accepting_orders" in output("ask", "top_markets_by_volume24hr", "--warehouse", root)
     assert "not_returned" in output("sql", "SELECT * FROM fetch_errors", "--warehouse", root)
 
     output("query", "layer_row_counts", "--data", root, "--out", str(tmp_path / "counts"))
@@ -38,11 +39,13 @@ def test_from_json_lines_to_answers(spark, tmp_path, capsys):
 
 def test_adopted_tables_are_resumed_and_rebuilt(spark, messy_dir, messy_data, tmp_path, capsys):
     where = ("--warehouse", str(tmp_path))
-    assert main(["adopt", *where, "--data", messy_dir]) == main(["start", *where]) == 0
+    assert main(["adopt", *where, "--data", messy_dir]) == 0
+    assert "orphaned" in capsys.readouterr().out
+    assert main(["start", *where]) == 0
     assert main(["resume", *where, "--landing", f"{messy_dir}/api_responses.parquet"]) == 0
     assert capsys.readouterr().out.split() == [UNFINISHED] * 2
 
-    assert main(["rebuild", *where]) == 0
+    assert main(["compact", *where]) == main(["rebuild", *where]) == 0
     mart = Warehouse(spark, str(tmp_path)).read(tables.EVENT_SUMMARY)
     assert_same_rows(mart, brute_force.warehouse_rebuild_from_bronze(after_resume(messy_data)))
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import shutil
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from oddsmill import Warehouse, tables
 from oddsmill.bronze.load import load
 from oddsmill.gold import marts, publish
+from oddsmill.gold.queries import top_markets_by_volume24hr
 from oddsmill.monitoring import ledger
-from oddsmill.plans import jobs
+from oddsmill.plans import adoption, jobs, retirement
 from oddsmill.quality.gate import QualityError
 from oddsmill.quality.run_checks import RunRefused
 from oddsmill.silver import build
 from tests.story import FIRST, FIRST_RUN, SECOND, SECOND_RUN, response
-from tests.support import assert_same_rows, by_key, frame, rows_of, utc
+from tests.support import assert_same_rows, by_key, frame, rows_of, small_frame, utc, write_folder
 
 MONDAY, TUESDAY = utc(2026, 4, 20, 7), utc(2026, 4, 21, 7)
 
@@ -133,7 +137,9 @@ def test_a_repeated_key_keeps_both_old_marts(loaded):
     assert loaded.current().last_writes(tables.MARTS) == before
 
 
-def test_incremental_refresh_follows_renames_moves_and_a_lagging_mart(loaded):
+def test_incremental_refresh_follows_renames_moves_and_a_lagging_mart(loaded, monkeypatch):
+    monkeypatch.setattr(publish, "REBUILD_SHARE", 1)
+
     def changes(rows):
         load(loaded, landed(loaded, rows))
         found = by_key(jobs.catch_up_event_mart(loaded), "event_id")
@@ -152,6 +158,100 @@ def test_incremental_refresh_follows_renames_moves_and_a_lagging_mart(loaded):
     assert changes([]) == {"107": "insert"}
 
 
+def test_a_late_quote_of_a_completed_run_reaches_gold_and_other_runs_rest(loaded):
+    jobs.run(loaded, landed(loaded, FIRST_RUN + SECOND_RUN))
+    second = loaded.current().last_writes(tables.RAW_TABLES)[SECOND]
+    late = [*FIRST_RUN, *SECOND_RUN, response(6, FIRST, "/markets", [dict(id=3, volume24hr=8)])]
+    (counters,) = rows_of(jobs.run(loaded, landed(loaded, late)))
+    assert (counters["run_id"], counters["markets_fetched"]) == (FIRST, 3)
+    markets = by_key(loaded.read(tables.MARKET_ENRICHED), "condition_id")
+    assert (markets["0xc"]["volume24hr"], markets["0xa"]["volume24hr"]) == (8, 60)
+    assert loaded.current().last_writes(tables.RAW_TABLES)[SECOND] == second
+
+    version = loaded.current().number
+    assert not rows_of(jobs.run(loaded, landed(loaded, late + late)))
+    assert loaded.current().number == version
+
+
+def test_a_reload_that_spoils_a_market_brings_back_the_run_before(loaded):
+    def volume_after(rows):
+        load(loaded, landed(loaded, rows))
+        build.build(loaded, renew=False)
+        return by_key(loaded.read(tables.SILVER_MARKETS), "condition_id")["0xa"]["volume24hr"]
+
+    spoiled = [dict(id=101, markets=[dict(id=1, conditionId="0xa", closed="perhaps")])]
+    assert volume_after(SECOND_RUN) == 60
+    assert volume_after([*SECOND_RUN, response(6, SECOND, "/events", spoiled)]) == 30
+
+
+def test_plain_sql_finds_the_newest_marts_by_name(spark, loaded, monkeypatch):
+    def assert_names_are_current():
+        for mart in tables.MARTS:
+            by_name = spark.newSession().sql(f"SELECT * FROM copy.{mart.name}")
+            assert_same_rows(by_name, marts.DEFINITIONS[mart](loaded.read))
+
+    def top_volume():
+        return rows_of(top_markets_by_volume24hr(spark, loaded.root))[0]["volume24hr"]
+
+    monkeypatch.setattr(publish, "REBUILD_SHARE", 1)
+    load(loaded, landed(loaded, SECOND_RUN))
+    build.build(loaded)
+    assert top_volume() == 30
+    publish.refresh(loaded)
+    assert top_volume() == 60
+    assert_names_are_current()
+
+    removed = retirement.retire_events(loaded, small_frame(spark, event_id=["101", "0102", ""]))
+    assert [tuple(row.values()) for row in rows_of(removed)] == [("events", "102", "102", None)]
+    with pytest.raises(QualityError, match="events_not_empty"):
+        retirement.retire_events(loaded, small_frame(spark, event_id=["other"]))
+    assert loaded.read(tables.SILVER_EVENTS).count() == 1
+
+    for mart in tables.MARTS:
+        spark.sql(f"DROP VIEW copy.{mart.name}")
+    script = Path(loaded.root.removeprefix("file:"), "marts.sql").read_text()
+    for statement in script.split(";\n")[:-1]:
+        spark.sql(statement)
+    assert_names_are_current()
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(f"{loaded.root}/gold/event_summary")
+
+    log = loaded.read(tables.REFRESH_LOG).where("mart = 'event_summary'").orderBy("silver_version")
+    assert [(r["row_count"], r["rows_written"]) for r in rows_of(log)] == [(2, 2), (2, 1), (1, 1)]
+
+
+def test_adoption_sets_aside_what_breaks_a_constraint(warehouse, tmp_path):
+    whole = dict(run_id=FIRST, source_endpoint="/events", raw_payload="{}", ingested_at=MONDAY)
+    whole |= dict(series_id="7", event_id="1", market_id="1", is_primary=True)
+    raw = [dict(whole, row_id=2), dict(whole, row_id=3), dict(whole, row_id=1, raw_payload=None)]
+    data = {
+        tables.RAW_EVENTS: raw,
+        tables.RAW_MARKETS: raw,
+        tables.SILVER_SERIES: [whole],
+        tables.SILVER_EVENTS: [whole, whole, dict(whole, event_id="2", ingested_at=None)],
+        tables.SILVER_EVENT_SERIES: [whole, dict(whole, series_id="07")],
+        tables.SILVER_MARKETS: [dict(whole, condition_id=n, event_id=n) for n in "12"],
+    }
+    folder = write_folder(tmp_path / "data", data)
+    for _ in range(2):
+        report = by_key(adoption.adopt(warehouse, folder), "table_name")
+    assert {table: list(report[table.name].values())[1:] for table in data} == {
+        tables.RAW_EVENTS: [3, 1, 1, 0, 1],
+        tables.RAW_MARKETS: [3, 1, 1, 0, 1],
+        tables.SILVER_SERIES: [1, 0, 0, 0, 1],
+        tables.SILVER_EVENTS: [3, 1, 1, 0, 1],
+        tables.SILVER_EVENT_SERIES: [2, 0, 0, 1, 1],
+        tables.SILVER_MARKETS: [2, 0, 0, 1, 1],
+    }
+    winners = [warehouse.read(t).first().row_id for t in (tables.RAW_EVENTS, tables.RAW_MARKETS)]
+    assert winners == [2, 3] and warehouse.read(tables.MARKET_ENRICHED).count() == 1
+    rejects = by_key(warehouse.read(tables.ADOPTION_REJECTS), "table_name", "reason")
+    assert len(rejects) == 8
+    assert json.loads(rejects["silver_markets", "orphaned"]["row"])["condition_id"] == "2"
+    with pytest.raises(ValueError, match="already holds tables"):
+        adoption.adopt(warehouse, write_folder(tmp_path / "other", data))
+
+
 def test_start_up_opens_a_run_once_and_then_resumes_it(warehouse):
     assert ledger.open_or_resume(warehouse, MONDAY) == ("2026-04-20T07:00:00Z", "open", 0)
     (run,) = rows_of(warehouse.read(tables.ETL_RUNS))

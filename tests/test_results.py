@@ -17,7 +17,12 @@ GATED = {
     "warehouse_first_load",
     "warehouse_rebuild_from_bronze",
     "business_report",
+    "warehouse_late_catch_up",
+    "warehouse_adopt",
+    "warehouse_retire_events",
+    "gold_serving",
     "stream_warehouse_run",
+    "stream_gold_refresh",
 }
 
 
@@ -27,7 +32,7 @@ def run_side_by_side(spark, folder, names):
     def run(name):
         return rows_of(QUERIES[name](spark.newSession(), folder))
 
-    slowest_first = sorted(names, key=lambda name: not name.startswith(("stream_w", "warehouse")))
+    slowest_first = sorted(names, key=lambda name: not name.startswith(("stream", "warehouse")))
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in slowest_first}
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import count
 
@@ -13,10 +15,11 @@ import pytest
 from oddsmill import tables
 from oddsmill.ingest.market_merge import figures
 from oddsmill.quality.gate import QualityError
-from oddsmill.streaming import bronze, end_to_end, markets, responses
-from oddsmill.streaming.feed import Feed
+from oddsmill.quality.run_checks import RunRefused
+from oddsmill.streaming import bronze, end_to_end, findings, gold, markets, responses
+from oddsmill.streaming.feed import Feed, replay
 from tests import brute_force
-from tests.story import FIRST, FIRST_RUN, SECOND, response
+from tests.story import FIRST, FIRST_RUN, SECOND, SECOND_RUN, response
 from tests.support import arrow, assert_same_rows, by_key, rows_of, run_sql, utc
 
 
@@ -96,7 +99,7 @@ def test_copies_in_later_batches_count_once_in_their_window(warehouse, landing,
     assert_same_rows(warehouse.read(responses.FAILURE_WINDOWS), expected)
 
 
-def test_a_limit_to_lateness_closes_old_runs_and_windows(spark, warehouse, tmp_path):
+def test_responses_count_however_late_they_come(spark, warehouse, tmp_path):
     def event(number, day):
         body = [dict(id=number, markets=[dict(id=number)], series=[dict(id=number)])]
         run_id = f"2026-04-{day:02}T06:00:00Z"
@@ -108,14 +111,100 @@ def test_a_limit_to_lateness_closes_old_runs_and_windows(spark, warehouse, tmp_p
         "series": partial(responses.first_seen_series, str(tmp_path / "output")),
     }
     for name, job in jobs.items():
-        landing = Landing(spark, tmp_path / name, max_lateness="7 days")
+        landing = Landing(spark, tmp_path / name)
         landing.deliver(job, [event(1, day=1), event(2, day=20)])
         series = landing.deliver(job, [event(3, day=1), event(4, day=19)])
 
     merged = by_key(warehouse.read(responses.MERGED_MARKETS), "market_id")
-    assert merged.keys() == by_key(series, "series_id").keys() == {"1", "2", "4"}
-    windows = rows_of(warehouse.read(responses.FAILURE_WINDOWS))
-    assert [window["attempts"] for window in windows] == [1, 1, 1]
+    assert merged.keys() == by_key(series, "series_id").keys() == {"1", "2", "3", "4"}
+    windows = rows_of(warehouse.read(responses.FAILURE_WINDOWS).orderBy("window_start"))
+    assert [window["attempts"] for window in windows] == [2, 1, 1]
+
+
+def test_a_folder_of_several_files_is_replayed_where_it_lies(spark, warehouse, tmp_path):
+    folder = tmp_path / "api_responses.parquet"
+    folder.mkdir()
+    for row in FIRST_RUN:
+        pq.write_table(arrow(tables.API_RESPONSES, [row]), folder / f"{row['response_id']}.parquet")
+    starts = []
+
+    def job(feed):
+        starts.append([])
+        rows = feed.read(tables.API_RESPONSES).select("_metadata.file_path")
+        feed.drain_into(warehouse, rows, lambda _, batch: starts[-1].extend(batch.collect()))
+
+    replay(spark, str(tmp_path), [tables.API_RESPONSES], job)
+    assert [len(rows) for rows in starts] == [1, 2]
+    assert {row[0] for rows in starts for row in rows} == {f"file:{f}" for f in folder.iterdir()}
+
+
+def test_gold_stays_up_and_takes_in_what_lands_later(spark, warehouse, tmp_path):
+    folders = {table: tmp_path / table.name for table in tables.RAW_TABLES}
+
+    def land(table, row):
+        folders[table].mkdir(exist_ok=True)
+        pq.write_table(arrow(table, [row]), tmp_path / "incoming")
+        (tmp_path / "incoming").rename(folders[table] / f"{row['row_id']}.parquet")
+
+    def wait_for(title):
+        deadline = time.monotonic() + 300
+        while [row["event_title"] for row in rows_of(warehouse.read(tables.MARTS[0]))] != [title]:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.5)
+
+    def event(row_id, run_id, title):
+        payload = json.dumps(dict(id=9, title=title))
+        return dict(row_id=row_id, run_id=run_id, event_id="9", raw_payload=payload)
+
+    land(tables.RAW_SERIES, dict(row_id=1, run_id=FIRST, series_id="7", raw_payload='{"id": 7}'))
+    land(tables.RAW_EVENTS, event(1, FIRST, "Alpha v Beta"))
+    land(tables.RAW_MARKETS, raw_market(1, FIRST, "1", "9"))
+    landing = {table: str(folder) for table, folder in folders.items()}
+    feed = Feed(spark, landing, str(tmp_path / "progress"), interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(gold.keep_fresh, warehouse, feed)
+        try:
+            wait_for("Alpha v Beta")
+            land(tables.RAW_EVENTS, event(2, SECOND, "Alpha v Gamma"))
+            wait_for("Alpha v Gamma")
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    job.result()
+    assert [row["row_count"] for row in rows_of(warehouse.read(tables.REFRESH_LOG))] == [1] * 4
+
+
+def test_a_strict_stream_stops_before_silver_and_names_the_run(warehouse, landing):
+    with pytest.raises(RunRefused, match=f"{SECOND} stops at markets_unreadable"):
+        landing.deliver(partial(end_to_end.run, warehouse, strict=True), SECOND_RUN)
+    assert not warehouse.current().last_writes(tables.SILVER_TABLES)
+
+
+def assert_findings_as_in_batch(warehouse, landed):
+    data = {tables.API_RESPONSES: landed}
+    assert_same_rows(findings.audit(warehouse.read), brute_force.stream_constraint_audit(data))
+    orphans = run_sql("silver_orphans", brute_force.after_bronze_load(data))
+    assert_same_rows(warehouse.read(tables.ORPHANS), orphans)
+
+
+def test_orphans_and_conflicts_come_and_go_with_late_responses(warehouse, landing):
+    def event(number, run_id, chunk_no, conditions, **fields):
+        markets = [dict(id=n, conditionId=condition) for n, condition in enumerate(conditions)]
+        body = [dict(id=1, markets=markets, **fields)]
+        return response(number, run_id, "/events", body, chunk_no=chunk_no)
+
+    steps = [
+        ([event(1, FIRST, 5, "aa"), event(2, SECOND, 5, "b", closed="perhaps")], 0, 1),
+        ([event(3, FIRST, 4, "", closed="perhaps"), event(4, FIRST, 6, "ac")], 3, 0),
+        ([event(5, SECOND, 3, "")], 2, 0),
+    ]
+    so_far = []
+    for rows, *sizes in steps:
+        so_far += rows
+        landing.deliver(partial(end_to_end.run_to_silver, warehouse), rows)
+        assert [warehouse.read(t).count() for t in (tables.ORPHANS, tables.KEY_CONFLICTS)] == sizes
+        assert_findings_as_in_batch(warehouse, so_far)
 
 
 def test_nothing_is_called_missing_while_more_is_to_come(spark, warehouse, tmp_path):
@@ -192,6 +281,7 @@ def test_late_responses_retract_what_they_replace(warehouse, landing):
         for table in tables.SILVER_TABLES:
             assert_same_rows(warehouse.read(table).select(*table.columns), expected[table])
         assert [row["run_id"] for row in rows_of(warehouse.read(tables.QUARANTINE))] == quarantined
+    assert_findings_as_in_batch(warehouse, so_far)
 
 
 def test_the_stream_ends_like_the_batch_job(warehouse, landing, messy_data):
@@ -209,5 +299,6 @@ def test_the_stream_ends_like_the_batch_job(warehouse, landing, messy_data):
     for table, name in reports.items():
         expected = run_sql(name, landed)
         assert_same_rows(warehouse.read(table).select(*expected[0]), expected)
+    assert_findings_as_in_batch(warehouse, rows)
     ledger = rows_of(warehouse.read(tables.ETL_RUNS))
     assert all(r["status"] == "completed" and r["started_at"] < utc(2026, 4, 1) for r in ledger)
