@@ -60,7 +60,7 @@ def test_sample_sources_meet_their_targets(spark, sample_dir):
 
 def test_a_hot_source_is_drawn_in_key_order_however_it_is_partitioned(spark):
     make = random.Random(1)
-    sources = ["hot"] * 12 + ["Z", "a", "a", "é", "\U0001f600", "￿", None]
+    sources = ["hot"] * 12 + ["Z", "a", "a", "é", "\U0001f600", "\uffff", None]
     given = [(n, prose(make, make.randint(0, 90)), make.choice(sources)) for n in range(900)]
     plans = []
     for partitions in (1, 13):

@@ -46,7 +46,7 @@ def plain_spans(text):
 
 def test_patterns_match_leftmost_and_drop_short_finds():
     make = random.Random(1)
-    parts = ["token", "PassWord", "api_key", "apikey", "toKen", "ſecret", "=", ":", " = "]
+    parts = ["token", "PassWord", "api_key", "apikey", "to\u212aen", "ſecret", "=", ":", " = "]
     parts += ['"', "'", " ", "\t", "😀", "AKIA", "ABCDEFGH", "0123456789ab", "abc", "x", "."]
     texts = [drawn(make, parts, 25) for _ in range(5_000)]
     assert [pattern_spans(text) for text in texts] == [plain_spans(text) for text in texts]
