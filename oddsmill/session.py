@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Plans are described for the web page after every stage, even when it is off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
