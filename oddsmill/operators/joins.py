@@ -60,12 +60,9 @@ def salted_join(
     lanes = LANES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     sizes = facts.groupBy(*key).count() if sizes is None else sizes
     seen = Observation()
-    largest = stage(
-        sizes.select(F.struct(*key).alias("_hot"), "count")
-        .observe(seen, F.sum("count").alias("rows"), F.max("count").alias("most"))
-        .orderBy(F.desc("count"))
-        .limit(lanes)
-    )
+    measured = sizes.observe(seen, F.sum("count").alias("rows"), F.max("count").alias("most"))
+    frequent = measured.where(F.col("count") > MIN_ROWS_PER_LANE)
+    largest = stage(frequent.select(F.struct(*key).alias("_hot"), "count"))
     share = max((seen.get["rows"] or 0) / lanes, MIN_ROWS_PER_LANE)
     if (seen.get["most"] or 0) <= share:
         return facts.join(table, key, how)

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from oddsmill import Warehouse
+from oddsmill.operators import joins
 from oddsmill.sources import warehouse as storage
 from oddsmill.sources.scratch import Scratch, new_folder
 from oddsmill.sources.warehouse import WriteConflict
@@ -95,6 +96,21 @@ def test_the_newest_patch_wins_and_patches_merge_above_the_table(warehouse, monk
     assert content(warehouse, table) == sorted((*k, value) for k, value in expected.items())
 
 
+def test_a_read_by_key_passes_over_the_files_of_other_keys(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "PRUNE_FROM_BYTES", 0)
+    source = str(tmp_path / "source")
+    spark.range(0, 400, 1, 4).selectExpr("'a' AS run", "id", "'old' AS value").write.parquet(source)
+    with warehouse.transaction() as draft:
+        draft.create(BY_RUN, adopt=source)
+    write(warehouse, "patch", BY_RUN, ("a", 1, "new"))
+    write(warehouse, "patch", BY_RUN, ("a", 399, "elsewhere"))
+
+    found = warehouse.current().read(BY_RUN, ["a"], keys=spark.range(1, 3))
+    assert sorted(map(tuple, found.collect())) == [("a", 1, "new"), ("a", 2, "old")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "source/part-00000" in plan and "source/part-00003" not in plan
+
+
 def test_a_job_that_loses_the_race_for_a_version_takes_the_next(spark, warehouse, monkeypatch):
     publish_text, other = warehouse._files.publish_text, Warehouse(spark, warehouse.root)
 
