@@ -6,6 +6,7 @@ Bronze is partitioned by run, and a load reads and writes only the runs that it
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -34,11 +35,17 @@ log = logging.getLogger(__name__)
 _MARKET_CONTENT = ("raw_payload", "fetch_place", "quoted")
 
 
-def load(warehouse: Warehouse, responses: DataFrame, now: datetime | None = None) -> DataFrame:
+def load(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    now: datetime | None = None,
+    also: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
     """Publish the responses' documents and dead letters, and return each run's counters.
 
     A run may be loaded again, after a crash or with more responses: events and series that it
-    already has stay as they are, and its markets take the newly fetched payload.
+    already has stay as they are, and its markets take the newly fetched payload. `also` gets the
+    decoded responses while they are at hand, so that a report need not parse them again.
     """
     spark, now = warehouse.spark, now or utc_now()
     with warehouse.transaction() as draft, Scratch(spark) as scratch:
@@ -48,6 +55,7 @@ def load(warehouse: Warehouse, responses: DataFrame, now: datetime | None = None
             lambda: draft.patch(tables.LOAD_REPORT, failures.run_counters(decoded)),
             lambda: draft.patch(tables.STRAY_BODIES, stray_bodies(decoded)),
             *(partial(write, draft, decoded, runs, now) for write in _WRITERS.values()),
+            lambda: also and also(decoded),
         )
     log.info("bronze: loaded runs %s", ", ".join(runs))
     return counters

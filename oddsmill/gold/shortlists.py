@@ -1,7 +1,7 @@
 """The few mart rows that answer a business question, straight from silver.
 
-Where no mart is published, the winners are chosen on narrow columns. Only their ids come to the
-driver, as filters for the scans that fetch the wide columns and the titles.
+Where no mart is published, the winners are chosen on narrow columns. Only their ids are collected,
+as filters for the scans that fetch the wide columns and the titles.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ until the new ones have passed their checks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -44,24 +45,27 @@ def run(
     """
     started = now or utc_now()
     create_tables(warehouse)
-    runs = None if reload else ledger.runs_with_news(warehouse, responses)
-    if runs == []:
-        build(warehouse, strict=strict, renew=False, now=started)
-        publish.refresh(warehouse)
-        return warehouse.read(tables.LOAD_REPORT).limit(0)
-
-    responses = responses if reload else responses.where(F.col("run_id").isin(runs))
-    ledger.mark_running(warehouse, responses, started)
-    counters = load(warehouse, responses, started)
+    counters = None
+    runs = [] if reload else ledger.runs_with_news(warehouse, responses)
+    if reload or runs:
+        responses = responses.where(F.col("run_id").isin(runs) | reload)
+        ledger.mark_running(warehouse, responses, started)
+        counters = load(warehouse, responses, started)
     build(warehouse, strict=strict, renew=False, now=started)
     publish.refresh(warehouse)
+    if counters is None:
+        return warehouse.read(tables.LOAD_REPORT).limit(0)
     ledger.complete(warehouse, counters, now)
     ledger.note_loaded(warehouse, responses)
     return counters
 
 
 def resume(
-    warehouse: Warehouse, responses: DataFrame, strict: bool = False, now: datetime | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    strict: bool = False,
+    now: datetime | None = None,
+    with_decoded: Callable[[DataFrame], object] | None = None,
 ) -> str | None:
     """Finish the newest unfinished run with its own responses; return its id, if there is one."""
     start = ledger.unfinished(warehouse.read(tables.ETL_RUNS))
@@ -69,7 +73,7 @@ def resume(
         return None
 
     responses = responses.where(F.col("run_id") == start.run_id)
-    counters = load(warehouse, responses, now)
+    counters = load(warehouse, responses, now, with_decoded)
     build(warehouse, until=start.run_id, strict=strict, renew=False, now=now)
     publish.refresh(warehouse)
     resumed = warehouse.spark.range(1).select(F.lit(start.run_id).alias("run_id"))

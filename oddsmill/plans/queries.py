@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from oddsmill import tables
 from oddsmill.gold import publish, questions, views
 from oddsmill.ingest.id_list import ids_from_lines
-from oddsmill.ingest.responses import EVENTS_ENDPOINT, decode
+from oddsmill.ingest.responses import EVENTS_ENDPOINT, without_bodies
 from oddsmill.operators.grouping import tally
 from oddsmill.operators.rows import union_all
 from oddsmill.plans import adoption, jobs, retirement
 from oddsmill.silver.build import build
 from oddsmill.sources.folders import Reader, landed_responses, open_warehouse, reader
+from oddsmill.sources.scratch import stage
 
 _HISTORY_AND_SILVER = (*tables.RAW_TABLES, *tables.SILVER_TABLES)
 
@@ -89,26 +90,31 @@ def warehouse_resume_run(
     """Finish the run that crashed, and say of each of its entities what the second try did."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, jobs.STORED_TABLES)
     before, responses = warehouse.current(), landed_responses(spark, data_dir)
-    return _second_try(before.read, responses, jobs.resume(warehouse, responses))
+    fetched: list[DataFrame] = []
+    run_id = jobs.resume(
+        warehouse, responses, with_decoded=lambda rows: fetched.append(stage(without_bodies(rows)))
+    )
+    return _second_try(before.read, fetched, run_id)
 
 
-def _second_try(read_before: Reader, responses: DataFrame, run_id: str | None) -> DataFrame:
+def _second_try(read_before: Reader, fetched: list[DataFrame], run_id: str | None) -> DataFrame:
     in_run = F.col("run_id") == F.lit(run_id)
     key = ("run_id", "entity_type", "entity_id")
-    delivered = (
-        decode(responses.where(in_run & (F.col("endpoint") == EVENTS_ENDPOINT)))
+    delivered = [
+        decoded.where(F.col("endpoint") == EVENTS_ENDPOINT)
         .selectExpr(
             "run_id",
             "stack(3, 'event', document_ids, 'series', series_ids, 'market', market_ids)"
             " AS (entity_type, ids)",
         )
         .selectExpr("run_id", "entity_type", "explode(ids) AS entity_id", "1 AS delivered")
-    )
+        for decoded in fetched
+    ]
     stored = [
         read_before(table)
         .where(in_run)
-        .select("run_id", F.lit(entity_type), table.key[-1], F.lit(1))
-        .toDF(*key, "stored")
+        .select("run_id", F.lit(entity_type), table.key[-1], F.lit(1), F.lit(0))
+        .toDF(*key, "stored", "delivered")
         for entity_type, table in tables.RAW_BY_ENTITY_TYPE.items()
     ]
     action = (
@@ -117,7 +123,7 @@ def _second_try(read_before: Reader, responses: DataFrame, run_id: str | None) -
         .when(F.col("entity_type") == "market", "replaced")
         .otherwise("skipped")
     )
-    return tally([delivered, *stored], key).select(*key, action.alias("action"))
+    return tally([*delivered, *stored], key).select(*key, action.alias("action"))
 
 
 def warehouse_rebuild_from_bronze(

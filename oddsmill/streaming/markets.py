@@ -16,7 +16,7 @@ from oddsmill.silver import build, payloads
 from oddsmill.sources.scratch import Scratch
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming.feed import Feed
-from oddsmill.tables import MONEY, QUARANTINE, RAW_MARKETS, SILVER_MARKETS, TOTAL, Table
+from oddsmill.tables import MONEY, QUARANTINE, RAW_MARKETS, TOTAL, Table
 
 LATEST_MARKETS = Table(
     "streaming",
