@@ -46,3 +46,14 @@ def take_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame
     return rows.join(wanted, "key").select(
         F.inline(F.array_repeat("row", F.col("copies").cast("int")))
     )
+
+
+def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """The `size` rows with the least 64-bit hash `draw`, or all if there are fewer.
+
+    The rows are first thinned to about twice that many, so tasks do not each pass on a full sample.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(draw < int((2 * share - 1) * 2**63))
+    return rows.orderBy(draw).limit(size)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.llm.classes import with_leaders
+from oddsmill.llm.documents import hash_sample
 from oddsmill.llm.multi_index import ROWS_AT_ONCE, MultiIndex, fit_index, unit_vectors
 from oddsmill.operators.joins import lookup, salted_join
 from oddsmill.session import shuffle_partitions
@@ -129,10 +130,8 @@ def _distinct_vectors(embeddings: DataFrame, scratch: Scratch) -> tuple[DataFram
 def _fit(
     nodes: DataFrame, threshold: float, target_recall: float, sample_rows: int, cell_rows: int
 ) -> MultiIndex:
-    largest, total = nodes.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
-    # Thinning by hash first spares every task from sending a full sample to the driver.
-    draw = F.pmod(F.col("digest")[0], F.lit(total))
-    drawn = nodes.where(draw < 2 * sample_rows).orderBy("digest").limit(sample_rows)
+    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
+    drawn = hash_sample(nodes, F.col("digest")[0], sample_rows)
     lists = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     width = pc.mode(pc.list_value_length(lists))[0]["mode"].as_py()
     codewords = min(isqrt(largest // cell_rows), len(lists) // SAMPLE_ROWS_PER_CODEWORD) + 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.llm.documents import whole_text
+from oddsmill.llm.documents import hash_sample, whole_text
 from oddsmill.operators.ranking import top_per_group
 
 FOLDS = 5
@@ -35,7 +35,7 @@ def labelled_examples(
         .where("label = highest")
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    drawn = agreed.select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    drawn = hash_sample(agreed.select("doc_id", "label"), F.xxhash64("doc_id"), max_examples)
     text = whole_text()
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("lot"), *also)
     examples = rows.join(F.broadcast(drawn), "doc_id")
