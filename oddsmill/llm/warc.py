@@ -131,7 +131,7 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     gathered = (
         files.mapInArrow(_read_segments, from_arrow_schema(SEGMENTS))
         .groupBy("origin")
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"), F.min("file").alias("file"))
+        .agg(F.sort_array(F.collect_set(part)).alias("parts"), F.min("file").alias("file"))
     )
     schema = from_arrow_schema(RECORDS)
     return files.mapInArrow(_read_whole, schema).union(gathered.mapInArrow(_reassemble, schema))
@@ -248,9 +248,7 @@ def _read_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def restored() -> Iterator[dict]:
         for group in _rows(batches):
-            parts = group["parts"]
-            distinct = (part for part, last in zip(parts, [None, *parts]) if part != last)
-            pieces = [(dict(part["headers"]), part["block"]) for part in distinct]
+            pieces = [(dict(part["headers"]), part["block"]) for part in group["parts"]]
             yield {**_restore(pieces, group["file"]), "record_id": group["origin"]}
 
     return _batches(restored(), RECORDS, "payload")
