@@ -70,8 +70,8 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on at most `max_examples` of the `docs` that `labels` marks with 0 or 1.
 
-    See `labelled_examples` for how they are drawn. Their features are made on the executors and
-    fitted on the driver. `metadata` are categorical columns of `docs`, with null as a category.
+    See `labelled_examples` for how they are drawn. Only their features, not their texts, are
+    collected for the fit. `metadata` are categorical columns of `docs`, with null as a category.
     Without examples, every text scores one half.
     """
     examples = labelled_examples(docs, labels, label, max_examples, _tags(metadata).alias("tags"))

@@ -106,7 +106,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, with the labelled examples nearest to it."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
-    return score_toxicity(docs, model).select(*_verdict(settings.TOXIC_FROM), "evidence")
+    return score_toxicity(docs, model).select(*_prediction(settings.TOXIC_FROM), "evidence")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +133,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     model = fit_quality(docs, labels, metadata=[length_class()])
-    return score_quality(docs, model).select(*_verdict(settings.GOOD_FROM))
+    return score_quality(docs, model).select(*_prediction(settings.GOOD_FROM))
 
 
-def _verdict(threshold: float) -> list[Column]:
+def _prediction(threshold: float) -> list[Column]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return [F.col("doc_id"), is_held_out().alias("held_out"), F.col("score"), predicted]

@@ -1,7 +1,7 @@
 """Even shards that keep linked documents together, in built-in functions alone.
 
 This is balanced label propagation (Ugander and Backstrom, 2013). Linked documents start evenly
-spread. In each round they ask for the shard that holds most of their neighbours, and each pair of
+spread. In each step they ask for the shard that holds most of their neighbours, and each pair of
 shards admits the best requests up to a quota. Documents without links come last and level the
 shards out.
 """
@@ -43,7 +43,7 @@ def assign_shards(
     links: DataFrame,
     shards: int = 8,
     size: Column | None = None,
-    max_rounds: int = 10,
+    max_steps: int = 10,
     slack: float = 0.005,
 ) -> DataFrame:
     """Add `size`, `shard` and `slot`, cutting few of the undirected `links` (`a`, `b`) between ids.
@@ -76,7 +76,7 @@ def assign_shards(
         capacity = (1 + slack) * (linked_size + loose_size) / shards
 
         placed = scratch.stage(_level(nodes.where("lanes IS NOT NULL"), linked_size, [0] * shards))
-        placed = _propagate(placed, arcs, shards, capacity, max_rounds, scratch)
+        placed = _propagate(placed, arcs, shards, capacity, max_steps, scratch)
         filling = _level(nodes.where("lanes IS NULL"), loose_size, _loads(placed, shards))
         everyone = scratch.stage(placed.unionByName(filling))
 
@@ -100,7 +100,7 @@ def write_shards(assigned: DataFrame, location: str) -> None:
 def _arcs(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Both directions of each link as `node`, `neighbour` and `lane`; and each node's `lanes`.
 
-    The arcs into a hub are dealt into lanes here, once for all rounds.
+    The arcs into a hub are dealt into lanes here, once for all steps.
     """
     ends = links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b")
     both_ways = ends.selectExpr(
@@ -120,17 +120,17 @@ def _propagate(
     arcs: DataFrame,
     shards: int,
     capacity: float,
-    max_rounds: int,
+    max_steps: int,
     scratch: Scratch,
 ) -> DataFrame:
-    """Move nodes until none asks to, none is admitted, or the rounds are used up."""
+    """Move nodes until none asks to, none is admitted, or the steps are used up."""
     arcs = scratch.stage(arcs)
-    for round_no in range(max_rounds):
-        wishes, wishing = scratch.stage_counted(_wishes(placed, arcs, round_no))
+    for step in range(max_steps):
+        wishes, wishing = scratch.stage_counted(_wishes(placed, arcs, step))
         if not wishing:
             break
         room = [capacity - load for load in _loads(placed, shards)]
-        moves = _admit(scratch.stage(_still_gaining(wishes, arcs)), room, round_no)
+        moves = _admit(scratch.stage(_still_gaining(wishes, arcs)), room, step)
         moved, counted = scratch.stage_measured(
             placed.join(moves, "node", "left"), moves=F.count("target")
         )
@@ -150,10 +150,10 @@ def _neighbours(arcs: DataFrame, nodes: DataFrame, **facts: str) -> DataFrame:
     return arcs.join(in_lanes, ["neighbour", "lane"]).groupBy("node", *facts).count()
 
 
-def _wishes(placed: DataFrame, arcs: DataFrame, round_no: int) -> DataFrame:
+def _wishes(placed: DataFrame, arcs: DataFrame, step: int) -> DataFrame:
     """The nodes that have `gain` more neighbours in a `target` shard than in their own."""
     pulls = _neighbours(arcs, placed, target="shard").join(placed, "node")
-    strength = F.struct("count", F.xxhash64(F.lit(round_no), "node", "target"))
+    strength = F.struct("count", F.xxhash64(F.lit(step), "node", "target"))
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
     best = pulls.groupBy("node", "size", "lanes", "shard").agg(
         F.max_by("target", strength).alias("target"), (F.max("count") - at_home).alias("gain")
@@ -176,7 +176,7 @@ def _still_gaining(wishes: DataFrame, arcs: DataFrame) -> DataFrame:
     return revised.agg(gain.alias("gain")).where("gain > 0")
 
 
-def _admit(wishes: DataFrame, room: Sequence[float], round_no: int) -> DataFrame:
+def _admit(wishes: DataFrame, room: Sequence[float], step: int) -> DataFrame:
     """The `node` and `target` of the best wishes that fit the quota from one shard to another.
 
     The quota is what the two can swap, plus a share of the target's room.
@@ -189,7 +189,7 @@ def _admit(wishes: DataFrame, room: Sequence[float], round_no: int) -> DataFrame
     asked = wishes.groupBy(*route).agg(F.sum("size").alias("asked"))
     quotas = stage(asked.select(*route, quota.alias("quota")).hint("rebalance"))
 
-    draw = F.xxhash64(F.lit(round_no), "node")
+    draw = F.xxhash64(F.lit(step), "node")
     band = F.struct((-F.col("gain")).alias("rank"), hash_band(wishes, draw).alias("lot"))
     queued = totals_before(wishes, {"ahead": "size"}, band, [draw, "node"], route)
     admitted = lookup(queued, quotas, route, spread_by="node").where("ahead + size <= quota")

@@ -31,8 +31,8 @@ MEMO_WORD_LENGTH = 40
 def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
     """Add `n_tokens`, the number of pieces in each text's best unigram segmentation.
 
-    `model_file` is a SentencePiece model, read on the driver. It gives the normalisation, the
-    pieces and their scores, which are taken as a unigram model whichever way they were trained.
+    `model_file` is a SentencePiece model, which is sent to the tasks. It gives the normalisation,
+    the pieces and their scores, which are taken as a unigram model however they were trained.
     The rules are those of unigram tokenizers: of equal scores, the path with the longer last
     piece wins; an unknown character counts its UTF-8 bytes if the model falls back to bytes, and
     otherwise a run of them is one token. Special tokens in a text are ordinary text.

@@ -58,8 +58,8 @@ def test_propagation_finds_communities_when_every_document_is_linked(spark):
     docs = documents(spark, [(n, "x" * make.randint(50, 150)) for n in range(1_200)])
     links = small_frame(spark, **dict(zip("ab", map(list, zip(*pairs)))))
 
-    def cut_share(rounds):
-        rows = by_key(assign_shards(docs, links, 4, max_rounds=rounds, slack=0.02), "doc_id")
+    def cut_share(steps):
+        rows = by_key(assign_shards(docs, links, 4, max_steps=steps, slack=0.02), "doc_id")
         assert all(0.92 < load < 1.04 for load in loads(list(rows.values()), 4))
         return sum(rows[a]["shard"] != rows[b]["shard"] for a, b in pairs) / len(pairs)
 
