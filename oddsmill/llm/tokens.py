@@ -33,9 +33,9 @@ def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
 
     `model_file` is a SentencePiece model, which is sent to the tasks. It gives the normalisation,
     the pieces and their scores, which are taken as a unigram model however they were trained.
-    The rules are those of unigram tokenizers: of equal scores, the path with the longer last
-    piece wins; an unknown character counts its UTF-8 bytes if the model falls back to bytes, and
-    otherwise a run of them is one token. Special tokens in a text are ordinary text.
+    Scores are summed in double precision, and of equal sums the path with the longer last piece
+    wins, as in unigram tokenizers. An unknown character counts its UTF-8 bytes if the model falls
+    back to bytes, and otherwise a run of them is one token. Special tokens are ordinary text.
 
     Every row is counted on its own and nothing is shuffled. Null and empty texts count 0.
     """
