@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from oddsmill.sources.files import Files
 
+# For folders that only their writer announces, a `_SUCCESS` file is one more call to the storage.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -34,7 +37,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _write_and_read(spark: SparkSession, frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+    frame.write.options(**UNMARKED).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from oddsmill.operators.joins import files_with, matching, probably_matching
 from oddsmill.operators.rows import union_all
 from oddsmill.sources.files import Files
+from oddsmill.sources.scratch import UNMARKED
 from oddsmill.tables import Table
 
 # This many patches of one tier are merged into one of the next. So a row is rewritten only a few
@@ -250,7 +251,8 @@ class Transaction(Version):
         folder = f"{_table_folder(table)}/write={write}"
         typed = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.types.items()]
         typed.append(f"{REMOVED if REMOVED in rows.columns else 'false'} IS TRUE AS {REMOVED}")
-        rows.selectExpr(*typed).write.parquet(f"{self.root}/{folder}", partitionBy=table.partition)
+        writer = rows.selectExpr(*typed).write.options(**UNMARKED)
+        writer.parquet(f"{self.root}/{folder}", partitionBy=table.partition)
         if not table.partition:
             return [Part(folder, write, None, 0)]
         names = self.files.names(f"{self.root}/{folder}/{table.partition}=*")
