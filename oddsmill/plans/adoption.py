@@ -12,7 +12,7 @@ from oddsmill import tables
 from oddsmill.gold import publish
 from oddsmill.operators.joins import lookup
 from oddsmill.operators.rows import union_all
-from oddsmill.quality.constraints import PARENTS, REQUIRED, has_gap
+from oddsmill.quality.constraints import GENERATED, PARENTS, REQUIRED, has_gap
 from oddsmill.session import together
 from oddsmill.sources.files import Files
 from oddsmill.sources.folders import table_path
@@ -83,12 +83,13 @@ def _judged(draft: Transaction, scratch: Scratch, table: Table, data_dir: str) -
     place = F.struct(*precedence, "_metadata.file_path", "_metadata.row_index").alias("place")
     source = draft.spark.read.schema(table.schema).parquet(table_path(data_dir, table))
     rows = source.select("*", place)
-    complete = rows.where(~has_gap(table))
+    is_incomplete = has_gap(table, *GENERATED[table])
+    complete = rows.where(~is_incomplete)
 
     winner = (F.max if table in _LAST_WINS else F.min)("place").alias("winner")
     contested = complete.groupBy(*table.key).agg(winner, F.count("*").alias("n")).where("n > 1")
     rows = lookup(rows, scratch.stage(contested), table.key, spread_by="place")
-    reason = F.when(has_gap(table), "missing_value").when(F.expr("place != winner"), "repeated_key")
+    reason = F.when(is_incomplete, "missing_value").when(F.expr("place != winner"), "repeated_key")
     for parent in PARENTS.get(table, ()):
         key = list(parent.key)
         unknown = complete.select(key).distinct().join(draft.read(parent), key, "left_anti")

@@ -13,19 +13,27 @@ from oddsmill import tables
 from oddsmill.operators.rows import union_all
 from oddsmill.sources.folders import Reader
 
-_ENVELOPE = ("row_id", "source_endpoint", "ingested_at", "raw_payload")
+_ENVELOPE = ("source_endpoint", "ingested_at", "raw_payload")
 
 # The columns that may not be null, besides those of the key.
 REQUIRED = {
-    tables.ETL_RUNS: ("started_at", "status", *tables.COUNTERS),
+    tables.ETL_RUNS: ("started_at", "status"),
     tables.RAW_SERIES: _ENVELOPE,
     tables.RAW_EVENTS: _ENVELOPE,
     tables.RAW_MARKETS: ("event_id", *_ENVELOPE),
-    tables.FETCH_ERRORS: ("row_id", "endpoint", "error_type", "retry_count", "attempted_at"),
-    tables.SILVER_SERIES: ("ingested_at",),
-    tables.SILVER_EVENTS: ("ingested_at",),
+    tables.FETCH_ERRORS: ("endpoint", "error_type", "retry_count", "attempted_at"),
+    tables.SILVER_SERIES: (),
+    tables.SILVER_EVENTS: (),
     tables.SILVER_EVENT_SERIES: ("is_primary",),
-    tables.SILVER_MARKETS: ("market_id", "event_id", "ingested_at"),
+    tables.SILVER_MARKETS: ("market_id", "event_id"),
+}
+
+# The columns that a job fills in by itself. An adopted row has to bring them along.
+GENERATED = {
+    tables.ETL_RUNS: tables.COUNTERS,
+    **dict.fromkeys(tables.BRONZE_TABLES, ("row_id",)),
+    **dict.fromkeys(tables.SILVER_TABLES, ("ingested_at",)),
+    tables.SILVER_EVENT_SERIES: (),
 }
 
 # The tables whose keys a table's rows refer to.
@@ -35,9 +43,9 @@ PARENTS = {
 }
 
 
-def has_gap(table: tables.Table) -> Column:
-    """Whether a row is null in its key or another required column."""
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in (*table.key, *REQUIRED[table])))
+def has_gap(table: tables.Table, *also: str) -> Column:
+    """Whether a row is null in its key, a required column or one of the further columns."""
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in (*table.key, *REQUIRED[table], *also)))
 
 
 def violations(read: Reader) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 from oddsmill import tables
 from oddsmill.gold.questions import QUESTIONS
-from oddsmill.quality.constraints import PARENTS, REQUIRED
+from oddsmill.quality.constraints import GENERATED, PARENTS, REQUIRED
 from tests.support import Data, Rows, run_sql
 
 
@@ -170,7 +170,8 @@ def warehouse_late_catch_up(data: Data) -> Rows:
 def warehouse_adopt(data: Data) -> Rows:
     report, adopted = [], {}
     for table, required in REQUIRED.items():
-        complete = [r for r in data[table] if None not in map(r.get, (*table.key, *required))]
+        needed = (*table.key, *required, *GENERATED[table])
+        complete = [row for row in data[table] if None not in map(row.get, needed)]
         distinct = {tuple(map(row.get, table.key)): row for row in complete}
         adopted[table] = {
             key

@@ -23,7 +23,7 @@ def as_written(text):
 
 
 def data_files(warehouse):
-    root = Path(warehouse.root.removeprefix("file:"))
+    root = Path(warehouse.root.removeprefix("file:"), "parts")
     return {path: path.stat().st_mtime_ns for path in root.glob("bronze/*_by_date/**/*.parquet")}
 
 

@@ -33,7 +33,7 @@ def run_side_by_side(spark, folder, names):
         return rows_of(QUERIES[name](spark.newSession(), folder))
 
     slowest_first = sorted(names, key=lambda name: not name.startswith(("stream", "warehouse")))
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(8) as pool:
         return {name: pool.submit(run, name) for name in slowest_first}
 
 
