@@ -7,6 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Nullable throughout, as Parquet gives it back. Otherwise a join would cast it and shuffle again.
+KEY = "struct<unnamed: boolean, doc_id: long, content: long>"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table that a data folder keeps in the file or folder `<name>.parquet`."""
@@ -20,11 +23,8 @@ def whole_text() -> Column:
 
 def document_key(*also: str) -> Column:
     """What tells rows apart even where ids repeat or are null. Keys sort by id, null last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.col("doc_id").alias("doc_id"),
-        F.xxhash64(whole_text(), *also).alias("content"),
-    ).alias("key")
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text(), *also))
+    return key.cast(KEY).alias("key")
 
 
 def packed(docs: DataFrame, without: Collection[str] = ()) -> Column:
