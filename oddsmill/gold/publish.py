@@ -35,17 +35,19 @@ class Size(NamedTuple):
     rows_written: int
 
 
-def refresh(warehouse: Warehouse, which: Sequence[Table] = MARTS, gated: bool = True) -> None:
+def refresh(
+    warehouse: Warehouse, which: Sequence[Table] = MARTS, gated: bool = True, afresh: bool = False
+) -> None:
     """Bring marts up to one version of silver, publish them together and record their sizes.
 
-    The cost follows what changed since the last refresh. A failed quality gate, if `gated`, or a
-    repeated key in a mart raises `QualityError`.
+    The cost follows what changed since the last refresh, unless the marts are to be built `afresh`.
+    A failed quality gate, if `gated`, or a repeated key in a mart raises `QualityError`.
     """
     with warehouse.transaction() as draft, Scratch(warehouse.spark) as scratch:
-        stale = [mart for mart in which if not _is_current(draft, mart, gated)]
+        stale = [mart for mart in which if afresh or not _is_current(draft, mart, gated)]
         if stale:
             silver = cache(draft.read)
-            changes = _changes(warehouse, draft, stale, gated, scratch)
+            changes = None if afresh else _changes(warehouse, draft, stale, gated, scratch)
             if gated:
                 gate.enforce(silver, changes and changes.read)
 

@@ -22,7 +22,7 @@ def _published(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, *which: tables.Table
 ) -> Warehouse:
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, tables.SILVER_TABLES)
-    publish.refresh(warehouse, which, gated=False)
+    publish.refresh(warehouse, which, gated=False, afresh=True)
     return warehouse
 
 

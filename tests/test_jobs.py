@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from oddsmill import Warehouse, tables
 from oddsmill.bronze.load import load
 from oddsmill.gold import marts, publish
-from oddsmill.gold.queries import top_markets_by_volume24hr
+from oddsmill.gold.queries import gold_refresh, top_markets_by_volume24hr
 from oddsmill.monitoring import ledger
 from oddsmill.plans import adoption, jobs, retirement
 from oddsmill.quality.gate import QualityError
@@ -220,6 +220,14 @@ def test_plain_sql_finds_the_newest_marts_by_name(spark, loaded, monkeypatch):
     assert [(r["row_count"], r["rows_written"]) for r in rows_of(log)] == [(2, 2), (2, 1), (1, 1)]
 
 
+def test_a_second_rebuild_replaces_the_rows_under_a_name(spark, messy_dir, tmp_path):
+    for _ in range(2):
+        totals = by_key(gold_refresh(spark, messy_dir, str(tmp_path / "twice")), "mart")
+    for mart, row in totals.items():
+        assert spark.sql(f"SELECT * FROM twice.{mart}").count() == row["row_count"]
+    assert Warehouse(spark, str(tmp_path / "twice")).read(tables.REFRESH_LOG).count() == 4
+
+
 def test_adoption_sets_aside_what_breaks_a_constraint(warehouse, tmp_path):
     whole = dict(run_id=FIRST, source_endpoint="/events", raw_payload="{}", ingested_at=MONDAY)
     whole |= dict(series_id="7", event_id="1", market_id="1", is_primary=True)
