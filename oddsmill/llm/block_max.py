@@ -64,7 +64,8 @@ class BlockMaxIndex:
             best, scores = best[top], scores[top]
             waiting, step = waiting[step:], step * 4
             if len(best) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
+                wins_tie = (bounds[waiting] == scores[-1]) & (waiting * self.block_size < best[-1])
+                waiting = waiting[(bounds[waiting] > scores[-1]) | wins_tie]
         return best, scores
 
 

@@ -1,4 +1,4 @@
-"""Words and word shingles as 64-bit hashes, many texts at a time.
+"""Words, their stems and word shingles as 64-bit hashes, many texts at a time.
 
 A word is a run of letters and digits, in lower case. Punctuation and spacing play no part.
 """
@@ -30,14 +30,23 @@ def code_points(text: str) -> np.ndarray:
 
 def hash_words(texts: Sequence[str]) -> list[np.ndarray]:
     """For each text, a hash of each of its words in order."""
+    return [forms[0] for forms in hash_stems(texts, ())]
+
+
+def hash_stems(texts: Sequence[str], lengths: Sequence[int]) -> list[np.ndarray]:
+    """For each text a column per word: its hash, then those of its stems of the given `lengths`.
+
+    A stem is a word's beginning, and hashes unlike the whole word that it spells. A word that is
+    too short for a stem stands for itself there.
+    """
     lowered = [text.lower() for text in texts]
-    places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    places, hashes = [np.empty(0, np.int64)], [np.empty((1 + len(lengths), 0), np.uint64)]
     for stretch in STRETCH.finditer("\n".join(lowered)):
-        starts, sums = _word_polynomials(code_points(stretch[0]))
+        starts, sums = _word_polynomials(code_points(stretch[0]), lengths)
         places.append(starts + stretch.start())
         hashes.append(_mixed(sums))
     ends = np.cumsum([len(text) + 1 for text in lowered])
-    return np.split(np.concatenate(hashes), np.concatenate(places).searchsorted(ends))[:-1]
+    return np.hsplit(np.hstack(hashes), np.concatenate(places).searchsorted(ends))[:-1]
 
 
 def hash_shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -57,15 +66,20 @@ def find_sorted(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return places[known.take(places, mode="clip") == hashes]
 
 
-def _word_polynomials(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts, and its characters as a polynomial in `BASE` modulo 2 ** 64."""
+def _word_polynomials(codes: np.ndarray, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and the word and its stems as polynomials in `BASE` mod 2 ** 64."""
     alphabet = np.arange(codes.max() + 1, dtype=np.uint32)
     letters = (alphabet * np.char.isalnum(alphabet.view("U1"))).take(codes)
-    starts = np.flatnonzero(np.diff(letters > 0, prepend=False))[::2]
+    borders = np.flatnonzero(np.diff(letters > 0, prepend=False, append=False))
+    starts, ends = borders[::2], borders[1::2]
     powers = np.full(len(codes), BASE, np.uint64).cumprod()
+    running = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(letters * powers, out=running[1:])
     # Dividing by the power at a word's start makes its value the same wherever it stands.
     inverses = powers[len(codes) - 1 - starts] * np.uint64(pow(BASE, -len(codes), 1 << 64))
-    return starts, np.add.reduceat(letters * powers, starts) * inverses
+    cuts = np.array([ends + 1, *(starts + length for length in lengths)])
+    is_stem = cuts <= ends
+    return starts, (running.take(np.minimum(cuts, ends)) - running[starts]) * inverses + is_stem
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -14,7 +14,6 @@ from oddsmill.llm import block_max
 from oddsmill.llm.block_max import BlockMaxIndex
 from oddsmill.llm.queries import toxicity_scores
 from oddsmill.llm.toxicity import fit_toxicity, score_toxicity
-from oddsmill.llm.words import hash_words
 from tests.llm.corpus import assert_passed_on, documents, odd_rows, prose, with_clashes
 from tests.support import by_key, rows_of, small_frame
 
@@ -53,8 +52,9 @@ def test_search_is_exact_with_ties_and_empty_vectors(k):
         assert (numbers.tolist(), scores.tolist()) == (best.tolist(), products[best].tolist())
 
 
-def test_blocks_that_cannot_reach_the_top_stay_closed(monkeypatch):
-    index = BlockMaxIndex([sparse(np.array([1 / n])) for n in range(1, 10_000)], 1)
+@pytest.mark.parametrize("decay", [1, 0], ids=["falling", "tied"])
+def test_blocks_that_cannot_reach_the_top_stay_closed(monkeypatch, decay):
+    index = BlockMaxIndex([sparse(np.array([1 / n**decay])) for n in range(1, 10_000)], 1)
     spans, read = block_max._spans, []
 
     def counting(starts, rows):
@@ -75,8 +75,20 @@ def test_unlabelled_documents_are_scored_with_evidence(spark, corpus, model):
             assert set(row["text"].split()[-2:]) & set(corpus[nearest["example"]][1].split())
 
 
+def test_inflections_that_no_example_has_are_caught(model):
+    plain = prose(random.Random(2))
+    (inflected, _), (clean, _) = model.findings([f"{plain} grumpkinesses wazzocking", plain])
+    assert clean < 0.1 and inflected > 0.5
+
+
+def test_padding_does_not_hide_abuse(model):
+    padded = [f"{prose(random.Random(3), n)} {' '.join(INSULTS[:2])}" for n in (200, 100_000)]
+    (short, _), (long, _) = model.findings(padded)
+    assert short == long > 0.5
+
+
 def test_document_frequencies_cover_unlabelled_documents_too(corpus, model):
-    term = model.vocabulary.tolist().index(hash_words(INSULTS[:1])[0][0])
+    [((term,), _)] = model.vocabulary.count(INSULTS[:1])
     holders = sum(INSULTS[0] in text for _, text in corpus)
     assert model.idf[term] == pytest.approx(1 + math.log((1 + len(corpus)) / (1 + holders)))
 

@@ -7,7 +7,7 @@ import random
 import pyarrow as pa
 
 from oddsmill.llm import batches
-from oddsmill.llm.words import hash_shingles, hash_words, split_words
+from oddsmill.llm.words import hash_shingles, hash_stems, hash_words, split_words
 from tests.llm.corpus import odd_rows, prose
 
 
@@ -20,6 +20,16 @@ def test_equal_words_and_only_they_hash_alike_wherever_they_stand():
     assert len(pairs) == len({word for word, _ in pairs}) == len({value for _, value in pairs})
 
 
+def test_stems_hash_alike_exactly_where_they_are_spelt_alike():
+    texts = [prose(random.Random(1), 30_000), "", "Über übel üb ü"]
+    pairs = set()
+    for text, forms in zip(texts, hash_stems(texts, (2, 4)), strict=True):
+        for word, hashes in zip(split_words(text), forms.T.tolist(), strict=True):
+            stems = (f"{word[:length]}-" if len(word) >= length else word for length in (2, 4))
+            pairs |= set(zip((word, *stems), hashes, strict=True))
+    assert len(pairs) == len({form for form, _ in pairs}) == len({value for _, value in pairs})
+
+
 def test_shingles_depend_on_order_and_need_enough_words():
     (hashes,) = hash_words(["A b, a B; b a"])
     shingles = hash_shingles(hashes, 2).tolist()
