@@ -4,11 +4,15 @@ Equal vectors are merged first. Each distinct one lives in its nearest cell of t
 visits the next nearest, as far as the target recall needs. A cell's residents and visitors meet in
 one task and are verified by exact cosine. A crowded cell is cut into tiles of bounded size, and a
 tile reports link counts and a spanning forest, never its pairs.
+
+The vectors within half a link's angle of a crowded cell's centre are its core. By the triangle
+inequality they all link with each other, so those links are counted without a cosine. A tight
+group of near copies then costs in proportion to its size.
 """
 
 from __future__ import annotations
 
-from math import isqrt
+from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,8 @@ from oddsmill.sources.scratch import Scratch, stage
 SAMPLE_ROWS_PER_CODEWORD = 8
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 128, 1_024
 SCOPE = ["label", "width", "cell"]
+# Far above the rounding error of a cosine, so that no link within a core can be false.
+CORE_MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
@@ -59,7 +65,10 @@ def near_duplicate_vectors(
             .select("*", F.posexplode("cells").alias("turn", "cell"))
             .withColumn("resident", F.col("turn") == 0)
         )
-        found = scratch.stage(_verify(_tiles(visits, count, scratch), threshold))
+        block_rows = _block_rows(visits, count)
+        visits = _with_cores(visits, threshold, block_rows, scratch)
+        visits = _with_crowds(visits, block_rows, scratch)
+        found = scratch.stage(_verify(_tiles(visits), threshold).union(_core_links(visits)))
         links = found.where("node != root").selectExpr("node AS a", "root AS b")
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         n_links = F.col("count") - 1 + F.coalesce("links", F.lit(0))
@@ -93,9 +102,10 @@ def link_recall(
         queries = _distinct_vectors(embeddings.where(is_query), scratch)[0]
         queries = queries.withColumn("node", -1 - F.col("node"))
         visits = nodes.union(queries).withColumns(
-            {"cell": F.lit(0), "resident": F.col("node") >= 0}
+            {"cell": F.lit(0), "resident": F.col("node") >= 0, "core": F.lit(False)}
         )
-        tiles = _tiles(visits, count, scratch).where("meets_visitors")
+        visits = _with_crowds(visits, _block_rows(visits, count), scratch)
+        tiles = _tiles(visits).where("meets_visitors")
         degrees = _verify(tiles, threshold).groupBy("node").agg(F.sum("links").alias("links"))
         others = F.sum(F.col("count") * (F.col("links") - 1))
         true_links = queries.join(degrees, "node").agg(others).first()[0]
@@ -157,31 +167,113 @@ def _cells(index: MultiIndex) -> Column:
     return F.arrow_udf(route, "array<int>")("embedding")
 
 
-def _tiles(visits: DataFrame, vectors: int, scratch: Scratch) -> DataFrame:
-    """Copy each visit to the tiles of its cell where its `block` meets another, `low` with `high`.
-
-    A cell that is not crowded is one block. In the others, the residents' blocks come first, and
-    blocks of visitors do not meet each other.
-    """
+def _block_rows(visits: DataFrame, vectors: int) -> int:
+    """The rows of a block. A cell with more than two blocks' worth is crowded."""
     share = vectors // shuffle_partitions(visits.sparkSession)
-    block_rows = min(max(share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    return min(max(share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+
+
+def _with_cores(
+    visits: DataFrame, threshold: float, block_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Add whether each visit lies in the `core` of a crowded cell."""
+    sizes = visits.groupBy(*SCOPE).count().where(F.col("count") > 2 * block_rows)
+    crowded, crowds = scratch.stage_counted(sizes.select(SCOPE).hint("rebalance"))
+    if not crowds:
+        return visits.withColumn("core", F.lit(False))
+
+    direction = _direction(F.col("embedding").cast("array<double>"))
+    centres = scratch.stage(
+        lookup(visits, crowded, SCOPE, spread_by="node", how="inner")
+        .select(*SCOPE, F.posexplode(direction).alias("axis", "value"))
+        .groupBy(*SCOPE, "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy(*SCOPE)
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("total"))
+        .select(*SCOPE, _direction(F.col("total")).alias("centre"))
+        .hint("rebalance")
+    )
+    is_core = _dot(direction, F.col("centre")) >= sqrt((1 + threshold) / 2) + CORE_MARGIN
+    centred = lookup(visits, centres, SCOPE, spread_by="node")
+    core = F.when(F.isnotnull("centre"), is_core).eqNullSafe(True)
+    return centred.withColumn("core", core).drop("centre")
+
+
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def _direction(vector: Column) -> Column:
+    """The vector at length 1. Scaling it first keeps the squares from overflowing or vanishing."""
+
+    def divided(values: Column, divisor: Column) -> Column:
+        divisors = F.array_repeat(divisor, F.size(vector))
+        return F.zip_with(values, divisors, lambda a, b: F.try_divide(a, b))
+
+    scaled = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
+    return divided(scaled, F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, a: total + a * a)))
+
+
+def _with_crowds(visits: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
+    """Add to the visits of each crowded cell its `rows`, its blocks and the totals of its core."""
+    resident, core = F.col("resident"), F.col("core")
+    kinds = {
+        "home_rim": resident & ~core,
+        "home_core": resident & core,
+        "away_rim": ~resident & ~core,
+        "away_core": ~resident & core,
+    }
     cells = visits.groupBy(*SCOPE).agg(
         F.count("*").alias("rows"),
-        F.ceil(F.count_if("resident") / block_rows).alias("home_blocks"),
-        F.ceil(F.count_if(~F.col("resident")) / block_rows).alias("away_blocks"),
+        *(F.ceil(F.count_if(holds) / block_rows).alias(kind) for kind, holds in kinds.items()),
+        F.sum(F.when(core, F.col("count"))).alias("core_rows"),
+        F.sum(F.when(resident & core, F.col("count"))).alias("core_residents"),
+        F.min(F.when(resident & core, F.col("node"))).alias("core_root"),
     )
     crowded = scratch.stage(cells.where(F.col("rows") > 2 * block_rows).hint("rebalance"))
+    return lookup(visits, crowded, SCOPE, spread_by="node")
+
+
+def _core_links(visits: DataFrame) -> DataFrame:
+    """What `_verify` would report on each core. Two visitors meet in another cell, not here."""
+    return visits.where("core_root IS NOT NULL AND core").selectExpr(
+        "node", "if(resident, core_rows - count, core_residents) AS links", "core_root AS root"
+    )
+
+
+def _tiles(visits: DataFrame) -> DataFrame:
+    """Copy each visit to the tiles of its cell where its `block` meets another, `low` with `high`.
+
+    A cell that is not crowded is one block. In the others the residents' blocks come first, and
+    the rim before the core. Blocks do not meet if both hold visitors or both lie in the core.
+    """
+
+    def blocks(start: Column, count: Column) -> Column:
+        return F.slice(F.sequence(start, start + count), 1, count.cast("int"))
 
     is_whole = F.isnull("rows")
-    home, away = F.coalesce("home_blocks", F.lit(1)), F.coalesce("away_blocks", F.lit(0))
+    home = F.col("home_rim") + F.col("home_core")
+    away = F.col("away_rim") + F.col("away_core")
+    resident, core, zero = F.col("resident"), F.col("core"), F.lit(0)
     lot = F.col("digest")[1]
-    at_home = is_whole | F.col("resident")
-    block = F.when(at_home, F.pmod(lot, home)).otherwise(home + F.pmod(lot, away))
-    partners = F.sequence(F.lit(0), F.when(at_home, home + away).otherwise(home) - 1)
+    block = (
+        F.when(is_whole, zero)
+        .when(resident & ~core, F.pmod(lot, "home_rim"))
+        .when(resident, F.col("home_rim") + F.pmod(lot, "home_core"))
+        .when(~core, home + F.pmod(lot, "away_rim"))
+        .otherwise(home + F.col("away_rim") + F.pmod(lot, "away_core"))
+    )
+    home_rim = blocks(zero, F.col("home_rim"))
+    partners = (
+        F.when(is_whole, F.array(zero))
+        .when(resident & ~core, blocks(zero, home + away))
+        .when(resident, F.concat(home_rim, blocks(home, F.col("away_rim"))))
+        .when(~core, blocks(zero, home))
+        .otherwise(home_rim)
+    )
     return (
-        lookup(visits, crowded, SCOPE, spread_by="node")
-        .where(home > 0)
-        .withColumns({"block": block, "partner": F.explode(partners)})
+        visits.withColumn("block", block)
+        .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .withColumn("meets_visitors", is_whole | (F.col("high") >= home))
     )

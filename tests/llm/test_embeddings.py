@@ -53,6 +53,43 @@ def test_links_and_classes_are_those_of_brute_force(spark, planted, monkeypatch)
     ]
 
 
+def test_a_core_that_spans_cells_has_the_links_of_brute_force(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    spread = random.choice([0.002, 0.02, 0.06], (700, 1), p=[0.6, 0.2, 0.2])
+    vectors = np.eye(16)[0] + spread * random.normal(size=(700, 16))
+    # The border runs through the middle of the crowd, and all of the lesser cell visit the other.
+    halves = F.when(F.col("embedding")[1] < 0, F.lit([0, 1])).otherwise(F.lit([1]))
+    monkeypatch.setattr(embeddings, "_cells", lambda index: halves)
+    monkeypatch.setattr(embeddings, "MAX_BLOCK_ROWS", 50)
+    vectors = np.concatenate([vectors, vectors[:40]])
+    scales = np.tile([1.0, 1e300, 1e-300, 7.0], len(vectors) // 4)[:, None]
+    rows = [(number, vector, 0) for number, vector in enumerate((vectors * scales).tolist())]
+
+    got = by_key(near_duplicate_vectors(vectors_frame(spark, rows)), "vec_id")
+    close = unit(vectors) @ unit(vectors).T >= 0.98
+    classes = least_reachable(range(len(rows)), zip(*close.nonzero()))
+    assert {key: (row["n_links"], row["component_id"]) for key, row in got.items()} == {
+        number: (close[number].sum() - 1, first) for number, first in classes.items()
+    }
+
+
+def test_a_tight_crowd_costs_in_proportion_to_its_size(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    crowd, strangers = 1 + random.normal(0, 0.01, (4_000, 16)), random.normal(size=(20, 16))
+    rows = [(n, vector, 0) for n, vector in enumerate([*crowd.tolist(), *strangers.tolist()])]
+    verify, copied = embeddings._verify, []
+
+    def counting(tiles, threshold):
+        copied.append(tiles.count())
+        return verify(tiles, threshold)
+
+    monkeypatch.setattr(embeddings, "_verify", counting)
+    monkeypatch.setattr(embeddings, "MAX_BLOCK_ROWS", 100)
+    got = by_key(near_duplicate_vectors(vectors_frame(spark, rows)), "vec_id")
+    assert {(got[n]["n_links"], got[n]["component_id"]) for n in range(4_000)} == {(3_999, 0)}
+    assert sum(copied) < 2 * len(rows)
+
+
 @pytest.mark.parametrize("target, least, most", [(0.999, 0.99, 1), (0.01, 0.3, 0.9)])
 def test_recall_follows_its_target_and_is_measured_right(spark, planted, target, least, most):
     rows, close = planted
