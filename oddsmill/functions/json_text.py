@@ -69,7 +69,9 @@ def _from_whole_json(json: Column, sql_type: str, end: str = f'"{_END}"') -> Col
         intact = parsed["corrupt"].isNull() & F.get(values, 1).cast("string").contains(_END)
         return F.when(intact, F.struct(F.get(values, 0).alias("value")))
 
-    return bind(F.from_json(wrapped, f"{_END} array<{sql_type}>, corrupt string", _STRICT), unwrap)
+    # Variants are built by recursion, so for them the limit on nesting protects the task's stack.
+    options = _STRICT if "variant" in sql_type else {**_STRICT, "maxNestingDepth": _NO_LIMIT}
+    return bind(F.from_json(wrapped, f"{_END} array<{sql_type}>, corrupt string", options), unwrap)
 
 
 def object_fields(

@@ -196,3 +196,10 @@ def test_size_makes_no_payload_unreadable(spark):
     )
     assert described["readable"] and len(described["description"]) == len(long)
     assert numbered["readable"]
+
+
+def test_a_deeply_nested_extra_field_makes_no_market_unreadable(spark):
+    start = f'{{"id": 1, "_event_id": 2, "extra": {"[" * 50_000}'
+    whole, unclosed = read(spark, payloads.MARKETS, [start + "]" * 50_000 + "}", start + "]}"])
+    assert whole["readable"] and (whole["market_id"], whole["event_id"]) == ("1", "2")
+    assert unclosed["bad_columns"] == ["raw_payload"]
