@@ -41,11 +41,8 @@ def annotate(docs: DataFrame, findings: Column) -> DataFrame:
 
 
 def take_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One row of `docs` for each `key` in `wanted`, repeated as often as its `copies` says."""
-    rows = docs.select(key, packed(docs)).dropDuplicates(["key"])
-    return rows.join(wanted, "key").select(
-        F.inline(F.array_repeat("row", F.col("copies").cast("int")))
-    )
+    """Add to each `key` in `wanted` one `row` of `docs` that has it."""
+    return docs.select(key, packed(docs)).dropDuplicates(["key"]).join(wanted, "key")
 
 
 def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:

@@ -78,9 +78,10 @@ def near_duplicate_vectors(
             .select("digest", "leader", n_links.alias("n_links"))
             .where("n_links > 0")
         )
-        rows = embeddings.select("vec_id", F.when(_is_usable(), _digest()).alias("digest"))
+    digests = embeddings.select("vec_id", F.when(_is_usable(), _digest()).alias("digest"))
+    rows = stage(digests.withColumn("serial", F.monotonically_increasing_id()))
     component_id = F.coalesce("leader", "vec_id")
-    return salted_join(stage(rows), linked, ["digest"], spread_by="vec_id").select(
+    return salted_join(rows, linked, ["digest"], spread_by="serial").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),

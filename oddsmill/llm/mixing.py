@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from oddsmill.llm.crowds import number_crowds
 from oddsmill.llm.documents import document_key, take_documents, whole_text
 from oddsmill.operators.joins import lookup
 from oddsmill.operators.ranking import number_rows, totals_before
@@ -21,6 +22,7 @@ from oddsmill.session import shuffle_partitions
 from oddsmill.sources.scratch import stage
 
 LEAST_QUALITY = 1e-9
+COPIES_PER_LANE = 1_000
 
 
 def word_count() -> Column:
@@ -63,7 +65,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive, finite weight gives nothing, and
     its repeated weights add up. Null and negative sizes are 0. Rows without a positive, finite
-    quality are drawn last. Repeated rows all count and are drawn next to each other.
+    quality are drawn last. Repeated rows all count. They are drawn next to each other, unless they
+    are a crowd as `number_crowds` defines it, in which each row has a draw of its own.
     """
     if budget_share < 0 or not 0 < max_epochs < inf:
         raise ValueError("budget_share must not be negative, and max_epochs positive and finite")
@@ -79,7 +82,9 @@ def plan_mix(
     )
     targets = _targets(rows, weights, budget_share, max_epochs)
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 12) + 0.5) / float(1 << 52)
+    numbered = number_crowds(rows, "key", ["size", "quality"])
+    rows = numbered.withColumn("lot", F.xxhash64(F.lit(seed), "key", "row_no"))
+    uniform = (F.shiftrightunsigned("lot", 12) + 0.5) / float(1 << 52)
     draw = -F.log(uniform) / F.greatest(_if_positive("quality"), F.lit(LEAST_QUALITY))
     # Whatever the qualities, the logarithm of a draw has a density of at most 1/e. So each band
     # holds less than a partition's share of even the largest source.
@@ -90,7 +95,7 @@ def plan_mix(
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     remainder = F.col("target") - epochs * F.col("source_size")
     copies = epochs + (F.col("ahead") + F.col("size") / 2 < remainder).cast("long")
-    return lookup(queued, targets, ["origin"], spread_by="key").select(
+    return lookup(queued, targets, ["origin"], spread_by="lot").select(
         "key.doc_id",
         "origin.source",
         "key",
@@ -106,10 +111,19 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: each row of `docs` as often as their `plan_mix` takes it.
 
-    Rows that agree in id, source and text are all stood for by one of them.
+    Rows that agree in id, source and text are all stood for by one of them. If it has more than
+    `COPIES_PER_LANE` copies, they are made by several tasks.
     """
-    wanted = plan.where("copies > 0").groupBy("key").agg(F.sum("copies").alias("copies"))
-    return take_documents(docs, document_key("source"), wanted)
+    seen = Observation()
+    totals = plan.where("copies > 0").groupBy("key").agg(F.sum("copies").alias("copies"))
+    wanted = stage(totals.observe(seen, F.max("copies").alias("most")))
+    starts = F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_LANE))
+    taken = take_documents(docs, document_key("source"), wanted)
+    lanes = taken.withColumn("start", F.explode(starts))
+    if (seen.get["most"] or 0) > COPIES_PER_LANE:
+        lanes = lanes.repartition(shuffle_partitions(docs.sparkSession), "key", "start")
+    end = F.least("copies", F.col("start") + COPIES_PER_LANE - 1)
+    return lanes.select("row", F.explode(F.sequence("start", end))).select("row.*")
 
 
 def _targets(

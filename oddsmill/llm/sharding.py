@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsmill.llm.crowds import number_crowds
 from oddsmill.llm.documents import packed, whole_text
 from oddsmill.operators.joins import MIN_ROWS_PER_LANE, lookup, salted_join
 from oddsmill.operators.ranking import hash_band, totals_before
@@ -31,10 +32,11 @@ def links_by(docs: DataFrame, shared: Column) -> DataFrame:
 
     A group of n documents has n - 1 links. Null values and null ids link with nothing.
     """
-    rows = stage(docs.select(F.col("doc_id").alias("a"), shared.alias("shared")).dropna())
+    named = docs.select(F.col("doc_id").alias("a"), shared.alias("shared")).dropna()
+    rows = stage(named.withColumn("serial", F.monotonically_increasing_id()))
     groups = rows.groupBy("shared").agg(F.min("a").alias("b"), F.count("*").alias("count"))
     firsts = groups.where("count > 1").drop("count")
-    joined = salted_join(rows, firsts, ["shared"], spread_by="a", how="inner", sizes=groups)
+    joined = salted_join(rows, firsts, ["shared"], spread_by="serial", how="inner", sizes=groups)
     return joined.where("a != b").select("a", "b")
 
 
@@ -52,18 +54,15 @@ def assign_shards(
     mean by the share `slack`, give or take single documents. A group too large for that is split.
     Slots count from 0 without gaps in each shard, in a shuffled order that reruns repeat.
 
-    Rows with one id share a shard and get a slot each, the smaller first. Rows with a null id have
-    no links. Null and negative sizes are 0. Links that repeat, loop or name no document are
-    ignored. A document stays where it is unless another shard has more of its neighbours.
+    Rows with one id share a shard and get a slot each, the smaller first. If they are a crowd, as
+    `number_crowds` defines it, they are placed one by one and without links. Rows with a null id
+    have no links either. Null and negative sizes are 0. Links that repeat, loop or name no document
+    are ignored. A document stays where it is unless another shard has more of its neighbours.
     """
     if shards < 1 or slack < 0:
         raise ValueError("shards must be at least 1, and slack must not be negative")
     size = F.greatest((stored_bytes() if size is None else size).cast("long"), F.lit(0))
-    rows = docs.select(
-        packed(docs, without=("size", "shard", "slot")),
-        size.alias("size"),
-        F.coalesce("doc_id", F.xxhash64(size)).alias("node"),
-    )
+    rows = _with_nodes(docs, size)
     with Scratch(docs.sparkSession) as scratch:
         arcs, lanes = _arcs(links, scratch)
         merged = rows.groupBy("node").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
@@ -97,6 +96,19 @@ def write_shards(assigned: DataFrame, location: str) -> None:
     ordered.write.partitionBy("shard").parquet(location)
 
 
+def _with_nodes(docs: DataFrame, size: Column) -> DataFrame:
+    """Each `row` with its `size` and its `node`, whose rows move between the shards as one."""
+    rows = docs.select(
+        packed(docs, without=("size", "shard", "slot")),
+        size.alias("size"),
+        F.struct(F.col("doc_id").alias("doc_id")).alias("id"),
+    )
+    numbered = number_crowds(rows, "id", ["size", F.xxhash64(F.col("row").cast("string"))])
+    alone = F.when(F.isnotnull("row_no"), F.xxhash64(F.lit("crowd"), "row_no"))
+    node = F.coalesce(alone, "id.doc_id", F.xxhash64("size"))
+    return numbered.select("row", "size", node.alias("node"))
+
+
 def _arcs(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Both directions of each link as `node`, `neighbour` and `lane`; and each node's `lanes`.
 

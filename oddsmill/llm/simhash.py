@@ -54,7 +54,8 @@ def near_duplicate_texts(
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
-    rows = stage(docs.select(document_key(), fingerprint(shingle_words).alias("node")))
+    printed = docs.select(document_key(), fingerprint(shingle_words).alias("node"))
+    rows = stage(printed.withColumn("serial", F.monotonically_increasing_id()))
     with Scratch(docs.sparkSession) as scratch:
         nodes = scratch.stage(
             rows.groupBy("node").agg(F.min("key").alias("first"), F.count("*").alias("count"))
@@ -62,7 +63,7 @@ def near_duplicate_texts(
         links = hamming_links(nodes.select("node"), max_distance, scratch)
         led = with_leaders(nodes, links, scratch).where("count > 1 OR leader != first")
         leaders = stage(led.select("node", "leader"))
-        classed = salted_join(rows, leaders, ["node"], spread_by="key", sizes=nodes)
+        classed = salted_join(rows, leaders, ["node"], spread_by="serial", sizes=nodes)
     leader = F.coalesce("leader", "key")
     return classed.select(
         "key.doc_id",
@@ -78,8 +79,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class of `near_duplicate_texts`: that with the smallest id."""
     kept = near_duplicate_texts(docs, shingle_words, max_distance).where("kept")
-    wanted = kept.select("key").distinct().withColumn("copies", F.lit(1))
-    return take_documents(docs, document_key(), wanted)
+    return take_documents(docs, document_key(), kept.select("key").distinct()).select("row.*")
 
 
 def hamming_links(

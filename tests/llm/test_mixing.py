@@ -80,6 +80,21 @@ def test_a_hot_source_is_drawn_in_key_order_however_it_is_partitioned(spark):
         assert copies == sorted(copies, reverse=True)
 
 
+def test_one_row_repeated_through_a_third_of_the_corpus_is_drawn_row_by_row(spark):
+    given = [(n, f"text {n}", "one") for n in range(10, 6_010)] + [(7, "same text", "one")] * 3_000
+    docs = documents(spark, given)
+    plan = plan_mix(docs, rotating_weights(docs, [1]), 1.5)
+    rows = rows_of(plan)
+    assert len(rows) == len(given)
+    assert_targets_are_met(rows)
+    copies = sum(row["copies"] for row in rows if row["doc_id"] == 7)
+    assert 4_000 < copies < 5_400
+
+    mixed = rows_of(apply_mix(docs, plan).withColumn("task", F.spark_partition_id()))
+    made = Counter(row["task"] for row in mixed if row["doc_id"] == 7)
+    assert len(mixed) == 13_500 and made.total() == copies and len(made) > 1
+
+
 def test_better_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "'word' AS text", "'one' AS source")
     weights = small_frame(spark, source=["one"], weight=[1])

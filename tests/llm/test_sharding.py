@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from oddsmill.llm.queries import document_shards
@@ -51,6 +52,15 @@ def test_a_group_too_large_for_a_shard_fills_one_and_is_split(spark):
     assert sum(row["text"] == hot and row["shard"] == home for row in rows) > 0.9 * 1_500 / 8
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_one_row_repeated_through_a_third_of_the_corpus_is_dealt_evenly(spark, hot_id):
+    given = [(n, f"text {n:04}") for n in range(10, 810)] + [(hot_id, "text same")] * 400
+    docs = documents(spark, given).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
+    rows = rows_of(assign_shards(docs, links_by(docs, F.col("text"))))
+    assert len(rows) == len(given) and loads(rows, 8) == [1] * 8
+    assert len(shards_by(rows, "doc_id")[hot_id]) == 8
+
+
 def test_propagation_finds_communities_when_every_document_is_linked(spark):
     make = random.Random(2)
     pairs = [(n, n // 10 * 10 + make.randrange(10)) for n in range(1_200) for _ in range(4)]
