@@ -7,8 +7,11 @@ best score and the piece count up to each position, so no token is ever built or
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterator, Sequence
+from heapq import merge
 from math import inf
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -18,36 +21,44 @@ from sentencepiece import SentencePieceProcessor
 from oddsmill.llm.batches import text_udf
 from oddsmill.llm.documents import annotate, whole_text
 
-# SentencePiece's sign for a space, and what it charges an unknown character on top of the
-# rarest piece.
+# SentencePiece's sign for a space, what it charges an unknown character on top of the rarest
+# piece, and the sum beyond which it starts from zero again.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
+GREATEST_SINGLE_SUM = 100_000.0
 
 SPACED_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 MEMO_WORDS = 500_000
 MEMO_WORD_LENGTH = 40
 
 
-def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, model_file: str | Path, single_precision: bool = False
+) -> DataFrame:
     """Add `n_tokens`, the number of pieces in each text's best unigram segmentation.
 
     `model_file` is a SentencePiece model, which is sent to the tasks. It gives the normalisation,
     the pieces and their scores, which are taken as a unigram model however they were trained.
-    Scores are summed in double precision, and of equal sums the path with the longer last piece
-    wins, as in unigram tokenizers. An unknown character counts its UTF-8 bytes if the model falls
-    back to bytes, and otherwise a run of them is one token. Special tokens are ordinary text.
+    Of equal sums the path with the longer last piece wins, as in unigram tokenizers. An unknown
+    character counts its UTF-8 bytes if the model falls back to bytes, and otherwise a run of them
+    is one token. Special tokens are ordinary text.
+
+    Which sums are equal depends on rounding. By default they are doubles, as in the `tokenizers`
+    library. With `single_precision` they are rounded as in SentencePiece 0.2.3. A word's count
+    then depends on the text before it and cannot be remembered, which takes several times as long.
 
     Every row is counted on its own and nothing is shuffled. Null and empty texts count 0.
     """
-    counter = UnigramCounter(Path(model_file).read_bytes())
+    counter = UnigramCounter(Path(model_file).read_bytes(), single_precision)
     return annotate(docs, text_udf(counter.count_texts, "n_tokens long")(whole_text()))
 
 
 class UnigramCounter(dict):
     """Maps normalised words to their piece counts, remembering a bounded number of them."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, single_precision: bool = False):
         super().__init__()
+        self.single_precision = single_precision
         self.model = processor = SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         reserved = (processor.is_control, processor.is_unknown, processor.is_unused)
@@ -58,10 +69,11 @@ class UnigramCounter(dict):
         }
         self.automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self.automaton.add_word(piece, (len(piece), score))
+            self.automaton.add_word(piece, (len(piece), score, 1))
         self.automaton.make_automaton()
         self.alphabet = frozenset(piece for piece in scores if len(piece) == 1)
-        self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        unknown = min(scores.values()) - UNKNOWN_PENALTY
+        self.unknown_score = array("f", [unknown])[0] if single_precision else unknown
         self.has_bytes = any(map(processor.is_byte, ids))
         # If no piece reaches from one word into the next, all paths meet between the words.
         self.words_stand_alone = SPACE in scores and all(map(SPACED_WORD.fullmatch, scores))
@@ -69,6 +81,8 @@ class UnigramCounter(dict):
     def count_texts(self, texts: Sequence[str]) -> list[tuple[int]]:
         """The number of tokens of each text."""
         normalised = map(self.model.normalize, texts)
+        if self.single_precision:
+            return [(self._search_in_singles(text),) for text in normalised]
         if not self.words_stand_alone:
             return [(self._search(text),) for text in normalised]
         return [(sum(map(self.__getitem__, SPACED_WORD.findall(text))),) for text in normalised]
@@ -83,25 +97,49 @@ class UnigramCounter(dict):
 
     def _search(self, text: str) -> int:
         """Matches come by their last character, longest first, so only a higher score wins."""
-        unknown = self.unknown_score
-        matches = self.automaton.iter(text)
-        if not self.alphabet.issuperset(text):
-            gaps = [(at, (1, unknown)) for at, sign in enumerate(text) if sign not in self.alphabet]
-            matches = sorted([*matches, *gaps], key=lambda match: match[0])
-
         best = [0.0] + [-inf] * len(text)
         counts = [0] * len(best)
         unknown_until = -1
-        for last, (length, score) in matches:
+        for last, (length, score, tokens) in self._matches(text):
             end = last + 1
             total = best[end - length] + score
             if total > best[end]:
-                best[end] = total
-                if score != unknown:
-                    counts[end] = counts[end - length] + 1
-                elif self.has_bytes:
-                    counts[end] = counts[last] + len(text[last].encode())
-                else:
-                    counts[end] = counts[last] + (unknown_until != last)
-                    unknown_until = end
+                if not tokens:
+                    tokens, unknown_until = unknown_until != last, end
+                best[end], counts[end] = total, counts[end - length] + tokens
+        return counts[-1]
+
+    def _search_in_singles(self, text: str) -> int:
+        """The same with sums in single precision, which start from zero again once they are large.
+
+        What is taken off at such a position is also taken off every path that passes over it.
+        """
+        best, taken_off = (array("f", [value]) * (len(text) + 1) for value in (-inf, 0.0))
+        best[0], total = 0.0, array("f", [0.0])
+        counts = [0] * len(best)
+        unknown_until = start = -1
+        for last, (length, score, tokens) in self._matches(text):
+            end = last + 1
+            for passed in range(start + 1, end - length + 1):
+                best[end] -= taken_off[passed]
+            start = end - length
+            total[0] = best[start] + score
+            if total[0] > best[end]:
+                if not tokens:
+                    tokens, unknown_until = unknown_until != last, end
+                best[end], counts[end] = total[0], counts[start] + tokens
+            if length == 1 and abs(best[end]) > GREATEST_SINGLE_SUM:
+                taken_off[end], best[end] = best[end], 0.0
         return counts[-1]
+
+    def _matches(self, text: str) -> Iterator[tuple]:
+        """Each piece's last character, with its length, score and tokens; 0 tokens join a run."""
+        matches = self.automaton.iter(text)
+        if self.alphabet.issuperset(text):
+            return matches
+        unknown = (
+            (at, (1, self.unknown_score, len(sign.encode()) if self.has_bytes else 0))
+            for at, sign in enumerate(text)
+            if sign not in self.alphabet
+        )
+        return merge(matches, unknown, key=itemgetter(0))

@@ -20,6 +20,8 @@ from tests.support import by_key, rows_of
 
 # Piece types in a SentencePiece model file.
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
+# Appended to a model file, this field sets its type to unigram.
+UNIGRAM_TYPE = bytes([0x12, 0x02, 0x18, 0x01])
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +74,28 @@ def test_ties_and_unknowns_go_as_in_sentencepiece(byte_fallback, across_words, m
         expected = [(len(ids),) for ids in SentencePieceProcessor(model_proto=model).encode(texts)]
         counter = UnigramCounter(model)
         assert counter.count_texts(texts) == expected and len(counter) <= 20
+        assert UnigramCounter(model, single_precision=True).count_texts(texts) == expected
+
+
+def test_single_precision_gives_the_sample_counts_of_sentencepiece(spark, sample_dir, model_file):
+    as_unigram = SentencePieceProcessor(model_proto=model_file.read_bytes() + UNIGRAM_TYPE)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").repartition(8)
+    odd = documents(spark, odd_rows(2_000))
+    counted = count_tokens(odd.union(docs.select(odd.columns)), model_file, single_precision=True)
+    for row in rows_of(counted):
+        assert row["n_tokens"] == len(as_unigram.encode(row["text"] or ""))
+
+
+@pytest.mark.parametrize("scale", [9.1, 700.3, 40_000.7])
+def test_single_precision_settles_near_ties_as_sentencepiece_does(scale):
+    make = random.Random(3)
+    for _ in range(5):
+        drawn = ("".join(make.choices("ab▁", k=make.randint(1, 4))) for _ in range(40))
+        scores = {piece: make.gauss(-scale * len(piece), 0.002) for piece in ("▁", *drawn)}
+        model = hand_made_model(scores)
+        texts = ["".join(make.choices("aaabbb é", k=15_000)) for _ in range(2)]
+        expected = [(len(ids),) for ids in SentencePieceProcessor(model_proto=model).encode(texts)]
+        assert UnigramCounter(model, single_precision=True).count_texts(texts) == expected
 
 
 def test_of_equal_scores_the_longer_last_piece_wins_even_with_more_pieces():
