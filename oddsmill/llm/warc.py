@@ -8,6 +8,7 @@ total length and only then decodes the HTTP framing. Whole records are never shu
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from hashlib import sha256
 from string import punctuation
@@ -36,6 +37,7 @@ from oddsmill.sources.scratch import Scratch
 
 BATCH_BYTES = 4 << 20
 MAX_SEGMENT_BYTES = 8 << 20
+RENAMES_AT_ONCE = 32
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 MEMBERS = pa.schema({"value": pa.binary()})
@@ -107,10 +109,7 @@ def write_archives(
         members.select(F.col("value").cast("string")).write.option(
             "maxRecordsPerFile", archive_bytes // segment_bytes
         ).text(location, compression="none", lineSep="\0")
-
-    files = Files(pages.sparkSession, location)
-    for part in files.locations(f"{location}/part-*.txt"):
-        files.system.rename(files.path(part), files.path(f"{part.removesuffix('.txt')}.warc.gz"))
+    _name_as_archives(Files(pages.sparkSession, location), location)
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
@@ -190,6 +189,18 @@ def _captures(pages: DataFrame, revisit_bytes: int, scratch: Scratch) -> DataFra
     ).selectExpr("page.*", "payload", "digest", "name", "first.page AS first")
 
 
+def _name_as_archives(files: Files, location: str) -> None:
+    """Give the written parts their suffix. Each rename waits on the storage, so many overlap."""
+
+    def rename(part: str) -> None:
+        archive = f"{part.removesuffix('.txt')}.warc.gz"
+        if not files.system.rename(files.path(part), files.path(archive)):
+            raise OSError(f"cannot rename {part}")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, files.locations(f"{location}/part-*.txt")))
+
+
 def _headers(capture: dict, collection: str, date: str) -> dict[str, str]:
     headers = {
         "WARC-Type": "revisit" if capture["first"] else "response",
