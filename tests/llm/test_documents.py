@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from oddsmill.llm.documents import document_key, hash_sample, take_documents
+from oddsmill.llm.mixing import apply_mix
 from oddsmill.sources.scratch import stage
 from tests.llm.corpus import documents, odd_rows
 
@@ -18,7 +19,8 @@ def test_taking_documents_shuffles_their_texts_once(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs = stage(documents(session, odd_rows(100)))
-    wanted = stage(docs.select(document_key(), F.lit(2).alias("copies")).distinct())
-    taken = take_documents(docs, document_key(), wanted)
-    assert taken._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
-    assert taken.count() == 2 * docs.distinct().count()
+    key = document_key("source")
+    wanted = stage(docs.select(key, F.lit(2).alias("copies")).distinct())
+    for copies, taken in [(1, take_documents(docs, key, wanted)), (2, apply_mix(docs, wanted))]:
+        assert taken._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+        assert taken.count() == copies * docs.distinct().count()
