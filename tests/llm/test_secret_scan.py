@@ -91,12 +91,21 @@ def test_findings_are_counted_listed_and_digested(spark, tmp_path):
     texts += [None, f"😀 token={'ab12' * 6} AKIA{'Z' * 16} {drawn(make, HEX.upper(), 30)}"]
     pq.write_table(pa.table(dict(doc_id=range(42), text=texts)), tmp_path / "documents.parquet")
     rows = by_key(secret_findings(spark, str(tmp_path)), "doc_id")
-    base = "assign:8:32,hex:8:32,access:33:53"
+    base = "assign:2:32,hex:8:32,access:33:53"
     digest = sha256(base.encode()).hexdigest()
     assert list(rows[41].values()) == [41, 1, 1, 1, digest, f"{base},inferred:54:84"]
     assert list(rows[40].values()) == [40, 0, 0, 0, sha256().hexdigest(), ""]
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark):
+    docs = documents(spark, [(1, 'é {"API_Key" : "abc123"} token=short')])
+    formats = learn_formats(docs)
+    [found] = rows_of(scan_secrets(docs, formats))
+    assert found["secrets"] == [dict(kind="assign", start=4, end=22)]
+    [masked] = rows_of(redact_secrets(docs, formats))
+    assert masked["text"] == 'é {"API_Key" : "[SECRET]"} token=short'
+
+
 def test_odd_rows(spark):
     given = odd_rows()
     given.append((8, f"{given[3][1]} token = '{'0f' * 50_000}' ends"))
