@@ -12,10 +12,9 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from oddsmill.llm import decontamination, mixing, quality, settings, sharding, simhash
-from oddsmill.llm.documents import read_table, whole_text
+from oddsmill.llm.documents import read_table
 from oddsmill.llm.labelled import is_held_out
 from oddsmill.session import build_session
 from oddsmill.sources.scratch import Scratch, stage
@@ -52,9 +51,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row a `size`, `shard` and `slot`, in place of any columns of those names.
 
-    Shards are even in bytes. Equal texts, and the repeats that mixing made, share a shard.
+    Shards are even in bytes, and the repeats that mixing made share one. Copies are gone by now,
+    so the links join what is left of them: revisions and excerpts, which have passages in common.
+    A shard that is held out then overlaps less with the others.
     """
-    links = sharding.links_by(docs, F.xxhash64(whole_text()))
+    links = sharding.links_by(docs, sharding.least_passage(settings.PASSAGE_WORDS))
     return sharding.assign_shards(docs, links, settings.SHARDS)
 
 

@@ -18,3 +18,5 @@ BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 
 SHARDS = 8
+# Documents count as related, and go to one shard, by their runs of this many words.
+PASSAGE_WORDS = 5

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsmill.functions.json_text import bind
 from oddsmill.llm.crowds import number_crowds
 from oddsmill.llm.documents import packed, whole_text
 from oddsmill.operators.joins import MIN_ROWS_PER_LANE, lookup, salted_join
@@ -27,13 +28,28 @@ def stored_bytes() -> Column:
     return F.octet_length(whole_text()).cast("long") + 1
 
 
+def least_passage(width: int) -> Column:
+    """The least hash among the runs of `width` words in `text`; a shorter text is one run.
+
+    This is a MinHash: two texts agree in it as often as a run of either is a run of both. Case and
+    spacing play no part, and equal texts always agree.
+    """
+
+    def least(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        return F.array_min(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, width))))
+
+    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\S+"), 0)
+    return bind(F.transform(words, lambda word: F.xxhash64(word)), least)
+
+
 def links_by(docs: DataFrame, shared: Column) -> DataFrame:
     """Links `a`, `b` from each document to the first with the same `shared` value.
 
     A group of n documents has n - 1 links. Null values and null ids link with nothing.
     """
-    named = docs.select(F.col("doc_id").alias("a"), shared.alias("shared")).dropna()
-    rows = stage(named.withColumn("serial", F.monotonically_increasing_id()))
+    named = docs.select(F.col("doc_id").alias("a"), shared.alias("shared"))
+    rows = stage(named.withColumn("serial", F.monotonically_increasing_id())).dropna()
     groups = rows.groupBy("shared").agg(F.min("a").alias("b"), F.count("*").alias("count"))
     firsts = groups.where("count > 1").drop("count")
     joined = salted_join(rows, firsts, ["shared"], spread_by="serial", how="inner", sizes=groups)

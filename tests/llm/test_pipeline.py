@@ -61,6 +61,20 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, data_dir):
     assert_same_rows(corpus_pipeline.run(spark, data_dir), rows)
 
 
+def test_revisions_that_outlast_deduplication_share_a_shard(spark, data_dir):
+    make = random.Random(2)
+    texts = [prose(make, 200) for _ in range(400)]
+    texts += [f"{text} {prose(make, 20)}" for text in texts[:40]]
+    docs = documents(spark, enumerate(texts))
+    kept = stage(corpus_pipeline.drop_near_duplicates(spark, docs, data_dir))
+    rows = rows_of(corpus_pipeline.shard(spark, kept, data_dir))
+    shards = {row["doc_id"]: row["shard"] for row in rows}
+    together = [shards[n] == shards[n + 400] for n in range(40) if n + 400 in shards]
+    assert len(together) > 30 and sum(together) > 0.8 * len(together)
+    loads = [sum(row["size"] for row in rows if row["shard"] == shard) for shard in range(8)]
+    assert loads == pytest.approx([sum(loads) / 8] * 8, rel=0.03)
+
+
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
 def test_a_stage_gives_no_rows_for_no_rows(spark, data_dir, name, apply):
     assert rows_of(apply(spark, stage(documents(spark, [])), data_dir)) == []
