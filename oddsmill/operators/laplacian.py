@@ -60,7 +60,9 @@ def _conjugate_gradients(scratch: Scratch, arcs: DataFrame, nodes: DataFrame) ->
     for _ in range(MAX_STEPS):
         state = state.selectExpr("*", "r / (1 + degree) AS u")
         values = state.selectExpr("node AS other", "explode(sequence(0, lanes - 1)) AS lane", "u")
-        pulls = arcs.join(values, ["other", "lane"]).selectExpr("node", "-weight * u AS w")
+        # A side that looks small would be broadcast, and so pass through the driver at every step.
+        met = arcs.join(values.hint("merge"), ["other", "lane"])
+        pulls = met.selectExpr("node", "-weight * u AS w")
         state, measured = scratch.stage_measured(
             tally([state.selectExpr("*", "r AS w"), pulls], ["node"]),
             worst=F.expr("coalesce(max(abs(r)), 0)"),

@@ -16,6 +16,7 @@ from oddsmill.operators.components import connected_components
 from oddsmill.operators.ranking import hash_band, number_rows, totals_before
 from oddsmill.session import together
 from oddsmill.silver.build import build
+from oddsmill.sources.scratch import Scratch
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, rows_of, small_frame, utc
 
@@ -104,6 +105,21 @@ def test_laplacian_solution_is_that_of_the_dense_system(spark, monkeypatch, arcs
     assert [got[str(node)]["x"] for node in range(11)] == pytest.approx(wanted, abs=2e-9)
 
 
+def test_no_step_of_the_solver_passes_a_table_through_the_driver(spark, monkeypatch):
+    measure, plans = Scratch.stage_measured, []
+
+    def watched(scratch, frame, **measures):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return measure(scratch, frame, **measures)
+
+    monkeypatch.setattr(Scratch, "stage_measured", watched)
+    laplacian.solve(
+        small_frame(spark, a=["x"], b=["y"], weight=[1]),
+        small_frame(spark, node=["x", "y"], degree=[1, 1], load=[3.0, -3.0]),
+    )
+    assert "Join" in plans[-1] and not any("Broadcast" in plan for plan in plans)
+
+
 def test_percentages_are_exact_next_to_a_half(spark):
     cases = [("1", "800"), ("-1", "800"), ("1", "-800"), ("-1", "-3"), ("0", "-3"), ("2", "3")]
     cases += [("99999999999.999999", "80000000000000"), ("99999999999999.999999", "0.000001")]
