@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from oddsmill.operators.rows import estimated_bytes
+from oddsmill.operators.rows import estimated_bytes, source_bytes
 from oddsmill.session import shuffle_partitions
 from oddsmill.sources.scratch import stage
 
@@ -18,10 +18,15 @@ MIN_ROWS_PER_LANE = 100
 SALT_FROM_BYTES = 4 << 20
 # Sizes are those of compressed files, so this leaves room for a fiftyfold expansion.
 BROADCAST_BYTES = 4 << 20
-# A filter of this many 64-bit words lets 1% of other rows pass when it holds ten million keys.
+# A filter with this many keys in each 64-bit word lets under 1% of other rows pass.
+KEYS_PER_WORD = 4
+# The least and the most words of a filter.
+LEAST_FILTER_WORDS = 1 << 16
 FILTER_WORDS = 1 << 21
 # Smaller tables are read whole in less time than it takes to choose among their files.
 PRUNE_FROM_BYTES = 64 << 20
+# So are tables of less than this many times the size of what the keys are read from.
+PRUNE_FROM_RATIO = 8
 
 
 def lookup(
@@ -83,21 +88,23 @@ def salted_join(
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of `keys` in all its columns. The others are not shuffled."""
     candidates = probably_matching(rows, keys)
-    if estimated_bytes(keys) < BROADCAST_BYTES:
+    if source_bytes(keys) < BROADCAST_BYTES:
         return candidates
-    return candidates.join(keys.distinct(), keys.columns, "left_semi")
+    return candidates.join(keys.distinct().hint("merge"), keys.columns, "left_semi")
 
 
 def probably_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of all `keys` and of a few other keys. No row is shuffled, so none can be hot.
 
-    Keys that prove few are broadcast. More are folded into a Bloom filter of bounded size, which
-    only grows less selective as they grow in number. `keys` has the column types of `rows`.
+    Keys that prove few are broadcast. More are counted and folded into a Bloom filter of two bytes
+    per key. Its size is bounded, and beyond that it only grows less selective. `keys` has the
+    column types of `rows`.
     """
-    if estimated_bytes(keys) < BROADCAST_BYTES:
+    if source_bytes(keys) < BROADCAST_BYTES:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    size = min(max(keys.count() // KEYS_PER_WORD, LEAST_FILTER_WORDS), FILTER_WORDS)
     digest = f"xxhash64({', '.join(keys.columns)})"
-    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    word = F.expr(f"pmod({digest}, {size})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {n}) & 63))" for n in (32, 40, 48)))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
@@ -106,7 +113,7 @@ def probably_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def files_with(scan: DataFrame, keys: DataFrame) -> DataFrame:
     """Narrow a file scan to the files that may hold `keys`, found by reading those columns only."""
-    if estimated_bytes(scan) < PRUNE_FROM_BYTES:
+    if estimated_bytes(scan) < max(PRUNE_FROM_BYTES, PRUNE_FROM_RATIO * source_bytes(keys)):
         return scan
     file = F.col("_metadata.file_path")
     holders = probably_matching(scan.select(*keys.columns, file), keys)

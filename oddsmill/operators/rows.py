@@ -19,6 +19,16 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The stored size of all that a frame reads. No job is run.
+
+    `estimated_bytes` takes all strings to be equally long, so it can be ten times too low for a
+    column of long ids out of a wide table. This errs on the other side.
+    """
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+
+
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of parsing. Large inputs are not shuffled.
 

@@ -11,6 +11,7 @@ from oddsmill import Warehouse, tables
 from oddsmill.gold import marts, publish
 from oddsmill.operators import joins
 from oddsmill.plans import jobs
+from oddsmill.sources.scratch import Scratch
 from oddsmill.sources.warehouse import Version
 from oddsmill.streaming import end_to_end
 from tests.story import FIRST, FIRST_RUN, SECOND, response
@@ -44,6 +45,32 @@ def rows_moved(spark):
             moved[1] += stage.outputRecords()
 
 
+def count_and_bytes_to_driver(rows):
+    """The number of rows, and the bytes that tasks sent to the driver on the way to it."""
+    tracker = rows.sparkSession.sparkContext.statusTracker()
+    context = rows.sparkSession.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    count = rows.count()
+    context.listenerBus().waitUntilEmpty()
+    done = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = filter(tracker.getStageInfo, {number for job in done for number in job.stageIds})
+    return count, sum(context.statusStore().lastStageAttempt(n).resultSize() for n in stages)
+
+
+def bare_markets(spark, count):
+    """Markets that have nothing but a made-up condition id of 64 digits."""
+    columns = {name: F.lit(None).cast(kind) for name, kind in tables.SILVER_MARKETS.types.items()}
+    return spark.range(count).withColumns(columns | dict(condition_id=F.expr("sha2(hex(id), 256)")))
+
+
+def test_the_keys_of_a_large_batch_stay_off_the_driver(spark, warehouse):
+    with warehouse.transaction() as draft, Scratch(spark) as scratch:
+        draft.replace(tables.SILVER_MARKETS, bare_markets(spark, 120_000))
+        keys = scratch.stage(bare_markets(spark, 100_000)).select("condition_id")
+        count, sent = count_and_bytes_to_driver(draft.read(tables.SILVER_MARKETS, keys=keys))
+    assert count == 100_000 and sent < 2_000_000
+
+
 def test_a_small_run_on_a_large_warehouse_moves_only_what_it_touches(unaided):
     spark = unaided.spark
     with unaided.transaction() as draft:
