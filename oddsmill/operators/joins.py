@@ -18,6 +18,8 @@ MIN_ROWS_PER_LANE = 100
 SALT_FROM_BYTES = 4 << 20
 # Sizes are those of compressed files, so this leaves room for a fiftyfold expansion.
 BROADCAST_BYTES = 4 << 20
+# A larger side is worth a broadcast only if it is below this share of the side that it spares.
+BROADCAST_SHARE = 0.01
 # A filter with this many keys in each 64-bit word lets under 1% of other rows pass.
 KEYS_PER_WORD = 4
 # The least and the most words of a filter.
@@ -85,6 +87,15 @@ def salted_join(
     return dealt.join(copied, [*key, "_salt"], how).drop("_hot", "_salts", "_salt")
 
 
+def shuffled_if_large(side: DataFrame, other: DataFrame) -> DataFrame:
+    """A side of a join, kept from being broadcast unless it is small, or tiny next to the `other`.
+
+    Left to its estimates, Spark would pass a large table's whole key column through the driver.
+    """
+    limit = max(BROADCAST_BYTES, BROADCAST_SHARE * source_bytes(other))
+    return side if source_bytes(side) < limit else side.hint("merge")
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of `keys` in all its columns. The others are not shuffled."""
     candidates = probably_matching(rows, keys)

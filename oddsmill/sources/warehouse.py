@@ -23,7 +23,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import files_with, matching, probably_matching
+from oddsmill.operators.joins import files_with, matching, probably_matching, shuffled_if_large
 from oddsmill.operators.rows import union_all
 from oddsmill.sources.files import Files
 from oddsmill.sources.scratch import UNMARKED
@@ -100,7 +100,10 @@ class Version:
 
         frames = wanted(self._scan(table, beneath) + self._adopted(table, partitions))
         for newer in wanted(self._scan(table, patches)):
-            frames = [rows.join(newer, list(table.key), "left_anti") for rows in frames]
+            frames = [
+                rows.join(shuffled_if_large(newer, rows), list(table.key), "left_anti")
+                for rows in frames
+            ]
             frames.append(_newest(table, newer, patches))
         return self._stacked(table, frames + wanted(self._scan(table, elsewhere)), _IS_LIVE)
 

@@ -71,6 +71,15 @@ def test_the_keys_of_a_large_batch_stay_off_the_driver(spark, warehouse):
     assert count == 100_000 and sent < 2_000_000
 
 
+def test_the_keys_of_a_large_removal_stay_off_the_driver(spark, warehouse):
+    with warehouse.transaction() as draft:
+        draft.replace(tables.SILVER_MARKETS, bare_markets(spark, 120_000))
+        removed = bare_markets(spark, 100_000).withColumn("is_removed", F.lit(True))
+        draft.patch(tables.SILVER_MARKETS, removed)
+    count, sent = count_and_bytes_to_driver(warehouse.read(tables.SILVER_MARKETS))
+    assert count == 20_000 and sent < 2_000_000
+
+
 def test_a_small_run_on_a_large_warehouse_moves_only_what_it_touches(unaided):
     spark = unaided.spark
     with unaided.transaction() as draft:
