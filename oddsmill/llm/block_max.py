@@ -38,28 +38,38 @@ class BlockMaxIndex:
         self.run_maxima = np.maximum.reduceat(self.weights, starts)
         self.term_starts = runs.searchsorted(np.arange(terms + 1) * self.blocks)
 
-    def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, query: Vector, k: int, head_start: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and dot products of the best `k` vectors that share a term with the query.
 
+        `head_start` is each vector's product with the query over terms that are indexed elsewhere.
         Of equal scores, the lower number comes first.
         """
+        totals = np.zeros(self.blocks * self.block_size)
+        if head_start is not None:
+            totals[: len(head_start)] = head_start
         terms, weights = query
         runs, owners = _spans(self.term_starts, terms)
         blocks, weights = self.run_blocks[runs], weights[owners]
-        bounds = np.bincount(blocks, weights * self.run_maxima[runs], self.blocks)
+        bounds = np.maximum.reduceat(totals, np.arange(self.blocks) * self.block_size)
+        bounds += np.bincount(blocks, weights * self.run_maxima[runs], self.blocks)
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
 
         best, scores = np.empty(0, np.int64), np.empty(0)
-        step = FIRST_BLOCKS
+        step = max(FIRST_BLOCKS, k)
         while len(waiting):
             opened = np.zeros(self.blocks, bool)
             opened[waiting[:step]] = True
             chosen = opened[blocks]
             postings, owners = _spans(self.run_starts, runs[chosen])
-            found, places = np.unique(self.numbers[postings], return_inverse=True)
-            products = np.bincount(places, weights[chosen][owners] * self.weights[postings])
+            gains = weights[chosen][owners] * self.weights[postings]
+            found = (waiting[:step, None] * self.block_size + np.arange(self.block_size)).ravel()
+            np.add.at(totals, self.numbers[postings], gains)
+            products = totals[found]
 
-            best, scores = np.append(best, found), np.append(scores, products)
+            is_close = products >= scores[-1] if len(best) == k else products > 0
+            best, scores = np.append(best, found[is_close]), np.append(scores, products[is_close])
             top = np.lexsort((best, -scores))[:k]
             best, scores = best[top], scores[top]
             waiting, step = waiting[step:], step * 4

@@ -12,6 +12,7 @@ import pytest
 
 from oddsmill.llm import block_max
 from oddsmill.llm.block_max import BlockMaxIndex
+from oddsmill.llm.postings import Postings
 from oddsmill.llm.queries import toxicity_scores
 from oddsmill.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import assert_passed_on, documents, odd_rows, prose, with_clashes
@@ -75,6 +76,36 @@ def test_unlabelled_documents_are_scored_with_evidence(spark, corpus, model):
             assert set(row["text"].split()[-2:]) & set(corpus[nearest["example"]][1].split())
 
 
+def test_a_text_without_telling_terms_finds_the_example_that_it_copies(corpus, model):
+    clean = [(number, text) for number, text in corpus[:60] if number % 6]
+    found = model.findings([text for _, text in clean])
+    assert [shown[:1] for _, shown in found] == [[(n, 0, pytest.approx(1))] for n, _ in clean]
+    assert found == [model.findings([text])[0] for _, text in clean]
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    # A long list of insults, made up for the test.
+    insults = " ".join(f"{number}x" for number in range(9_000))
+    make, ids = random.Random(4), list(range(60))
+    docs = documents(spark, [(n, f"{prose(make)} {insults * (n % 2)}") for n in ids])
+    model = fit_toxicity(docs, small_frame(spark, doc_id=ids, toxic=[n % 2 for n in ids]))
+    [(terms, _)] = model.vocabulary.count([insults])
+    assert np.count_nonzero(terms < model.vocabulary.other) == 9_000
+
+
+def test_search_over_both_parts_of_the_vectors_is_that_of_dense_products():
+    random = np.random.default_rng(5)
+    dense = random.random((700, 900)) * (random.random((700, 900)) < 0.05)
+    index = BlockMaxIndex([sparse(vector[:20]) for vector in dense], 20, block_size=16)
+    rest = [sparse(vector[20:]) for vector in dense]
+    for query, head_start in zip(dense[:150], Postings(rest, 880).products(rest)):
+        assert head_start == pytest.approx(dense[:, 20:] @ query[20:], abs=0.005)
+        products = dense[:, :20] @ query[:20] + head_start
+        numbers, scores = index.nearest(sparse(query[:20]), 9, head_start)
+        assert numbers.tolist() == np.argsort(-products)[:9].tolist()
+        assert scores == pytest.approx(products[numbers])
+
+
 def test_inflections_that_no_example_has_are_caught(model):
     plain = prose(random.Random(2))
     (inflected, _), (clean, _) = model.findings([f"{plain} grumpkinesses wazzocking", plain])
