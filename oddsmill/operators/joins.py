@@ -25,6 +25,9 @@ KEYS_PER_WORD = 4
 # The least and the most words of a filter.
 LEAST_FILTER_WORDS = 1 << 16
 FILTER_WORDS = 1 << 21
+# Keys read from this many bytes get no filter for a table of less than so many times their size.
+UNFILTERED_FROM_BYTES = 4 << 20
+UNFILTERED_RATIO = 2
 # Smaller tables are read whole in less time than it takes to choose among their files.
 PRUNE_FROM_BYTES = 64 << 20
 # So are tables of less than this many times the size of what the keys are read from.
@@ -97,11 +100,22 @@ def shuffled_if_large(side: DataFrame, other: DataFrame) -> DataFrame:
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of `keys` in all its columns. The others are not shuffled."""
-    candidates = probably_matching(rows, keys)
+    """The rows that equal a row of `keys` in all its columns. The shuffle follows the keys."""
     if source_bytes(keys) < BROADCAST_BYTES:
-        return candidates
-    return candidates.join(keys.distinct().hint("merge"), keys.columns, "left_semi")
+        return probably_matching(rows, keys)
+    return thinned(rows, keys).join(keys.distinct().hint("merge"), keys.columns, "left_semi")
+
+
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of all `keys`, and as many others as are cheaper to shuffle than to sort out.
+
+    A filter takes two more passes over the keys, a shuffle and a broadcast. That does not pay for
+    rows that are not much larger than what the keys are read from.
+    """
+    size = source_bytes(keys)
+    if size >= UNFILTERED_FROM_BYTES and source_bytes(rows) < UNFILTERED_RATIO * size:
+        return rows
+    return probably_matching(rows, keys)
 
 
 def probably_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,3 +56,22 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
         # Each wrapper takes its own copy of the job properties; threads must not share one.
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Like `together`, for actions that need each other's results.
+
+    The block gets a function that starts an action, with its arguments, and returns its future.
+    """
+    futures = []
+    with ExitStack() as threads:
+
+        def start(action: Callable[..., Result], *arguments: object) -> Future[Result]:
+            thread = threads.enter_context(ThreadPoolExecutor(1))
+            futures.append(thread.submit(inheritable_thread_target(spark)(action), *arguments))
+            return futures[-1]
+
+        yield start
+    for future in futures:
+        future.result()

@@ -20,10 +20,16 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import files_with, matching, probably_matching, shuffled_if_large
+from oddsmill.operators.joins import (
+    files_with,
+    matching,
+    probably_matching,
+    shuffled_if_large,
+    thinned,
+)
 from oddsmill.operators.rows import union_all
 from oddsmill.sources.files import Files
 from oddsmill.sources.scratch import UNMARKED
@@ -86,26 +92,41 @@ class Version:
         """The table's rows; a table that was never written is empty.
 
         With `partitions`, the folders of all others are not even listed. `keys` has some of the
-        key's columns: only files with such rows are read in full, and other rows are dropped at
-        the scan, before any work goes into applying patches.
+        key's columns: only files with such rows are read in full, and other rows are dropped
+        before any work goes into applying patches. One shuffle serves for both.
         """
         parts = self._parts(table, partitions)
         patches = [part for part in parts if part.tier]
+        if keys is not None:
+            found = (matching(rows, keys) for rows in self._holding(table, partitions, keys))
+            return self._stacked(table, [_topmost(table, f, patches) for f in found], _IS_LIVE)
+
         patched = {part.partition for part in patches}
         beneath = [part for part in parts if part.partition in patched and not part.tier]
         elsewhere = [part for part in parts if part.partition not in patched]
 
-        def wanted(scans: list[DataFrame]) -> list[DataFrame]:
-            return [s if keys is None else matching(files_with(s, keys), keys) for s in scans]
-
-        frames = wanted(self._scan(table, beneath) + self._adopted(table, partitions))
-        for newer in wanted(self._scan(table, patches)):
+        frames = self._scan(table, beneath) + self._adopted(table, partitions)
+        for newer in self._scan(table, patches):
             frames = [
                 rows.join(shuffled_if_large(newer, rows), list(table.key), "left_anti")
                 for rows in frames
             ]
             frames.append(_newest(table, newer, patches))
-        return self._stacked(table, frames + wanted(self._scan(table, elsewhere)), _IS_LIVE)
+        return self._stacked(table, frames + self._scan(table, elsewhere), _IS_LIVE)
+
+    def revisions(
+        self, table: Table, keys: DataFrame, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Every stored row of `keys` and maybe of other keys, for a caller that groups by key.
+
+        A key's present row is that with the highest `revision`, unless that one `is_removed`.
+        """
+        revision = _revision(self._parts(table, partitions))
+        frames = [
+            thinned(rows, keys).withColumn("revision", revision)
+            for rows in self._holding(table, partitions, keys)
+        ]
+        return self._stacked(table, frames, revision="bigint", is_removed="boolean")
 
     def candidates(
         self,
@@ -141,6 +162,13 @@ class Version:
         parts = self.layouts.get(table.name, Layout()).parts
         return [part for part in parts if only is None or part.partition in only]
 
+    def _holding(
+        self, table: Table, only: Collection[str] | None, keys: DataFrame
+    ) -> list[DataFrame]:
+        """The files that may hold `keys`, patches and all, as one frame; none if there are none."""
+        scans = self._scan(table, self._parts(table, only)) + self._adopted(table, only)
+        return [union_all(files_with(scan, keys) for scan in scans)] if scans else []
+
     def _scan(self, table: Table, parts: Collection[Part]) -> list[DataFrame]:
         if not parts:
             return []
@@ -157,10 +185,13 @@ class Version:
             rows = rows.where(~F.col(table.partition).isin(layout.replaced_partitions))
         return [rows if only is None else rows.where(F.col(table.partition).isin(list(only)))]
 
-    def _stacked(self, table: Table, frames: list[DataFrame], where: str = "true") -> DataFrame:
+    def _stacked(
+        self, table: Table, frames: list[DataFrame], where: str = "true", **more_types: str
+    ) -> DataFrame:
+        types = {**table.types, **more_types}
         if frames:
-            return union_all(frames).where(where).selectExpr(*table.types)
-        nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.types.items())
+            return union_all(frames).where(where).selectExpr(*types)
+        nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in types.items())
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
 
@@ -375,6 +406,29 @@ def _newest(table: Table, rows: DataFrame, patches: Iterable[Part]) -> DataFrame
     return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
+def _revision(parts: Iterable[Part]) -> Column:
+    """The number of the patch that a scanned row is from, oldest first; 0 beneath the patches."""
+    writes = sorted({part.write for part in parts if part.tier})
+    place = F.array_position(F.lit(writes), F.col("write")) if writes else F.lit(None)
+    return F.coalesce(place, F.lit(0)).cast("bigint")
+
+
+def _topmost(table: Table, rows: DataFrame, patches: Collection[Part]) -> DataFrame:
+    """Of the rows in and beneath the patches, those that no patch replaces.
+
+    As in a join, a row beneath the patches with a null in its key is never replaced.
+    """
+    if not patches:
+        return rows
+    newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_revision"))
+    ranked = rows.withColumn("_revision", _revision(patches)).withColumns(
+        dict(_rank=F.rank().over(newest_first), _age=F.row_number().over(newest_first))
+    )
+    uncovered = " OR ".join(["_rank = 1", *(f"{name} IS NULL" for name in table.key)])
+    newest = "_age = 1" if len({part.write for part in patches}) > 1 else "true"
+    return ranked.where(f"if(_revision = 0, {uncovered}, {newest})")
+
+
 def _merged(base: dict, ours: dict, theirs: dict) -> dict:
     """`theirs` with the entries that we changed since `base`, unless they changed them too."""
     changed = {name: value for name, value in ours.items() if value != base.get(name)}

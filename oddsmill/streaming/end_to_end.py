@@ -8,6 +8,7 @@ patched by key, so a batch shuffles and writes what it touches and not what came
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from functools import partial
 from typing import NamedTuple
 
@@ -19,13 +20,13 @@ from oddsmill.ingest.failures import run_counters
 from oddsmill.ingest.responses import stray_bodies
 from oddsmill.monitoring import ledger
 from oddsmill.operators.upsert import differences
-from oddsmill.session import together
+from oddsmill.session import side_by_side, together
 from oddsmill.silver import build, payloads
-from oddsmill.silver.payloads import ENTITIES, Entity
+from oddsmill.silver.payloads import ENTITIES, Entity, Typed
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming import bronze
 from oddsmill.streaming.feed import Feed
-from oddsmill.streaming.findings import Findings
+from oddsmill.streaming.findings import Findings, Outcomes
 
 TYPED = {
     entity: tables.Table(
@@ -82,31 +83,28 @@ def write_batch(warehouse: Warehouse, responses: DataFrame, strict: bool = False
 
     With `strict`, a batch that brings an unreadable payload or repeats a key within a run raises
     `RunRefused` before silver is written, and nothing of it is published.
+
+    Each step waits only for what it reads, so the many small ones pass while markets are parsed.
     """
-    spark = warehouse.spark
-    with bronze.open_batch(warehouse, responses) as batch:
+    with bronze.open_batch(warehouse, responses) as batch, side_by_side(warehouse.spark) as start:
         if not set(batch.runs) <= set(batch.draft.properties.get(bronze.OPEN_RUNS, ())):
             ledger.mark_running(warehouse, batch.decoded, batch.now)
-        results = together(
-            spark,
-            *(partial(_write_typed, batch, entity) for entity in ENTITIES),
-            partial(bronze.write_failures, batch.draft, batch.decoded),
-            partial(batch.draft.patch, tables.STRAY_BODIES, stray_bodies(batch.decoded)),
-        )
-        changes = dict(zip(ENTITIES, results))
-        arrived = {entity: change.arrived for entity, change in changes.items()}
-        withdrawn = {entity: change.withdrawn for entity, change in changes.items()}
+        changes = {entity: start(_write_typed, batch, entity) for entity in ENTITIES}
+        start(bronze.write_failures, batch.draft, batch.decoded)
+        start(batch.draft.patch, tables.STRAY_BODIES, stray_bodies(batch.decoded))
+
+        def start_upserts() -> Outcomes:
+            return {t: start(_write_silver, batch, t, changes[t.entity]) for t in build.TARGETS}
+
+        outcomes = {} if strict else start_upserts()
+        arrived = {entity: change.result().arrived for entity, change in changes.items()}
+        withdrawn = {entity: change.result().withdrawn for entity, change in changes.items()}
+        start(_write_quarantine, batch, arrived, withdrawn)
         findings = Findings(batch, arrived, withdrawn)
         if strict:
             findings.refuse_bad_runs()
-
-        rejects = differences(*map(build.quarantined, (withdrawn, arrived)), tables.QUARANTINE.key)
-        outcomes = together(
-            spark,
-            *(partial(_write_silver, batch, t, changes[t.entity]) for t in build.TARGETS),
-            partial(batch.draft.patch, tables.QUARANTINE, rejects),
-        )
-        findings.write(dict(zip(build.TARGETS, outcomes)))
+            outcomes = start_upserts()
+        findings.write(outcomes)
 
 
 def _write_typed(batch: bronze.Batch, entity: Entity) -> Change:
@@ -118,11 +116,17 @@ def _write_typed(batch: bronze.Batch, entity: Entity) -> Change:
         partial(batch.draft.patch, TYPED[entity], payloads.typed(entity, changed)),
         partial(batch.scratch.stage_counted, replaced),
     )
-    return Change(arrived, withdrawn, size > 0)
+    return Change(arrived, withdrawn if size else withdrawn.limit(0), size > 0)
+
+
+def _write_quarantine(batch: bronze.Batch, arrived: Typed, withdrawn: Typed) -> None:
+    rejects = differences(*map(build.quarantined, (withdrawn, arrived)), tables.QUARANTINE.key)
+    batch.draft.patch(tables.QUARANTINE, rejects)
 
 
-def _write_silver(batch: bronze.Batch, target: build.Target, change: Change) -> DataFrame:
+def _write_silver(batch: bronze.Batch, target: build.Target, pending: Future[Change]) -> DataFrame:
     draft, scratch, typed = batch.draft, batch.scratch, TYPED[target.entity]
+    change = pending.result()
 
     def history_of(keys: DataFrame) -> DataFrame:
         own_ids = keys.select(*target.entity.silver.key)
