@@ -10,6 +10,22 @@ from oddsmill.functions.measures import or_zero, ratio
 from oddsmill.operators.joins import lookup
 from oddsmill.sources.folders import Reader
 
+# What it takes, beside each table's key, to describe the events and to sum up their markets.
+EVENT_INPUTS = {
+    tables.SILVER_SERIES: ("title",),
+    tables.SILVER_EVENTS: ("title", "game_start_time", "end_date", "neg_risk", "series_slug"),
+    tables.SILVER_EVENT_SERIES: ("is_primary",),
+    tables.SILVER_MARKETS: (
+        "event_id",
+        "active",
+        "closed",
+        "accepting_orders",
+        "volume24hr",
+        "volume",
+        "liquidity",
+    ),
+}
+
 
 def primary_series_id() -> Column:
     """The one primary series among an event's links.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import cache, partial
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from oddsmill.session import together
 from oddsmill.sources.folders import Reader
 from oddsmill.sources.scratch import Scratch, stage
 from oddsmill.sources.warehouse import Transaction, Version, Warehouse
-from oddsmill.tables import EVENT_SUMMARY, MARTS, REFRESH_LOG, SILVER_TABLES, Table
+from oddsmill.tables import EVENT_SUMMARY, MARTS, REFRESH_LOG, SILVER_MARKETS, SILVER_TABLES, Table
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +46,8 @@ def refresh(
     with warehouse.transaction() as draft, Scratch(warehouse.spark) as scratch:
         stale = [mart for mart in which if afresh or not _is_current(draft, mart, gated)]
         if stale:
-            silver = cache(draft.read)
             changes = None if afresh else _changes(warehouse, draft, stale, gated, scratch)
+            silver = draft.read if changes else _event_inputs(draft, scratch)
             if gated:
                 gate.enforce(silver, changes and changes.read)
 
@@ -102,7 +102,22 @@ def _changes(
     return Changes(before, draft, patches, scratch)
 
 
-def _rebuild(draft: Transaction, mart: Table, silver: Reader) -> Size:
+def _event_inputs(version: Version, scratch: Scratch) -> Reader:
+    """The silver columns that the gate and both marts share, with the patches applied only once."""
+
+    def settled(table: Table) -> DataFrame:
+        rows = version.read(table).select(*table.key, *marts.EVENT_INPUTS[table])
+        return scratch.stage(rows) if version.is_patched(table) else rows
+
+    frames = together(version.spark, *(partial(settled, table) for table in SILVER_TABLES))
+    return dict(zip(SILVER_TABLES, frames)).__getitem__
+
+
+def _rebuild(draft: Transaction, mart: Table, shared: Reader) -> Size:
+    def silver(table: Table) -> DataFrame:
+        is_enough = mart is EVENT_SUMMARY or table is not SILVER_MARKETS
+        return shared(table) if is_enough else draft.read(table)
+
     rows = gate.require_unique(mart, draft.replace(mart, marts.DEFINITIONS[mart](silver)))
     return Size(rows, rows)
 

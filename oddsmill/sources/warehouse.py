@@ -143,6 +143,10 @@ class Version:
             scans = [probably_matching(files_with(scan, values), values) for scan in scans]
         return self._stacked(table, scans)
 
+    def is_patched(self, table: Table) -> bool:
+        """Whether reading the table takes a shuffle, to apply patches."""
+        return any(part.tier for part in self._parts(table))
+
     def patched_since(self, table: Table, earlier: Version) -> DataFrame | None:
         """The rows patched in or out after an earlier version; None if it changed otherwise."""
         then, now = (v.layouts.get(table.name, Layout()) for v in (earlier, self))
